@@ -1,0 +1,97 @@
+"""Connected components: which members hang together through chains of shared ties, of any length.
+
+Links never leave a scope, such as a web property. A scope whose links are known to be few is resolved inside one task,
+in parallel with the others. A larger one is first shrunk by joins, using the randomised contraction of Bögeholz, Brand
+and Todor ("In-database connected component analysis", 2020), which removes a constant share of the nodes in each pass.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendloom.operators.picking import stacked
+from spendloom.operators.tasks import runs_in_tasks
+from spendloom.storage.scratch import stage
+
+MAX_TASK_LINKS = 250_000
+
+
+def linked_members(pairs: DataFrame, scope: Sequence[str], member: str, tie: str) -> DataFrame:
+    """One row per member, with its component's smallest member (`first_member`) and its `members` and `ties` counts.
+
+    A null tie links nothing. Each member hangs on its smallest tie, so only members with several ties add links to
+    the graph, and a tie that a third of all members share is a single node.
+    """
+    pairs = stage(pairs.select(*scope, member, tie).distinct())
+    anchors = stage(pairs.groupBy(*scope, member).agg(F.min(tie).alias("node")))
+    tied, anchored = pairs.dropna(subset=tie), anchors.dropna(subset="node")
+    links = tied.join(anchored, [*scope, member]).select(*scope, F.col("node").alias("a"), F.col(tie).alias("b"))
+    nodes = stacked(anchored, tied.select(*scope, F.col(tie).alias("node")).distinct())
+    labelled = stage(_relabelled(nodes, "node", component_labels(links, scope), scope))
+    summaries = labelled.groupBy(*scope, "node").agg(
+        F.min(member).alias("first_member"),
+        F.count(member).alias("members"),
+        F.count_if(F.isnull(member)).alias("ties"),
+    )
+    alone = anchors.where(F.isnull("node")).withColumns(
+        {"first_member": F.col(member), "members": F.lit(1), "ties": F.lit(0)}
+    )
+    together = labelled.dropna(subset=member).join(summaries, [*scope, "node"])
+    return stacked(together, alone).select(*scope, member, "first_member", "members", "ties")
+
+
+def component_labels(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """For links between text nodes `a` and `b`, each linked `node` with the `label` of its component, one of them."""
+    scope = list(scope)
+    steps: list[DataFrame] = []
+    settled: list[DataFrame] = []
+    while True:
+        links = stage(links.where("a != b").distinct())
+        large = links.groupBy(scope).count().where(F.col("count") > MAX_TASK_LINKS)
+        if large.isEmpty():
+            break
+        settled.append(links.join(large, scope, "left_anti"))
+        links = links.join(large, scope, "left_semi")
+        steps.append(stage(_lowest_neighbours(links, scope, seed=len(steps))))
+        links = _relabelled(_relabelled(links, "a", steps[-1], scope), "b", steps[-1], scope)
+        links = links.select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    schema = links.toDF(*scope, "node", "label").schema
+    labels = stacked(links, *settled).groupBy(scope).applyInArrow(_label_small_scope, schema)
+    for step in reversed(steps):
+        labels = stage(labels)
+        labels = stacked(_relabelled(step, "label", labels, scope), labels.join(step, [*scope, "node"], "left_anti"))
+    return labels
+
+
+def _lowest_neighbours(links: DataFrame, scope: list[str], seed: int) -> DataFrame:
+    """Label each node with whichever of itself and its neighbours draws the lowest hash."""
+    drawn = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("label")) for end in "ab"))
+    ends = links.select(*scope, F.explode(F.array("a", "b")).alias("node"), drawn.alias("drawn"))
+    return ends.groupBy(*scope, "node").agg(F.min("drawn")["label"].alias("label"))
+
+
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Replace the node in a column by its label, where it has one."""
+    lookup = labels.select(*scope, F.col("node").alias(column), F.col("label").alias("new_label"))
+    joined = rows.join(lookup, [*scope, column], "left")
+    return joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
+
+
+@runs_in_tasks
+def _label_small_scope(links: pa.Table) -> pa.Table:
+    """Union-find over the links of one scope, of which there are at most `MAX_TASK_LINKS`."""
+    parent: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True):
+        parent[root(a)] = root(b)
+    nodes = list(parent)
+    scope = links.drop_columns(["a", "b"]).take([0] * len(nodes))
+    return scope.append_column("node", pa.array(nodes)).append_column("label", pa.array(map(root, nodes)))

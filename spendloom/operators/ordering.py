@@ -1,0 +1,110 @@
+"""Positions, running totals and neighbours within groups of any size.
+
+A window sorts each group in one task, which fails when one account holds a large share of the rows. These operators
+measure the groups first. If all are small, they use a plain window. Otherwise they cut the ordered rows into even
+slices, run the window within each slice, and carry one value across each cut.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from spendloom.functions.measures import or_zero
+from spendloom.functions.text import ColumnOrName
+from spendloom.storage.scratch import stage
+
+# The largest group that one task sorts by itself, and the size of the slices into which larger ones are cut.
+MAX_GROUP_ROWS = 250_000
+SLICE_ROWS = 2_000_000
+
+_SLICE = "_slice"
+_CARRIED = "_carried"
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups, each in ascending order. Group columns must not be null, and the order must leave no ties."""
+
+    _rows: DataFrame
+    group: Sequence[str]
+    order: Sequence[ColumnOrName]
+    sliced: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
+        """Measure the groups and slice them if need be. The rows are read again later, so stage costly ones."""
+        largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
+        if not largest or largest <= MAX_GROUP_ROWS:
+            return cls(rows, group, order, sliced=False)
+        slices = max(math.ceil(total / SLICE_ROWS), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+        # The cuts come from a sample. Writing the slice numbers down makes every later reader see the same ones.
+        cut = rows.repartitionByRange(slices, *group, *order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(stage(cut), group, order, sliced=True)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
+        return self._rows.drop(_SLICE)
+
+    def where(self, condition: Column) -> "OrderedGroups":
+        """Keep some of the rows, in the same order."""
+        return replace(self, _rows=self._rows.where(condition))
+
+    def with_total_before(self, name: str, weight: Column) -> "OrderedGroups":
+        """Add the summed integer weight of the group's earlier rows."""
+
+        def before(value: Column, window: WindowSpec) -> Column:
+            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        inside = or_zero(before(weight, self._window()))
+        return self._with(name, inside, F.sum(weight), before, F.col(name) + or_zero(_CARRIED))
+
+    def with_position(self, name: str) -> "OrderedGroups":
+        """Add each row's place in its group, from 1."""
+        counted = self.with_total_before(name, F.lit(1))
+        return replace(counted, _rows=counted._rows.withColumn(name, F.col(name) + 1))
+
+    def with_previous(self, name: str, value: Column) -> "OrderedGroups":
+        """Add a non-null value of the row before, or null for the group's first row."""
+        return self._with_neighbour(name, value, F.lag, F.max_by)
+
+    def with_next(self, name: str, value: Column) -> "OrderedGroups":
+        """Add a non-null value of the row after, or null for the group's last row."""
+        return self._with_neighbour(name, value, F.lead, F.min_by)
+
+    def _with_neighbour(self, name: str, value: Column, shift: Callable, at_edge: Callable) -> "OrderedGroups":
+        def shifted(column: Column, window: WindowSpec) -> Column:
+            return shift(column).over(window)
+
+        edge = at_edge(value, F.struct(*self.order))
+        return self._with(name, shifted(value, self._window()), edge, shifted, F.coalesce(name, _CARRIED))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.group, *([_SLICE] if self.sliced else [])).orderBy(*self.order)
+
+    def _with(
+        self, name: str, inside: Column, summary: Column, carry: Callable[[Column, WindowSpec], Column], whole: Column
+    ) -> "OrderedGroups":
+        """Add `inside`, the result within a slice, and complete it to `whole` with what other slices carry over."""
+        rows = self._rows.withColumn(name, inside)
+        if not self.sliced:
+            return replace(self, _rows=rows)
+        key = [*self.group, _SLICE]
+        across = Window.partitionBy(*self.group).orderBy(_SLICE)
+        carried = (
+            self._rows.groupBy(key)
+            .agg(summary.alias("summary"))
+            .select(*key, carry(F.col("summary"), across).alias(_CARRIED))
+            .where(F.col(_CARRIED).isNotNull())
+        )
+        # Only one group can span a cut, so there are fewer carried values than slices.
+        rows = rows.join(F.broadcast(stage(carried)), key, "left")
+        return replace(self, _rows=rows.withColumn(name, whole).drop(_CARRIED))
+
+
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add `position`, each row's place from 1 in its group's ascending order. The rows are computed once."""
+    return OrderedGroups.of(stage(rows), group, order).with_position("position").rows

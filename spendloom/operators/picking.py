@@ -1,0 +1,52 @@
+"""Choosing among rows that share a key. Each choice is an aggregate, so hot keys shrink before the shuffle."""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendloom.functions.text import ColumnOrName
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("picked")).select(*key, "picked.*")
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """For each key, the whole row that comes last in the order."""
+    return _one_per_key(rows, key, order, F.max_by)
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """For each key, the whole row that comes first in the order."""
+    return _one_per_key(rows, key, order, F.min_by)
+
+
+def last_non_empty(name: str, order: Sequence[ColumnOrName]) -> Column:
+    """Aggregate: the column's last text in the order that is neither null nor "", or null."""
+    return F.max_by(name, F.when(F.col(name) != "", F.struct(*order))).alias(name)
+
+
+def first_filled(name: str, order: str) -> Column:
+    """Aggregate: the column's first non-empty text in the order; failing that "" if any row has it, or null."""
+    return F.coalesce(F.min_by(name, F.when(F.col(name) != "", F.col(order))), F.min(name)).alias(name)
+
+
+def best_tier(rows: DataFrame, key: Sequence[str], tier: str = "tier") -> DataFrame:
+    """For each key, all rows of its lowest tier: a chain of fallbacks, decided for every key at once."""
+    lowest = rows.groupBy(*key).agg(F.min(tier).alias(tier))
+    return rows.join(lowest, [*key, tier], "left_semi")
+
+
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name, with null where a frame lacks a column."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def labelled_stack(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """`stacked`, with each frame's key in the named column."""
+    return stacked(*(rows.withColumn(name, F.lit(label)) for label, rows in frames.items()))

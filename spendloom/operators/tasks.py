@@ -1,0 +1,12 @@
+"""Support for the few steps that run Python inside Spark tasks."""
+
+import sys
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+
+
+def runs_in_tasks(function: Callable) -> Callable:
+    """Have the function travel with its tasks, helpers of its module included, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

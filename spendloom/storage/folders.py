@@ -1,0 +1,60 @@
+"""The few folder operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder, existing or not, at a local path or at a URI such as `s3a://` or `hdfs://`."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def create(self) -> None:
+        """Make the folder and its parents where missing."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def names(self):
+        """Yield the names of the folder's entries; a missing folder has none."""
+        file_system, path = self._resolve()
+        if file_system.exists(path):
+            for entry in file_system.listStatus(path):
+                yield entry.getPath().getName()
+
+    def mark(self, name: str) -> None:
+        """Leave an empty marker file in the folder."""
+        file_system, path = (self / name)._resolve()
+        file_system.createNewFile(path)
+
+    def is_marked(self, name: str) -> bool:
+        """Whether the folder holds that marker file."""
+        return (self / name).exists()
+
+    def new_child(self, prefix: str) -> "OwnFolder":
+        """Name a subfolder that nobody else can be using."""
+        return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
+
+
+class OwnFolder(Folder):
+    """A folder that this run named and filled itself. Only such a folder can be removed."""
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

@@ -1,0 +1,45 @@
+"""Intermediate results, kept on the cluster's shared storage so that losing an executor loses none of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendloom.storage.folders import Folder, OwnFolder
+
+_run_folders: dict[str, OwnFolder] = {}
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return Folder(spark, path)
+    if spark.sparkContext.master.split("[")[0] == "local":
+        return Folder(spark, tempfile.gettempdir())
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Name a new folder inside this application's own folder under `spark.checkpoint.dir`."""
+    application = spark.sparkContext.applicationId
+    if application not in _run_folders:
+        _run_folders.setdefault(application, _shared_folder(spark).new_child("spendloom"))
+    return Folder(spark, _run_folders[application].path).new_child(purpose)
+
+
+def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute the rows once, write them as Parquet and return them read back.
+
+    This suits results that are costly and used more than once. It cuts the lineage, lets each later reader prune
+    columns, and tells the planner the true size, on which it bases the choice between broadcast and shuffle.
+    """
+    spark = rows.sparkSession
+    path = (folder or scratch_folder(spark, "stage")).path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate results of this application. Results of earlier jobs can no longer be read."""
+    folder = _run_folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        folder.remove()
