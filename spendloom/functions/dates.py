@@ -29,10 +29,9 @@ def compact_date(text: ColumnOrName) -> Column:
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """The date with these integer parts, or null if one is missing or the date does not exist."""
-    dash = F.lit("-")
-    text = F.concat(F.lpad(year.cast("string"), 4, "0"), dash, month.cast("string"), dash, day.cast("string"))
-    return F.when(year.between(1, 9999), text.try_cast("date"))
+    """The date whose parts are these texts, or null if one is missing or the date does not exist."""
+    text = F.concat_ws("-", year, month, day)
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"), text.try_cast("date"))
 
 
 def period_number(moment: ColumnOrName, seconds: int) -> Column:

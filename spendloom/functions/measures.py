@@ -70,6 +70,9 @@ def zero_filled(names: Iterable[str] = MEASURES) -> list[Column]:
 
 
 def with_double_amounts(rows: DataFrame) -> DataFrame:
-    """Turn every exact decimal column into a double, for delivery."""
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in exact})
+    """Turn every exact decimal column into a double, for delivery. Columns go by place, as names may repeat."""
+    places = [f"c{place}" for place in range(len(rows.columns))]
+    exact = [place for place, field in zip(places, rows.schema, strict=True) if isinstance(field.dataType, DecimalType)]
+    if not exact:
+        return rows
+    return rows.toDF(*places).withColumns({place: F.col(place).cast("double") for place in exact}).toDF(*rows.columns)

@@ -4,7 +4,7 @@ WITH dated AS (
         CASE platform
             WHEN 'google' THEN trim(item ->> '$.segments.date', :white_space)
             WHEN 'meta' THEN left(item ->> 'date_start', 10)
-            ELSE printf('%04d-%02d-%02d', try_cast(parts ->> 'year' AS INT), try_cast(parts ->> 'month' AS INT),
+            ELSE printf('%d-%02d-%02d', try_cast(parts ->> 'year' AS INT), try_cast(parts ->> 'month' AS INT),
                 try_cast(parts ->> 'day' AS INT))
         END AS date_text
     FROM report_items

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.events import VISITOR, in_daily_shard, in_shards
+from spendloom.functions.events import PROPERTY, VISITOR, in_daily_shard, in_shards
 from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
 from spendloom.jobs import job
 from spendloom.models import conversion, markov
@@ -31,12 +31,13 @@ def load_event_shards(
 ) -> DataFrame:
     """Load the export's daily shards into the event table, and audit the shards of the given days as stored.
 
-    A day that is loaded again is replaced whole. Intraday shards go to the side output `intraday_events`.
+    A property's shard that is loaded again is replaced. Intraday shards go to the side output `intraday_events`.
     """
     days = resolve_preset(preset, as_of)
     warehouse, events = Warehouse(spark, warehouse_dir), _events(spark, data_dir)
     table = warehouse.table(EVENTS)
-    table.load_partitions(events.where(in_daily_shard()))
+    daily_shards = events.where(in_daily_shard())
+    table.replace(daily_shards, scope=daily_shards.select(*PROPERTY, "table_suffix"))
     warehouse.side_output("intraday_events", events.where(~in_daily_shard()))
     return audience.shard_audit(table.read().where(in_shards(days)))
 

@@ -95,7 +95,7 @@ class LinkedInFormat:
 
     @property
     def row_schema(self) -> str:
-        day = "year int, month int, day int"
+        day = "year string, month string, day string"
         texts = (f"{name} string" for name in ("clicks", "impressions", *self.conversion_fields))
         variants = (f"{name} variant" for name in (*linkedin.COST_FIELDS, *linkedin.VALUE_FIELDS))
         fields = ("pivotValues array<string>", f"dateRange struct<start struct<{day}>, {day}>", *texts, *variants)

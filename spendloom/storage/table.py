@@ -104,18 +104,18 @@ class Table:
         return changes
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Drop the stored rows that match a row of `scope` in all its columns, and upsert the given rows.
+        """Drop the stored rows that match a row of `scope` in all its columns, and add the given rows in their place.
 
-        `scope` must include the partition columns.
+        `scope` must include the partition columns, and cover every stored row that has the key of a given one.
         """
         self.recover()
-        changes = stage(self._conformed(rows))
         if self.is_empty():
-            self._publish(changes)
+            self.load_partitions(rows)
             return
+        changes, scope = stage(self._conformed(rows)), stage(scope.distinct())
         partition_by = list(self.spec.partition_by)
         stored = self.partitions_of(scope.select(partition_by).unionByName(changes.select(partition_by)))
-        content = self._overlaid(stored.join(scope, scope.columns, "left_anti"), changes)
+        content = stored.join(scope, scope.columns, "left_anti").unionByName(changes)
         # Spark overwrites only partitions that get a row, so an emptied one gets a row of nulls, which `read` skips.
         emptied = stored.select(partition_by).distinct().subtract(content.select(partition_by).distinct())
         self._rewrite(content.unionByName(emptied, allowMissingColumns=True))
@@ -158,6 +158,10 @@ class Table:
 
     def _publish(self, content: DataFrame) -> None:
         """Write stored content in even ranges of the clustering order, so that files cover few accounts each."""
+        if not self.spec.key:
+            # Without a key any number of rows may be equal, and a range cannot be cut between equal rows.
+            self.load_partitions(content)
+            return
         rows, partitions = content.agg(F.count("*"), F.count_distinct(*self.spec.partition_by)).first()
         if rows:
             cores = self.root.spark.sparkContext.defaultParallelism
