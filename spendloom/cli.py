@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 import types
 import typing
 from collections.abc import Mapping, Sequence
@@ -11,10 +12,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from spendloom.jobs import all_jobs
+from spendloom.jobs import Job, all_jobs
 from spendloom.session import build_session
 from spendloom.storage.scratch import release_scratch
 
+log = logging.getLogger(__name__)
+
+OUTPUT_FORMATS = ("parquet", "json", "csv")
+
 
 def day(text: str) -> date:
     """An ISO date, or `today` in UTC."""
@@ -38,6 +43,19 @@ _READERS = {
     Mapping: {"type": json.loads, "metavar": "JSON"},
 }
 
+# A scheduled run reports on the present unless it is told otherwise.
+_CLOCK_DEFAULTS = {"as_of": "today", "now": "now"}
+
+_SHARED_OPTION_HELP = {
+    "account_id": "only this account, in any spelling",
+    "as_of": "the day that counts as today",
+    "campaign_id": "only this campaign",
+    "client_key": "only this client",
+    "now": "the moment that counts as now",
+    "preset": "LAST_7_DAYS, LAST_30_DAYS, LAST_90_DAYS, LAST_180_DAYS, THIS_MONTH or LAST_MONTH",
+    "warehouse_dir": "the folder of the warehouse; without it nothing that the job writes is kept",
+}
+
 
 def _plain_type(annotation: object) -> type:
     """`date | None` is read as `date`, and `Sequence[str]` as `Sequence`."""
@@ -46,38 +64,57 @@ def _plain_type(annotation: object) -> type:
     return typing.get_origin(annotation) or annotation
 
 
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument("data_dir", help="the folder that holds the input tables")
+    command.add_argument("--output", help="a new folder for the result; otherwise its first rows are shown")
+    command.add_argument("--output-format", choices=OUTPUT_FORMATS, default="parquet")
+    for name, option in inspect.signature(job).parameters.items():
+        if option.kind is option.KEYWORD_ONLY:
+            command.add_argument(
+                "--" + name.replace("_", "-"),
+                default=_CLOCK_DEFAULTS.get(name, option.default),
+                help=_SHARED_OPTION_HELP.get(name, "") + " (default: %(default)s)",
+                **_READERS[_plain_type(option.annotation)],
+            )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. Help texts come from the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="spendloom", description="Marketing warehouse and reporting jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--output", help="a new folder for the result as Parquet; otherwise some rows are shown")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                flag, reader = "--" + option.name.replace("_", "-"), _READERS[_plain_type(option.annotation)]
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **reader)
+        _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job. Arguments that it rejects end the process with status 2."""
-    parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("spendloom").setLevel(logging.INFO)
-    spark = spark or build_session()
+def _run(spark: SparkSession, job: Job, data_dir: str, output: str | None, output_format: str, **options) -> None:
+    started = time.monotonic()
     try:
         result = job(spark, data_dir, **options)
         if output:
-            result.write.parquet(output)
+            result.write.save(output, format=output_format, header=True)
         else:
             result.show(truncate=40)
-    except ValueError as rejection:
-        parser.exit(2, f"spendloom: {rejection}\n")
     finally:
         release_scratch(spark)
+    log.info("%s finished in %.1f seconds", job.__name__, time.monotonic() - started)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job. Arguments that it rejects, and missing tables, end the process with status 2."""
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("spendloom").setLevel(logging.INFO)
+    try:
+        _run(spark or build_session(), **options)
+    except (ValueError, FileNotFoundError) as rejection:
+        parser.exit(2, f"spendloom: {rejection}\n")

@@ -1,52 +1,99 @@
-"""Which sessions are likely to convert, judged by what is known when they begin."""
+"""Which sessions are likely to convert, judged by what is known when they begin.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+A session's log-odds are those of all sessions plus one effect each for its channel, its device, the section of the
+site it landed in, and the site. The factors are fitted in that order, each on what the earlier ones leave unexplained.
+Every sum is exact, so unlike a gradient method the fit does not depend on partitioning or on the order in which tasks
+finish. The effects are tables, which analysts can read and which hold any number of sites and channels.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.events import PROPERTY
-from spendloom.operators.picking import stacked
+from spendloom.functions.measures import or_zero, sums
+from spendloom.functions.text import or_empty
+from spendloom.storage.folders import Folder
 from spendloom.storage.scratch import stage
 
-_FEATURES = ("site", "channel", "device_category", "section")
+FACTORS = ("channel", "device", "section", "site")
 
-# Features are hashed, so the model keeps this size however many sites and channels there are.
-_HASH_SLOTS = 1 << 15
-
-# The prior standard deviation of each effect on the log-odds. It pulls rarely seen values toward no effect.
+# The prior standard deviation of an effect. It pulls rarely seen values toward no effect.
 _EFFECT_SPREAD = 0.4
 
+_COUNTS = ("sessions", "conversions")
+_OVERALL = "overall"
+
+
+@dataclass(frozen=True)
+class ConversionModel:
+    """The overall log-odds of converting, and for each factor a table of its values with their `effect` on them."""
+
+    log_odds: float
+    effects: Mapping[str, DataFrame]
+
+    @classmethod
+    def fit(cls, sessions: DataFrame, folder: Folder) -> "ConversionModel":
+        """Learn from sessions with `converted` and save the model in a new folder. The sessions are read once."""
+        counts = (F.count("*").alias("sessions"), F.count_if("converted").alias("conversions"))
+        cells = stage(_with_factors(sessions).groupBy(*FACTORS).agg(*counts))
+        overall = cells.agg(*(or_zero(F.sum(name)).alias(name) for name in _COUNTS))
+        model = cls(_overall_log_odds(stage(overall, folder / _OVERALL)), {})
+        for factor in FACTORS:
+            effects = stage(_effects(model._with_probability(cells), factor), folder / factor)
+            model = cls(model.log_odds, {**model.effects, factor: effects})
+        return model
+
+    @classmethod
+    def load(cls, folder: Folder) -> "ConversionModel":
+        """The model that `fit` saved in a folder."""
+        tables = {name: folder.spark.read.parquet((folder / name).path) for name in (_OVERALL, *FACTORS)}
+        return cls(_overall_log_odds(tables.pop(_OVERALL)), tables)
 
-def _with_features(sessions: DataFrame) -> DataFrame:
-    section = F.lower(F.regexp_extract("landing_page", r"\A(?:[^/]*//[^/]*)?/?([^/]*)", 1))
-    return sessions.withColumns({"site": F.concat_ws("/", *PROPERTY), "section": section})
-
-
-def fit(sessions: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of `converted` on site, channel, device and the first part of the landing path.
-
-    Sessions that look alike are counted first, so the optimiser passes over those counts and not over the sessions.
-    """
-    cells = _with_features(sessions).groupBy(*_FEATURES, F.col("converted").cast("double").alias("label")).count()
-    # Half a session of each outcome keeps the fit finite when the history is empty or has only one outcome.
-    prior = sessions.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS count")
-    cells = stage(stacked(cells, prior))
-    (weight,) = cells.agg(F.sum("count")).first()
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_SLOTS)
-    regression = LogisticRegression(
-        weightCol="count",
-        probabilityCol="chances",
-        regParam=1 / (weight * _EFFECT_SPREAD**2),
-        standardization=False,
-        tol=1e-5,
+    def score(self, sessions: DataFrame) -> DataFrame:
+        """Add each session's `probability` of converting. Outcomes are not read, and unseen values have no effect."""
+        return self._with_probability(_with_factors(sessions)).select(*sessions.columns, "probability")
+
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        log_odds = F.lit(self.log_odds)
+        for factor, effects in self.effects.items():
+            rows = rows.join(effects.select(factor, F.col("effect").alias(f"{factor}_effect")), factor, "left")
+            log_odds += or_zero(f"{factor}_effect")
+        return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+
+
+def _with_factors(sessions: DataFrame) -> DataFrame:
+    first_path_segment = F.regexp_extract("landing_page", r"\A(?:[^/]*//[^/]*)?/?([^/]*)", 1)
+    return sessions.withColumns(
+        {
+            "device": or_empty("device_category"),
+            "section": or_empty(F.concat(F.lit("/"), F.lower(first_path_segment))),
+            "site": F.concat_ws("/", *PROPERTY),
+        }
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
 
 
-def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
-    """Add each session's `probability` of converting, to six decimals. Outcomes are not read."""
-    probability = F.round(vector_to_array(F.col("chances"))[1], 6).alias("probability")
-    return model.transform(_with_features(sessions)).select(*sessions.columns, probability)
+def _overall_log_odds(overall: DataFrame) -> float:
+    """Half a session of each outcome keeps the odds finite when the history is empty or has only one outcome."""
+    sessions, conversions = overall.select(*_COUNTS).first()
+    return math.log((conversions + 0.5) / (sessions - conversions + 0.5))
+
+
+def _effects(cells: DataFrame, factor: str) -> DataFrame:
+    """For each value of a factor, move from the conversions expected so far toward those seen, as evidence allows."""
+    expected, sessions = F.col("expected"), F.col("sessions")
+    evidence = _EFFECT_SPREAD**2 * expected * (1 - expected / sessions)
+    believed = expected + (F.col("conversions") - expected) * evidence / (1 + evidence)
+
+    def log_odds(conversions: Column) -> Column:
+        return F.ln(conversions) - F.ln(sessions - conversions)
+
+    exact_expectation = F.sum((sessions * F.col("probability")).cast("decimal(28,12)"))
+    return (
+        cells.groupBy(factor)
+        .agg(*sums(_COUNTS), exact_expectation.cast("double").alias("expected"))
+        .select(factor, *_COUNTS, or_zero(log_odds(believed) - log_odds(expected)).alias("effect"))
+    )

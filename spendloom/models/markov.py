@@ -11,7 +11,7 @@ of N are recovered afterwards (the selected inversion of Takahashi, Fagan and Ch
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,7 +94,7 @@ def _visits_against(edges: DataFrame) -> DataFrame:
             edges = edges.join(folded.withColumnRenamed("state", end), [*PROPERTY, end], "left_anti")
         shortcuts = detours[-1].withColumn("chance", F.expr("enter * stays * leave"))
         edges = stacked(edges, shortcuts).groupBy(*_EDGE).agg(F.sum("chance").alias("chance"))
-    visits = edges.groupBy(*PROPERTY).applyInPandas(_invert, edges.withColumnRenamed("chance", "visits").schema)
+    visits = edges.groupBy(*PROPERTY).applyInArrow(_invert, edges.withColumnRenamed("chance", "visits").schema)
     for paths in reversed(detours):
         visits = stage(visits)
         recovered = _summed(
@@ -140,17 +140,19 @@ def _detours(edges: DataFrame, folded: DataFrame) -> DataFrame:
 
 
 @runs_in_tasks
-def _invert(edges: pd.DataFrame) -> pd.DataFrame:
+def _invert(edges: pa.Table) -> pa.Table:
     """Solve one property of at most `MAX_TASK_STATES` channels as a dense matrix."""
-    states, ends = np.unique(edges[["origin", "target"]].to_numpy(), return_inverse=True)
-    origin, target = ends.reshape(-1, 2).T
-    chances = np.zeros((len(states), len(states)))
-    chances[origin, target] = edges["chance"]
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
+    numbers = {WIN: 0}
+    origin, target = (
+        [numbers.setdefault(state, len(numbers)) for state in edges[end].to_pylist()] for end in ("origin", "target")
+    )
+    chances = np.zeros((len(numbers), len(numbers)))
+    chances[origin, target] = edges["chance"].to_pylist()
+    visits = np.linalg.inv(np.eye(len(numbers)) - chances)
     # Where no path leads to WIN the entry must be exactly 0, not the inversion's noise.
-    can_win, found = np.zeros(len(states), bool), states == WIN
+    can_win, found = np.zeros(len(numbers), bool), np.arange(len(numbers)) == numbers[WIN]
     while found.any():
         can_win |= found
         found = chances[:, found].any(axis=1) & ~can_win
     visits[np.ix_(~can_win, can_win)] = 0.0
-    return edges.drop(columns="chance").assign(visits=visits[target, origin])
+    return edges.drop_columns("chance").append_column("visits", pa.array(visits[target, origin]))

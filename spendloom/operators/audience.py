@@ -68,7 +68,8 @@ def top_pages(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def shard_audit(events: DataFrame) -> DataFrame:
     """Per property and daily shard: its rows, how many are distinct, and how many are undated or came late."""
-    copies = events.groupBy(events.columns).agg(F.count("*").alias("copies"))
+    flat = events.withColumn("event_params", F.to_json("event_params"))
+    copies = flat.groupBy(flat.columns).agg(F.count("*").alias("copies"))
     days = copies.groupBy(*PROPERTY, "table_suffix", "event_date").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("originals")
     )

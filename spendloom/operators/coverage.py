@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.measures import zero_filled
+from spendloom.functions.measures import MEASURES, or_zero, zero_filled
 from spendloom.functions.presets import TRAILING_DAYS, DateRange, resolve_preset
 from spendloom.operators.ordering import OrderedGroups
 from spendloom.operators.picking import stacked
@@ -33,6 +33,23 @@ def sync_summary(written: DataFrame, metrics: DataFrame) -> DataFrame:
     return synced.join(date_coverage(metrics), list(ACCOUNT))
 
 
+def pending_changes(series: DataFrame, metrics: DataFrame) -> DataFrame:
+    """For each account in the series, how many of its days are new, changed and unchanged against the stored ones."""
+    day, stored = [*ACCOUNT, "metric_date"], F.col("stored")
+    changes = {f"{name}_change": F.col(name) - or_zero(stored[name]) for name in MEASURES}
+    differs = F.greatest(*(change != 0 for change in changes.values()))
+    return (
+        series.join(metrics.select(*day, F.struct(*MEASURES).alias("stored")), day, "left")
+        .groupBy(*ACCOUNT)
+        .agg(
+            F.count_if(stored.isNull()).alias("new_days"),
+            F.count_if(stored.isNotNull() & differs).alias("changed_days"),
+            F.count_if(stored.isNotNull() & ~differs).alias("unchanged_days"),
+            *(F.sum(change).alias(name) for name, change in changes.items()),
+        )
+    )
+
+
 def filled_days(metrics: DataFrame, accounts: DataFrame, days: DateRange) -> DataFrame:
     """Exactly one row per distinct account and day; `filled` marks the days of zeros that were not stored."""
     spine = accounts.select(*ACCOUNT).distinct().withColumn("metric_date", F.explode(days.days()))

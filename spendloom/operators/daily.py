@@ -18,7 +18,8 @@ from spendloom.operators.picking import last_non_empty, last_per_key
 from spendloom.sources.pulls import PULL_ORDER, Pulls
 from spendloom.storage.scratch import stage
 
-ACCOUNT_DAY = ("platform", "account_id", "metric_date")
+# The account leads because Spark sorts fastest by a first column that tells most rows apart.
+ACCOUNT_DAY = ("account_id", "platform", "metric_date")
 SERIES_FIELDS = ("metric_date",)
 CAMPAIGN_FIELDS = (*SERIES_FIELDS, "campaign_id", "campaign_name")
 
@@ -31,11 +32,11 @@ def _days_of(chosen: DataFrame, within: DateRange | None = None) -> DataFrame:
     return chosen.select("platform", "account_id", day, *PULL_ORDER)
 
 
-def _with_measures(days: DataFrame, pulls: Pulls, chosen: DataFrame) -> DataFrame:
+def _with_measures(days: DataFrame, pulls: Pulls) -> DataFrame:
     """Google and LinkedIn split a day over several rows, which add up. Meta repeats a day, and its last row holds."""
     platform = F.col("platform")
     day_totals = (
-        pulls.rows_of(chosen)
+        pulls.unjudged_rows()
         .withColumns(gated_conversions((platform != "linkedin") | F.col("conversions_supported")))
         .groupBy("pull_id", "platform", "metric_date")
         .agg(
@@ -51,7 +52,7 @@ def _with_measures(days: DataFrame, pulls: Pulls, chosen: DataFrame) -> DataFram
 
 def pull_series(pulls: Pulls, chosen: DataFrame) -> DataFrame:
     """One row per chosen good pull and day of its range."""
-    return _with_measures(_days_of(chosen), pulls, chosen)
+    return _with_measures(_days_of(chosen), pulls)
 
 
 def winning_pulls(pulls: Pulls, within: DateRange | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def winning_pulls(pulls: Pulls, within: DateRange | None = None) -> DataFrame:
 
 def winning_days(pulls: Pulls, within: DateRange | None = None) -> DataFrame:
     """Each account day as the latest good pull that covers it states it."""
-    return _with_measures(winning_pulls(pulls, within), pulls, pulls.good())
+    return _with_measures(winning_pulls(pulls, within), pulls)
 
 
 def as_stored(series: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def as_stored(series: DataFrame) -> DataFrame:
 def campaign_days(pulls: Pulls, winners: DataFrame) -> DataFrame:
     """The winning days split by campaign. Needs `CAMPAIGN_FIELDS`; a campaign without rows on a day has no row."""
     return (
-        pulls.rows_of(pulls.good())
+        pulls.unjudged_rows()
         .join(winners, ["pull_id", "metric_date"], "left_semi")
         .groupBy("platform", "account_id", or_empty("campaign_id").alias("campaign_id"), "metric_date")
         .agg(last_non_empty("campaign_name", ["arrival"]), *sums(), F.max("fetched_at").alias("synced_at"))
@@ -89,8 +90,9 @@ def restatements(pulls: Pulls) -> DataFrame:
         .with_position("version")
         .with_next("valid_to", F.col("fetched_at"))
     )
-    valid_from = F.col("fetched_at").alias("valid_from")
-    return versions.rows.select(*ACCOUNT_DAY, "version", "pull_id", *MEASURES, valid_from, "valid_to")
+    return versions.rows.withColumnRenamed("fetched_at", "valid_from").select(
+        "platform", "account_id", "metric_date", "version", "pull_id", *MEASURES, "valid_from", "valid_to"
+    )
 
 
 def property_days(events: DataFrame) -> DataFrame:

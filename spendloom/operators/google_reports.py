@@ -29,7 +29,7 @@ def _status() -> Column:
 def account_summaries(pulls: Pulls, accounts: DataFrame) -> DataFrame:
     """Each account's summed figures from its latest pull of one range, or nulls and an `error` if that is not good."""
     figures = (
-        pulls.rows_of(pulls.good())
+        pulls.unjudged_rows()
         .groupBy("pull_id")
         .agg(last_non_empty("descriptive_name", ["arrival"]), *sums(_FIGURES))
     )
@@ -37,7 +37,7 @@ def account_summaries(pulls: Pulls, accounts: DataFrame) -> DataFrame:
     return accounts.join(attempts, "account_id", "left").select(
         "account_id",
         _status(),
-        "descriptive_name",
+        F.when(is_good(), F.col("descriptive_name")).alias("descriptive_name"),
         *(F.when(is_good(), or_zero(name)).alias(name) for name in _FIGURES),
         is_good().cast("bigint").alias("success_count"),
         (~is_good()).cast("bigint").alias("failure_count"),
@@ -94,7 +94,7 @@ def searchable_rows(pulls: Pulls, media: DataFrame) -> DataFrame:
 
     daily, totals = pulls.only("google", "daily"), pulls.only("google", "account")
     reported = stacked(
-        daily.rows_of(daily.good()).join(winning_pulls(daily), ["pull_id", "metric_date"], "left_semi"),
+        daily.unjudged_rows().join(winning_pulls(daily), ["pull_id", "metric_date"], "left_semi"),
         totals.rows_of(totals.current()),
     )
     as_doubles = {name: F.col(name).cast("double") for name in ("conversions", "conversion_value")}

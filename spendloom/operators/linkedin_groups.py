@@ -43,19 +43,15 @@ def search_rows(searches: DataFrame) -> DataFrame:
 
 def discovered_groups(pulls: Pulls, records: DataFrame) -> DataFrame:
     """The groups that current pulls mention, themselves or through a campaign, with their record or a blank stub."""
-    current = pulls.current()
-
-    def mentioned(level: str) -> DataFrame:
-        rows = pulls.only("linkedin", level).rows_of(current)
-        return rows.select("account_id", F.explode(pivot_ids("pivot_values", level)).alias("id")).distinct()
-
-    parents = with_record(mentioned("campaign"), records, "campaign", "id", group_id="parent_id").where("group_id != ''")
-    sightings = stacked(
-        mentioned("campaign_group").withColumn("direct", F.lit(True)),
-        parents.select("account_id", F.col("group_id").alias("id"), F.lit(False).alias("direct")),
-    )
-    groups = sightings.groupBy("account_id", "id").agg(
-        F.bool_or("direct").alias("seen_directly"), (~F.bool_and("direct")).alias("seen_via_campaign")
+    direct = F.col("resource") == "campaign_group"
+    ids = F.when(direct, pivot_ids("pivot_values", "campaign_group")).otherwise(pivot_ids("pivot_values", "campaign"))
+    pulls = pulls.only("linkedin", "campaign_group", "campaign")
+    mentions = pulls.rows_of(pulls.current()).select("account_id", "resource", F.explode(ids).alias("id")).distinct()
+    groups = (
+        with_record(mentions, records, "campaign", "id", parent_id="parent_id")
+        .groupBy("account_id", F.when(direct, F.col("id")).otherwise(F.col("parent_id")).alias("id"))
+        .agg(F.bool_or(direct).alias("seen_directly"), F.bool_or(~direct).alias("seen_via_campaign"))
+        .where("id != ''")
     )
     return with_record(groups, records, "campaign_group", "id", **{name: name for name in GROUP_COLUMNS[1:]})
 

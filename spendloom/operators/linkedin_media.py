@@ -38,24 +38,22 @@ def response_media(responses: DataFrame) -> DataFrame:
     return urns.dropna(subset="urn").withColumn("media_type", media_type("urn"))
 
 
-def creatives(responses: DataFrame, recent: Pulls, media: bool = False) -> DataFrame:
-    """Each account's creatives: its listing if that is whole and not empty, else those in its `recent_delivery`."""
-    pages = answers.creative_list_pages(responses, media)
-    items = stage(
-        pages.select("account_id", "response_id", "usable", F.posexplode_outer("creatives").alias("place", "creative"))
-    )
+def creatives(listings: DataFrame, lookups: DataFrame, recent: Pulls) -> DataFrame:
+    """Each account's creatives: its listing if that is whole and not empty, else those in its `recent_delivery`.
+
+    `listings` are the `listed_creatives` of the responses and `lookups` their `creative_answers`.
+    """
     is_whole = F.bool_and("usable") & (F.count("place") > 0)
-    with_listing = items.groupBy("account_id").agg(is_whole.alias("is_whole")).where("is_whole")
+    with_listing = listings.groupBy("account_id").agg(is_whole.alias("is_whole")).where("is_whole")
     seen = (
-        recent.rows_of(recent.current())
+        recent.rows_of(recent.current().join(with_listing, "account_id", "left_anti"))
         .select("account_id", F.explode(pivot_ids("pivot_values", "creative")).alias("entity_key"))
         .distinct()
-        .join(with_listing, "account_id", "left_anti")
     )
-    looked_up = answers.looked_up(answers.creative_answers(responses, media)).join(seen, ["account_id", "entity_key"])
+    looked_up = answers.looked_up(lookups).join(seen, ["account_id", "entity_key"])
     return (
         stacked(
-            items.join(with_listing, "account_id", "left_semi").withColumn("origin", F.lit("listing")),
+            listings.join(with_listing, "account_id", "left_semi").withColumn("origin", F.lit("listing")),
             looked_up.withColumns({"origin": F.lit("analytics"), "seen_as": F.col("entity_key")}),
         )
         .select("account_id", "origin", *LISTING_ORDER, "creative.*")
@@ -63,9 +61,8 @@ def creatives(responses: DataFrame, recent: Pulls, media: bool = False) -> DataF
     )
 
 
-def _with_post_media(listed: DataFrame, responses: DataFrame) -> DataFrame:
+def _with_post_media(listed: DataFrame, posts: DataFrame) -> DataFrame:
     """Give creatives the media of the post they show. Older posts are found only by the tail of their URN."""
-    posts = answers.looked_up(answers.post_answers(responses))
 
     def found(kind: str, key: str) -> DataFrame:
         columns = (F.col("entity_key").alias(key), F.col("urns").alias(f"{kind}_urns"))
@@ -83,13 +80,13 @@ def _with_post_media(listed: DataFrame, responses: DataFrame) -> DataFrame:
 
 def media_inventory(listed: DataFrame, responses: DataFrame, records: DataFrame, videos_only: bool = True) -> DataFrame:
     """One row per creative, listed with `media`, and medium. Images count only where a creative has no video."""
-    listed = stage(listed)
+    listed, posts = stage(listed), answers.looked_up(answers.post_answers(responses))
     has_media = F.size("urns") > 0
     showing_posts = listed.where(~has_media & (F.col("post") != ""))
     videos = F.filter("urns", lambda urn: media_type(urn) == "video")
     shown = videos if videos_only else F.when(F.size(videos) > 0, videos).otherwise(F.col("urns"))
     media = (
-        stacked(listed.where(has_media), _with_post_media(showing_posts, responses))
+        stacked(listed.where(has_media), _with_post_media(showing_posts, posts))
         .withColumn("urn", F.explode(shown))
         .withColumn("media_type", media_type("urn"))
         .join(answers.media_assets(responses), ["account_id", "media_type", "urn"], "left")

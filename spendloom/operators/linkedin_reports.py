@@ -43,7 +43,8 @@ def _credited(pulls: Pulls, reports: DataFrame, level: str, supported: Column) -
     """Summed measures per report and id. A row counts in full each time one of its pivot URNs names the id."""
     chosen = pull_for(reports, level).withColumn("supported", supported)
     return (
-        pulls.rows_of(chosen, "supported")
+        pulls.only("linkedin", level)
+        .rows_of(chosen, "supported")
         .withColumns(gated_conversions(F.col("supported")))
         .withColumn("id", F.explode(pivot_ids("pivot_values", level)))
         .groupBy(*REPORT, "id")
@@ -72,7 +73,7 @@ def available_group_reports(pulls: Pulls) -> DataFrame:
     """The group reports that can be made. Those whose group pull names no group are `rolled_up` from campaigns."""
     naming_groups = (
         pulls.only("linkedin", "campaign_group")
-        .rows_of(pulls.good())
+        .unjudged_rows()
         .where(F.size(pivot_ids("pivot_values", "campaign_group")) > 0)
         .select("pull_id", F.lit(True).alias("names_groups"))
         .distinct()

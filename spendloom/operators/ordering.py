@@ -36,10 +36,9 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
         """Measure the groups and slice them if need be. The rows are read again later, so stage costly ones."""
-        largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
-        if not largest or largest <= MAX_GROUP_ROWS:
+        if rows.groupBy(*group).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
             return cls(rows, group, order, sliced=False)
-        slices = max(math.ceil(total / SLICE_ROWS), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+        slices = max(math.ceil(rows.count() / SLICE_ROWS), 2 * rows.sparkSession.sparkContext.defaultParallelism)
         # The cuts come from a sample. Writing the slice numbers down makes every later reader see the same ones.
         cut = rows.repartitionByRange(slices, *group, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(stage(cut), group, order, sliced=True)

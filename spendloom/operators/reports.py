@@ -35,9 +35,8 @@ def pull_for(reports: DataFrame, resource: str) -> DataFrame:
 
 def platform_totals(pulls: Pulls, reports: DataFrame) -> DataFrame:
     """The reports with the totals that the platform itself gives, which need not equal the sum of any children."""
-    chosen = pull_for(reports, "account")
-    first_rows = pulls.first_rows_of(pulls.good().where(F.col("resource") == "account"))
-    return chosen.join(first_rows, "pull_id", "left").select(*reports.columns, *zero_filled())
+    first_rows = pulls.selected(Selection(resources=["account"])).first_rows()
+    return pull_for(reports, "account").join(first_rows, "pull_id", "left").select(*reports.columns, *zero_filled())
 
 
 def laid_out(
@@ -68,7 +67,7 @@ def accounts_left_out(pages: DataFrame, selection: Selection, pulls: Pulls, repo
     anytime = Selection(selection.platforms, account_id=selection.account_id)
     known = pages.where(anytime.condition()).select("platform", "account_id").distinct()
     return (
-        stacked(known.withColumn("account_id", clean_account("platform", "account_id")), pulls.verdicts)
+        stacked(known.withColumn("account_id", clean_account("platform", "account_id")), pulls.verdicts())
         .join(reports, "account_id", "left_anti")
         .groupBy("platform", "account_id")
         .agg(_resources(is_good()).alias("good_resources"), _resources(~is_good()).alias("failed_resources"))
@@ -83,7 +82,7 @@ def level_balances(pulls: Pulls, tolerance_percent: int = 1) -> DataFrame:
     """For each account and child level of one date range, whether its rows add up to the account's own spend."""
     is_account = F.col("resource") == "account"
     per_pull = (
-        pulls.rows_of(pulls.good())
+        pulls.unjudged_rows()
         .groupBy("pull_id")
         .agg(F.min_by("spend", "arrival").alias("first_spend"), F.sum("spend").alias("summed_spend"))
     )

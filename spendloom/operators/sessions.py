@@ -18,6 +18,7 @@ from spendloom.storage.scratch import stage
 TIMEOUT_SECONDS = 30 * 60
 
 SESSION_COUNTS = ("events", "page_views", "conversions")
+TRAITS = ("channel", "landing_page", "device_category")
 
 # The GA4 events of a purchase, in order.
 VIEW, CART, CHECKOUT, PURCHASE = "view_item", "add_to_cart", "begin_checkout", "purchase"
@@ -67,21 +68,26 @@ def session_counts(events: DataFrame) -> DataFrame:
     return _sessions(_session_slots(events, *_counts()), *sums(SESSION_COUNTS))
 
 
-def described_sessions(events: DataFrame) -> DataFrame:
-    """`session_counts` with each session's channel, landing page and device, which copies of events do not affect."""
-    traits = ("channel", "landing_page", "device_category")
-    described = events.withColumns(
-        {"channel": event.channel(), "landing_page": F.when(event.is_named("page_view"), event.page())}
-    )
-    slots = _session_slots(described, *_counts(), *map(_earliest, traits))
-    sessions = _sessions(slots, *sums(SESSION_COUNTS), *(_from_first_slot(name).alias(name) for name in traits))
+def _with_traits(events: DataFrame) -> DataFrame:
+    landing_page = F.when(event.is_named("page_view"), event.page())
+    return identified_events(events).withColumns({"channel": event.channel(), "landing_page": landing_page})
+
+
+def _described(events: DataFrame) -> DataFrame:
+    slots = _session_slots(events, *_counts(), *map(_earliest, TRAITS))
+    sessions = _sessions(slots, *sums(SESSION_COUNTS), *(_from_first_slot(name).alias(name) for name in TRAITS))
     return sessions.fillna({"channel": "direct"})
 
 
+def described_sessions(events: DataFrame) -> DataFrame:
+    """The sessions of exported events with their counts, channel, landing page and device. Exact copies count once."""
+    # As text the parameters still tell events apart exactly, and Spark compares them much faster than nested values.
+    return _described(_with_traits(events).withColumn("event_params", F.to_json("event_params")).distinct())
+
+
 def session_outcomes(events: DataFrame) -> DataFrame:
     """Described sessions with `converted` in place of the counts, which spares the costly search for copies."""
-    sessions = described_sessions(identified_events(events))
-    return sessions.withColumn("converted", F.col("conversions") > 0).drop(*SESSION_COUNTS)
+    return _described(_with_traits(events)).withColumn("converted", F.col("conversions") > 0).drop(*SESSION_COUNTS)
 
 
 def funnel(events: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 """Batch jobs. Each reads input tables from a folder, composes operators and, where it stores something, writes it.
 
-Jobs that write take `warehouse_dir`. Without it they work in a new, throwaway warehouse, which makes them a dry run.
+Jobs that write or read stored tables take `warehouse_dir`. Without it, a job that writes works in a new, throwaway
+warehouse, which makes it a dry run, and a job that reads takes the input tables as they are.
 """

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.jobs import job
+from spendloom.plans.inputs import daily_metrics
 from spendloom.settings import AS_OF
 from spendloom.sources.tables import read_table
-from spendloom.storage.warehouse import ACCOUNT_DAILY, CAMPAIGN_DAILY, METRICS_DAILY, Warehouse
+from spendloom.storage.warehouse import ACCOUNT_DAILY, CAMPAIGN_DAILY, Warehouse
 
 DEFAULT_MAX_ROWS = 1_000
 MAX_ROWS = 50_000
@@ -55,12 +56,13 @@ def adhoc_sql(
     """
     if not 1 <= max_rows <= MAX_ROWS:
         raise ValueError(f"max_rows must be between 1 and {MAX_ROWS}, not {max_rows}")
-    tables = {name: read_table(spark, data_dir, name) for name in ("web_events", "metrics_daily")}
+    tables = {
+        "web_events": read_table(spark, data_dir, "web_events"),
+        "metrics_daily": daily_metrics(spark, data_dir, warehouse_dir),
+    }
     if warehouse_dir:
-        written = map(Warehouse(spark, warehouse_dir).table, (METRICS_DAILY, ACCOUNT_DAILY, CAMPAIGN_DAILY))
-        for table in written:
-            if not (table.is_empty() and table.spec.name in tables):
-                tables[table.spec.name] = table.read()
+        warehouse = Warehouse(spark, warehouse_dir)
+        tables |= {spec.name: warehouse.table(spec).read() for spec in (ACCOUNT_DAILY, CAMPAIGN_DAILY)}
     # As common table expressions, the names leave no views in the session, and only a query can follow them.
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")

@@ -8,6 +8,7 @@ from spendloom.operators import batches
 from spendloom.operators.batches import BATCH_ORDER, DAY_KEY
 from spendloom.operators.picking import last_per_key
 from spendloom.operators.trends import paid
+from spendloom.session import meanwhile
 from spendloom.sources.tables import read_table
 from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import ACCOUNT_DAILY, METRICS_DAILY, Warehouse, in_default_destination
@@ -26,11 +27,11 @@ def upsert_metrics_daily(spark: SparkSession, data_dir: str, *, warehouse_dir: s
     The row received last wins each day. Rejected batches go to the side output `rejected_batches` with the reason.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    rows = stage(batches.normalized_rows(read_table(spark, data_dir, "metric_batches")))
-    judged = batches.judged_batches(rows)
-    warehouse.side_output("rejected_batches", batches.rejected_rows(rows, judged))
     table = warehouse.table(METRICS_DAILY)
-    table.seed(read_table(spark, data_dir, "metrics_daily"))
+    with meanwhile(table.seed, read_table(spark, data_dir, "metrics_daily")):
+        rows = stage(batches.normalized_rows(read_table(spark, data_dir, "metric_batches")))
+        judged = batches.judged_batches(rows)
+        warehouse.side_output("rejected_batches", batches.rejected_rows(rows, judged))
     table.upsert(last_per_key(batches.storable_rows(rows, judged), DAY_KEY, ["received_at", "batch_id", "row_id"]))
     return table.read().drop("pull_id")
 
@@ -42,11 +43,10 @@ def merge_account_daily(spark: SparkSession, data_dir: str, *, warehouse_dir: st
     The result is that of applying the batches in order of arrival, but all of them are merged in one write.
     """
     table = Warehouse(spark, warehouse_dir).table(ACCOUNT_DAILY)
-    table.seed(_in_platform_tables(read_table(spark, data_dir, "metrics_daily")))
-    table.recover()
-    rows = stage(batches.normalized_rows(read_table(spark, data_dir, "metric_batches")))
-    judged = batches.judged_batches(rows)
-    storable = stage(_in_platform_tables(batches.storable_rows(rows, judged)))
+    with meanwhile(table.seed, _in_platform_tables(read_table(spark, data_dir, "metrics_daily"))):
+        rows = stage(batches.normalized_rows(read_table(spark, data_dir, "metric_batches")))
+        judged = batches.judged_batches(rows)
+        storable = stage(_in_platform_tables(batches.storable_rows(rows, judged)))
     stored = table.partitions_of(storable).withColumnRenamed("platform", "source")
     counts = stage(batches.merge_counts(storable, judged, stored))
     table.upsert(last_per_key(storable, DAY_KEY, [*BATCH_ORDER, "row_id"]))

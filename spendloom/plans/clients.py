@@ -9,57 +9,71 @@ from spendloom.jobs import job
 from spendloom.models import media_mix
 from spendloom.operators import attribution, clients
 from spendloom.operators.directories import account_audit
-from spendloom.operators.registries import client_accounts, client_targets, property_targets
+from spendloom.operators.registries import client_targets
 from spendloom.operators.reports import level_balances
+from spendloom.plans import inputs
+from spendloom.session import meanwhile
 from spendloom.settings import AS_OF
-from spendloom.sources.linkedin_responses import entity_records
-from spendloom.sources.pulls import Selection, assemble_pulls
+from spendloom.sources.pulls import Selection
 from spendloom.sources.tables import read_table
 
 
-def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return client_accounts(read_table(spark, data_dir, "sync_registry"))
-
-
-def _properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return property_targets(read_table(spark, data_dir, "property_registry"))
-
-
 def _campaigns(spark: SparkSession, data_dir: str, days: DateRange) -> DataFrame:
-    pages, responses = (read_table(spark, data_dir, name) for name in ("report_pages", "linkedin_responses"))
-    pulls = assemble_pulls(pages, *clients.campaign_pulls(days), fields=clients.CAMPAIGN_FIELDS)
-    return clients.campaign_totals(pulls, entity_records(responses, ["campaign"], schedules=False), days)
+    pulls = inputs.landed_pulls(spark, data_dir, *clients.campaign_pulls(days), fields=clients.CAMPAIGN_FIELDS)
+    return clients.campaign_totals(pulls, inputs.linkedin_records(spark, data_dir, "campaign"), days)
 
 
 @job
 def client_channel_dashboard(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preset: str = DEFAULT_PRESET,
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Compare each client's paid platforms, with a cross-platform total and efficiency ratios."""
-    metrics = read_table(spark, data_dir, "metrics_daily")
-    return clients.channel_dashboard(_accounts(spark, data_dir), metrics, resolve_preset(preset, as_of))
+    """Compare each client's paid platforms, with a cross-platform total and efficiency ratios.
+
+    One row per client and platform on which it has an account, and one with platform 'all'. Each has the summed
+    measures, `ctr`, `cost_per_conversion`, `return_on_spend` and its `spend_share` of the client's total.
+    """
+    days = resolve_preset(preset, as_of)
+    metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir, days)
+    return clients.channel_dashboard(inputs.client_accounts(spark, data_dir), metrics, days)
 
 
 @job
 def top_campaigns_per_client(
     spark: SparkSession, data_dir: str, *, top: int = 5, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Rank each client's costliest campaigns across all three ad platforms."""
+    """Rank each client's costliest campaigns across all three ad platforms.
+
+    Up to `top` rows per client. Campaigns are told apart by platform and id, never by name, which also breaks ties.
+    """
     campaigns = _campaigns(spark, data_dir, resolve_preset(preset, as_of))
-    return clients.costliest_campaigns(_accounts(spark, data_dir), campaigns, top)
+    return clients.costliest_campaigns(inputs.client_accounts(spark, data_dir), campaigns, top)
 
 
 @job
 def paid_spend_vs_site_outcomes(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preset: str = DEFAULT_PRESET,
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Put each client's daily paid spend beside the sessions and conversions that its site recorded."""
+    """Put each client's daily paid spend beside the sessions and conversions that its site recorded.
+
+    One row per day for every client that is in both registries, with zeros where nothing happened.
+    """
+    days = resolve_preset(preset, as_of)
     return clients.spend_and_outcomes(
         client_targets(read_table(spark, data_dir, "sync_registry")),
-        _properties(spark, data_dir),
-        read_table(spark, data_dir, "metrics_daily"),
+        inputs.client_properties(spark, data_dir),
+        inputs.daily_metrics(spark, data_dir, warehouse_dir, days),
         read_table(spark, data_dir, "web_events"),
-        resolve_preset(preset, as_of),
+        days,
     )
 
 
@@ -72,39 +86,63 @@ def campaign_last_touch_attribution(
     preset: str = DEFAULT_PRESET,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Credit each site conversion to the visitor's last campaign touch and set that against the campaign's spend."""
+    """Credit each site conversion to the visitor's last campaign touch and set that against the campaign's spend.
+
+    One row per client and credited campaign. Conversions without a touch in the look-back have platform 'none'.
+    """
     days = resolve_preset(preset, as_of)
-    credited = attribution.last_touch_credits(read_table(spark, data_dir, "web_events"), days, look_back_hours)
-    return attribution.client_credits(
-        credited, _properties(spark, data_dir), _accounts(spark, data_dir), _campaigns(spark, data_dir, days)
-    )
+
+    def credit(events: DataFrame) -> DataFrame:
+        return attribution.last_touch_credits(events, days, look_back_hours)
+
+    with meanwhile(credit, read_table(spark, data_dir, "web_events")) as credited:
+        campaigns = _campaigns(spark, data_dir, days)
+    properties, accounts = inputs.client_properties(spark, data_dir), inputs.client_accounts(spark, data_dir)
+    return attribution.client_credits(credited.result(), properties, accounts, campaigns)
 
 
 @job
-def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_mix_model(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate what each platform's spend adds to a client's site conversions, and propose a budget split.
 
-    The model allows for carry-over and saturation. The proposal keeps the client's total daily spend.
+    One row per client with enough history and platform on which it spent. The model allows for carry-over and
+    saturation. The proposal keeps the client's total daily spend.
     """
-    metrics = read_table(spark, data_dir, "metrics_daily")
-    return media_mix.fit(media_mix.client_days(_accounts(spark, data_dir), _properties(spark, data_dir), metrics))
+    accounts, properties = inputs.client_accounts(spark, data_dir), inputs.client_properties(spark, data_dir)
+    metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir)
+    return media_mix.fit(media_mix.client_days(accounts, properties, metrics))
 
 
 @job
 def registry_account_audit(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preset: str = DEFAULT_PRESET,
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Find ad accounts that have no client, that several clients share, or that their platform does not list."""
-    listings, metrics = (read_table(spark, data_dir, name) for name in ("ad_accounts", "metrics_daily"))
-    return account_audit(_accounts(spark, data_dir), listings, metrics, resolve_preset(preset, as_of))
+    """Find ad accounts that have no client, that several clients share, or that their platform does not list.
+
+    One row per account known anywhere, with its recent spend and the `finding`: unassigned, not_listed, shared or ok.
+    """
+    return account_audit(
+        inputs.client_accounts(spark, data_dir),
+        read_table(spark, data_dir, "ad_accounts"),
+        inputs.daily_metrics(spark, data_dir, warehouse_dir),
+        resolve_preset(preset, as_of),
+    )
 
 
 @job
 def hierarchy_reconciliation(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Check whether each level of a Meta or LinkedIn account adds up to its reported spend, within one percent."""
+    """Check whether each level of a Meta or LinkedIn account adds up to its reported spend, within one percent.
+
+    One row per account and child level of which both have a good pull, with the exact `difference`.
+    """
     ranges = [resolve_preset(preset, as_of)]
     meta = Selection(["meta"], ["account", "campaign", "adset"], ranges)
     linkedin = Selection(["linkedin"], ["account", "campaign_group", "campaign", "creative"], ranges)
-    return level_balances(assemble_pulls(read_table(spark, data_dir, "report_pages"), meta, linkedin))
+    return level_balances(inputs.landed_pulls(spark, data_dir, meta, linkedin))

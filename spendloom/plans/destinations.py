@@ -11,8 +11,10 @@ from spendloom.jobs import job
 from spendloom.operators import daily
 from spendloom.operators.directories import PLATFORM_ACCOUNT
 from spendloom.operators.registries import client_targets, only_client
+from spendloom.plans import inputs
+from spendloom.session import meanwhile
 from spendloom.settings import AD_SOURCES, AS_OF, ERROR_LENGTH
-from spendloom.sources.pulls import Selection, assemble_pulls, failure_message, is_good
+from spendloom.sources.pulls import Selection, failure_message, is_good
 from spendloom.sources.tables import read_table
 from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import (
@@ -31,7 +33,6 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliver(warehouse: Warehouse, targets: DataFrame, series: DataFrame) -> DataFrame:
     """Merge each account's series once into every distinct destination that names it; returns the rows written."""
-    warehouse.ensure_layout(targets)
     routes = targets.select(*DESTINATION, *PLATFORM_ACCOUNT).distinct()
     return warehouse.table(ACCOUNT_DAILY).upsert(daily.as_stored(series).join(routes, list(PLATFORM_ACCOUNT)))
 
@@ -68,9 +69,11 @@ def sync_all_clients(
     if client_key and client_key.strip():
         targets = only_client(targets, client_key)
 
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=daily.SERIES_FIELDS)
-    attempts = pulls.latest()
-    written = _deliver(Warehouse(spark, warehouse_dir), targets, daily.pull_series(pulls, attempts.where(is_good())))
+    warehouse = Warehouse(spark, warehouse_dir)
+    with meanwhile(warehouse.ensure_layout, targets):
+        pulls = inputs.landed_pulls(spark, data_dir, selection, fields=daily.SERIES_FIELDS)
+        attempts = stage(pulls.latest())
+    written = _deliver(warehouse, targets, daily.pull_series(pulls, attempts.where(is_good())))
 
     route = [*PLATFORM_DESTINATION, "account_id"]
     totals = written.groupBy(route).agg(F.count("*").alias("days_synced"), F.sum("spend").alias("spend"))
@@ -92,8 +95,9 @@ def sync_all_clients(
 
 
 def _backfill(warehouse: Warehouse, data_dir: str, targets: DataFrame) -> None:
-    pages = read_table(warehouse.spark, data_dir, "report_pages")
-    pulls = assemble_pulls(pages, Selection(AD_SOURCES, ["daily"]), fields=daily.SERIES_FIELDS)
+    selection = Selection(AD_SOURCES, ["daily"])
+    with meanwhile(warehouse.ensure_layout, targets):
+        pulls = inputs.landed_pulls(warehouse.spark, data_dir, selection, fields=daily.SERIES_FIELDS)
     _deliver(warehouse, targets, daily.winning_days(pulls))
 
 
@@ -126,14 +130,23 @@ def destination_table_status(spark: SparkSession, data_dir: str, *, warehouse_di
 
 
 @job
-def campaign_daily_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def campaign_daily_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preset: str | None = None,
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Fill the default destination's campaign table from Google's daily campaign rows, and return it.
 
     A restated day replaces all of that account's campaign rows for the day, including campaigns it no longer reports.
+    Without a preset, every landed day is loaded.
     """
-    pages = read_table(spark, data_dir, "report_pages")
-    pulls = assemble_pulls(pages, Selection(["google"], ["daily"]), fields=daily.CAMPAIGN_FIELDS)
-    winners = daily.winning_pulls(pulls)
+    days = resolve_preset(preset, as_of) if preset else None
+    selection = Selection(["google"], ["daily"], overlapping=days)
+    pulls = inputs.landed_pulls(spark, data_dir, selection, fields=daily.CAMPAIGN_FIELDS)
+    winners = daily.winning_pulls(pulls, days)
     table = Warehouse(spark, warehouse_dir).table(CAMPAIGN_DAILY)
     restated = in_default_destination(winners.select(*daily.ACCOUNT_DAY))
     table.replace(in_default_destination(daily.campaign_days(pulls, winners)), scope=restated)

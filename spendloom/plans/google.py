@@ -13,6 +13,7 @@ from spendloom.jobs import job
 from spendloom.operators import directories, google_reports
 from spendloom.operators.google_reports import ROW_FIELDS, SUMMARY_FIELDS
 from spendloom.operators.ordering import numbered
+from spendloom.plans import inputs
 from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.requests import argument, readable_requests
@@ -63,7 +64,7 @@ def google_summary_all(
         accounts = given.select(google_account("id").alias("account_id")).distinct()
     else:
         accounts = directories.accessible_google_accounts(read_table(spark, data_dir, "ad_accounts"))
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=SUMMARY_FIELDS)
+    pulls = inputs.landed_pulls(spark, data_dir, selection, fields=SUMMARY_FIELDS)
     summaries = stage(google_reports.account_summaries(pulls, accounts))
     failed = summaries.where("status = 'error'").select("account_id", "error")
     Warehouse(spark, warehouse_dir).side_output("failed_google_accounts", failed)
@@ -84,7 +85,7 @@ def google_multi_account_search(
     The rows of the accounts that succeeded go to the side output `google_search_rows`, once per account.
     """
     selection = Selection(["google"], ["daily"], [resolve_preset(preset, as_of)])
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=ROW_FIELDS)
+    pulls = inputs.landed_pulls(spark, data_dir, selection, fields=ROW_FIELDS)
     requests = readable_requests(read_table(spark, data_dir, "service_requests"), "google_ads.search_many")
     searches = requests.withColumn("customer_ids", argument("customer_ids", "array<string>"))
     outcomes = stage(google_reports.search_outcomes(searches, pulls))

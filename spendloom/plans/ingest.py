@@ -9,8 +9,9 @@ from spendloom.functions.linkedin import gated_conversions
 from spendloom.functions.measures import MEASURES
 from spendloom.jobs import job
 from spendloom.operators import coverage, daily, directories, google_reports, linkedin_reports, meta_reports
+from spendloom.plans import inputs
 from spendloom.settings import AD_SOURCES
-from spendloom.sources.pulls import REPORT, Selection, assemble_pulls, is_good, judge_pulls
+from spendloom.sources.pulls import REPORT, Selection, is_good, judge_pulls
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def validate_pulls(spark: SparkSession, data_dir: str, *, warehouse_dir: str | N
 
 
 def _typed_rows(spark: SparkSession, data_dir: str, platform: str, fields: Sequence[str]) -> DataFrame:
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), Selection([platform]), fields=fields)
+    pulls = inputs.landed_pulls(spark, data_dir, Selection([platform]), fields=fields)
     rows = pulls.numbered_rows()
     if platform == "linkedin":
         rows = rows.withColumns(gated_conversions(F.col("conversions_supported")))
@@ -65,8 +66,8 @@ def normalize_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each account day as overlapping pulls restate it, with the time for which it held."""
-    pages = read_table(spark, data_dir, "report_pages")
-    return daily.restatements(assemble_pulls(pages, Selection(AD_SOURCES, ["daily"]), fields=daily.SERIES_FIELDS))
+    pulls = inputs.landed_pulls(spark, data_dir, Selection(AD_SOURCES, ["daily"]), fields=daily.SERIES_FIELDS)
+    return daily.restatements(pulls)
 
 
 @job

@@ -10,6 +10,8 @@ from spendloom.jobs import job
 from spendloom.operators import directories, linkedin_groups, linkedin_reports
 from spendloom.operators.linkedin_reports import PIVOT_FIELDS
 from spendloom.operators.reports import accounts_left_out, available_reports
+from spendloom.plans import inputs
+from spendloom.session import meanwhile
 from spendloom.settings import AS_OF
 from spendloom.sources.linkedin_responses import ENTITY_KINDS, entity_records, group_searches
 from spendloom.sources.pulls import Selection, assemble_pulls
@@ -20,10 +22,6 @@ from spendloom.storage.warehouse import Warehouse
 _UPPER_LEVELS = ("campaign_group", "campaign")
 
 
-def _records(spark: SparkSession, data_dir: str, kinds: Sequence[str], schedules: bool = False) -> DataFrame:
-    return stage(entity_records(read_table(spark, data_dir, "linkedin_responses"), kinds, schedules))
-
-
 @job
 def linkedin_account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the LinkedIn ad accounts in one normalised shape."""
@@ -53,11 +51,12 @@ def linkedin_campaign_report(
     levels = ("account", "campaign")
     selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], account_id=account_id)
     pages = read_table(spark, data_dir, "report_pages")
-    pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
-    reports = available_reports(pulls, levels)
+    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS)) as records:
+        pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
+        reports = stage(available_reports(pulls, levels))
     left_out = accounts_left_out(pages, selection, pulls, reports)
-    Warehouse(spark, warehouse_dir).side_output("linkedin_campaign_report_left_out", left_out)
-    return linkedin_reports.campaign_report(pulls, reports, _records(spark, data_dir, _UPPER_LEVELS))
+    with Warehouse(spark, warehouse_dir).writing("linkedin_campaign_report_left_out", left_out):
+        return linkedin_reports.campaign_report(pulls, reports, records.result())
 
 
 @job
@@ -77,11 +76,12 @@ def linkedin_group_report(
     levels = ("account", *_UPPER_LEVELS)
     selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], account_id=account_id)
     pages = read_table(spark, data_dir, "report_pages")
-    pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
-    reports = linkedin_reports.available_group_reports(pulls)
+    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS)) as records:
+        pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
+        reports = linkedin_reports.available_group_reports(pulls)
     left_out = accounts_left_out(pages, selection, pulls, reports)
-    Warehouse(spark, warehouse_dir).side_output("linkedin_group_report_left_out", left_out)
-    return linkedin_reports.group_report(pulls, reports, _records(spark, data_dir, _UPPER_LEVELS))
+    with Warehouse(spark, warehouse_dir).writing("linkedin_group_report_left_out", left_out):
+        return linkedin_reports.group_report(pulls, reports, records.result())
 
 
 @job
@@ -101,11 +101,12 @@ def linkedin_creative_report(
     """
     selection = Selection(["linkedin"], ["creative"], [resolve_preset(preset, as_of)], account_id=account_id)
     pages = read_table(spark, data_dir, "report_pages")
-    pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
-    reports = available_reports(pulls, ["creative"])
+    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *ENTITY_KINDS)) as records:
+        pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
+        reports = stage(available_reports(pulls, ["creative"]))
     left_out = accounts_left_out(pages, selection, pulls, reports)
-    Warehouse(spark, warehouse_dir).side_output("linkedin_creative_report_left_out", left_out)
-    return linkedin_reports.creative_report(pulls, reports, _records(spark, data_dir, ENTITY_KINDS), campaign_id)
+    with Warehouse(spark, warehouse_dir).writing("linkedin_creative_report_left_out", left_out):
+        return linkedin_reports.creative_report(pulls, reports, records.result(), campaign_id)
 
 
 @job
@@ -117,15 +118,18 @@ def linkedin_group_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def linkedin_discovered_groups(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Discover campaign groups in recent analytics, directly and through campaigns, with their record or a stub."""
-    selection = linkedin_groups.look_back(as_of, *_UPPER_LEVELS)
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=PIVOT_FIELDS)
-    return linkedin_groups.discovered_groups(pulls, _records(spark, data_dir, _UPPER_LEVELS, schedules=True))
+    pulls = inputs.landed_pulls(spark, data_dir, linkedin_groups.look_back(as_of, *_UPPER_LEVELS), fields=PIVOT_FIELDS)
+    records = inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS, schedules=True)
+    return linkedin_groups.discovered_groups(pulls, stage(records))
 
 
 @job
 def linkedin_group_directory(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """List each LinkedIn account's campaign groups from the first source with any: reports, discovery, searches."""
     selection = linkedin_groups.look_back(as_of, "account", *_UPPER_LEVELS)
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=PIVOT_FIELDS)
-    searches = stage(group_searches(read_table(spark, data_dir, "linkedin_responses")))
-    return linkedin_groups.group_directory(pulls, _records(spark, data_dir, _UPPER_LEVELS, schedules=True), searches)
+    with (
+        meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS, schedules=True)) as records,
+        meanwhile(stage, group_searches(read_table(spark, data_dir, "linkedin_responses"))) as searches,
+    ):
+        pulls = inputs.landed_pulls(spark, data_dir, selection, fields=PIVOT_FIELDS)
+    return linkedin_groups.group_directory(pulls, records.result(), searches.result())

@@ -9,12 +9,14 @@ from spendloom.jobs import job
 from spendloom.operators import clients, linkedin_media, linkedin_reports, meta_media, youtube
 from spendloom.operators.linkedin_reports import PIVOT_FIELDS
 from spendloom.operators.ordering import numbered
-from spendloom.operators.registries import client_accounts
 from spendloom.operators.reports import available_reports
+from spendloom.plans import inputs
+from spendloom.session import meanwhile
 from spendloom.settings import AS_OF
-from spendloom.sources.linkedin_responses import entity_records
-from spendloom.sources.pulls import Pulls, Selection, assemble_pulls
+from spendloom.sources.linkedin_responses import creative_answers, listed_creatives
+from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
+from spendloom.storage.scratch import stage
 
 
 @job
@@ -66,17 +68,20 @@ def meta_video_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta_media.video_families(read_table(spark, data_dir, "meta_ads"))
 
 
-def _creative_pulls(spark: SparkSession, data_dir: str, *selections: Selection) -> Pulls:
-    return assemble_pulls(read_table(spark, data_dir, "report_pages"), *selections, fields=PIVOT_FIELDS)
+def _linkedin_creatives(spark: SparkSession, data_dir: str, as_of: date, media: bool) -> DataFrame:
+    responses = read_table(spark, data_dir, "linkedin_responses")
+    with meanwhile(stage, listed_creatives(responses, media)) as listings:
+        recent = inputs.landed_pulls(spark, data_dir, linkedin_media.recent_delivery(as_of), fields=PIVOT_FIELDS)
+    return linkedin_media.creatives(listings.result(), creative_answers(responses, media), recent)
 
 
 def _linkedin_media(
-    spark: SparkSession, data_dir: str, recent: Pulls, videos_only: bool = True, campaign_id: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date, videos_only: bool = True, campaign_id: str | None = None
 ) -> DataFrame:
+    creatives = linkedin_reports.of_campaign(_linkedin_creatives(spark, data_dir, as_of, media=True), campaign_id)
     responses = read_table(spark, data_dir, "linkedin_responses")
-    listed = linkedin_reports.of_campaign(linkedin_media.creatives(responses, recent, media=True), campaign_id)
-    campaigns = entity_records(responses, ["campaign"], schedules=False)
-    return linkedin_media.media_inventory(listed, responses, campaigns, videos_only)
+    campaigns = inputs.linkedin_records(spark, data_dir, "campaign")
+    return linkedin_media.media_inventory(creatives, responses, campaigns, videos_only)
 
 
 @job
@@ -88,8 +93,7 @@ def linkedin_media_urns(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def linkedin_creative_listing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """List each LinkedIn account's creatives from its listing or, where that failed or is empty, from analytics."""
-    recent = _creative_pulls(spark, data_dir, linkedin_media.recent_delivery(as_of))
-    creatives = linkedin_media.creatives(read_table(spark, data_dir, "linkedin_responses"), recent)
+    creatives = _linkedin_creatives(spark, data_dir, as_of, media=False)
     columns = ("account_id", "position", "origin", *linkedin_media.CREATIVE_COLUMNS)
     return numbered(creatives, ["account_id"], linkedin_media.LISTING_ORDER).select(*columns)
 
@@ -99,8 +103,7 @@ def linkedin_video_inventory(
     spark: SparkSession, data_dir: str, *, videos_only: bool = True, campaign_id: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """List the videos of each LinkedIn account's creatives, following posts and resolving download URLs."""
-    recent = _creative_pulls(spark, data_dir, linkedin_media.recent_delivery(as_of))
-    media = _linkedin_media(spark, data_dir, recent, videos_only, campaign_id)
+    media = _linkedin_media(spark, data_dir, as_of, videos_only, campaign_id)
     columns = ("account_id", "position", "source", *linkedin_media.CREATIVE_COLUMNS, *linkedin_media.MEDIA_COLUMNS)
     return numbered(media, ["account_id"], linkedin_media.INVENTORY_ORDER).select(*columns)
 
@@ -118,19 +121,23 @@ def linkedin_video_performance(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
     """Show the spend and results of the creatives that use each LinkedIn video."""
-    recent = linkedin_media.recent_delivery(as_of)
-    reported = Selection(["linkedin"], ["creative"], [resolve_preset(preset, as_of)])
-    pulls = _creative_pulls(spark, data_dir, recent, reported)
-    results = linkedin_reports.creative_totals(pulls, available_reports(pulls.selected(reported), ["creative"]))
-    return linkedin_media.video_performance(_linkedin_media(spark, data_dir, pulls.selected(recent)), results)
+    selection = Selection(["linkedin"], ["creative"], [resolve_preset(preset, as_of)])
+
+    def creative_results(pages: DataFrame) -> DataFrame:
+        pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
+        return linkedin_reports.creative_totals(pulls, available_reports(pulls, ["creative"]))
+
+    with meanwhile(creative_results, read_table(spark, data_dir, "report_pages")) as results:
+        videos = _linkedin_media(spark, data_dir, as_of)
+    return linkedin_media.video_performance(videos, results.result())
 
 
 @job
 def client_video_catalog(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Give each client one catalogue of its videos across the three ad platforms, with preview links and usage."""
     return clients.video_catalog(
-        client_accounts(read_table(spark, data_dir, "sync_registry")),
+        inputs.client_accounts(spark, data_dir),
         youtube.merged_videos(read_table(spark, data_dir, "google_media")),
         meta_media.media_inventory(read_table(spark, data_dir, "meta_ads"), read_table(spark, data_dir, "meta_videos")),
-        _linkedin_media(spark, data_dir, _creative_pulls(spark, data_dir, linkedin_media.recent_delivery(as_of))),
+        _linkedin_media(spark, data_dir, as_of),
     )

@@ -12,9 +12,11 @@ from spendloom.jobs import job
 from spendloom.operators import directories, meta_reports
 from spendloom.operators.ordering import numbered
 from spendloom.operators.reports import accounts_left_out, available_reports
+from spendloom.plans import inputs
 from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
+from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import Warehouse
 
 
@@ -44,10 +46,10 @@ def meta_campaign_report(
     selection = Selection(["meta"], levels, [resolve_preset(preset, as_of)], account_id=account_id)
     pages = read_table(spark, data_dir, "report_pages")
     pulls = assemble_pulls(pages, selection, fields=meta_reports.CAMPAIGN_FIELDS)
-    reports = available_reports(pulls, levels)
+    reports = stage(available_reports(pulls, levels))
     left_out = accounts_left_out(pages, selection, pulls, reports)
-    Warehouse(spark, warehouse_dir).side_output("meta_campaign_report_left_out", left_out)
-    return meta_reports.campaign_report(pulls, reports)
+    with Warehouse(spark, warehouse_dir).writing("meta_campaign_report_left_out", left_out):
+        return meta_reports.campaign_report(pulls, reports)
 
 
 @job
@@ -68,10 +70,10 @@ def meta_adset_report(
     selection = Selection(["meta"], ["adset"], [resolve_preset(preset, as_of)], account_id=account_id)
     pages = read_table(spark, data_dir, "report_pages")
     pulls = assemble_pulls(pages, selection, fields=meta_reports.ADSET_FIELDS)
-    reports = available_reports(pulls, ["adset"])
+    reports = stage(available_reports(pulls, ["adset"]))
     left_out = accounts_left_out(pages, selection, pulls, reports)
-    Warehouse(spark, warehouse_dir).side_output("meta_adset_report_left_out", left_out)
-    return meta_reports.adset_report(pulls, reports, campaign_id)
+    with Warehouse(spark, warehouse_dir).writing("meta_adset_report_left_out", left_out):
+        return meta_reports.adset_report(pulls, reports, campaign_id)
 
 
 @job
@@ -80,5 +82,5 @@ def meta_action_breakdown(
 ) -> DataFrame:
     """Show which action types make up each Meta account's conversions, and which are excluded or ignored."""
     selection = Selection(["meta"], ["campaign"], [resolve_preset(preset, as_of)])
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=meta_reports.ACTION_FIELDS)
+    pulls = inputs.landed_pulls(spark, data_dir, selection, fields=meta_reports.ACTION_FIELDS)
     return meta_reports.action_breakdown(pulls, ActionRules())

@@ -13,9 +13,9 @@ from spendloom.operators.picking import labelled_stack
 from spendloom.operators.reports import available_reports
 from spendloom.operators.request_answers import CHILD_REPORT_ROUTES, filtered_totals, with_date_range
 from spendloom.operators.snapshots import DEFAULT_TTL_SECONDS
+from spendloom.plans import inputs
 from spendloom.settings import AS_OF, NOW
-from spendloom.sources.linkedin_responses import entity_records
-from spendloom.sources.pulls import Selection, assemble_pulls
+from spendloom.sources.pulls import Selection
 from spendloom.sources.requests import readable_requests
 from spendloom.sources.tables import read_table
 from spendloom.storage.scratch import stage
@@ -52,8 +52,8 @@ def upsert_snapshots(
     latest = snapshots.latest_snapshots(_fingerprinted(spark, data_dir), default_ttl)
     table = Warehouse(spark, warehouse_dir).table(SNAPSHOTS)
     table.create()
-    table.upsert(latest.withColumn("key_prefix", F.substring("request_key", 1, 1)), snapshots.SNAPSHOT_ORDER)
-    return table.read().drop("key_prefix")
+    table.upsert(latest, newest_by=snapshots.SNAPSHOT_ORDER)
+    return table.read()
 
 
 @job
@@ -67,10 +67,12 @@ def fresh_snapshots(
 ) -> DataFrame:
     """Say for each logged request whether a stored snapshot could still answer it now.
 
-    The distinct requests that none can answer go to the side output `requests_to_fetch`.
+    `state` is 'fresh', with the stored response, 'stale' or 'missing'. The snapshots are those that `upsert_snapshots`
+    has stored in the warehouse, or else would store. The distinct requests that none can answer go to the side output
+    `requests_to_fetch`.
     """
     requests = stage(_fingerprinted(spark, data_dir).drop("request_json", "error"))
-    latest = snapshots.latest_snapshots(requests, default_ttl)
+    latest = inputs.stored_or(snapshots.latest_snapshots(requests, default_ttl), SNAPSHOTS, warehouse_dir)
     Warehouse(spark, warehouse_dir).side_output("requests_to_fetch", snapshots.requests_to_fetch(latest, requests, now))
     return snapshots.answered_from(latest, requests, now)
 
@@ -79,13 +81,15 @@ def fresh_snapshots(
 def campaign_filtered_totals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Answer every logged ad set or creative request with totals for its account, date preset and campaign."""
     ranges = [resolve_preset(preset, as_of) for preset in PRESETS]
-    pulls = assemble_pulls(
-        read_table(spark, data_dir, "report_pages"),
-        Selection(["meta", "linkedin"], ["adset", "creative"], ranges),
+    pulls = inputs.landed_pulls(
+        spark,
+        data_dir,
+        Selection(["meta"], ["adset"], ranges),
+        Selection(["linkedin"], ["creative"], ranges),
         fields=(*meta_reports.ADSET_FIELDS, *linkedin_reports.PIVOT_FIELDS),
     )
     meta, linkedin = pulls.only("meta", "adset"), pulls.only("linkedin", "creative")
-    records = entity_records(read_table(spark, data_dir, "linkedin_responses"), ["creative"], schedules=False)
+    records = inputs.linkedin_records(spark, data_dir, "creative")
     reports = {"meta": available_reports(meta, ["adset"]), "linkedin": available_reports(linkedin, ["creative"])}
     children = {
         "meta": meta_reports.insight_children(meta, reports["meta"], "adset"),

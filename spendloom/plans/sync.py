@@ -1,6 +1,7 @@
 """Jobs that bring the four sources' daily series into the unified table `metrics_daily`."""
 
 import logging
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -9,29 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.measures import MEASURES
-from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
+from spendloom.functions.presets import DEFAULT_PRESET, DateRange, resolve_preset
 from spendloom.jobs import job
 from spendloom.operators import daily, linkedin_reports, meta_reports, registries
-from spendloom.operators.coverage import sync_summary
+from spendloom.operators.coverage import pending_changes, sync_summary
+from spendloom.operators.directories import PLATFORM_ACCOUNT
 from spendloom.operators.picking import labelled_stack, last_per_key, stacked
 from spendloom.operators.reports import available_reports
+from spendloom.plans import inputs
+from spendloom.session import meanwhile
 from spendloom.settings import AD_SOURCES, AS_OF, ERROR_LENGTH, NOW
-from spendloom.sources.linkedin_responses import entity_records
-from spendloom.sources.pulls import Selection, assemble_pulls, failure_message, is_good
+from spendloom.sources.pulls import Pulls, Selection, failure_message, is_good
 from spendloom.sources.tables import read_table
 from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import METRICS_DAILY, Warehouse
 
 log = logging.getLogger(__name__)
 
+_REPORT_LEVELS = ("account", "campaign")
 
-def _sync_source(warehouse: Warehouse, data_dir: str, source: str, series: DataFrame) -> DataFrame:
+
+def _opening(warehouse: Warehouse, data_dir: str) -> AbstractContextManager:
+    """Give a new warehouse the rows of the input table `metrics_daily`, while the `with` block prepares a series."""
+    return meanwhile(warehouse.table(METRICS_DAILY).seed, read_table(warehouse.spark, data_dir, "metrics_daily"))
+
+
+def _store_source(warehouse: Warehouse, source: str, series: DataFrame) -> DataFrame:
     """Upsert one source's series, write the side output `<source>_sync_summary` and return the source's rows."""
-    unified = warehouse.table(METRICS_DAILY)
-    unified.seed(read_table(warehouse.spark, data_dir, "metrics_daily"))
-    table = unified.part(source)
+    table = warehouse.table(METRICS_DAILY)
     written = table.upsert(series)
-    stored = table.read()
+    stored = table.read(F.col("source") == source)
     warehouse.side_output(f"{source}_sync_summary", sync_summary(written, stored))
     return stored.drop("source", "pull_id")
 
@@ -39,10 +47,13 @@ def _sync_source(warehouse: Warehouse, data_dir: str, source: str, series: DataF
 def _sync_platform(
     warehouse: Warehouse, data_dir: str, platform: str, account_id: str | None, preset: str | None, as_of: date
 ) -> DataFrame:
+    """Sync one ad platform. Its pulls that are not good go to the side output `<platform>_pulls_set_aside`."""
     days = resolve_preset(preset, as_of) if preset else None
     selection = Selection([platform], ["daily"], overlapping=days, account_id=account_id)
-    pulls = assemble_pulls(read_table(warehouse.spark, data_dir, "report_pages"), selection, fields=daily.SERIES_FIELDS)
-    return _sync_source(warehouse, data_dir, platform, daily.as_stored(daily.winning_days(pulls, days)))
+    with _opening(warehouse, data_dir):
+        pulls = inputs.landed_pulls(warehouse.spark, data_dir, selection, fields=daily.SERIES_FIELDS)
+    with warehouse.writing(f"{platform}_pulls_set_aside", pulls.set_aside()):
+        return _store_source(warehouse, platform, daily.as_stored(daily.winning_days(pulls, days)))
 
 
 @job
@@ -121,7 +132,9 @@ def ga4_warehouse_sync(
     else:
         targets = _site_accounts(registry)
     series = daily.event_series(read_table(spark, data_dir, "web_events"), targets, days)
-    return _sync_source(Warehouse(spark, warehouse_dir), data_dir, "ga4", series.withColumn("synced_at", F.lit(now)))
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.table(METRICS_DAILY).seed(read_table(spark, data_dir, "metrics_daily"))
+    return _store_source(warehouse, "ga4", series.withColumn("synced_at", F.lit(now)))
 
 
 def _site_accounts(registry: DataFrame) -> DataFrame:
@@ -129,6 +142,17 @@ def _site_accounts(registry: DataFrame) -> DataFrame:
     return last_per_key(registries.property_targets(registry), ["account_id"], ["entry_no"])
 
 
+def _landed_series(spark: SparkSession, data_dir: str, days: DateRange) -> DataFrame:
+    """The given days of all four sources, as landed pages and events state them. Site days have no `synced_at`."""
+    selection = Selection(AD_SOURCES, ["daily"], overlapping=days)
+    pulls = inputs.landed_pulls(spark, data_dir, selection, fields=daily.SERIES_FIELDS)
+    sites = _site_accounts(read_table(spark, data_dir, "property_registry"))
+    return stacked(
+        daily.as_stored(daily.winning_days(pulls, days)),
+        daily.event_series(read_table(spark, data_dir, "web_events"), sites, days),
+    )
+
+
 @job
 def unified_daily_series(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
@@ -137,17 +161,46 @@ def unified_daily_series(
 
     A day that a good pull covers without delivery has zeros. `pull_id` names the pull that an ad day comes from.
     """
-    days = resolve_preset(preset, as_of)
-    selection = Selection(AD_SOURCES, ["daily"], overlapping=days)
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=daily.SERIES_FIELDS)
-    sites = _site_accounts(read_table(spark, data_dir, "property_registry"))
-    series = stacked(
-        daily.as_stored(daily.winning_days(pulls, days)),
-        daily.event_series(read_table(spark, data_dir, "web_events"), sites, days),
-    )
+    series = _landed_series(spark, data_dir, resolve_preset(preset, as_of))
     return series.select("source", "account_id", "metric_date", *MEASURES, "pull_id")
 
 
+@job
+def unified_warehouse_sync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preset: str = DEFAULT_PRESET,
+    now: datetime = NOW,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Sync all four sources into the unified table in one write, and report each account's days and coverage.
+
+    It stores what the four single syncs store for the same days, but reads the pages and rewrites each week once.
+    """
+    days, warehouse = resolve_preset(preset, now.date()), Warehouse(spark, warehouse_dir)
+    with _opening(warehouse, data_dir):
+        series = _landed_series(spark, data_dir, days)
+    table = warehouse.table(METRICS_DAILY)
+    written = table.upsert(series.withColumn("synced_at", F.coalesce("synced_at", F.lit(now))))
+    return sync_summary(written, table.read())
+
+
+@job
+def warehouse_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preset: str = DEFAULT_PRESET,
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Show per account how many days a sync would add or change, and by how much, without writing anything."""
+    days = resolve_preset(preset, as_of)
+    stored = inputs.daily_metrics(spark, data_dir, warehouse_dir, days)
+    return pending_changes(_landed_series(spark, data_dir, days), stored)
+
+
 @job
 def report_write_through(
     spark: SparkSession,
@@ -163,26 +216,18 @@ def report_write_through(
     The reports are the side outputs `meta_campaign_report` and `linkedin_campaign_report`. The result has each
     account's total and what became of its series; a failure to store is reported there and costs no report.
     """
-    warehouse, levels = Warehouse(spark, warehouse_dir), ("account", "campaign")
-    selection = Selection(["meta", "linkedin"], [*levels, "daily"], [resolve_preset(preset, as_of)])
+    warehouse = Warehouse(spark, warehouse_dir)
+    selection = Selection(["meta", "linkedin"], [*_REPORT_LEVELS, "daily"], [resolve_preset(preset, as_of)])
     fields = (*daily.CAMPAIGN_FIELDS, *linkedin_reports.PIVOT_FIELDS)
-    pulls = assemble_pulls(read_table(spark, data_dir, "report_pages"), selection, fields=fields)
-    responses = read_table(spark, data_dir, "linkedin_responses")
-    records = stage(entity_records(responses, ["campaign_group", "campaign"], schedules=False))
-    meta, linkedin = pulls.only("meta", *levels), pulls.only("linkedin", *levels)
-    reports = {
-        "meta": meta_reports.campaign_report(meta, available_reports(meta, levels)),
-        "linkedin": linkedin_reports.campaign_report(linkedin, available_reports(linkedin, levels), records),
-    }
-    delivered = {name: warehouse.side_output(f"{name}_campaign_report", report) for name, report in reports.items()}
-    totals = labelled_stack("platform", delivered).where("position = 0")
-    totals = totals.select("platform", "account_id", "spend", "child_count")
-
-    account = ["platform", "account_id"]
-    attempts = totals.join(pulls.latest().where("resource = 'daily'"), account, "left")
-    series = daily.as_stored(daily.pull_series(pulls, attempts.where(is_good())))
+    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, "campaign_group", "campaign")) as records:
+        pulls = inputs.landed_pulls(spark, data_dir, selection, fields=fields)
+    totals = _deliver_reports(warehouse, pulls, records.result())
+
+    daily_pulls = pulls.selected(Selection(resources=["daily"]))
+    attempts = stage(totals.join(daily_pulls.latest(), list(PLATFORM_ACCOUNT), "left"))
+    series = daily.as_stored(daily.pull_series(daily_pulls, attempts.where(is_good())))
     summary, problem = _try_to_store(warehouse, data_dir, series) if store else (_nothing_stored(series), None)
-    return attempts.join(summary.withColumnRenamed("source", "platform"), account, "left").select(
+    return attempts.join(summary.withColumnRenamed("source", "platform"), list(PLATFORM_ACCOUNT), "left").select(
         *totals.columns,
         F.isnotnull("days_synced").alias("stored"),
         *summary.drop("source", "account_id").columns,
@@ -190,6 +235,20 @@ def report_write_through(
     )
 
 
+def _deliver_reports(warehouse: Warehouse, pulls: Pulls, records: DataFrame) -> DataFrame:
+    """Write both campaign reports as side outputs and return each account's total."""
+    meta, linkedin = pulls.only("meta", *_REPORT_LEVELS), pulls.only("linkedin", *_REPORT_LEVELS)
+
+    def deliver_meta(reports: DataFrame) -> DataFrame:
+        return warehouse.side_output("meta_campaign_report", meta_reports.campaign_report(meta, reports))
+
+    with meanwhile(deliver_meta, available_reports(meta, _REPORT_LEVELS)) as meta_report:
+        report = linkedin_reports.campaign_report(linkedin, available_reports(linkedin, _REPORT_LEVELS), records)
+        linkedin_report = warehouse.side_output("linkedin_campaign_report", report)
+    rows = labelled_stack("platform", {"meta": meta_report.result(), "linkedin": linkedin_report})
+    return rows.where("position = 0").select(*PLATFORM_ACCOUNT, "spend", "child_count")
+
+
 def _try_to_store(warehouse: Warehouse, data_dir: str, series: DataFrame) -> tuple[DataFrame, str | None]:
     """The summary of what was stored, and the reason if storing failed."""
     table = warehouse.table(METRICS_DAILY)

@@ -9,62 +9,94 @@ from spendloom.jobs import job
 from spendloom.models import spend
 from spendloom.models.segments import peer_segments
 from spendloom.operators import trends
+from spendloom.plans.inputs import daily_metrics
 from spendloom.settings import AS_OF
-from spendloom.sources.tables import read_table
 
 
-def _paid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.paid(read_table(spark, data_dir, "metrics_daily"))
+def _paid_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    return trends.paid(daily_metrics(spark, data_dir, warehouse_dir))
 
 
 @job
-def preset_totals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def preset_totals(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Total every account's metrics for all six date presets, beside the spend of the period before."""
-    return trends.totals_by_preset(read_table(spark, data_dir, "metrics_daily"), as_of)
+    return trends.totals_by_preset(daily_metrics(spark, data_dir, warehouse_dir), as_of)
 
 
 @job
-def monthly_source_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll paid metrics up by month at account, platform and overall level."""
-    return trends.monthly_rollup(_paid_metrics(spark, data_dir))
+def monthly_source_rollup(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Roll paid metrics up by month at account, platform and overall level.
+
+    `entity_level` is 'account', 'source' or 'total'. Within a month, the three levels add up to the same measures.
+    """
+    return trends.monthly_rollup(_paid_metrics(spark, data_dir, warehouse_dir))
 
 
 @job
-def rolling_account_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_account_trends(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Track each ad account's trailing week, the week before and month-to-date spend, day by day."""
-    return trends.rolling_trends(_paid_metrics(spark, data_dir))
+    return trends.rolling_trends(_paid_metrics(spark, data_dir, warehouse_dir))
 
 
 @job
-def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag account days whose spend is over twice, or under half, the median of that weekday's last eight weeks."""
-    return trends.unusual_days(_paid_metrics(spark, data_dir))
+def spend_anomalies(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Flag account days whose spend is over twice, or under half, the median of that weekday's last eight weeks.
+
+    Days with fewer than four earlier ones to compare with are not judged.
+    """
+    return trends.unusual_days(_paid_metrics(spark, data_dir, warehouse_dir))
 
 
 @job
-def approx_cost_per_click_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate monthly cost-per-click benchmarks for each ad platform across all accounts."""
-    return trends.click_cost_quantiles(_paid_metrics(spark, data_dir))
+def approx_cost_per_click_quantiles(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Estimate monthly cost-per-click benchmarks for each ad platform across all accounts.
+
+    Every account day with spend and clicks gives one value; `p10`, `p50`, `p90` and `p99` are their quantiles.
+    """
+    return trends.click_cost_quantiles(_paid_metrics(spark, data_dir, warehouse_dir))
 
 
 @job
-def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit how each ad account's clicks respond to its daily spend, to show diminishing returns."""
-    return spend.response_curves(_paid_metrics(spark, data_dir))
+def spend_response_curves(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Fit how each ad account's clicks respond to its daily spend, to show diminishing returns.
+
+    An `elasticity` of 0.8 means that 10% more spend has gone with about 8% more clicks.
+    """
+    return spend.response_curves(_paid_metrics(spark, data_dir, warehouse_dir))
 
 
 @job
-def spend_forecast(spark: SparkSession, data_dir: str, *, held_out_days: int = 14, as_of: date = AS_OF) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    held_out_days: int = 14,
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Forecast each ad account's daily spend a week ahead and set it beside what was really spent.
 
     The last `held_out_days` are hidden from the model so that it can be checked; 0 forecasts the coming week.
     """
-    return spend.weekly_forecast(_paid_metrics(spark, data_dir), as_of - timedelta(held_out_days))
+    return spend.weekly_forecast(_paid_metrics(spark, data_dir, warehouse_dir), as_of - timedelta(held_out_days))
 
 
 @job
 def account_segments(
-    spark: SparkSession, data_dir: str, *, segments: int = 4, preset: str = "LAST_90_DAYS", as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segments: int = 4,
+    preset: str = "LAST_90_DAYS",
+    as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Group ad accounts into peer segments by click cost and click-through rate, for benchmarking."""
-    return peer_segments(_paid_metrics(spark, data_dir), resolve_preset(preset, as_of), segments)
+    """Group ad accounts into peer segments by click cost and click-through rate, for benchmarking.
+
+    One row per account that had spend, clicks and impressions. The same input always gives the same segments.
+    """
+    return peer_segments(_paid_metrics(spark, data_dir, warehouse_dir), resolve_preset(preset, as_of), segments)

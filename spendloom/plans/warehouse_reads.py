@@ -9,16 +9,21 @@ from spendloom.functions.presets import DateRange, resolve_preset
 from spendloom.jobs import job
 from spendloom.operators import coverage, reads, snapshots
 from spendloom.operators.picking import stacked
-from spendloom.operators.registries import client_accounts, property_targets
+from spendloom.plans import inputs
 from spendloom.settings import AS_OF
 from spendloom.sources.requests import readable_requests
 from spendloom.sources.tables import read_table
 from spendloom.storage.scratch import stage
-from spendloom.storage.warehouse import Warehouse
+from spendloom.storage.warehouse import SNAPSHOTS, Warehouse
 
 
 def _registered_ad_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return client_accounts(read_table(spark, data_dir, "sync_registry")).withColumnRenamed("platform", "source")
+    return inputs.client_accounts(spark, data_dir).withColumnRenamed("platform", "source")
+
+
+def _range_or(preset: str, from_date: date | None, to_date: date | None, as_of: date) -> DateRange:
+    usual = resolve_preset(preset, as_of)
+    return DateRange(from_date or usual.start, to_date or usual.end)
 
 
 @job
@@ -32,11 +37,15 @@ def warehouse_metrics_page(
     account_id: str | None = None,
     limit: int = reads.DEFAULT_LIMIT,
     as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Read one page of daily metrics by date, source and account; by default of the last 30 days."""
-    days = resolve_preset("LAST_30_DAYS", as_of)
-    metrics = read_table(spark, data_dir, "metrics_daily")
-    return reads.metrics_page(metrics, from_date or days.start, to_date or days.end, source, account_id, limit)
+    """Read one page of daily metrics by date, source and account; by default of the last 30 days.
+
+    The limit is held between 1 and 20,000. A reversed range raises ValueError.
+    """
+    days = _range_or("LAST_30_DAYS", from_date, to_date, as_of)
+    metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir, days)
+    return reads.metrics_page(metrics, days.start, days.end, source, account_id, limit)
 
 
 @job
@@ -47,24 +56,25 @@ def warehouse_metrics_reads(spark: SparkSession, data_dir: str, *, warehouse_dir
     """
     requests = readable_requests(read_table(spark, data_dir, "service_requests"), "warehouse.metrics")
     parsed = stage(reads.parsed_reads(requests))
-    Warehouse(spark, warehouse_dir).side_output("rejected_reads", parsed.select("request_id", "rejection").dropna())
-    return reads.metrics_pages(read_table(spark, data_dir, "metrics_daily"), parsed)
+    with Warehouse(spark, warehouse_dir).writing("rejected_reads", parsed.select("request_id", "rejection").dropna()):
+        return reads.metrics_pages(inputs.daily_metrics(spark, data_dir, warehouse_dir), parsed)
 
 
 @job
-def warehouse_source_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_source_status(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Count the warehouse's rows in all and per source, and the distinct responses that have a snapshot."""
     requests = snapshots.with_fingerprint(read_table(spark, data_dir, "service_requests"))
-    stored = snapshots.storable(requests).select(*snapshots.SNAPSHOT_KEY).distinct()
-    return coverage.row_counts(read_table(spark, data_dir, "metrics_daily"), stored)
+    logged = snapshots.storable(requests).select(*snapshots.SNAPSHOT_KEY).distinct()
+    stored = inputs.stored_or(logged, SNAPSHOTS, warehouse_dir)
+    return coverage.row_counts(inputs.daily_metrics(spark, data_dir, warehouse_dir), stored)
 
 
 @job
-def account_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_date_coverage(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Report the first day, last day and number of days stored for every stored or registered account."""
-    sites = property_targets(read_table(spark, data_dir, "property_registry")).withColumn("source", F.lit("ga4"))
+    sites = inputs.client_properties(spark, data_dir).withColumn("source", F.lit("ga4"))
     registered = stacked(_registered_ad_accounts(spark, data_dir), sites)
-    return coverage.date_coverage(read_table(spark, data_dir, "metrics_daily"), registered)
+    return coverage.date_coverage(inputs.daily_metrics(spark, data_dir, warehouse_dir), registered)
 
 
 @job
@@ -75,15 +85,20 @@ def fill_date_gaps(
     from_date: date | None = None,
     to_date: date | None = None,
     as_of: date = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Give every stored account and registered ad account one row per day, by default of the last 90 days."""
-    days = resolve_preset("LAST_90_DAYS", as_of)
-    metrics = read_table(spark, data_dir, "metrics_daily")
+    """Give every stored account and registered ad account one row per day, by default of the last 90 days.
+
+    A day that is not stored has zeros and `filled` true. A reversed range gives no rows.
+    """
+    metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir)
     accounts = stacked(metrics, _registered_ad_accounts(spark, data_dir))
-    return coverage.filled_days(metrics, accounts, DateRange(from_date or days.start, to_date or days.end))
+    return coverage.filled_days(metrics, accounts, _range_or("LAST_90_DAYS", from_date, to_date, as_of))
 
 
 @job
-def backfill_gap_plan(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def backfill_gap_plan(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find each account's runs of missing days and the shortest date preset that would fetch each of them again."""
-    return coverage.missing_runs(read_table(spark, data_dir, "metrics_daily"), as_of)
+    return coverage.missing_runs(inputs.daily_metrics(spark, data_dir, warehouse_dir), as_of)

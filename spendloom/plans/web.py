@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.events import PROPERTY, VISITOR, in_daily_shard, in_shards
-from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
+from spendloom.functions.presets import DEFAULT_PRESET, DateRange, resolve_preset
 from spendloom.jobs import job
-from spendloom.models import conversion, markov
+from spendloom.models import markov
+from spendloom.models.conversion import ConversionModel
 from spendloom.operators import audience, sessions
 from spendloom.settings import AS_OF
 from spendloom.sources.tables import read_table
@@ -25,6 +26,7 @@ def load_event_shards(
     spark: SparkSession,
     data_dir: str,
     *,
+    load_from: date | None = None,
     preset: str = DEFAULT_PRESET,
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
@@ -32,20 +34,23 @@ def load_event_shards(
     """Load the export's daily shards into the event table, and audit the shards of the given days as stored.
 
     A property's shard that is loaded again is replaced. Intraday shards go to the side output `intraday_events`.
+    With `load_from`, shards of earlier days are neither read nor changed, which suits a daily run.
     """
     days = resolve_preset(preset, as_of)
     warehouse, events = Warehouse(spark, warehouse_dir), _events(spark, data_dir)
     table = warehouse.table(EVENTS)
     daily_shards = events.where(in_daily_shard())
-    table.replace(daily_shards, scope=daily_shards.select(*PROPERTY, "table_suffix"))
-    warehouse.side_output("intraday_events", events.where(~in_daily_shard()))
+    if load_from:
+        daily_shards = daily_shards.where(in_shards(DateRange(load_from, date.max)))
+    with warehouse.writing("intraday_events", events.where(~in_daily_shard())):
+        table.replace(daily_shards, scope=daily_shards.select(*PROPERTY, "table_suffix"))
     return audience.shard_audit(table.read().where(in_shards(days)))
 
 
 @job
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each visitor's distinct events into sessions, which end after 30 idle minutes, and describe each."""
-    return sessions.described_sessions(sessions.identified_events(_events(spark, data_dir)).distinct())
+    return sessions.described_sessions(_events(spark, data_dir))
 
 
 @job
@@ -98,10 +103,10 @@ def session_conversion_model(
     """Learn from earlier sessions which are likely to convert, and score those from a given day on.
 
     By default that is the first day of the month. The model is saved under `outputs/session_conversion_model`, from
-    where `PipelineModel.load` reads it for `spendloom.models.conversion.score`.
+    where `ConversionModel.load` reads it to score later sessions.
     """
     is_later = F.col("started_at") >= datetime.combine(score_from or as_of.replace(day=1), time(), UTC)
     outcomes = stage(sessions.session_outcomes(_events(spark, data_dir)))
-    model = conversion.fit(outcomes.where(~is_later))
-    model.save(Warehouse(spark, warehouse_dir).new_output("session_conversion_model").path)
-    return conversion.score(model, outcomes.where(is_later)).select(*VISITOR, "started_at", "converted", "probability")
+    folder = Warehouse(spark, warehouse_dir).new_output("session_conversion_model")
+    model = ConversionModel.fit(outcomes.where(~is_later), folder)
+    return model.score(outcomes.where(is_later)).select(*VISITOR, "started_at", "converted", "probability")

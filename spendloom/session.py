@@ -1,14 +1,26 @@
-"""A Spark session set up for the library's jobs."""
+"""A Spark session set up for the library's jobs, and running two of a job's steps in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # One client can hold a large share of any table, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Landed JSON is compressed tenfold and costly to parse, so even a small amount is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # By default Spark starts one task for every partition folder that it lists.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # With one class loader and a larger cache, the generated code that the jobs share is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,3 +30,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Jobs give the same results in any session; this one is merely tuned for them."""
     builder = SparkSession.builder.appName("spendloom").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def meanwhile(action: Callable[[DataFrame], object], rows: DataFrame) -> Iterator[Future]:
+    """Run `action(rows)` beside the block, so that neither leaves executors idle while it waits for its last tasks.
+
+    The end of the block waits for the action and raises its error. The action keeps the caller's job group.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(copy_context().run, inheritable_thread_target(rows.sparkSession)(action), rows)
+        yield outcome
+        outcome.result()

@@ -127,11 +127,12 @@ def creative_answers(responses: DataFrame, media: bool) -> DataFrame:
     return answers.select(*_ANSWER, _creative(F.col("document"), media).alias("creative"))
 
 
-def creative_list_pages(responses: DataFrame, media: bool) -> DataFrame:
-    """Every page of the accounts' creative listings, with the array `creatives`."""
+def listed_creatives(responses: DataFrame, media: bool) -> DataFrame:
+    """Every `creative` in the accounts' listings with its `place` on its page. A page without any gives a null one."""
     answers = _answers(responses, ["creative_list"], f"struct<elements array<{_CREATIVE}>>")
-    creatives = F.transform("document.elements", lambda item: _creative(item, media))
-    return answers.select(*_ANSWER, creatives.alias("creatives"))
+    page = ("account_id", "response_id", "usable")
+    items = answers.select(*page, F.posexplode_outer("document.elements").alias("place", "item"))
+    return items.select(*page, "place", _creative(F.col("item"), media).alias("creative"))
 
 
 def post_answers(responses: DataFrame) -> DataFrame:

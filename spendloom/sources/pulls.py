@@ -36,6 +36,7 @@ REQUEST = (
 # What one report is about; each of its levels is a resource with its own pulls.
 REPORT = ("account_id", "range_start", "range_end")
 
+PAGE = ("pull_id", "page_no")
 PULL_ORDER = ("fetched_at", "pull_id")
 
 
@@ -69,58 +70,86 @@ class Selection:
 
 @dataclass(frozen=True)
 class Pulls:
-    """Assembled pulls: their distinct typed `pages`, and `verdicts` with one row per pull."""
+    """The distinct pages of some pulls, each with its body typed into the array `rows`."""
 
     pages: DataFrame
-    verdicts: DataFrame
 
     def selected(self, selection: Selection) -> "Pulls":
         """The pulls in a narrower selection."""
-        wanted = selection.condition()
-        return Pulls(self.pages.where(wanted), self.verdicts.where(wanted))
+        return Pulls(self.pages.where(selection.condition()))
 
     def only(self, platform: str, *resources: str) -> "Pulls":
         """The pulls of some resources of one platform."""
         return self.selected(Selection([platform], resources))
 
+    def verdicts(self) -> DataFrame:
+        """One row per pull with its request and its first fault as `verdict`, which is 'good' if it has none."""
+        failed = F.col("status") != "ok"
+        expected = F.col("page_no").between(1, F.col("page_count"))
+        verdict = (
+            F.when(F.bool_or(failed), "failed")
+            .when(F.count_if(expected) < F.col("page_count"), "incomplete")
+            .when(F.bool_or("malformed"), "malformed")
+            .when(F.bool_or("bad_measure"), "bad_measure")
+            .otherwise("good")
+        )
+        return (
+            self.pages.groupBy("pull_id", *REQUEST)
+            .agg(
+                F.count("*").alias("pages"),
+                verdict.alias("verdict"),
+                F.min_by("error", F.when(failed, F.col("page_no"))).alias("error"),
+                F.sum("row_count").alias("row_count"),
+            )
+            .withColumn("row_count", F.when(is_good(), F.col("row_count")))
+        )
+
     def good(self) -> DataFrame:
         """The verdict rows of the pulls whose figures may be used."""
-        return self.verdicts.where(is_good())
+        return self.verdicts().where(is_good())
+
+    def set_aside(self) -> DataFrame:
+        """The verdict rows of all other pulls."""
+        return self.verdicts().where(~is_good()).drop("row_count")
 
     def latest(self) -> DataFrame:
         """The latest attempt at each request, good or not."""
-        return last_per_key(self.verdicts, ["platform", "resource", *REPORT], PULL_ORDER)
+        return last_per_key(self.verdicts(), [*REPORT, "platform", "resource"], PULL_ORDER)
 
     def current(self) -> DataFrame:
         """The latest good pull of each request."""
-        return last_per_key(self.good(), ["platform", "resource", *REPORT], PULL_ORDER)
+        return last_per_key(self.good(), [*REPORT, "platform", "resource"], PULL_ORDER)
 
-    def rows_of(self, chosen: DataFrame, *carried: str) -> DataFrame:
-        """The report rows of the chosen pulls, with their request and the `carried` columns of `chosen`.
+    def unjudged_rows(self) -> DataFrame:
+        """The report rows of every pull, good or not, with their request. `arrival` orders the rows of one pull.
 
-        `arrival` grows with the order in which a pull's rows arrived.
+        Aggregating these by `pull_id` and then joining the pulls that count spares the shuffle of whole pages.
         """
-        context = ("pull_id", *REQUEST, *carried)
-        rows = self._pages_of(chosen, *carried).select(*context, "page_no", F.posexplode("rows").alias("place", "row"))
-        arrival = F.shiftleft(F.col("page_no").cast("bigint"), 32) + F.col("place")
-        return rows.select(*context, arrival.alias("arrival"), "row.*")
-
-    def first_rows_of(self, chosen: DataFrame) -> DataFrame:
-        """The measures of the first row of each chosen pull that has rows."""
-        pages = self._pages_of(chosen).select("pull_id", "page_no", F.get("rows", 0).alias("row"))
+        return _exploded(self.pages)
+
+    def rows_of(self, chosen: DataFrame, *carried: str) -> DataFrame:
+        """The report rows of the chosen pulls, as in `unjudged_rows`, with the `carried` columns of `chosen`."""
+        pages = self.pages.where(F.col("row_count") > 0).join(chosen.select("pull_id", *carried), "pull_id")
+        return _exploded(pages, *carried)
+
+    def first_rows(self) -> DataFrame:
+        """The measures of the first row of every pull that has rows, good or not."""
+        pages = self.pages.where(F.col("row_count") > 0).select("pull_id", "page_no", F.get("rows", 0).alias("row"))
         return first_per_key(pages, ["pull_id"], ["page_no"]).select("pull_id", *(f"row.{name}" for name in MEASURES))
 
     def numbered_rows(self) -> DataFrame:
-        """The rows of all good pulls with `row_no`, which counts through a pull's pages. Only pages are sorted."""
-        pages = OrderedGroups.of(self.pages, ["pull_id"], ["page_no"]).with_total_before("before", F.col("row_count"))
-        return (
-            pages.rows.join(self.good(), "pull_id", "left_semi")
-            .select("pull_id", "before", *REQUEST, F.posexplode("rows").alias("place", "row"))
-            .select("pull_id", (F.col("before") + F.col("place") + 1).alias("row_no"), *REQUEST, "row.*")
-        )
+        """The rows of all good pulls with `row_no`, which counts through a pull's pages. Only page sizes are sorted."""
+        sizes = OrderedGroups.of(self.pages.select(*PAGE, "row_count"), ["pull_id"], ["page_no"])
+        offsets = sizes.with_total_before("before", F.col("row_count")).rows.join(self.good(), "pull_id", "left_semi")
+        rows = _exploded(self.pages.join(offsets.drop("row_count"), list(PAGE)), "before")
+        return rows.withColumn("row_no", F.col("before") + F.col("place") + 1)
+
 
-    def _pages_of(self, chosen: DataFrame, *carried: str) -> DataFrame:
-        return self.pages.where(F.col("row_count") > 0).join(chosen.select("pull_id", *carried), "pull_id")
+def _exploded(pages: DataFrame, *carried: str) -> DataFrame:
+    context = ("pull_id", *REQUEST, *carried)
+    rows = pages.select(*context, "page_no", F.posexplode("rows").alias("place", "row"))
+    arrival = F.shiftleft(F.col("page_no").cast("bigint"), 32) + F.col("place")
+    return rows.select(*context, "place", arrival.alias("arrival"), "row.*")
 
 
 def is_good() -> Column:
@@ -141,13 +170,12 @@ def assemble_pulls(
 
     `fields` names the row fields to keep beside the measures. `formats` can replace a platform's conversion rules.
     """
-    typed = stage(_typed_pages(pages, selections, fields, formats))
-    return Pulls(typed, stage(_verdicts(typed)))
+    return Pulls(stage(_typed_pages(pages, selections, fields, formats)))
 
 
 def judge_pulls(pages: DataFrame, *selections: Selection, formats: Mapping[str, BodyFormat] = FORMATS) -> DataFrame:
     """Only the verdicts of `assemble_pulls`, for which no report row has to be kept."""
-    return stage(_verdicts(_typed_pages(pages, selections, (), formats)))
+    return stage(Pulls(_typed_pages(pages, selections, (), formats)).verdicts())
 
 
 def _typed_pages(
@@ -158,8 +186,8 @@ def _typed_pages(
     distinct_pages = (
         _with_pull_request(pages)
         .where(reduce(operator.or_, (selection.condition() for selection in selections)))
-        .select("pull_id", "page_no", *REQUEST, "status", "error", "body")
-        .dropDuplicates(["pull_id", "page_no"])
+        .select(*PAGE, *REQUEST, "status", "error", "body")
+        .dropDuplicates(list(PAGE))
         .withColumn("account_id", clean_account("platform", "account_id"))
     )
     return with_typed_rows(distinct_pages, needed, fields)
@@ -183,25 +211,3 @@ def _with_pull_request(pages: DataFrame) -> DataFrame:
         .withColumn("held", F.coalesce("held", request))
         .select(*(name for name in pages.columns if name not in REQUEST), "held.*")
     )
-
-
-def _verdicts(pages: DataFrame) -> DataFrame:
-    failed = F.col("status") != "ok"
-    expected = F.col("page_no").between(1, F.col("page_count"))
-    verdict = (
-        F.when(F.bool_or(failed), "failed")
-        .when(F.count_if(expected) < F.col("page_count"), "incomplete")
-        .when(F.bool_or("malformed"), "malformed")
-        .when(F.bool_or("bad_measure"), "bad_measure")
-        .otherwise("good")
-    )
-    return (
-        pages.groupBy("pull_id", *REQUEST)
-        .agg(
-            F.count("*").alias("pages"),
-            verdict.alias("verdict"),
-            F.min_by("error", F.when(failed, F.col("page_no"))).alias("error"),
-            F.sum("row_count").alias("row_count"),
-        )
-        .withColumn("row_count", F.when(is_good(), F.col("row_count")))
-    )

@@ -1,6 +1,19 @@
-"""The input tables. Each is a Parquet file or folder named `<table>.parquet` in one data folder."""
+"""The input tables, which lie together in one data folder.
+
+A table is a file or a folder of files named `<table>.parquet` or, for JSON Lines, `<table>.jsonl`. The two registries
+may instead be a settings file `<table>.json`: one JSON object that maps each client's slug to its settings.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spendloom.storage.folders import Folder
+
+REGISTRIES = ("sync_registry", "property_registry")
+
+# A line that does not fit the schema is a fault of the landing process. It must not pass as a row of nulls.
+_STRICT = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 _NAMED = "struct<id string, name string>"
 
@@ -76,13 +89,38 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    suffix = _suffix(spark, data_dir, name)
+    path, reader = f"{data_dir}/{name}.{suffix}", spark.read.schema(SCHEMAS[name])
+    if suffix == "json":
+        return _registry_entries(spark.read.text(path, wholetext=True), StructType.fromDDL(SCHEMAS[name]))
+    return reader.parquet(path) if suffix == "parquet" else reader.options(**_STRICT).json(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    suffix = _suffix(spark, data_dir, name)
+    # The file source takes a plain path for a folder, whereas a pattern may match a folder or a single file.
+    pattern, reader = f"{data_dir}/{{{name}.{suffix}}}", spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder, whereas a pattern may match a folder or a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(pattern) if suffix == "parquet" else reader.options(**_STRICT).json(pattern)
+
+
+def _suffix(spark: SparkSession, data_dir: str, name: str) -> str:
+    suffixes = ("parquet", "jsonl", "json") if name in REGISTRIES else ("parquet", "jsonl")
+    for suffix in suffixes:
+        if Folder(spark, f"{data_dir}/{name}.{suffix}").exists():
+            return suffix
+    raise FileNotFoundError(f"{data_dir} has no table {name} ending in .{' or .'.join(suffixes)}")
+
+
+def _registry_entries(settings: DataFrame, schema: StructType) -> DataFrame:
+    """One row per client of a settings file, numbered in the file's order. Entries that are no objects are skipped."""
+    fields = StructType([field for field in schema if field.name not in ("entry_no", "client_key")])
+    clients = F.from_json("value", "map<string, variant>", _STRICT)
+    return (
+        settings.select(F.posexplode(clients).alias("place", "client_key", "entry"))
+        .withColumn("entry", F.col("entry").try_cast(fields))
+        .where(F.isnotnull("entry"))
+        .select((F.col("place") + 1).cast("bigint").alias("entry_no"), "client_key", "entry.*")
+    )

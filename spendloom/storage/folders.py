@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,7 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def names(self):
+    def names(self) -> Iterator[str]:
         """Yield the names of the folder's entries; a missing folder has none."""
         file_system, path = self._resolve()
         if file_system.exists(path):

@@ -1,29 +1,39 @@
 """Intermediate results, kept on the cluster's shared storage so that losing an executor loses none of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.storage.folders import Folder, OwnFolder
 
-_run_folders: dict[str, OwnFolder] = {}
+# The marker file that Spark leaves in a folder once it has written all of it.
+COMPLETE = "_SUCCESS"
+
+_application_folders: dict[str, OwnFolder] = {}
+_block_folder: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return Folder(spark, path)
-    if spark.sparkContext.master.split("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return Folder(spark, tempfile.gettempdir())
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
 
 
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    known = _application_folders.get(application)
+    return known or _application_folders.setdefault(application, _shared_folder(spark).new_child("spendloom"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Name a new folder inside this application's own folder under `spark.checkpoint.dir`."""
-    application = spark.sparkContext.applicationId
-    if application not in _run_folders:
-        _run_folders.setdefault(application, _shared_folder(spark).new_child("spendloom"))
-    return Folder(spark, _run_folders[application].path).new_child(purpose)
+    return (_block_folder.get() or _application_folder(spark)).new_child(purpose)
 
 
 def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
@@ -31,15 +41,28 @@ def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 
     This suits results that are costly and used more than once. It cuts the lineage, lets each later reader prune
     columns, and tells the planner the true size, on which it bases the choice between broadcast and shuffle.
+    A `folder` that is given, for rows that outlive the run, is marked `COMPLETE` afterwards.
     """
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "stage")).path
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", folder is not None).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate results of the block when it ends, so that a long-running loop does not pile them up."""
+    folder = scratch_folder(spark, "block")
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Delete the intermediate results of this application. Results of earlier jobs can no longer be read."""
-    folder = _run_folders.pop(spark.sparkContext.applicationId, None)
+    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
     if folder:
         folder.remove()

@@ -1,30 +1,39 @@
 """Upserts into a partitioned Parquet table, built on Spark's dynamic partition overwrite."""
 
+import logging
 import math
-from collections.abc import Callable, Container, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Container, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.operators.picking import last_per_key
 from spendloom.storage.folders import Folder
-from spendloom.storage.scratch import stage
+from spendloom.storage.scratch import COMPLETE, stage
+
+log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 2_000_000
 
 _JOURNAL = "_journal"
-_COMPLETE = "_SUCCESS"
 _REPLAYED = "_REPLAYED"
 _SEEDED = "_SEEDED"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The definition of a table: its columns as DDL, its key, its folders and the order of rows within files.
-
-    Writers may leave out the `optional` columns, which are then null.
+    """The definition of a table.
+
+    Attributes:
+        name: The table's folder in the warehouse.
+        columns: All its columns as DDL, partition columns included.
+        key: The columns that identify a row; none for a log, which may hold equal rows.
+        partition_by: The columns that name its folders.
+        cluster_by: The order of rows within a folder. The first of these columns is never null.
+        optional: Columns that writers may leave out, which are then null.
+        derived: Partition columns that the table computes from the others. Writers and readers never see them.
     """
 
     name: str
@@ -33,52 +42,63 @@ class TableSpec:
     partition_by: tuple[str, ...]
     cluster_by: tuple[str, ...]
     optional: tuple[str, ...] = ()
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
 
 class Table:
-    """A table that is changed by rewriting only the partitions that a change touches.
+    """A table that is changed by rewriting only the partitions that a change touches. It takes one writer at a time.
 
     Overwriting is not atomic across partitions, so the new content goes to a journal inside the table first. If a run
     stops while partitions are being swapped, the next write finishes the swap from there, and no carried-over row is
-    lost. A table, or each `part` of it, takes one writer at a time.
+    lost.
     """
 
-    def __init__(self, spec: TableSpec, root: Folder, part: str | None = None):
+    def __init__(self, spec: TableSpec, root: Folder):
         self.spec = spec
         self.root = root
-        self._folder = root / f"{spec.partition_by[0]}={part}" if part else root
         self._schema = StructType.fromDDL(spec.columns)
 
-    def part(self, value: str) -> "Table":
-        """The rows with one plain value of the first partition column. Other parts' files are not even listed."""
-        return Table(self.spec, self.root, value)
-
     def create(self) -> None:
         """Create the table if it is missing."""
-        self._folder.create()
+        self.root.create()
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not any("=" in name for name in self._folder.names())
+        return not any("=" in name for name in self.root.names())
 
-    def read(self) -> DataFrame:
-        """The table's rows, none if it is missing. The result is valid until the next write."""
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The table's rows, none if it is missing. The result is valid until the next write.
+
+        `partitions` is a condition on the partition columns, derived ones included. Other folders are not read.
+        """
         spark = self.root.spark
         if self.is_empty():
-            return self._typed(spark.range(0), nulls=self._schema.names).limit(0)
-        rows = spark.read.schema(self._schema).option("basePath", self.root.path).parquet(self._folder.path)
-        return rows.where(F.col(self.spec.cluster_by[0]).isNotNull()).select(self._schema.names)
+            rows = self._typed(spark.range(0), nulls=self._schema.names).limit(0)
+        else:
+            rows = spark.read.schema(self._schema).parquet(self.root.path).where(F.isnotnull(self.spec.cluster_by[0]))
+        if partitions is not None:
+            rows = rows.where(partitions)
+        return rows.select(*(name for name in self._schema.names if name not in self.spec.derived))
+
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the given rows fall in.
+
+        One number per partition is collected, which is less than Spark keeps about each while listing the table.
+        """
+        partition = f"xxhash64({', '.join(self.spec.partition_by)})"
+        touched = [str(number) for (number,) in self._partition_values(rows).selectExpr(partition).collect()]
+        return self.read(F.expr(f"{partition} IN ({', '.join(touched)})") if touched else F.lit(False))
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its opening rows. This happens once; it never undoes a later change."""
-        if self._folder.is_marked(_SEEDED):
-            return
         self.recover()
+        if self.root.is_marked(_SEEDED):
+            return
         if self.is_empty():
             self._publish(self._conformed(rows))
         else:
             self.merge(rows, lambda stored, opening: self._overlaid(opening, stored))
-        self._folder.mark(_SEEDED)
+        self.root.mark(_SEEDED)
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
         """Insert the rows, which must be unique by key, or let them replace the stored rows with their keys.
@@ -96,9 +116,9 @@ class Table:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Rewrite the partitions that the rows fall in as `combine(stored, rows)`. An empty table takes the rows."""
         self.recover()
-        changes = stage(self._conformed(rows))
+        changes = self._staged(rows)
         if self.is_empty():
-            self._publish(changes)
+            self._publish(self._conformed(changes))
         else:
             self._rewrite(combine(self.partitions_of(changes), changes))
         return changes
@@ -106,64 +126,76 @@ class Table:
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Drop the stored rows that match a row of `scope` in all its columns, and add the given rows in their place.
 
-        `scope` must include the partition columns, and cover every stored row that has the key of a given one.
+        `scope` must determine the partition, and cover every stored row that has the key of a given one.
         """
         self.recover()
         if self.is_empty():
             self.load_partitions(rows)
             return
-        changes, scope = stage(self._conformed(rows)), stage(scope.distinct())
-        partition_by = list(self.spec.partition_by)
-        stored = self.partitions_of(scope.select(partition_by).unionByName(changes.select(partition_by)))
+        changes, scope = self._staged(rows), stage(scope.distinct())
+        stored = self.partitions_of(scope.unionByName(changes.select(scope.columns)))
         content = stored.join(scope, scope.columns, "left_anti").unionByName(changes)
         # Spark overwrites only partitions that get a row, so an emptied one gets a row of nulls, which `read` skips.
-        emptied = stored.select(partition_by).distinct().subtract(content.select(partition_by).distinct())
-        self._rewrite(content.unionByName(emptied, allowMissingColumns=True))
-
-    def load_partitions(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions they fall in. Large partitions are split among tasks."""
-        self._overwrite(self._conformed(rows).hint("rebalance", *self.spec.partition_by))
+        emptied = self._partition_values(stored).subtract(self._partition_values(content))
+        self._rewrite(content, emptied)
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows fall in; no other partition is read.
+    def load_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make the rows the whole content of the partitions they fall in.
 
-        One number per partition is collected, which is less than Spark keeps about each while listing the table.
+        The shuffle gathers small partitions and splits large ones. Many rows for a single partition need none.
         """
-        partition = f"xxhash64({', '.join(self.spec.partition_by)})"
-        touched = [str(number) for (number,) in rows.selectExpr(partition).distinct().collect()]
-        return self.read().where(f"{partition} IN ({', '.join(touched)})" if touched else "false")
+        content = self._conformed(rows)
+        self._overwrite(content.hint("rebalance", *self.spec.partition_by) if shuffle else content)
 
     def recover(self) -> None:
         """Finish any rewrite that a stopped run left half published."""
-        journal = self._folder / _JOURNAL
+        journal = self.root / _JOURNAL
         for entry in (journal / name for name in journal.names()):
-            if entry.is_marked(_COMPLETE) and not entry.is_marked(_REPLAYED):
+            if entry.is_marked(COMPLETE) and not entry.is_marked(_REPLAYED):
+                log.warning("Finishing a stopped write to %s from %s", self.spec.name, entry.path)
                 self._publish(self.root.spark.read.schema(self._schema).parquet(entry.path))
                 entry.mark(_REPLAYED)
 
     def _overlaid(self, below: DataFrame, above: DataFrame) -> DataFrame:
         return below.join(above, list(self.spec.key), "left_anti").unionByName(above)
 
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        return stage(self._conformed(rows).drop(*self.spec.derived))
+
+    def _partition_values(self, rows: DataFrame) -> DataFrame:
+        return self._with_derived(rows).select(*self.spec.partition_by).distinct()
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: value() for name, value in self.spec.derived.items()})
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return self._typed(rows, nulls=set(self.spec.optional) - set(rows.columns))
+        return self._typed(self._with_derived(rows), nulls=set(self.spec.optional) - set(rows.columns))
 
     def _typed(self, rows: DataFrame, nulls: Container[str]) -> DataFrame:
-        types = {field.name: field.dataType.simpleString() for field in self._schema}
-        return rows.selectExpr(*(f"CAST({'NULL' if name in nulls else name} AS {types[name]}) {name}" for name in types))
-
-    def _rewrite(self, content: DataFrame) -> None:
-        entry = (self._folder / _JOURNAL).new_child("rewrite")
-        self._publish(stage(self._conformed(content), entry))
+        casts = (
+            f"CAST({'NULL' if column.name in nulls else column.name} AS {column.dataType.simpleString()}) {column.name}"
+            for column in self._schema
+        )
+        return rows.selectExpr(*casts)
+
+    def _rewrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        content = self._conformed(rows)
+        if emptied is not None:
+            content = content.unionByName(emptied, allowMissingColumns=True)
+        entry = (self.root / _JOURNAL).new_child("rewrite")
+        self._publish(stage(content, entry))
         entry.remove()
 
     def _publish(self, content: DataFrame) -> None:
         """Write stored content in even ranges of the clustering order, so that files cover few accounts each."""
         if not self.spec.key:
             # Without a key any number of rows may be equal, and a range cannot be cut between equal rows.
-            self.load_partitions(content)
+            self._overwrite(content.hint("rebalance", *self.spec.partition_by))
             return
-        rows, partitions = content.agg(F.count("*"), F.count_distinct(*self.spec.partition_by)).first()
+        folder = F.xxhash64(*self.spec.partition_by)
+        rows, partitions = content.agg(F.count("*"), F.approx_count_distinct(folder, rsd=0.2)).first()
         if rows:
+            log.info("Writing %d rows to %s", rows, self.root.path)
             cores = self.root.spark.sparkContext.defaultParallelism
             tasks = max(math.ceil(rows / ROWS_PER_FILE), min(partitions, cores))
             self._overwrite(content.repartitionByRange(tasks, *self.spec.partition_by, *self.spec.cluster_by))

@@ -1,7 +1,9 @@
 """The warehouse: one folder that holds every table the jobs keep, and their side outputs."""
 
 import logging
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.ids import per_source
 from spendloom.functions.measures import TOTAL, with_double_amounts
+from spendloom.functions.presets import DateRange
+from spendloom.session import meanwhile
 from spendloom.settings import DEFAULT_DATASETS, DEFAULT_PROJECT
 from spendloom.sources.tables import SCHEMAS
 from spendloom.storage.folders import Folder
-from spendloom.storage.scratch import scratch_folder, stage
+from spendloom.storage.scratch import COMPLETE, scratch_folder, stage
 from spendloom.storage.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
@@ -23,14 +27,16 @@ PLATFORM_DESTINATION = (*DESTINATION, "platform")
 DAY_COLUMNS = f"""metric_date date, spend {TOTAL}, clicks bigint, impressions bigint, conversions {TOTAL},
     conversion_value {TOTAL}, synced_at timestamp"""
 
-# The unified table. `pull_id` names the pull that stated a day, where one did.
+# The unified table. `pull_id` names the pull that stated a day, where one did. It is partitioned by date, a week to a
+# folder: the daily sync restates seven days, so it rewrites two folders at most, and history has a seventh of the files.
 METRICS_DAILY = TableSpec(
     "metrics_daily",
-    f"source string, account_id string, {DAY_COLUMNS}, pull_id bigint",
+    f"source string, account_id string, {DAY_COLUMNS}, pull_id bigint, metric_week date",
     key=("source", "account_id", "metric_date"),
-    partition_by=("source", "metric_date"),
-    cluster_by=("account_id",),
+    partition_by=("source", "metric_week"),
+    cluster_by=("account_id", "metric_date"),
     optional=("pull_id",),
+    derived={"metric_week": lambda: F.trunc("metric_date", "week")},
 )
 
 # Each destination has these two tables. They are stored as folders of one partitioned table each, so that a single
@@ -58,6 +64,7 @@ SNAPSHOTS = TableSpec(
     key=("route", "request_key"),
     partition_by=("key_prefix",),
     cluster_by=("request_key",),
+    derived={"key_prefix": lambda: F.substring("request_key", 1, 1)},
 )
 
 EVENTS = TableSpec(
@@ -109,15 +116,24 @@ class Warehouse:
         """Write rows as a new output of that name and return them read back."""
         return stage(with_double_amounts(rows), self.new_output(name))
 
+    def writing(self, name: str, rows: DataFrame) -> AbstractContextManager:
+        """Write a side output while the `with` block goes on with the job."""
+        return meanwhile(partial(self.side_output, name), rows)
+
     def latest_output(self, name: str) -> DataFrame:
         """The side output of that name which was completed last."""
         runs = self.root / "outputs" / name
-        complete = [run for run in runs.names() if (runs / run).is_marked("_SUCCESS")]
+        complete = [run for run in runs.names() if (runs / run).is_marked(COMPLETE)]
         if not complete:
             raise FileNotFoundError(f"No job has written the output {name!r} to {self.root.path}")
         return self.spark.read.parquet((runs / max(complete)).path)
 
 
+def weeks_of(days: DateRange) -> Column:
+    """The partitions of the unified table that hold the given days."""
+    return F.col("metric_week").between(F.trunc(F.lit(days.start), "week"), days.end)
+
+
 def in_default_destination(rows: DataFrame) -> DataFrame:
     """Address rows that have a `platform` to that platform's default project and dataset."""
     datasets = {platform: F.lit(dataset) for platform, dataset in DEFAULT_DATASETS.items()}

@@ -1,6 +1,6 @@
 """Daily traffic counts per web property."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import compact_date
@@ -9,10 +9,10 @@ from spendloom.functions.measures import sums
 from spendloom.jobs import job
 from spendloom.operators.daily import property_days
 from spendloom.settings import LOOK_BACK_DAYS
-from spendloom.sources.tables import SCHEMAS, stream_table
+from spendloom.sources.tables import stream_table
 from spendloom.storage.table import TableSpec
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.runner import run_stream
+from spendloom.streaming.runner import applied_to, run_streams
 
 EVENT_DAILY = TableSpec(
     "event_daily",
@@ -22,23 +22,19 @@ EVENT_DAILY = TableSpec(
     partition_by=("metric_date",),
     cluster_by=PROPERTY,
 )
-UNCOUNTED_EVENTS = TableSpec(
-    "uncounted_events",
-    f"{SCHEMAS['web_events']}, reason string, batch_id bigint",
-    key=(),
-    partition_by=("batch_id",),
-    cluster_by=PROPERTY,
-)
 
+# The warehouse folder in which the late and undated events are kept whole.
+UNCOUNTED_EVENTS = "uncounted_events"
 
-def count_events(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """Add one batch of daily-shard events to the days they belong to, and set aside the late and undated ones."""
+
+def _reason_not_to_count() -> Column:
     days_late = F.datediff(shard_date(), compact_date("event_date"))
-    reason = F.when(days_late.isNull(), "no_valid_date").when(days_late >= LOOK_BACK_DAYS, "too_late")
-    judged = events.withColumns({"reason": reason, "batch_id": F.lit(batch_id)})
-    warehouse.table(UNCOUNTED_EVENTS).load_partitions(judged.dropna(subset="reason"))
-    counts = property_days(judged.where(F.isnull("reason"))).withColumn("batch_id", F.lit(batch_id))
-    warehouse.table(EVENT_DAILY).merge(counts, _added_once)
+    return F.when(days_late < LOOK_BACK_DAYS, None).when(days_late.isNull(), "no_valid_date").otherwise("too_late")
+
+
+def count_events(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
+    """Add one batch of events to the days they belong to."""
+    warehouse.table(EVENT_DAILY).merge(property_days(events).withColumn("batch_id", F.lit(batch_id)), _added_once)
 
 
 def _added_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -59,9 +55,18 @@ def stream_event_daily(
 ) -> DataFrame:
     """Keep each property's daily sessions, page views and conversions current as events arrive.
 
-    An event counts if its shard is at most six days after its own date. Others go to the table `uncounted_events`.
+    An event counts if its shard is at most six days after its own date. Others go to the Parquet table
+    `uncounted_events` with the reason. They have a stream of their own, so that counting reads only five columns.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     events = stream_table(spark, data_dir, "web_events", files_per_batch).where(in_daily_shard())
-    run_stream("event_daily", events, count_events, warehouse, every)
+    judged = events.withColumn("reason", _reason_not_to_count())
+    counted = judged.where(F.isnull("reason")).select(*PROPERTY, "event_date", "event_name")
+    uncounted = judged.where(F.isnotnull("reason")).writeStream.format("parquet")
+    run_streams(
+        warehouse,
+        every,
+        event_daily=applied_to(warehouse, counted, count_events),
+        uncounted_events=uncounted.option("path", (warehouse.root / UNCOUNTED_EVENTS).path),
+    )
     return warehouse.table(EVENT_DAILY).read().drop("batch_id")

@@ -10,13 +10,14 @@ from spendloom.jobs import job
 from spendloom.operators.daily import SERIES_FIELDS, as_stored, winning_days
 from spendloom.operators.picking import last_per_key, stacked
 from spendloom.operators.trends import paid
+from spendloom.session import meanwhile
 from spendloom.settings import AD_SOURCES
-from spendloom.sources.pulls import Pulls, Selection, assemble_pulls, is_good
+from spendloom.sources.pulls import Pulls, Selection, assemble_pulls
 from spendloom.sources.tables import SCHEMAS, read_table, stream_table
 from spendloom.storage.scratch import stage
 from spendloom.storage.table import Table, TableSpec
 from spendloom.storage.warehouse import METRICS_DAILY, Warehouse
-from spendloom.streaming.runner import run_stream
+from spendloom.streaming.runner import applied_to, run_streams
 
 LANDED_PAGES = TableSpec(
     "landed_pages",
@@ -45,19 +46,31 @@ def sync_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int, opening: D
     A day is only ever replaced by a fresher one, so neither order nor replays matter.
     """
     log, metrics = warehouse.table(LANDED_PAGES), warehouse.table(METRICS_DAILY)
-    log.load_partitions(pages.withColumn("batch_id", F.lit(batch_id)))
-    landed = log.read()
-    touched = arrived = landed.where(F.col("batch_id") == batch_id)
+    log.load_partitions(pages.withColumn("batch_id", F.lit(batch_id)), shuffle=False)
+    touched = log.read(F.col("batch_id") == batch_id)
     if batch_id > 0:
-        # The id column alone shows which earlier batches hold pages of these pulls; only there are bodies read.
-        touched = log.partitions_of(landed.join(arrived, "pull_id", "left_semi")).join(arrived, "pull_id", "left_semi")
-        touched = stage(touched)
+        touched = _with_earlier_pages(touched, log)
         reopened = _reopened_pulls(touched, batch_id)
         if not reopened.isEmpty():
-            _restate_days_of(reopened, metrics, landed, opening)
+            _restate_days_of(reopened, metrics, log.read(), opening)
     pulls = _daily_pulls(touched)
-    warehouse.table(UNUSED_PULLS).load_partitions(pulls.verdicts.where(~is_good()).withColumn("batch_id", F.lit(batch_id)))
-    metrics.upsert(as_stored(winning_days(pulls)), newest_by=_FRESHNESS)
+    unused = pulls.set_aside().withColumn("batch_id", F.lit(batch_id))
+    with meanwhile(warehouse.table(UNUSED_PULLS).load_partitions, unused):
+        metrics.upsert(as_stored(winning_days(pulls)), newest_by=_FRESHNESS)
+
+
+def _with_earlier_pages(arrived: DataFrame, log: Table) -> DataFrame:
+    """Every logged page of the pulls that have just had one.
+
+    The id column shows which batches hold such pages, and only there are bodies read. The log is sorted by id, so
+    even of that column only the stretches within the batch's span of ids are read.
+    """
+    lowest, highest = arrived.agg(F.min("pull_id"), F.max("pull_id")).first()
+
+    def of_these_pulls(pages: DataFrame) -> DataFrame:
+        return pages.where(F.col("pull_id").between(lowest, highest)).join(arrived, "pull_id", "left_semi")
+
+    return stage(of_these_pulls(log.partitions_of(of_these_pulls(log.read()))))
 
 
 def _daily_pulls(pages: DataFrame) -> Pulls:
@@ -102,5 +115,5 @@ def stream_incremental_sync(
     metrics = warehouse.table(METRICS_DAILY)
     metrics.seed(opening)
     pages = stream_table(spark, data_dir, "report_pages", files_per_batch)
-    run_stream("incremental_sync", pages, partial(sync_pages, opening=opening), warehouse, every)
+    run_streams(warehouse, every, incremental_sync=applied_to(warehouse, pages, partial(sync_pages, opening=opening)))
     return paid(metrics.read()).drop("pull_id")

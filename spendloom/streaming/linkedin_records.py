@@ -9,7 +9,7 @@ from spendloom.sources.linkedin_responses import RECORD_KEY, entity_candidates
 from spendloom.sources.tables import stream_table
 from spendloom.storage.table import TableSpec
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.runner import run_stream
+from spendloom.streaming.runner import applied_to, run_streams
 
 # Responses come account by account, so a batch rewrites only its accounts' buckets. Fixed for the life of a table.
 ACCOUNT_BUCKETS = 32
@@ -22,14 +22,14 @@ LINKEDIN_RECORDS = TableSpec(
     key=RECORD_KEY,
     partition_by=("bucket",),
     cluster_by=RECORD_KEY,
+    derived={"bucket": lambda: F.pmod(F.hash("account_id"), ACCOUNT_BUCKETS)},
 )
 
 
 def update_records(warehouse: Warehouse, responses: DataFrame, batch_id: int) -> None:
     """Keep the latest statement about each entity. Unusable ones are kept too, so no older one can come back."""
     latest = last_per_key(entity_candidates(responses), RECORD_KEY, ["response_id"])
-    bucket = F.pmod(F.xxhash64("account_id"), ACCOUNT_BUCKETS)
-    warehouse.table(LINKEDIN_RECORDS).upsert(latest.withColumn("bucket", bucket), newest_by=["response_id"])
+    warehouse.table(LINKEDIN_RECORDS).upsert(latest, newest_by=["response_id"])
 
 
 @job
@@ -44,5 +44,5 @@ def stream_linkedin_records(
     """Keep the LinkedIn campaign group, campaign and creative records current as responses arrive, in any order."""
     warehouse = Warehouse(spark, warehouse_dir)
     responses = stream_table(spark, data_dir, "linkedin_responses", files_per_batch)
-    run_stream("linkedin_records", responses, update_records, warehouse, every)
-    return warehouse.table(LINKEDIN_RECORDS).read().where("usable").drop("usable", "bucket")
+    run_streams(warehouse, every, linkedin_records=applied_to(warehouse, responses, update_records))
+    return warehouse.table(LINKEDIN_RECORDS).read().where("usable").drop("usable")

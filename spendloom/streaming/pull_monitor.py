@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import SECONDS_PER_HOUR, seconds_after, utc_day, utc_hour
 from spendloom.jobs import job
 from spendloom.sources.tables import stream_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.table import TableSpec
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.runner import run_stream
+from spendloom.streaming.runner import applied_to, run_streams
 
 SEEN_PAGES = TableSpec(
     "seen_pages",
@@ -18,6 +17,7 @@ SEEN_PAGES = TableSpec(
     key=("pull_id", "page_no"),
     partition_by=("fetch_date",),
     cluster_by=("pull_id", "page_no"),
+    derived={"fetch_date": lambda: utc_day("fetched_at")},
 )
 PULL_HOURS = TableSpec(
     "pull_hours",
@@ -26,18 +26,18 @@ PULL_HOURS = TableSpec(
     key=("platform", "hour_start"),
     partition_by=("fetch_date",),
     cluster_by=("platform", "hour_start"),
+    derived={"fetch_date": lambda: utc_day("hour_start")},
 )
 
 
 def count_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None:
     """Note one batch of pages and count their days again. Pages are noted by key, so no redelivery counts twice."""
     envelopes = pages.select("pull_id", "page_no", "platform", "status", "fetched_at", "landed_at").distinct()
-    arrived = stage(envelopes.withColumn("fetch_date", utc_day("fetched_at")))
     seen = warehouse.table(SEEN_PAGES)
-    seen.upsert(arrived)
+    arrived = seen.upsert(envelopes)
     hours = (
         seen.partitions_of(arrived)
-        .groupBy("fetch_date", "platform", utc_hour("fetched_at").alias("hour_start"))
+        .groupBy("platform", utc_hour("fetched_at").alias("hour_start"))
         .agg(
             F.count("*").alias("pages"),
             F.count_if(F.col("status") != "ok").alias("failed_pages"),
@@ -60,5 +60,5 @@ def stream_pull_monitor(
     """Watch landing pages hour by hour for failures, and for delays of more than an hour, on each platform."""
     warehouse = Warehouse(spark, warehouse_dir)
     pages = stream_table(spark, data_dir, "report_pages", files_per_batch).drop("body", "error")
-    run_stream("pull_monitor", pages, count_pages, warehouse, every)
-    return warehouse.table(PULL_HOURS).read().drop("fetch_date")
+    run_streams(warehouse, every, pull_monitor=applied_to(warehouse, pages, count_pages))
+    return warehouse.table(PULL_HOURS).read()

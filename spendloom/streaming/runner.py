@@ -1,21 +1,40 @@
-"""Running a stream against its checkpoint in the warehouse."""
+"""Running streams against their checkpoints in the warehouse."""
 
 from collections.abc import Callable
-from functools import partial
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
+from spendloom.storage.scratch import short_lived_scratch
 from spendloom.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
+_POLL_SECONDS = 1
 
-def run_stream(name: str, stream: DataFrame, apply: BatchHandler, warehouse: Warehouse, every: str | None) -> None:
-    """Apply each batch that the named job has not finished yet.
 
-    Returns once the landed input is used up. With an interval such as "5 minutes" it keeps running instead.
+def applied_to(warehouse: Warehouse, stream: DataFrame, apply: BatchHandler) -> DataStreamWriter:
+    """A writer that hands each batch of the stream, with its number, to `apply`."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            apply(warehouse, batch, batch_id)
+
+    return stream.writeStream.foreachBatch(apply_batch)
+
+
+def run_streams(warehouse: Warehouse, every: str | None, **writers: DataStreamWriter) -> None:
+    """Run the writers side by side, each from the checkpoint of its name. If one fails, all stop.
+
+    Returns once the landed input is used up. With an interval such as "5 minutes" they keep running instead.
     """
-    checkpoint = warehouse.root / "checkpoints" / name
-    writer = stream.writeStream.foreachBatch(partial(apply, warehouse)).option("checkpointLocation", checkpoint.path)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with ExitStack() as on_exit:
+        running = []
+        for name, writer in writers.items():
+            checkpoint = warehouse.root / "checkpoints" / name
+            running.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
+            on_exit.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -13,7 +13,7 @@ from spendloom.sources.tables import stream_table
 from spendloom.storage.scratch import stage
 from spendloom.storage.table import TableSpec
 from spendloom.storage.warehouse import Warehouse
-from spendloom.streaming.runner import run_stream
+from spendloom.streaming.runner import applied_to, run_streams
 
 # What sessions need to know of each event. `digest` stands for the whole row and so identifies exact copies.
 SESSION_EVENTS = TableSpec(
@@ -23,6 +23,7 @@ SESSION_EVENTS = TableSpec(
     key=(),
     partition_by=("event_day", "batch_id"),
     cluster_by=VISITOR,
+    derived={"event_day": lambda: utc_day("event_timestamp")},
 )
 SESSIONS = TableSpec(
     "web_sessions",
@@ -31,6 +32,7 @@ SESSIONS = TableSpec(
     key=(*VISITOR, "started_at"),
     partition_by=("end_day",),
     cluster_by=(*VISITOR, "started_at"),
+    derived={"end_day": lambda: utc_day("ended_at")},
 )
 
 
@@ -41,27 +43,25 @@ def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int) -> N
     """
     log, sessions = warehouse.table(SESSION_EVENTS), warehouse.table(SESSIONS)
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 224))
-    stamps = {"digest": digest, "event_day": utc_day("event_timestamp"), "batch_id": F.lit(batch_id)}
-    log.load_partitions(events.withColumns(stamps))
-    logged = log.read()
+    log.load_partitions(events.withColumns({"digest": digest, "batch_id": F.lit(batch_id)}))
     sessions.recover()
     if sessions.is_empty():
-        sessions.upsert(_sessions_of(logged))
+        sessions.load_partitions(_sessions_of(log.read()))
         return
 
     visitor = list(VISITOR)
-    arrived = logged.where(F.col("batch_id") == batch_id)
+    arrived = log.read(F.col("batch_id") == batch_id)
     news = stage(arrived.groupBy(visitor).agg(F.min("event_timestamp").alias("since")))
     reach = seconds_after("since", -TIMEOUT_SECONDS)
     (first_end_day,) = news.agg(F.min(utc_day(reach))).first()
     if first_end_day is None:
         return
-    recent = sessions.read().where(F.col("end_day") >= first_end_day)
-    stale = stage(recent.join(news, visitor).where(F.col("ended_at") >= reach).select(*SESSIONS.key, "end_day"))
+    recent = sessions.read(F.col("end_day") >= first_end_day)
+    stale = stage(recent.join(news, visitor).where(F.col("ended_at") >= reach).select(*SESSIONS.key, "ended_at"))
     starts = stacked(news, stale.withColumnRenamed("started_at", "since"))
     (first_event_day,) = starts.agg(F.min(utc_day("since"))).first()
     affected = (
-        logged.where(F.col("event_day") >= first_event_day)
+        log.read(F.col("event_day") >= first_event_day)
         .join(starts.groupBy(visitor).agg(F.min("since").alias("since")), visitor)
         .where("event_timestamp >= since")
     )
@@ -69,8 +69,7 @@ def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int) -> N
 
 
 def _sessions_of(logged: DataFrame) -> DataFrame:
-    distinct = logged.select(*VISITOR, "event_timestamp", "event_name", "digest").distinct()
-    return session_counts(distinct).withColumn("end_day", utc_day("ended_at"))
+    return session_counts(logged.select(*VISITOR, "event_timestamp", "event_name", "digest").distinct())
 
 
 @job
@@ -89,5 +88,5 @@ def stream_web_sessions(
     warehouse = Warehouse(spark, warehouse_dir)
     events = identified_events(stream_table(spark, data_dir, "web_events", files_per_batch))
     in_time = F.datediff(shard_date(), utc_day("event_timestamp")) < LOOK_BACK_DAYS
-    run_stream("web_sessions", events.where(in_time), update_sessions, warehouse, every)
-    return warehouse.table(SESSIONS).read().drop("end_day")
+    run_streams(warehouse, every, web_sessions=applied_to(warehouse, events.where(in_time), update_sessions))
+    return warehouse.table(SESSIONS).read()

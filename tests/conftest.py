@@ -17,8 +17,10 @@ from tests.rows import Landing
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tables are so small that the JVM's optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

@@ -3,14 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
-from spendloom.models import conversion, markov, media_mix
+from spendloom.models import markov, media_mix
+from spendloom.models.conversion import ConversionModel
 from spendloom.operators.sessions import session_outcomes
 from spendloom.plans import clients, trends, web
 from spendloom.sources.tables import read_table
@@ -143,9 +142,10 @@ def test_the_conversion_model_beats_channel_rates_and_can_be_loaded_again(spark,
     assert area_under_curve(scored["probability"], scored["converted"]) > area_under_curve(by_channel, later["converted"])
     assert scored["probability"].mean() == pytest.approx(scored["converted"].mean(), abs=0.03)
 
-    (saved,) = Path(warehouse.root.path, "outputs", "session_conversion_model").iterdir()
+    runs = warehouse.root / "outputs" / "session_conversion_model"
+    (saved,) = runs.names()
     all_sessions = session_outcomes(read_table(spark, data_dir, "web_events"))
-    again = conversion.score(PipelineModel.load(str(saved)), all_sessions.where(all_sessions["started_at"] >= at(1)))
+    again = ConversionModel.load(runs / saved).score(all_sessions.where(all_sessions["started_at"] >= at(1)))
     assert_same(again.select(result.columns), result)
 
 

@@ -1,38 +1,54 @@
 """Every job with an exact result agrees with its plain SQL, on the sample tables and on a damaged copy of them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spendloom.jobs import all_jobs
 from spendloom.operators import components, ordering
 from spendloom.plain_sql import has_plain_sql
-from tests.compare import assert_same, run_plain_sql
+from tests.compare import differences, run_plain_sql
 from tests.scramble import scramble
 
 JOBS = all_jobs()
 EXACT_JOBS = sorted(filter(has_plain_sql, JOBS))
 
 
-@pytest.fixture(scope="module")
-def damaged_dir(samples, tmp_path_factory):
+@pytest.fixture(scope="class", params=["sample", "damaged_with_hot_keys"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="class")
+def data_dir(tables, samples, tmp_path_factory):
+    if tables == "sample":
+        yield str(samples / "sf0.01")
+        return
     folder = tmp_path_factory.mktemp("damaged")
     scramble(samples / "sf0.01", folder)
-    return str(folder)
+    with pytest.MonkeyPatch.context() as patch:
+        # With these bounds the hot keys count as too large for one task, so they take the path of a large cluster's.
+        patch.setattr(ordering, "MAX_GROUP_ROWS", 5)
+        patch.setattr(components, "MAX_TASK_LINKS", 20)
+        yield str(folder)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_agrees_with_its_sql(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    expected = run_plain_sql(name, data_dir)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, data_dir), expected)
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The future result of each selected job. A job this small keeps one core busy, so several run at once."""
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.cls is request.cls)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_agrees_with_its_sql_on_damaged_tables_with_hot_keys(spark, damaged_dir, monkeypatch, name):
-    # With these bounds the hot keys count as too large for one task, so they take the path of a large cluster's.
-    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 5)
-    monkeypatch.setattr(components, "MAX_TASK_LINKS", 20)
-    assert_same(JOBS[name](spark, damaged_dir), run_plain_sql(name, damaged_dir))
+class TestExactJobs:
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job_agrees_with_its_sql(self, tables, data_dir, results, name):
+        expected = run_plain_sql(name, data_dir)
+        if tables == "sample":
+            assert expected.num_rows > 0
+        assert differences(results[name].result(), expected) == ""
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -99,7 +99,8 @@ def test_late_and_undated_events_are_set_aside(warehouse, arrive):
     undated = event("page_view", at(1), event_date="2024-03-01")
     result = arrive(event_daily.stream_event_daily, "web_events", on_time, on_time, late, undated)
     assert values(result, "metric_date", "impressions") == [(march(1), 2)]
-    assert values(warehouse.table(event_daily.UNCOUNTED_EVENTS).read(), "reason") == ["no_valid_date", "too_late"]
+    uncounted = warehouse.spark.read.parquet((warehouse.root / event_daily.UNCOUNTED_EVENTS).path)
+    assert values(uncounted, "reason") == ["no_valid_date", "too_late"]
 
 
 def test_an_old_response_does_not_bring_back_a_removed_record(arrive):
