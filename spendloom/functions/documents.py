@@ -5,6 +5,7 @@ of the wrong shape to its own field, and a variant still knows whether a number
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +31,36 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_document(rows: DataFrame, name: str, text: ColumnOrName, schema: str = "variant") -> DataFrame:
-    """Add the JSON text, read with the given schema. It is null unless the whole text is one value of that shape.
+@dataclass(frozen=True)
+class Document:
+    """A parsed JSON value. It is held as the first item of a list, as taking it out would copy it."""
+
+    wrapped: Column
+
+    def get(self, schema: str, member: str | None = None) -> Column:
+        """The value, or one member of it, read with the given schema; null if it is absent or of another shape."""
+        return F.try_variant_get(self.wrapped, f"$[0].{member}" if member else "$[0]", schema)
+
+
+def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, read: Callable[[Document], Column]) -> DataFrame:
+    """Add what `read` takes from the JSON text, which is parsed once. It is null unless the whole text is one value.
 
     Of a repeated object key the last counts; this switches that reading on for the session, as Spark would
     otherwise take such a document for broken.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def read_if_whole(wrapped: Column) -> Column:
+        return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK, read(Document(wrapped)))
+
     # Spark stops reading after the first value. Making it read on to a mark exposes anything that trails the value.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))).try_cast("array<variant>")
-    document = using(
-        marked,
-        lambda parts: F.when((F.size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END_MARK), parts[0]),
-    )
-    return rows.withColumn(name, computed_once(document.try_cast(schema)))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return rows.withColumn(name, computed_once(using(marked, read_if_whole)))
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a variant is missing or the JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def with_document(rows: DataFrame, name: str, text: ColumnOrName, schema: str = "variant") -> DataFrame:
+    """Add the JSON text, read with the given schema. It is null unless the whole text is one value of that shape."""
+    return with_parsed(rows, name, text, lambda document: document.get(schema))
 
 
 def bare_number(value: Column, as_type: str = "double") -> Column:

@@ -19,18 +19,14 @@ AMOUNT = "decimal(18,6)"
 TOTAL = "decimal(28,6)"
 
 
-def _zero_if_empty(text: Column) -> Column:
-    return F.when(text != "", text).otherwise("0")
-
-
 def amount(text: Column) -> Column:
     """A landed amount, to six decimals: 0 if empty, null if it is no number or too large to store."""
-    return _zero_if_empty(text).try_cast(AMOUNT)
+    return F.when(text != "", text.try_cast(AMOUNT)).otherwise(0)
 
 
 def whole_number(text: Column) -> Column:
     """A landed count, cut toward zero: 0 if empty, null if it is no number or too large to store."""
-    return _zero_if_empty(text).try_cast("decimal(38,18)").try_cast("bigint")
+    return F.when(text != "", text.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(0)
 
 
 def from_micros(micros: ColumnOrName) -> Column:

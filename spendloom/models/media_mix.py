@@ -8,9 +8,10 @@ data; `r_squared` says how much they explain.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendloom.operators.picking import stacked
 from spendloom.operators.tasks import runs_in_tasks
@@ -30,18 +31,18 @@ MAX_SHIFT = 0.5
 _MIN_EVIDENCE = 2.0
 _SWEEPS = 12
 
-_FIT_COLUMNS = {
-    "client_key": "string",
-    "platform": "string",
-    "days": "bigint",
-    "daily_spend": "double",
-    "carry_over": "double",
-    "half_saturation": "double",
-    "added_conversions": "double",
-    "proposed_daily_spend": "double",
-    "proposed_share": "double",
-    "r_squared": "double",
-}
+_ESTIMATES = (
+    "daily_spend",
+    "carry_over",
+    "half_saturation",
+    "added_conversions",
+    "proposed_daily_spend",
+    "proposed_share",
+    "r_squared",
+)
+_FIT_SCHEMA = pa.schema(
+    {"client_key": pa.string(), "platform": pa.string(), "days": pa.int64()} | dict.fromkeys(_ESTIMATES, pa.float64())
+)
 
 
 def client_days(accounts: DataFrame, properties: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -63,19 +64,18 @@ def client_days(accounts: DataFrame, properties: DataFrame, metrics: DataFrame)
 
 def fit(days: DataFrame) -> DataFrame:
     """One row per client with enough history and platform on which it spent, with the effect and a budget proposal."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _FIT_COLUMNS.items())
-    return days.groupBy("client_key").applyInPandas(_fit_client, schema)
+    return days.groupBy("client_key").applyInArrow(_fit_client, from_arrow_schema(_FIT_SCHEMA))
 
 
 @runs_in_tasks
-def _fit_client(history: pd.DataFrame) -> pd.DataFrame:
-    history = history.sort_values("day")
-    day = history["day"].to_numpy()
-    observed = history["conversions"].notna().to_numpy()
-    spend = np.nan_to_num(history[list(AD_SOURCES)].to_numpy(float)).clip(min=0)
+def _fit_client(history: pa.Table) -> pa.Table:
+    history = history.sort_by("day")
+    day, conversions = history["day"].to_numpy(), history["conversions"].to_numpy()
+    observed = ~np.isnan(conversions)
+    spend = np.nan_to_num(np.column_stack([history[name].to_numpy() for name in AD_SOURCES])).clip(min=0)
     used = spend[observed].sum(axis=0) > 0
     if observed.sum() < MIN_DAYS or not used.any():
-        return pd.DataFrame(columns=list(_FIT_COLUMNS))
+        return _FIT_SCHEMA.empty_table()
 
     budget = spend[observed][:, used].mean(axis=0)
     carry_over, saturation = (grid.ravel() for grid in np.meshgrid(CARRY_OVERS, SATURATIONS))
@@ -84,26 +84,25 @@ def _fit_client(history: pd.DataFrame) -> pd.DataFrame:
     responses = pressure / (pressure + halves)
 
     weekend = (day[observed] + 3) % 7 >= 5
-    outcome = _less_base(history["conversions"].to_numpy()[observed], weekend)
+    outcome = _less_base(conversions[observed], weekend)
     choice, ceiling, residual = _backfit(_less_base(responses, weekend), outcome)
 
     platform = np.arange(len(budget))
     half = halves[platform, choice]
     proposal = _best_split(budget, ceiling, half)
-    return pd.DataFrame(
-        {
-            "client_key": history["client_key"].iloc[0],
-            "platform": np.array(AD_SOURCES)[used],
-            "days": observed.sum(),
-            "daily_spend": budget,
-            "carry_over": np.where(ceiling > 0, carry_over[choice], np.nan),
-            "half_saturation": np.where(ceiling > 0, half, np.nan),
-            "added_conversions": ceiling * responses[:, platform, choice].sum(axis=0),
-            "proposed_daily_spend": proposal,
-            "proposed_share": proposal / proposal.sum(),
-            "r_squared": 1 - residual @ residual / (outcome @ outcome) if outcome.any() else np.nan,
-        }
-    )
+    fitted = {
+        "client_key": [history["client_key"][0].as_py()] * len(budget),
+        "platform": np.array(AD_SOURCES)[used],
+        "days": [observed.sum()] * len(budget),
+        "daily_spend": budget,
+        "carry_over": pa.array(carry_over[choice], mask=ceiling == 0),
+        "half_saturation": pa.array(half, mask=ceiling == 0),
+        "added_conversions": ceiling * responses[:, platform, choice].sum(axis=0),
+        "proposed_daily_spend": proposal,
+        "proposed_share": proposal / proposal.sum(),
+        "r_squared": [1 - residual @ residual / (outcome @ outcome) if outcome.any() else None] * len(budget),
+    }
+    return pa.table(fitted, schema=_FIT_SCHEMA)
 
 
 def _pressure(day: np.ndarray, spend: np.ndarray, carry_over: np.ndarray) -> np.ndarray:

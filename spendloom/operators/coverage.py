@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendloom.functions.ids import api_account
 from spendloom.functions.measures import MEASURES, or_zero, zero_filled
 from spendloom.functions.presets import TRAILING_DAYS, DateRange, resolve_preset
 from spendloom.operators.ordering import OrderedGroups
 from spendloom.operators.picking import stacked
 from spendloom.settings import SOURCES
-from spendloom.sources.pulls import PULL_ORDER, is_good
+from spendloom.sources.pulls import PULL_ORDER, REPORT, is_good
 
 ACCOUNT = ("source", "account_id")
 
@@ -101,3 +102,15 @@ def pull_reliability(verdicts: DataFrame) -> DataFrame:
         F.sum(F.when(F.isnull("ended_at"), F.col("failures")).otherwise(0)).alias("current_failures"),
         F.max("failures").alias("longest_failures"),
     )
+
+
+def unanswered_requests(verdicts: DataFrame) -> DataFrame:
+    """The report requests whose latest pull is not good, with how often each was tried and when it last succeeded."""
+    request = ("platform", "resource", *REPORT)
+    attempts = verdicts.groupBy(*request).agg(
+        F.max_by("verdict", F.struct(*PULL_ORDER)).alias("verdict"),
+        F.count("*").alias("attempts"),
+        F.max("fetched_at").alias("last_tried_at"),
+        F.max(F.when(is_good(), F.col("fetched_at"))).alias("last_good_at"),
+    )
+    return attempts.where(~is_good()).withColumn("api_id", api_account("platform", "account_id"))

@@ -7,10 +7,10 @@ unknown and has no row. The pulls passed in here must be daily ones, assembled w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import compact_date, days_between
+from spendloom.functions.dates import compact_date, days_between, utc_day
 from spendloom.functions.events import PROPERTY, in_shards, traffic_counts
 from spendloom.functions.linkedin import gated_conversions
-from spendloom.functions.measures import MEASURES, TOTAL, sums, zero_filled
+from spendloom.functions.measures import MEASURES, TOTAL, ratio, sums, zero_filled
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import or_empty
 from spendloom.operators.ordering import OrderedGroups
@@ -80,13 +80,17 @@ def campaign_days(pulls: Pulls, winners: DataFrame) -> DataFrame:
     )
 
 
+def _statements(pulls: Pulls) -> OrderedGroups:
+    """What each good pull says of each account day, in order, with the measures of the pull before as `earlier`."""
+    statements = OrderedGroups.of(stage(pull_series(pulls, pulls.good())), ACCOUNT_DAY, PULL_ORDER)
+    return statements.with_previous("earlier", F.struct(*MEASURES))
+
+
 def restatements(pulls: Pulls) -> DataFrame:
     """Every version of each account day, with the time during which it held. A pull that repeats a day adds none."""
-    figures = F.struct(*MEASURES)
     versions = (
-        OrderedGroups.of(stage(pull_series(pulls, pulls.good())), ACCOUNT_DAY, PULL_ORDER)
-        .with_previous("earlier", figures)
-        .where(~figures.eqNullSafe(F.col("earlier")))
+        _statements(pulls)
+        .where(~F.struct(*MEASURES).eqNullSafe(F.col("earlier")))
         .with_position("version")
         .with_next("valid_to", F.col("fetched_at"))
     )
@@ -95,6 +99,23 @@ def restatements(pulls: Pulls) -> DataFrame:
     )
 
 
+def revisions_by_age(pulls: Pulls) -> DataFrame:
+    """Per platform and age of a day when it was pulled again, how often and by how much its figures moved."""
+    earlier = F.col("earlier")
+    moved = {f"{name}_moved": F.sum(F.abs(F.col(name) - earlier[name])) for name in ("spend", "conversions")}
+    return (
+        _statements(pulls)
+        .rows.where(earlier.isNotNull())
+        .groupBy("platform", F.datediff(utc_day("fetched_at"), "metric_date").alias("age_days"))
+        .agg(
+            F.count("*").alias("days_pulled_again"),
+            F.count_if(F.struct(*MEASURES) != earlier).alias("days_revised"),
+            *(total.alias(name) for name, total in moved.items()),
+        )
+        .withColumn("revised_share", ratio("days_revised", "days_pulled_again"))
+    )
+
+
 def property_days(events: DataFrame) -> DataFrame:
     """Traffic counts per property and event date, which is null if not valid. Dates are parsed per group."""
     counts = events.groupBy(*PROPERTY, "event_date").agg(*traffic_counts())

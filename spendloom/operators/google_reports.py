@@ -1,23 +1,16 @@
 """Summaries and searches across Google accounts. A failed account is a row of the result, never an exception."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.ids import google_account
 from spendloom.functions.measures import click_rate, from_micros, or_zero, sums
-from spendloom.operators.daily import winning_pulls
 from spendloom.operators.picking import last_non_empty, stacked
 from spendloom.sources.pulls import Pulls, failure_message, is_good
 
 ROW_FIELDS = ("metric_date", "campaign_id", "campaign_name", "descriptive_name", "cost_micros")
 SUMMARY_FIELDS = ("descriptive_name", "cost_micros")
 
-# Google's names for the reports that a search can read, with the resource under which each is landed.
-REPORT_RESOURCES = {"campaign": "daily", "customer": "account"}
-SEARCH_RESOURCES = (*REPORT_RESOURCES, "asset", "ad_group_ad", "ad_group_ad_asset_view")
-
 _FIGURES = ("impressions", "clicks", "conversions", "cost_micros")
 _TALLIES = ("success_count", "failure_count")
 
@@ -80,44 +73,3 @@ def search_outcomes(searches: DataFrame, pulls: Pulls) -> DataFrame:
             "pull_id",
         )
     )
-
-
-def searchable_rows(pulls: Pulls, media: DataFrame) -> DataFrame:
-    """Everything landed from Google in the platform's own nested shape, told apart by `resource`.
-
-    'campaign' rows are each day's rows from the pull that wins the day, and 'customer' rows those of the current
-    account pulls. Ad and asset rows keep their own resource names.
-    """
-
-    def nested(**fields: str) -> Column:
-        return F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
-
-    daily, totals = pulls.only("google", "daily"), pulls.only("google", "account")
-    reported = stacked(
-        daily.unjudged_rows().join(winning_pulls(daily), ["pull_id", "metric_date"], "left_semi"),
-        totals.rows_of(totals.current()),
-    )
-    as_doubles = {name: F.col(name).cast("double") for name in ("conversions", "conversion_value")}
-    reported = reported.withColumns(as_doubles).select(
-        "account_id",
-        F.when(F.col("resource") == "daily", "campaign").otherwise("customer").alias("resource"),
-        nested(id="account_id", descriptive_name="descriptive_name").alias("customer"),
-        nested(id="campaign_id", name="campaign_name").alias("campaign"),
-        nested(date="metric_date", range_start="range_start", range_end="range_end").alias("segments"),
-        nested(**{name: name for name in _FIGURES}, conversions_value="conversion_value").alias("metrics"),
-    )
-    listed = media.dropDuplicates(["row_id", "resource"]).withColumn("account_id", google_account("account_id"))
-    return stacked(reported, listed.withColumn("customer", nested(id="account_id")).drop("row_id"))
-
-
-def searched(
-    rows: DataFrame, select: Sequence[str], where: str | None, order_by: Sequence[str], limit: int | None
-) -> DataFrame:
-    """Apply a caller's Spark SQL expressions. The order may use fields that are not selected."""
-    if where:
-        rows = rows.where(where)
-    if order_by:
-        order = ", ".join(order_by).replace("{", "{{").replace("}", "}}")
-        rows = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=rows)
-    rows = rows.selectExpr(*select)
-    return rows if limit is None else rows.limit(limit)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.ids import google_account
-from spendloom.functions.text import or_empty, resource_tail
+from spendloom.functions.measures import TOTAL, click_rate, from_micros, or_zero
+from spendloom.functions.text import non_empty, or_empty, resource_tail
 from spendloom.functions.youtube import LINK_FORMATS, video_id, video_links
 from spendloom.operators.ordering import numbered
 from spendloom.operators.picking import first_filled, labelled_stack, last_per_key
@@ -101,3 +102,19 @@ def inventory(media: DataFrame, account_assets: bool = True, metrics: bool = Tru
     ]
     columns = ("account_id", "position", "source", *_TEXT_COLUMNS, *LINK_FORMATS, *(METRICS if metrics else ()))
     return numbered(merged_videos(media, account_assets), ["account_id"], order).select(*columns)
+
+
+def video_performance(media: DataFrame) -> DataFrame:
+    """Per account and video, the summed results of the ads that it is linked to. A repeated link counts once."""
+    links = merged_videos(media, account_assets=False).where(F.col("source") == "ad_group_ad_asset_view")
+    return (
+        links.groupBy("account_id", "youtube_video_id")
+        .agg(
+            F.count_distinct(non_empty("ad_id")).alias("ads"),
+            from_micros(or_zero(F.sum("cost_micros"))).alias("spend"),
+            or_zero(F.sum("clicks")).alias("clicks"),
+            or_zero(F.sum("impressions")).alias("impressions"),
+            or_zero(F.sum(F.col("conversions").try_cast(TOTAL))).alias("conversions"),
+        )
+        .withColumn("ctr", click_rate())
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.jobs import job
+from spendloom.operators.adhoc import queried
 from spendloom.plans.inputs import daily_metrics
 from spendloom.settings import AS_OF
 from spendloom.sources.tables import read_table
@@ -49,10 +50,11 @@ def adhoc_sql(
     max_rows: int = DEFAULT_MAX_ROWS,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Run a caller's Spark SQL query, with `:name` parameters, and return 1 to 50,000 of its rows.
+    """Answer a caller's own Spark SQL query, with `:name` parameters, by at most `max_rows` rows.
 
-    The query sees `web_events` and `metrics_daily`. With a warehouse it sees that one's `metrics_daily`, once written,
-    and its `metrics_account_daily` and `metrics_campaign_daily`. By default it sets daily spend beside site sessions.
+    The query sees `web_events` and `metrics_daily`, and with a warehouse also `metrics_account_daily` and
+    `metrics_campaign_daily`. Statements that change anything are refused, and a `max_rows` outside 1 to 50,000 raises
+    ValueError. By default it sets daily spend beside site sessions.
     """
     if not 1 <= max_rows <= MAX_ROWS:
         raise ValueError(f"max_rows must be between 1 and {MAX_ROWS}, not {max_rows}")
@@ -63,10 +65,7 @@ def adhoc_sql(
     if warehouse_dir:
         warehouse = Warehouse(spark, warehouse_dir)
         tables |= {spec.name: warehouse.table(spec).read() for spec in (ACCOUNT_DAILY, CAMPAIGN_DAILY)}
-    # As common table expressions, the names leave no views in the session, and only a query can follow them.
-    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} (\n{query}\n)", args=dict(parameters or {}), **tables).limit(max_rows)
+    return queried(tables, sql, parameters).limit(max_rows)
 
 
 @job

@@ -16,15 +16,20 @@ from spendloom.storage.warehouse import ACCOUNT_DAILY, METRICS_DAILY, Warehouse,
 
 @job
 def normalize_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring loose daily rows into the warehouse's shape and say why a row cannot be stored."""
+    """Check the daily rows that other systems hand in, before any of them is stored.
+
+    One typed row per input row. Its `verdict` is the first that applies of 'bad_source', 'no_account', 'undated',
+    'bad_date', 'bad_measure' and 'ok'.
+    """
     return batches.normalized_rows(read_table(spark, data_dir, "metric_batches")).drop("received_at")
 
 
 @job
 def upsert_metrics_daily(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert the batches into the unified table, each wholly or not at all, and return the table.
+    """Store the batches that other systems hand in, and return the unified table.
 
-    The row received last wins each day. Rejected batches go to the side output `rejected_batches` with the reason.
+    The row received last wins each day, and undated rows are skipped. Any other fault rejects its whole batch, which
+    goes to the side output `rejected_batches` with the reason.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(METRICS_DAILY)
@@ -38,9 +43,10 @@ def upsert_metrics_daily(spark: SparkSession, data_dir: str, *, warehouse_dir: s
 
 @job
 def merge_account_daily(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the batches into each ad platform's default account table and report what each inserted and updated.
+    """Store the handed-in batches in each ad platform's default account table, with a receipt for each batch.
 
-    The result is that of applying the batches in order of arrival, but all of them are merged in one write.
+    One row per batch: whether it was accepted, and how many rows it wrote and days it inserted and updated. The result
+    is that of applying the batches in order of arrival, but all of them are merged in one write.
     """
     table = Warehouse(spark, warehouse_dir).table(ACCOUNT_DAILY)
     with meanwhile(table.seed, _in_platform_tables(read_table(spark, data_dir, "metrics_daily"))):

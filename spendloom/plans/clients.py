@@ -32,7 +32,7 @@ def client_channel_dashboard(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Compare each client's paid platforms, with a cross-platform total and efficiency ratios.
+    """Show each client how its ad platforms perform side by side.
 
     One row per client and platform on which it has an account, and one with platform 'all'. Each has the summed
     measures, `ctr`, `cost_per_conversion`, `return_on_spend` and its `spend_share` of the client's total.
@@ -46,9 +46,9 @@ def client_channel_dashboard(
 def top_campaigns_per_client(
     spark: SparkSession, data_dir: str, *, top: int = 5, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Rank each client's costliest campaigns across all three ad platforms.
+    """Pick out the campaigns on which each client spends most, whichever platform they run on.
 
-    Up to `top` rows per client. Campaigns are told apart by platform and id, never by name, which also breaks ties.
+    Up to `top` rows per client. Campaigns are told apart by platform and id, which also break ties, and never by name.
     """
     campaigns = _campaigns(spark, data_dir, resolve_preset(preset, as_of))
     return clients.costliest_campaigns(inputs.client_accounts(spark, data_dir), campaigns, top)
@@ -63,7 +63,7 @@ def paid_spend_vs_site_outcomes(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Put each client's daily paid spend beside the sessions and conversions that its site recorded.
+    """Let each client see whether its site's traffic and conversions follow its ad spend.
 
     One row per day for every client that is in both registries, with zeros where nothing happened.
     """
@@ -86,9 +86,10 @@ def campaign_last_touch_attribution(
     preset: str = DEFAULT_PRESET,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Credit each site conversion to the visitor's last campaign touch and set that against the campaign's spend.
+    """Tell what each campaign earned on the client's site, by the last paid visit before each conversion.
 
-    One row per client and credited campaign. Conversions without a touch in the look-back have platform 'none'.
+    One row per client and credited campaign, with conversions, revenue and the campaign's spend. Conversions without a
+    paid visit in the look-back have platform 'none'.
     """
     days = resolve_preset(preset, as_of)
 
@@ -103,10 +104,10 @@ def campaign_last_touch_attribution(
 
 @job
 def media_mix_model(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate what each platform's spend adds to a client's site conversions, and propose a budget split.
+    """Advise each client how to divide its budget among the platforms, from its own history of spend and results.
 
-    One row per client with enough history and platform on which it spent. The model allows for carry-over and
-    saturation. The proposal keeps the client's total daily spend.
+    One row per client with enough history and platform on which it spent, with the site conversions that this spend
+    added. The model allows for effects that linger and that saturate. The proposal keeps the total daily spend.
     """
     accounts, properties = inputs.client_accounts(spark, data_dir), inputs.client_properties(spark, data_dir)
     metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir)
@@ -122,9 +123,10 @@ def registry_account_audit(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Find ad accounts that have no client, that several clients share, or that their platform does not list.
+    """Catch mistakes in the client registry, by holding it against the platforms' listings and the warehouse.
 
-    One row per account known anywhere, with its recent spend and the `finding`: unassigned, not_listed, shared or ok.
+    One row per ad account known anywhere, with its clients and recent spend. Its `finding` is the first that applies of
+    'unassigned', 'not_listed', 'shared' and 'ok'.
     """
     return account_audit(
         inputs.client_accounts(spark, data_dir),
@@ -138,9 +140,10 @@ def registry_account_audit(
 def hierarchy_reconciliation(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Check whether each level of a Meta or LinkedIn account adds up to its reported spend, within one percent.
+    """Catch Meta and LinkedIn reports whose parts do not add up to the account's own spend.
 
-    One row per account and child level of which both have a good pull, with the exact `difference`.
+    One row per account and child level of which both have a good pull, with the exact `difference`. It is `balanced`
+    within one percent.
     """
     ranges = [resolve_preset(preset, as_of)]
     meta = Selection(["meta"], ["account", "campaign", "adset"], ranges)

@@ -39,7 +39,10 @@ def _deliver(warehouse: Warehouse, targets: DataFrame, series: DataFrame) -> Dat
 
 @job
 def ensure_warehouse_layout(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Create every destination's account and campaign tables where missing, and describe them."""
+    """Set up the tables that the client registry calls for. Tables that exist keep their rows.
+
+    One row per destination and table, with its columns, its partitioning and clustering, and how many clients share it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     targets = client_targets(read_table(spark, data_dir, "sync_registry"))
     destinations = stage(targets.groupBy(*DESTINATION).agg(F.count_distinct("client_key").alias("client_count")))
@@ -57,10 +60,11 @@ def sync_all_clients(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Run the daily sync of every client's ad platforms into its own tables, and report each outcome.
+    """The scheduled daily job: store the past week of every client's ad accounts in that client's own tables.
 
-    Only an account's latest pull of exactly these days counts: if it is not good, the account has 'failed' and keeps
-    its stored days while the others go on. An empty registry or an unknown client raises ValueError.
+    One row per client and platform, whose `outcome` is 'synced', 'skipped' (no account) or 'failed'. Only an account's
+    latest pull of exactly these days counts. If that is not good, the account keeps its stored days while the others go
+    on. An empty registry or an unknown client raises ValueError.
     """
     selection = Selection(AD_SOURCES, ["daily"], [resolve_preset(preset, as_of)])
     targets = _targets(spark, data_dir)
@@ -103,7 +107,10 @@ def _backfill(warehouse: Warehouse, data_dir: str, targets: DataFrame) -> None:
 
 @job
 def client_warehouse_backfill(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Load all landed daily history into each client's own tables, and return what they then hold."""
+    """Fill the clients' own tables with every day that has ever landed, as when a client or warehouse is new.
+
+    An account that clients share is stored once in each of their destinations. Returns all that the tables then hold.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     _backfill(warehouse, data_dir, _targets(spark, data_dir))
     return warehouse.table(ACCOUNT_DAILY).read()
@@ -111,9 +118,10 @@ def client_warehouse_backfill(spark: SparkSession, data_dir: str, *, warehouse_d
 
 @job
 def destination_table_status(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Report the row count and date span of every account table that the registry names; a missing one is empty.
+    """Check how much each of the clients' account tables holds.
 
-    A given warehouse is only read. Without one, the figures are those of a trial backfill.
+    One row per project, dataset and platform in the registry, with its rows and its first and last day. A missing table
+    is empty. A given warehouse is only read; without one, the figures are those of a trial backfill.
     """
     warehouse, targets = Warehouse(spark, warehouse_dir), _targets(spark, data_dir)
     if warehouse_dir is None:
@@ -138,10 +146,10 @@ def campaign_daily_load(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Fill the default destination's campaign table from Google's daily campaign rows, and return it.
+    """Store Google's daily figures per campaign in the default destination, and return that table.
 
-    A restated day replaces all of that account's campaign rows for the day, including campaigns it no longer reports.
-    Without a preset, every landed day is loaded.
+    A restated day replaces all of the account's campaign rows for the day, including campaigns that it no longer
+    reports, so campaigns always add up to the account. Without a preset, every landed day is loaded.
     """
     days = resolve_preset(preset, as_of) if preset else None
     selection = Selection(["google"], ["daily"], overlapping=days)

@@ -4,18 +4,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendloom.functions.ids import google_account
 from spendloom.functions.measures import MEASURES
 from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
 from spendloom.jobs import job
-from spendloom.operators import directories, google_reports
+from spendloom.operators import directories, google_reports, google_search
+from spendloom.operators.adhoc import queried
 from spendloom.operators.google_reports import ROW_FIELDS, SUMMARY_FIELDS
 from spendloom.operators.ordering import numbered
 from spendloom.plans import inputs
 from spendloom.settings import AS_OF
-from spendloom.sources.pulls import Selection, assemble_pulls
+from spendloom.sources.pulls import Selection
 from spendloom.sources.requests import argument, readable_requests
 from spendloom.sources.tables import read_table
 from spendloom.storage.scratch import stage
@@ -24,21 +24,23 @@ from spendloom.storage.warehouse import Warehouse
 # The date presets for which Google gives account summaries.
 SUMMARY_PRESETS = ("LAST_7_DAYS", "LAST_30_DAYS", "THIS_MONTH", "LAST_MONTH")
 
-_COST_COLUMNS = (
-    "account_id",
-    "resource",
-    "campaign.id AS campaign_id",
-    "campaign.name AS campaign_name",
-    "asset.id AS asset_id",
-    "segments.date AS metric_date",
-    "metrics.clicks",
-    "metrics.cost_micros",
-)
+COSTLIEST_FIRST = """
+    SELECT customer.id AS account_id, campaign.id AS campaign_id, campaign.name AS campaign_name, NULL AS asset_id,
+        segments.date AS metric_date, metrics.clicks, metrics.cost_micros
+    FROM campaign
+    UNION ALL
+    SELECT customer.id, campaign.id, campaign.name, asset.id, NULL, metrics.clicks, metrics.cost_micros
+    FROM ad_group_ad_asset_view
+    ORDER BY cost_micros DESC, account_id, campaign_id, asset_id, metric_date"""
 
 
 @job
 def google_account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accessible Google accounts by id with name, currency and time zone, marking failed lookups."""
+    """Name the Google accounts that the agency can reach.
+
+    One row per account, numbered by id, with its name, currency and time zone. Where looking those up failed, `status`
+    is 'error' and `error` says why.
+    """
     accounts = directories.google_accounts(read_table(spark, data_dir, "ad_accounts"))
     details = accounts.drop("platform", "account_id").columns
     return numbered(accounts, ["platform"], ["account_id"]).select("account_id", "position", *details)
@@ -54,9 +56,11 @@ def google_summary_all(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Summarise the given Google accounts, or all accessible ones, with a grand total over those that succeeded.
+    """Give an overview of delivery and cost across the given Google accounts, or all accessible ones.
 
-    The others go to the side output `failed_google_accounts` with their error.
+    One 'account' row each, from its latest account pull, and a 'total' row over those that succeeded. The others have
+    no figures and go to the side output `failed_google_accounts` with their error. Presets other than those in
+    `SUMMARY_PRESETS` raise ValueError.
     """
     selection = Selection(["google"], ["account"], [resolve_preset(preset, as_of, SUMMARY_PRESETS)])
     if customer_ids:
@@ -80,9 +84,10 @@ def google_multi_account_search(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Run the daily campaign report over each logged search's accounts, with a status per account and tallies.
+    """Serve all logged `google_ads.search_many` requests with the daily campaign report of their accounts.
 
-    The rows of the accounts that succeeded go to the side output `google_search_rows`, once per account.
+    One row per request and account asked for, with its status and the request's tallies. The rows of the accounts that
+    succeeded go to the side output `google_search_rows`, once per account.
     """
     selection = Selection(["google"], ["daily"], [resolve_preset(preset, as_of)])
     pulls = inputs.landed_pulls(spark, data_dir, selection, fields=ROW_FIELDS)
@@ -100,28 +105,17 @@ def google_adhoc_search(
     spark: SparkSession,
     data_dir: str,
     *,
-    select: Sequence[str] = _COST_COLUMNS,
-    resources: Sequence[str] = ("campaign", "ad_group_ad_asset_view"),
-    where: str | None = None,
-    order_by: Sequence[str] = (),
+    query: str = COSTLIEST_FIRST,
     customer_ids: Sequence[str] = (),
-    limit: int | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
-    """Run a caller's own selection, filter and order over the landed Google report, ad and asset rows.
+    """Answer a caller's own Google Ads query from the landed rows of the given accounts, or of all.
 
-    Expressions are Spark SQL over Google's nested field names, such as `metrics.clicks > 0`; an order may end in
-    DESC. The resources are campaign, customer, asset, ad_group_ad and ad_group_ad_asset_view. By default the search
-    lists the clicks and cost of every campaign day and ad asset.
+    The query is Spark SQL over the tables campaign, customer, asset, ad_group_ad and ad_group_ad_asset_view, which
+    have Google's nested field names, so `SELECT campaign.id, metrics.clicks FROM campaign WHERE segments.date DURING
+    LAST_7_DAYS` runs as it is. By default it lists every campaign day and ad asset by cost.
     """
-    if not resources or not set(resources) <= set(google_reports.SEARCH_RESOURCES):
-        raise ValueError(f"Choose resources from {', '.join(google_reports.SEARCH_RESOURCES)}")
+    resources = google_search.resources_of(query)
     pages, media = (read_table(spark, data_dir, name) for name in ("report_pages", "google_media"))
-    if customer_ids:
-        wanted = google_account("account_id").isin(*(google_account(F.lit(typed)) for typed in customer_ids))
-        media = media.where(wanted)
-        pages = pages.join(pages.where(wanted), "pull_id", "left_semi")
-    landed_as = [google_reports.REPORT_RESOURCES[name] for name in resources if name in google_reports.REPORT_RESOURCES]
-    pulls = assemble_pulls(pages, Selection(["google"], landed_as), fields=ROW_FIELDS)
-    rows = google_reports.searchable_rows(pulls, media).where(F.col("resource").isin(*resources))
-    rows = rows.where(wanted) if customer_ids else rows
-    return google_reports.searched(rows, select, where, order_by, limit)
+    tables = {name: google_search.resource_rows(name, pages, media, customer_ids) for name in resources}
+    return queried(tables, google_search.with_presets_resolved(query, as_of))

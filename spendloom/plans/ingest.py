@@ -18,9 +18,11 @@ from spendloom.storage.warehouse import Warehouse
 
 @job
 def validate_pulls(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Judge each pull whole as good, failed, incomplete, malformed or bad_measure.
+    """Give every pull a verdict, so that no partial or damaged answer becomes figures.
 
-    The pages of pulls that are not good go to the side output `quarantined_pages`, with the verdict.
+    One row per pull. The verdict is the first that applies of 'failed' (a page reports an error), 'incomplete' (a page
+    is missing), 'malformed' (a body is not in its platform's shape), 'bad_measure' (a figure is no number) and 'good'.
+    The pages of all pulls that are not good go to the side output `quarantined_pages`, with the verdict.
     """
     pages = read_table(spark, data_dir, "report_pages")
     verdicts = judge_pulls(pages)
@@ -41,37 +43,82 @@ def _typed_rows(spark: SparkSession, data_dir: str, platform: str, fields: Seque
 
 @job
 def google_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the good Google pulls into typed rows with the common measures; spend comes from micros."""
+    """Unpack the good Google pulls into one typed row per report row.
+
+    `row_no` counts through a pull's pages. Spend is converted from micros, and missing figures are 0.
+    """
     return _typed_rows(spark, data_dir, "google", google_reports.ROW_FIELDS)
 
 
 @job
 def meta_insight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the good Meta pulls into typed rows, with conversions and their value summed from the action lists."""
+    """Unpack the good Meta pulls into one typed row per insight.
+
+    `row_no` counts through a pull's pages. Meta reports no conversions as such, so they and their value are summed from
+    those of the row's actions that `ActionRules` counts.
+    """
     return _typed_rows(spark, data_dir, "meta", (*daily.SERIES_FIELDS, *meta_reports.ADSET_FIELDS))
 
 
 @job
 def linkedin_analytics_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the good LinkedIn pulls into typed rows, resolving the several names of cost and conversions."""
+    """Unpack the good LinkedIn pulls into one typed row per analytics element.
+
+    `row_no` counts through a pull's pages. Spend is the first cost field that is given, and conversions add up all
+    conversion fields. A pull whose API version does not report conversions has none.
+    """
     return _typed_rows(spark, data_dir, "linkedin", (*daily.SERIES_FIELDS, *linkedin_reports.PIVOT_FIELDS))
 
 
 @job
 def normalize_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every landed spelling of an account id to its clean id and to the form that its platform's API expects."""
+    """List the ways in which account ids were typed in report requests, to trace them to one account.
+
+    One row per platform and spelling, with the clean id, the form that the platform's API takes, and how many spellings
+    that account has.
+    """
     return directories.account_spellings(read_table(spark, data_dir, "report_pages"))
 
 
 @job
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every version of each account day as overlapping pulls restate it, with the time for which it held."""
+    """Trace how the platforms revised each account day from one pull to the next.
+
+    One row per version of a day's figures, valid from the pull that first stated them until the next version. It
+    answers what a report would have shown at any earlier time.
+    """
     pulls = inputs.landed_pulls(spark, data_dir, Selection(AD_SOURCES, ["daily"]), fields=daily.SERIES_FIELDS)
     return daily.restatements(pulls)
 
 
+@job
+def restatement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each platform keeps revising a day, to tell how far back the daily sync has to look.
+
+    One row per platform and age in days at which account days were pulled again, with the share that had changed
+    since the pull before and the summed size of the changes.
+    """
+    pulls = inputs.landed_pulls(spark, data_dir, Selection(AD_SOURCES, ["daily"]), fields=daily.SERIES_FIELDS)
+    return daily.revisions_by_age(pulls)
+
+
+@job
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the report requests that have to be sent again, because their latest pull is not good.
+
+    One row per platform, resource, account and date range, with that pull's verdict and the account as the
+    platform's API takes it. `last_good_at` is null where no earlier answer can stand in meanwhile.
+    """
+    pages = read_table(spark, data_dir, "report_pages")
+    return coverage.unanswered_requests(judge_pulls(pages, Selection(AD_SOURCES)))
+
+
 @job
 def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how reliably each account's daily pulls succeed, with its current and longest run of failures."""
+    """Find the accounts whose daily pulls keep failing.
+
+    One row per ad account, with its pulls in all and the good ones, when the last good one was fetched, and how many
+    failed in a row, both now and at worst.
+    """
     pages = read_table(spark, data_dir, "report_pages")
     return coverage.pull_reliability(judge_pulls(pages, Selection(resources=["daily"])))

@@ -24,13 +24,17 @@ _UPPER_LEVELS = ("campaign_group", "campaign")
 
 @job
 def linkedin_account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the LinkedIn ad accounts in one normalised shape."""
+    """Name the LinkedIn accounts as the platform lists them, repeats included, under their clean ids."""
     return directories.linkedin_accounts(read_table(spark, data_dir, "ad_accounts")).drop("platform")
 
 
 @job
 def linkedin_entity_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current campaign group, campaign and creative records from single and batch lookups."""
+    """Work out what is currently known about each LinkedIn campaign group, campaign and creative.
+
+    One row per account and entity, from the last single or batch answer about it. If that answer failed, there is no
+    record. `parent_id` leads from a creative to its campaign and from there to its group.
+    """
     return entity_records(read_table(spark, data_dir, "linkedin_responses"))
 
 
@@ -44,12 +48,14 @@ def linkedin_campaign_report(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Report each LinkedIn account's campaigns with name, status and group, under the account's own totals.
+    """Show where each LinkedIn account's money went, campaign by campaign.
 
-    Accounts without the good pulls for it go to the side output `linkedin_campaign_report_left_out`.
+    Position 0 has the totals that LinkedIn gives for the account. The campaigns follow by id, with their name, status
+    and group where known. Accounts without good pulls of both levels are listed in the side output
+    `linkedin_campaign_report_left_out`.
     """
     levels = ("account", "campaign")
-    selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], account_id=account_id)
+    selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
     with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS)) as records:
         pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
@@ -69,12 +75,14 @@ def linkedin_group_report(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Report each LinkedIn account's campaign groups, rolling campaigns up where the platform gives no group rows.
+    """Show where each LinkedIn account's money went, by campaign group.
 
-    Accounts without the good pulls for it go to the side output `linkedin_group_report_left_out`.
+    Position 0 has the totals that LinkedIn gives for the account, and the groups follow by id. Where LinkedIn reports
+    no groups, they are added up from the account's campaigns. Accounts without the good pulls for it are listed in the
+    side output `linkedin_group_report_left_out`.
     """
     levels = ("account", *_UPPER_LEVELS)
-    selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], account_id=account_id)
+    selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
     with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS)) as records:
         pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
@@ -95,11 +103,12 @@ def linkedin_creative_report(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Report each LinkedIn account's creatives with their campaign and group, under totals summed from them.
+    """Show where each LinkedIn account's money went, creative by creative, optionally within one campaign.
 
-    Accounts without a good pull for it go to the side output `linkedin_creative_report_left_out`.
+    Position 0 has the sum of the creatives that follow by id, each with its campaign and group where known. Accounts
+    without a good pull are listed in the side output `linkedin_creative_report_left_out`.
     """
-    selection = Selection(["linkedin"], ["creative"], [resolve_preset(preset, as_of)], account_id=account_id)
+    selection = Selection(["linkedin"], ["creative"], [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
     with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *ENTITY_KINDS)) as records:
         pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
@@ -111,13 +120,21 @@ def linkedin_creative_report(
 
 @job
 def linkedin_group_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read campaign group searches into rows with schedule dates, keeping only the asking account's groups."""
+    """Unpack each LinkedIn account's latest campaign group searches.
+
+    One row per search scope and group found, with its schedule. Searches across accounts also return other accounts'
+    groups, which are dropped.
+    """
     return linkedin_groups.search_rows(group_searches(read_table(spark, data_dir, "linkedin_responses")))
 
 
 @job
 def linkedin_discovered_groups(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Discover campaign groups in recent analytics, directly and through campaigns, with their record or a stub."""
+    """Find the LinkedIn campaign groups that had delivery in the last 180 days, whether or not a listing has them.
+
+    One row per account and group that analytics name, itself or through one of its campaigns. A group of which nothing
+    else is known has only its id.
+    """
     pulls = inputs.landed_pulls(spark, data_dir, linkedin_groups.look_back(as_of, *_UPPER_LEVELS), fields=PIVOT_FIELDS)
     records = inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS, schedules=True)
     return linkedin_groups.discovered_groups(pulls, stage(records))
@@ -125,7 +142,11 @@ def linkedin_discovered_groups(spark: SparkSession, data_dir: str, *, as_of: dat
 
 @job
 def linkedin_group_directory(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """List each LinkedIn account's campaign groups from the first source with any: reports, discovery, searches."""
+    """Name each LinkedIn account's campaign groups, although no single call lists them reliably.
+
+    Reports, discovery and searches are tried in turn, and `origin` names the first that gave the account any groups.
+    They are numbered by name.
+    """
     selection = linkedin_groups.look_back(as_of, "account", *_UPPER_LEVELS)
     with (
         meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS, schedules=True)) as records,

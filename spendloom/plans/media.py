@@ -21,13 +21,19 @@ from spendloom.storage.scratch import stage
 
 @job
 def youtube_video_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract valid video ids from bare ids or URLs and build their watch, embed and thumbnail links."""
+    """Make playable links from whatever Google assets give as their YouTube video, be it an id or a URL.
+
+    One row per distinct text, with the video's id and its watch, embed and thumbnail links; nulls if it holds no id.
+    """
     return youtube.links_by_text(read_table(spark, data_dir, "google_media"))
 
 
 @job
 def youtube_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten Google's ad-to-asset links, classic video ads and account assets into one shape of video rows."""
+    """Collect every mention of a YouTube video in Google's ad and asset reports, before any are merged.
+
+    `source` tells whether the row is an asset linked to an ad, a classic video ad, or an asset of the account.
+    """
     return youtube.source_rows(read_table(spark, data_dir, "google_media"))
 
 
@@ -35,13 +41,30 @@ def youtube_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def youtube_inventory(
     spark: SparkSession, data_dir: str, *, account_assets: bool = True, metrics: bool = True
 ) -> DataFrame:
-    """List each Google account's videos with their ad context, links and metrics."""
+    """Take stock of each Google account's YouTube videos and the ads that show them.
+
+    One row per source, ad, asset and video, numbered by campaign, ad group and ad, with links. The account's own assets
+    and the metrics can be left out.
+    """
     return youtube.inventory(read_table(spark, data_dir, "google_media"), account_assets, metrics)
 
 
+@job
+def youtube_video_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare YouTube videos by the results that Google reports for them in each ad.
+
+    One row per account and video that is linked to an ad, with its ads and their summed measures.
+    """
+    return youtube.video_performance(read_table(spark, data_dir, "google_media"))
+
+
 @job
 def meta_creative_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the videos or the image of each Meta ad creative from the first place that holds any."""
+    """Find what each Meta ad shows, wherever its creative keeps it.
+
+    One row per ad row and medium. `tier` is the place it was found in: the creative's own video (1), its story's (2),
+    its carousel or asset feed (3), or its image (4).
+    """
     return meta_media.creative_media(read_table(spark, data_dir, "meta_ads"))
 
 
@@ -49,7 +72,11 @@ def meta_creative_media(spark: SparkSession, data_dir: str) -> DataFrame:
 def meta_video_inventory(
     spark: SparkSession, data_dir: str, *, videos_only: bool = True, campaign_id: str | None = None
 ) -> DataFrame:
-    """List the videos of each Meta account's live ads, with campaign context and preview URLs."""
+    """Take stock of the videos in each Meta account's live ads, optionally within one campaign.
+
+    One row per ad and video, numbered by campaign, ad set and ad, with links for a preview. With `videos_only` off, ads
+    that show an image have a row too.
+    """
     ads, videos = (read_table(spark, data_dir, name) for name in ("meta_ads", "meta_videos"))
     media = meta_media.media_inventory(ads, videos, videos_only, campaign_id)
     columns = ("account_id", "position", "source", *meta_media.AD_COLUMNS, *meta_media.MEDIA_COLUMNS)
@@ -58,13 +85,16 @@ def meta_video_inventory(
 
 @job
 def meta_media_inventory(spark: SparkSession, data_dir: str, *, campaign_id: str | None = None) -> DataFrame:
-    """List the videos and images of each Meta account's live ads: `meta_video_inventory` with `videos_only` off."""
+    """Take stock of both videos and images in Meta ads: `meta_video_inventory` with `videos_only` off."""
     return meta_video_inventory(spark, data_dir, videos_only=False, campaign_id=campaign_id)
 
 
 @job
 def meta_video_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each Meta account's ads into families that reuse the same videos, directly or through other ads."""
+    """Find the Meta ads that are variations of one another, because chains of shared videos connect them.
+
+    One row per ad that has a video. `family_id` is the smallest ad id of its family, which never spans accounts.
+    """
     return meta_media.video_families(read_table(spark, data_dir, "meta_ads"))
 
 
@@ -86,13 +116,20 @@ def _linkedin_media(
 
 @job
 def linkedin_media_urns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the video and image URNs at any depth of LinkedIn creatives and posts."""
+    """Collect every video and image that LinkedIn creatives and posts refer to, however deeply nested.
+
+    One row per usable response and distinct URN. URNs within prose or used as keys do not count.
+    """
     return linkedin_media.response_media(read_table(spark, data_dir, "linkedin_responses"))
 
 
 @job
 def linkedin_creative_listing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """List each LinkedIn account's creatives from its listing or, where that failed or is empty, from analytics."""
+    """Name each LinkedIn account's creatives, even where the platform's listing lets it down.
+
+    `origin` is 'listing' if all pages of the listing are usable and hold any. Otherwise it is 'analytics', for the
+    creatives that had delivery in the last 180 days and could be looked up.
+    """
     creatives = _linkedin_creatives(spark, data_dir, as_of, media=False)
     columns = ("account_id", "position", "origin", *linkedin_media.CREATIVE_COLUMNS)
     return numbered(creatives, ["account_id"], linkedin_media.LISTING_ORDER).select(*columns)
@@ -102,7 +139,11 @@ def linkedin_creative_listing(spark: SparkSession, data_dir: str, *, as_of: date
 def linkedin_video_inventory(
     spark: SparkSession, data_dir: str, *, videos_only: bool = True, campaign_id: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """List the videos of each LinkedIn account's creatives, following posts and resolving download URLs."""
+    """Take stock of the videos in each LinkedIn account's creatives, optionally within one campaign.
+
+    One row per creative and video, numbered by campaign and creative, with download links. A creative without media of
+    its own has those of the post it promotes. With `videos_only` off, creatives without a video show their images.
+    """
     media = _linkedin_media(spark, data_dir, as_of, videos_only, campaign_id)
     columns = ("account_id", "position", "source", *linkedin_media.CREATIVE_COLUMNS, *linkedin_media.MEDIA_COLUMNS)
     return numbered(media, ["account_id"], linkedin_media.INVENTORY_ORDER).select(*columns)
@@ -112,7 +153,7 @@ def linkedin_video_inventory(
 def linkedin_media_inventory(
     spark: SparkSession, data_dir: str, *, campaign_id: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """List the videos and images of LinkedIn creatives: `linkedin_video_inventory` with `videos_only` off."""
+    """Take stock of both videos and images on LinkedIn: `linkedin_video_inventory` with `videos_only` off."""
     return linkedin_video_inventory(spark, data_dir, videos_only=False, campaign_id=campaign_id, as_of=as_of)
 
 
@@ -120,7 +161,10 @@ def linkedin_media_inventory(
 def linkedin_video_performance(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Show the spend and results of the creatives that use each LinkedIn video."""
+    """Compare LinkedIn videos by the results of the creatives that show them.
+
+    One row per account and video. A creative with several videos counts in full for each, so rows must not be added.
+    """
     selection = Selection(["linkedin"], ["creative"], [resolve_preset(preset, as_of)])
 
     def creative_results(pages: DataFrame) -> DataFrame:
@@ -134,7 +178,10 @@ def linkedin_video_performance(
 
 @job
 def client_video_catalog(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Give each client one catalogue of its videos across the three ad platforms, with preview links and usage."""
+    """Gather each client's videos from Google, Meta and LinkedIn in one list.
+
+    One row per client, platform and video, with links for a preview and the number of ads and campaigns that use it.
+    """
     return clients.video_catalog(
         inputs.client_accounts(spark, data_dir),
         youtube.merged_videos(read_table(spark, data_dir, "google_media")),

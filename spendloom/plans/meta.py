@@ -22,7 +22,10 @@ from spendloom.storage.warehouse import Warehouse
 
 @job
 def meta_account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the owned and client Meta accounts into one directory sorted by name, with readable status labels."""
+    """Name the Meta accounts that the agency owns or manages for clients.
+
+    One row per account, numbered by name, with its status in words. An account in both listings counts as a client's.
+    """
     accounts = directories.meta_accounts(read_table(spark, data_dir, "ad_accounts"))
     by_name = numbered(accounts, ["platform"], [F.lower(first_non_empty("name", "account_id")), "first_seen"])
     return by_name.select("account_id", "position", "name", "status", "currency", "ownership")
@@ -38,12 +41,14 @@ def meta_campaign_report(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Report each Meta account's campaigns by descending spend, under the account's own totals.
+    """Show where each Meta account's money went, campaign by campaign.
 
-    Accounts without the good pulls for it go to the side output `meta_campaign_report_left_out`.
+    Position 0 has the totals that Meta gives for the account, which need not equal the campaigns' sum. The campaigns
+    follow, costliest first. Accounts without good pulls of both levels are listed in the side output
+    `meta_campaign_report_left_out`.
     """
     levels = ("account", "campaign")
-    selection = Selection(["meta"], levels, [resolve_preset(preset, as_of)], account_id=account_id)
+    selection = Selection(["meta"], levels, [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
     pulls = assemble_pulls(pages, selection, fields=meta_reports.CAMPAIGN_FIELDS)
     reports = stage(available_reports(pulls, levels))
@@ -63,11 +68,12 @@ def meta_adset_report(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Report each Meta account's ad sets with their campaigns by descending spend, under totals summed from them.
+    """Show where each Meta account's money went, ad set by ad set, optionally within one campaign.
 
-    Accounts without a good pull for it go to the side output `meta_adset_report_left_out`.
+    Position 0 has the sum of the ad sets that follow, costliest first. Accounts without a good pull are listed in the
+    side output `meta_adset_report_left_out`.
     """
-    selection = Selection(["meta"], ["adset"], [resolve_preset(preset, as_of)], account_id=account_id)
+    selection = Selection(["meta"], ["adset"], [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
     pulls = assemble_pulls(pages, selection, fields=meta_reports.ADSET_FIELDS)
     reports = stage(available_reports(pulls, ["adset"]))
@@ -80,7 +86,11 @@ def meta_adset_report(
 def meta_action_breakdown(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Show which action types make up each Meta account's conversions, and which are excluded or ignored."""
+    """Explain each Meta account's conversions by the action types behind them.
+
+    One row per account and action type, with its count, its value and its `treatment`: 'counted' as a conversion,
+    'excluded' as mere engagement, or 'ignored'.
+    """
     selection = Selection(["meta"], ["campaign"], [resolve_preset(preset, as_of)])
     pulls = inputs.landed_pulls(spark, data_dir, selection, fields=meta_reports.ACTION_FIELDS)
     return meta_reports.action_breakdown(pulls, ActionRules())

@@ -10,19 +10,30 @@ from spendloom.sources.tables import read_table
 
 @job
 def sync_client_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the hand-typed client registry into one account and destination per client and ad platform."""
+    """Show where each client's ad data is to be fetched from and stored, once the registry's typing is cleaned up.
+
+    One row per client and ad platform, with its project, dataset and clean account, which is null if none is set.
+    Missing settings take their defaults. Of entries with the same slug, the last counts.
+    """
     return registries.client_targets(read_table(spark, data_dir, "sync_registry"))
 
 
 @job
 def event_property_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the hand-typed property registry into one event dataset and warehouse account per client."""
+    """Show which event dataset belongs to each client, and under which account the warehouse keeps its site.
+
+    One row per client. Entries without a project or dataset are ignored; if none is left, the default site stands in.
+    """
     return registries.property_targets(read_table(spark, data_dir, "property_registry"))
 
 
 @job
 def resolve_event_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which event dataset and account each logged site sync request meant, and by which rule."""
+    """Work out the site that each logged `ga4.sync` request was about.
+
+    One row per readable request. `resolved_by` is 'registry' or 'unknown_client' if it names a client, otherwise
+    'explicit' if it names a project and dataset, otherwise 'default'.
+    """
     requests = readable_requests(read_table(spark, data_dir, "service_requests"), "ga4.sync")
     asked = requests.select("request_id", *(argument(name).alias(name) for name in registries.EVENT_TARGET_ARGUMENTS))
     return registries.with_event_target(asked, read_table(spark, data_dir, "property_registry"))

@@ -28,9 +28,10 @@ def _fingerprinted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def resolve_date_presets(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Resolve each logged request's date preset to a calendar range as of the day on which it was made.
+    """Work out which days each logged request meant by its date preset, on the day it was made.
 
-    An unknown preset counts as the last 30 days, or raises ValueError if `strict`.
+    One row per readable request that has a `date_range`. An unknown preset counts as the last 30 days and has `known`
+    false, or raises ValueError if `strict`.
     """
     requests = readable_requests(read_table(spark, data_dir, "service_requests"))
     dated = requests.where(F.map_contains_key("arguments", "date_range"))
@@ -40,7 +41,11 @@ def resolve_date_presets(spark: SparkSession, data_dir: str, *, strict: bool = F
 
 @job
 def request_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every logged request a canonical JSON form and a key that ignores key order, spacing and escaping."""
+    """Recognise equal requests in the log, however their JSON is ordered, spaced or escaped.
+
+    One row per request, with one standard spelling of its JSON and the SHA-256 `request_key` of that and its route.
+    Both are null if the request is not a JSON object.
+    """
     return _fingerprinted(spark, data_dir).select("request_id", "route", "canonical_json", "request_key")
 
 
@@ -48,7 +53,11 @@ def request_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_snapshots(
     spark: SparkSession, data_dir: str, *, default_ttl: int = DEFAULT_TTL_SECONDS, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Compact the request log into the table of each distinct request's latest successful response, and return it."""
+    """Keep the last successful response to each distinct request, so that it need not be fetched again.
+
+    Returns the snapshot table: one row per route and request key, with the time at which it expires. A failure never
+    replaces a snapshot, and neither does an older response.
+    """
     latest = snapshots.latest_snapshots(_fingerprinted(spark, data_dir), default_ttl)
     table = Warehouse(spark, warehouse_dir).table(SNAPSHOTS)
     table.create()
@@ -79,7 +88,11 @@ def fresh_snapshots(
 
 @job
 def campaign_filtered_totals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Answer every logged ad set or creative request with totals for its account, date preset and campaign."""
+    """Serve all logged Meta ad set and LinkedIn creative requests with the totals that they ask for.
+
+    One row per readable request. Its `outcome` is 'invalid' for an unknown preset or no account, 'no_data' without a
+    good pull of its days, and otherwise 'ok', with the sums over its account or campaign.
+    """
     ranges = [resolve_preset(preset, as_of) for preset in PRESETS]
     pulls = inputs.landed_pulls(
         spark,

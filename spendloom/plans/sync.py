@@ -49,7 +49,7 @@ def _sync_platform(
 ) -> DataFrame:
     """Sync one ad platform. Its pulls that are not good go to the side output `<platform>_pulls_set_aside`."""
     days = resolve_preset(preset, as_of) if preset else None
-    selection = Selection([platform], ["daily"], overlapping=days, account_id=account_id)
+    selection = Selection([platform], ["daily"], overlapping=days, accounts=account_id)
     with _opening(warehouse, data_dir):
         pulls = inputs.landed_pulls(warehouse.spark, data_dir, selection, fields=daily.SERIES_FIELDS)
     with warehouse.writing(f"{platform}_pulls_set_aside", pulls.set_aside()):
@@ -66,9 +66,11 @@ def google_warehouse_sync(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Sum Google's campaign rows into gap-free account days and upsert them into the unified table.
+    """Bring Google's daily figures into the unified table, adding up each day's campaigns.
 
-    Without an account or preset, every account and landed day is synced. Returns all Google rows afterwards.
+    The latest good pull that covers a day replaces the stored day, with zeros if it has no rows for it. Without an
+    account or preset, every account and landed day is synced. Returns all Google rows afterwards. The side outputs are
+    `google_sync_summary` and `google_pulls_set_aside`.
     """
     return _sync_platform(Warehouse(spark, warehouse_dir), data_dir, "google", account_id, preset, as_of)
 
@@ -83,9 +85,11 @@ def meta_warehouse_sync(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Turn Meta's daily insights into gap-free account days and upsert them into the unified table.
+    """Bring Meta's daily figures into the unified table. Of several rows for a day, a pull's last counts.
 
-    Without an account or preset, every account and landed day is synced. Returns all Meta rows afterwards.
+    The latest good pull that covers a day replaces the stored day, with zeros if it has no rows for it. Without an
+    account or preset, every account and landed day is synced. Returns all Meta rows afterwards. The side outputs are
+    `meta_sync_summary` and `meta_pulls_set_aside`.
     """
     return _sync_platform(Warehouse(spark, warehouse_dir), data_dir, "meta", account_id, preset, as_of)
 
@@ -100,9 +104,11 @@ def linkedin_warehouse_sync(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Sum LinkedIn's daily analytics into gap-free account days and upsert them into the unified table.
+    """Bring LinkedIn's daily figures into the unified table, adding up each day's rows.
 
-    Without an account or preset, every account and landed day is synced. Returns all LinkedIn rows afterwards.
+    The latest good pull that covers a day replaces the stored day, with zeros if it has no rows for it. Without an
+    account or preset, every account and landed day is synced. Returns all LinkedIn rows afterwards. The side outputs
+    are `linkedin_sync_summary` and `linkedin_pulls_set_aside`.
     """
     return _sync_platform(Warehouse(spark, warehouse_dir), data_dir, "linkedin", account_id, preset, as_of)
 
@@ -120,10 +126,11 @@ def ga4_warehouse_sync(
     now: datetime = NOW,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Count each web property's sessions, page views and conversions per day and upsert them into the unified table.
+    """Bring daily site traffic into the unified table: sessions as clicks, page views as impressions.
 
     Every registered property is synced, unless one is named by `client_key`, or by `project` and `dataset` with an
-    optional `account_id`. Returns all GA4 rows afterwards.
+    optional `account_id`. Only the shards of the preset's days are read, and a day without events is stored as zeros.
+    Returns all GA4 rows afterwards. The side output is `ga4_sync_summary`.
     """
     days = resolve_preset(preset, now.date())
     registry = read_table(spark, data_dir, "property_registry")
@@ -157,9 +164,10 @@ def _landed_series(spark: SparkSession, data_dir: str, days: DateRange) -> DataF
 def unified_daily_series(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Build one daily series for all four sources straight from landed pages and events, without the warehouse.
+    """State every account's recent days on all four sources in one shape, without touching the warehouse.
 
-    A day that a good pull covers without delivery has zeros. `pull_id` names the pull that an ad day comes from.
+    One row per source, account and day. `pull_id` names the pull that an ad day comes from. A day that a good pull
+    covers without delivery has zeros, whereas a day that none covers is unknown and has no row.
     """
     series = _landed_series(spark, data_dir, resolve_preset(preset, as_of))
     return series.select("source", "account_id", "metric_date", *MEASURES, "pull_id")
@@ -211,10 +219,11 @@ def report_write_through(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Deliver the Meta and LinkedIn campaign reports and store the reported accounts' daily series for the same days.
+    """Deliver the Meta and LinkedIn campaign reports, and refresh the reported accounts' stored days on the way.
 
-    The reports are the side outputs `meta_campaign_report` and `linkedin_campaign_report`. The result has each
-    account's total and what became of its series; a failure to store is reported there and costs no report.
+    The reports are the side outputs `meta_campaign_report` and `linkedin_campaign_report`. The result has one row per
+    reported account, with its total and what became of its daily series. A failure to store shows in `error` and costs
+    no report. With `store` off, the warehouse tables are left alone.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     selection = Selection(["meta", "linkedin"], [*_REPORT_LEVELS, "daily"], [resolve_preset(preset, as_of)])

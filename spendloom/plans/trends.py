@@ -21,13 +21,16 @@ def _paid_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None)
 def preset_totals(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Total every account's metrics for all six date presets, beside the spend of the period before."""
+    """Prepare each account's headline figures for a dashboard's date picker.
+
+    One row per account and date preset. `previous_spend` is that of the equally long period before, for comparison.
+    """
     return trends.totals_by_preset(daily_metrics(spark, data_dir, warehouse_dir), as_of)
 
 
 @job
 def monthly_source_rollup(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Roll paid metrics up by month at account, platform and overall level.
+    """Give monthly paid totals for billing and planning, from single accounts up to the whole agency.
 
     `entity_level` is 'account', 'source' or 'total'. Within a month, the three levels add up to the same measures.
     """
@@ -36,7 +39,11 @@ def monthly_source_rollup(spark: SparkSession, data_dir: str, *, warehouse_dir:
 
 @job
 def rolling_account_trends(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Track each ad account's trailing week, the week before and month-to-date spend, day by day."""
+    """Smooth each ad account's daily figures, so that trends show through the weekly rhythm.
+
+    One row per stored day, with the spend and click rate of the seven days up to it, the spend of the seven before
+    those, and the month's spend so far.
+    """
     return trends.rolling_trends(_paid_metrics(spark, data_dir, warehouse_dir))
 
 
@@ -53,18 +60,19 @@ def spend_anomalies(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
 def approx_cost_per_click_quantiles(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate monthly cost-per-click benchmarks for each ad platform across all accounts.
+    """Tell what a click usually costs on each ad platform, month by month, as a yardstick for single accounts.
 
-    Every account day with spend and clicks gives one value; `p10`, `p50`, `p90` and `p99` are their quantiles.
+    Every account day with spend and clicks gives one value; `p10`, `p50`, `p90` and `p99` estimate their quantiles.
     """
     return trends.click_cost_quantiles(_paid_metrics(spark, data_dir, warehouse_dir))
 
 
 @job
 def spend_response_curves(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Fit how each ad account's clicks respond to its daily spend, to show diminishing returns.
+    """Measure how many more clicks each ad account gets for more daily spend.
 
-    An `elasticity` of 0.8 means that 10% more spend has gone with about 8% more clicks.
+    One row per account with at least 14 days of both. An `elasticity` of 0.8 means that 10% more spend has gone with
+    about 8% more clicks, so returns diminish.
     """
     return spend.response_curves(_paid_metrics(spark, data_dir, warehouse_dir))
 
@@ -78,9 +86,10 @@ def spend_forecast(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast each ad account's daily spend a week ahead and set it beside what was really spent.
+    """Predict what each ad account will spend on each day of a week, from the four weeks before.
 
-    The last `held_out_days` are hidden from the model so that it can be checked; 0 forecasts the coming week.
+    Beside the forecast stand the plain weekday mean and what was really spent. The last `held_out_days` are hidden from
+    the model so that it can be checked; 0 forecasts the coming week.
     """
     return spend.weekly_forecast(_paid_metrics(spark, data_dir, warehouse_dir), as_of - timedelta(held_out_days))
 
@@ -95,7 +104,7 @@ def account_segments(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Group ad accounts into peer segments by click cost and click-through rate, for benchmarking.
+    """Find each ad account's peers: accounts whose clicks cost about the same and come about as often.
 
     One row per account that had spend, clicks and impressions. The same input always gives the same segments.
     """

@@ -50,9 +50,10 @@ def warehouse_metrics_page(
 
 @job
 def warehouse_metrics_reads(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Answer every logged warehouse read with its filtered, ordered and limited page of daily metrics.
+    """Serve all logged `warehouse.metrics` requests at once, each as `warehouse_metrics_page` would.
 
-    Reads with missing, impossible or reversed dates go to the side output `rejected_reads` with the reason.
+    One row per request and row of its page, with `position` from 1. Requests with missing, impossible or reversed dates
+    go to the side output `rejected_reads` with the reason.
     """
     requests = readable_requests(read_table(spark, data_dir, "service_requests"), "warehouse.metrics")
     parsed = stage(reads.parsed_reads(requests))
@@ -62,7 +63,7 @@ def warehouse_metrics_reads(spark: SparkSession, data_dir: str, *, warehouse_dir
 
 @job
 def warehouse_source_status(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Count the warehouse's rows in all and per source, and the distinct responses that have a snapshot."""
+    """Give the size of the warehouse in one row: daily rows in all and by source, and stored snapshots."""
     requests = snapshots.with_fingerprint(read_table(spark, data_dir, "service_requests"))
     logged = snapshots.storable(requests).select(*snapshots.SNAPSHOT_KEY).distinct()
     stored = inputs.stored_or(logged, SNAPSHOTS, warehouse_dir)
@@ -71,7 +72,10 @@ def warehouse_source_status(spark: SparkSession, data_dir: str, *, warehouse_dir
 
 @job
 def account_date_coverage(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Report the first day, last day and number of days stored for every stored or registered account."""
+    """Show how far each account's stored history reaches.
+
+    One row per account with its first day, last day and number of days. Registered accounts appear even with none.
+    """
     sites = inputs.client_properties(spark, data_dir).withColumn("source", F.lit("ga4"))
     registered = stacked(_registered_ad_accounts(spark, data_dir), sites)
     return coverage.date_coverage(inputs.daily_metrics(spark, data_dir, warehouse_dir), registered)
@@ -87,9 +91,10 @@ def fill_date_gaps(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Give every stored account and registered ad account one row per day, by default of the last 90 days.
+    """Give charts an unbroken daily series of every stored account and registered ad account.
 
-    A day that is not stored has zeros and `filled` true. A reversed range gives no rows.
+    The range is by default the last 90 days; a reversed one gives no rows. A day that is not stored has zeros and
+    `filled` true.
     """
     metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir)
     accounts = stacked(metrics, _registered_ad_accounts(spark, data_dir))
@@ -100,5 +105,9 @@ def fill_date_gaps(
 def backfill_gap_plan(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Find each account's runs of missing days and the shortest date preset that would fetch each of them again."""
+    """List the holes in each account's history, so that they can be requested again.
+
+    One row per run of missing days between the account's first day and `as_of`. `preset` is the shortest trailing
+    preset that reaches back to it, or null if none does.
+    """
     return coverage.missing_runs(inputs.daily_metrics(spark, data_dir, warehouse_dir), as_of)

@@ -31,10 +31,11 @@ def load_event_shards(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Load the export's daily shards into the event table, and audit the shards of the given days as stored.
+    """Store the export's finished daily shards in the event table, and check the recent ones as stored.
 
-    A property's shard that is loaded again is replaced. Intraday shards go to the side output `intraday_events`.
-    With `load_from`, shards of earlier days are neither read nor changed, which suits a daily run.
+    One row per property and shard of the preset's days, counting its rows and the distinct, undated and late ones. A
+    property's shard that is loaded again is replaced. With `load_from`, earlier shards are neither read nor changed,
+    which suits a daily run. Intraday shards go to the side output `intraday_events`.
     """
     days = resolve_preset(preset, as_of)
     warehouse, events = Warehouse(spark, warehouse_dir), _events(spark, data_dir)
@@ -49,25 +50,40 @@ def load_event_shards(
 
 @job
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each visitor's distinct events into sessions, which end after 30 idle minutes, and describe each."""
+    """Turn site events into visits. A session ends when its visitor has been idle for more than 30 minutes.
+
+    One row per session, with its counts and the channel, page and device with which it began. Exact copies of events
+    count once.
+    """
     return sessions.described_sessions(_events(spark, data_dir))
 
 
 @job
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many sessions of each channel get through product view, cart, checkout and purchase, in order."""
+    """Show where the visitors from each channel drop out on their way to a purchase.
+
+    One row per property and channel, counting its sessions and those that viewed a product, then added to the cart,
+    then began checkout, then bought.
+    """
     return sessions.funnel(_events(spark, data_dir))
 
 
 @job
 def visitor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of the visitors won through each channel come back in later weeks."""
+    """Compare channels by how long the visitors they bring keep returning.
+
+    A cohort is a property's visitors whose first session was in one week and through one channel. One row per cohort
+    and week in which any of them had a session, with their share as `retention`.
+    """
     return sessions.retention_cohorts(sessions.session_outcomes(_events(spark, data_dir)))
 
 
 @job
 def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the browsers that share logins, directly or through other browsers, so that one person counts once."""
+    """Recognise one person across browsers, by chains of logins that the browsers have in common.
+
+    One row per property and browser. `cluster_id` is the smallest browser id that it is linked with.
+    """
     return audience.identity_clusters(_events(spark, data_dir))
 
 
@@ -75,19 +91,30 @@ def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_visitor_reach(
     spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
 ) -> DataFrame:
-    """Estimate each property's distinct visitors per day, trailing week and trailing 30 days."""
+    """Tell how many different visitors each site reaches in a day, a week and 30 days.
+
+    One row per property and day, for the periods that end on it. The counts are estimates, typically within 1%.
+    """
     return audience.visitor_reach(_events(spark, data_dir), resolve_preset(preset, as_of))
 
 
 @job
 def approx_top_pages(spark: SparkSession, data_dir: str, *, min_share: float = 0.01) -> DataFrame:
-    """Find the pages that draw at least a given share of each property's page views, with estimated counts."""
+    """Pick out each site's most viewed pages, without counting every page.
+
+    One row per page that has at least `min_share` of its property's views; none is missed. `views` may be too high by
+    up to a quarter of that share, so pages just under it can appear.
+    """
     return audience.top_pages(_events(spark, data_dir), min_share)
 
 
 @job
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each property's conversions among channels by how much removing one would lower the chance to convert."""
+    """Credit conversions to every channel along the way, not just the last.
+
+    One row per property with conversions and channel. `removal_effect` is the share of conversions that would be lost
+    without the channel, and conversions are divided in proportion to it.
+    """
     return markov.removal_effects(markov.journey_steps(sessions.session_outcomes(_events(spark, data_dir))))
 
 
@@ -100,10 +127,11 @@ def session_conversion_model(
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Learn from earlier sessions which are likely to convert, and score those from a given day on.
+    """Predict at the start of a session whether it will convert.
 
-    By default that is the first day of the month. The model is saved under `outputs/session_conversion_model`, from
-    where `ConversionModel.load` reads it to score later sessions.
+    The model learns from the sessions before `score_from`, by default the first day of the month, and gives each later
+    one a `probability`. It is saved under `outputs/session_conversion_model`, from where `ConversionModel.load` reads
+    it.
     """
     is_later = F.col("started_at") >= datetime.combine(score_from or as_of.replace(day=1), time(), UTC)
     outcomes = stage(sessions.session_outcomes(_events(spark, data_dir)))

@@ -42,13 +42,17 @@ PULL_ORDER = ("fetched_at", "pull_id")
 
 @dataclass(frozen=True)
 class Selection:
-    """The pulls that a job needs. It is applied to the pages' plain columns, so other bodies are never parsed."""
+    """The pulls that a job needs. It is applied to the pages' plain columns, so other bodies are never parsed.
+
+    A pull must have exactly one of the `ranges`, and share a day with `overlapping`. `accounts` may be in any spelling.
+    What is left out selects everything.
+    """
 
     platforms: Sequence[str] | None = None
     resources: Sequence[str] | None = None
     ranges: Sequence[DateRange] | None = None
     overlapping: DateRange | None = None
-    account_id: str | None = None
+    accounts: str | Sequence[str] | None = None
 
     def condition(self) -> Column:
         """The selection as a filter on pages."""
@@ -56,15 +60,16 @@ class Selection:
         conditions = [F.lit(True)]
         if self.platforms:
             conditions.append(F.col("platform").isin(*self.platforms))
-        if self.resources is not None:
+        if self.resources:
             conditions.append(F.col("resource").isin(*self.resources))
         if self.ranges:
             conditions.append(reduce(operator.or_, ((start == days.start) & (end == days.end) for days in self.ranges)))
         if self.overlapping:
             conditions.append((start <= self.overlapping.end) & (end >= self.overlapping.start))
-        if self.account_id is not None:
-            wanted = clean_account("platform", F.lit(self.account_id))
-            conditions.append(clean_account("platform", "account_id") == wanted)
+        if self.accounts:
+            typed = [self.accounts] if isinstance(self.accounts, str) else self.accounts
+            wanted = (clean_account("platform", F.lit(account)) for account in typed)
+            conditions.append(clean_account("platform", "account_id").isin(*wanted))
         return reduce(operator.and_, conditions)
 
 

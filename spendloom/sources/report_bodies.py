@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import linkedin
 from spendloom.functions.dates import iso_date, leading_date
-from spendloom.functions.documents import first_given, is_absent, using, with_document
+from spendloom.functions.documents import Document, first_given, using, with_parsed
 from spendloom.functions.ids import per_source
 from spendloom.functions.measures import AMOUNT, MEASURES, amount, from_micros, whole_number
 from spendloom.functions.meta import ActionRules
@@ -123,38 +123,32 @@ def with_typed_rows(pages: DataFrame, formats: Mapping[str, BodyFormat], fields:
     Also adds `row_count`, `malformed` (the body is not in its platform's shape) and `bad_measure` (some measure cannot
     be read). A field that a platform lacks is null.
     """
-    typed = {name: _typed_rows(F.col("document"), body_format, fields) for name, body_format in formats.items()}
+
+    def typed_rows(body: Document) -> Column:
+        return per_source("platform", {name: _typed_rows(body, shape, fields) for name, shape in formats.items()})
 
     def is_unreadable(row: Column) -> Column:
         return reduce(operator.or_, (row[name].isNull() for name in MEASURES))
 
-    return (
-        with_document(pages, "document", "body")
-        .withColumn("rows", per_source("platform", typed))
-        .drop("body", "document")
-        .withColumns(
-            {
-                "row_count": F.array_size("rows"),
-                "malformed": F.coalesce(F.exists("rows", lambda row: row.isNull()), F.lit(True)),
-                "bad_measure": F.exists("rows", is_unreadable),
-            }
-        )
-    )
-
-
-def _typed_rows(document: Column, body_format: BodyFormat, fields: Sequence[str]) -> Column:
-    """Null if the body holds no list where one belongs; an item is null if it is not an object."""
-    list_schema = f"array<{body_format.row_schema}>"
+    findings = {
+        "row_count": F.array_size("rows"),
+        "malformed": F.coalesce(F.exists("rows", lambda row: row.isNull()), F.lit(True)),
+        "bad_measure": F.exists("rows", is_unreadable),
+    }
+    return with_parsed(pages, "rows", "body", typed_rows).drop("body").withColumns(findings)
 
-    def listed(envelope: Column) -> Column:
-        items = envelope[body_format.list_key]
-        return F.when(envelope.isNotNull() & is_absent(items), F.array()).otherwise(items.try_cast(list_schema))
+
+def _typed_rows(body: Document, body_format: BodyFormat, fields: Sequence[str]) -> Column:
+    """Null if the body holds no list where one belongs; an item is null if it is not an object."""
 
     def typed(row: Column) -> Column:
         columns = body_format.columns(row)
         wanted = (columns.get(name, F.lit(None)).alias(name) for name in (*fields, *MEASURES))
         return F.when(row.isNotNull(), F.struct(*wanted))
 
-    if body_format.list_key is None:
-        return F.transform(document.try_cast(list_schema), typed)
-    return F.transform(using(document.try_cast(f"struct<{body_format.list_key} variant>"), listed), typed)
+    key = body_format.list_key
+    rows = body.get(f"array<{body_format.row_schema}>", key)
+    if key:
+        envelope = body.get(f"struct<{key} string>")
+        rows = F.coalesce(rows, F.when(envelope.isNotNull() & envelope[key].isNull(), F.array()))
+    return F.transform(rows, typed)

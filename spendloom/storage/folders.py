@@ -1,11 +1,15 @@
 """The few folder operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The characters that Spark writes as %XX in the name of a partition folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -17,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def partition(self, **values: str) -> "Folder":
+        """The subfolder in which Spark keeps the rows with these non-empty values of the leading partition columns."""
+        escaped = {name: _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for name, value in values.items()}
+        return self / "/".join(f"{name}={value}" for name, value in escaped.items())
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

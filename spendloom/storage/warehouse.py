@@ -93,18 +93,26 @@ class Warehouse:
         return self.spark.read.schema(_CATALOG_COLUMNS).parquet(folder.path)
 
     def ensure_layout(self, destinations: DataFrame) -> None:
-        """Create the unified table and each destination's two tables where missing. Existing ones are left alone."""
-        for spec in (METRICS_DAILY, ACCOUNT_DAILY, CAMPAIGN_DAILY):
-            self.table(spec).create()
+        """Create the unified table and each destination's two tables where missing. Existing ones are left alone.
+
+        A table is its folder and its entry in the catalog. The entry comes last, so a stopped run is simply repeated.
+        """
+        self.table(METRICS_DAILY).create()
         definitions = F.array(*(_definition(spec) for spec in (ACCOUNT_DAILY, CAMPAIGN_DAILY)))
         wanted = destinations.select(*DESTINATION).distinct().select(*DESTINATION, F.inline(definitions))
-        missing = wanted.join(self.catalog(), [*DESTINATION, "table_name"], "left_anti")
-        missing.write.mode("append").parquet((self.root / "catalog").path)
+        missing = stage(wanted.join(self.catalog(), [*DESTINATION, "table_name"], "left_anti"))
+        created = 0
+        for project, dataset, table_name in missing.select(*DESTINATION, "table_name").toLocalIterator():
+            (self.root / table_name).partition(project=project, dataset=dataset).create()
+            created += 1
+        if created:
+            missing.write.mode("append").parquet((self.root / "catalog").path)
+            log.info("Created %d destination tables", created)
 
     def destination_table(self, project: str, dataset: str, spec: TableSpec = ACCOUNT_DAILY) -> DataFrame:
-        """One destination's account or campaign table. A table that is missing or has received nothing is empty."""
-        rows = self.table(spec).read().where((F.col("project") == project) & (F.col("dataset") == dataset))
-        return rows.drop(*PLATFORM_DESTINATION)
+        """One destination's account or campaign table, from its own folder. A missing table is empty."""
+        folder = (self.root / spec.name).partition(project=project, dataset=dataset)
+        return Table(spec, folder).read().drop(*PLATFORM_DESTINATION)
 
     def new_output(self, name: str) -> Folder:
         """Name a new, time-stamped folder under `outputs/<name>`. No run overwrites another's outputs."""

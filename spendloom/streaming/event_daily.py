@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import compact_date
-from spendloom.functions.events import PROPERTY, in_daily_shard, shard_date
+from spendloom.functions.documents import computed_once
+from spendloom.functions.events import PROPERTY, in_daily_shard, shard_date, traffic_counts
 from spendloom.functions.measures import sums
 from spendloom.jobs import job
-from spendloom.operators.daily import property_days
 from spendloom.settings import LOOK_BACK_DAYS
 from spendloom.sources.tables import stream_table
 from spendloom.storage.table import TableSpec
@@ -26,22 +26,41 @@ EVENT_DAILY = TableSpec(
 # The warehouse folder in which the late and undated events are kept whole.
 UNCOUNTED_EVENTS = "uncounted_events"
 
+_COUNTS = ("clicks", "impressions", "conversions")
 
-def _reason_not_to_count() -> Column:
-    days_late = F.datediff(shard_date(), compact_date("event_date"))
-    return F.when(days_late < LOOK_BACK_DAYS, None).when(days_late.isNull(), "no_valid_date").otherwise("too_late")
+
+def _days_late() -> Column:
+    return F.datediff(shard_date(), compact_date("event_date"))
 
 
 def count_events(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """Add one batch of events to the days they belong to."""
-    warehouse.table(EVENT_DAILY).merge(property_days(events).withColumn("batch_id", F.lit(batch_id)), _added_once)
+    """Add one batch of events to the days they belong to. Lateness is judged after counting, once per group."""
+    counts = (
+        events.groupBy(*PROPERTY, "event_date", "table_suffix")
+        .agg(*traffic_counts())
+        .withColumn("days_late", computed_once(_days_late()))
+        .where(F.col("days_late") < LOOK_BACK_DAYS)
+        .groupBy(*PROPERTY, compact_date("event_date").alias("metric_date"))
+        .agg(*sums(_COUNTS), F.lit(batch_id).alias("batch_id"))
+    )
+    warehouse.table(EVENT_DAILY).merge(counts, _added_once)
+
+
+def uncounted(events: DataFrame) -> DataFrame:
+    """The events of daily shards that `count_events` leaves out, with the `reason`."""
+    reason = F.when(F.isnull("days_late"), "no_valid_date").when(F.col("days_late") >= LOOK_BACK_DAYS, "too_late")
+    return (
+        events.where(~F.col("event_date").eqNullSafe(F.col("table_suffix")) & in_daily_shard())
+        .withColumn("days_late", _days_late())
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
+    )
 
 
 def _added_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
     """A day remembers the last batch added to it, so a batch that is replayed after a stop adds nothing twice."""
     new = counts.join(stored, [*EVENT_DAILY.key, "batch_id"], "left_anti")
-    totals = sums(["clicks", "impressions", "conversions"])
-    return stored.unionByName(new).groupBy(*EVENT_DAILY.key).agg(*totals, F.max("batch_id").alias("batch_id"))
+    return stored.unionByName(new).groupBy(*EVENT_DAILY.key).agg(*sums(_COUNTS), F.max("batch_id").alias("batch_id"))
 
 
 @job
@@ -53,20 +72,14 @@ def stream_event_daily(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each property's daily sessions, page views and conversions current as events arrive.
+    """Count site traffic per property and day as event files land, and return the counts.
 
     An event counts if its shard is at most six days after its own date. Others go to the Parquet table
     `uncounted_events` with the reason. They have a stream of their own, so that counting reads only five columns.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    events = stream_table(spark, data_dir, "web_events", files_per_batch).where(in_daily_shard())
-    judged = events.withColumn("reason", _reason_not_to_count())
-    counted = judged.where(F.isnull("reason")).select(*PROPERTY, "event_date", "event_name")
-    uncounted = judged.where(F.isnotnull("reason")).writeStream.format("parquet")
-    run_streams(
-        warehouse,
-        every,
-        event_daily=applied_to(warehouse, counted, count_events),
-        uncounted_events=uncounted.option("path", (warehouse.root / UNCOUNTED_EVENTS).path),
-    )
+    events = stream_table(spark, data_dir, "web_events", files_per_batch)
+    counting = applied_to(warehouse, events.select(*PROPERTY, "table_suffix", "event_date", "event_name"), count_events)
+    keeping = uncounted(events).writeStream.format("parquet").option("path", (warehouse.root / UNCOUNTED_EVENTS).path)
+    run_streams(warehouse, every, event_daily=counting, uncounted_events=keeping)
     return warehouse.table(EVENT_DAILY).read().drop("batch_id")

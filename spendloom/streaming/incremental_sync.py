@@ -106,9 +106,10 @@ def stream_incremental_sync(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the warehouse current as report pages land: newer pulls restate their days, late ones undo nothing.
+    """Sync the ad platforms into the unified table as report pages land, and return their rows.
 
-    A pull takes effect once all its pages have landed and it is good. Others are listed in the table `unused_pulls`.
+    A pull takes effect once all its pages have landed and it is good; others are listed in the table `unused_pulls`. It
+    replaces only days that were synced no later than it was fetched, so the order of arrival does not matter.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     opening = read_table(spark, data_dir, "metrics_daily")

@@ -41,7 +41,7 @@ def stream_linkedin_records(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the LinkedIn campaign group, campaign and creative records current as responses arrive, in any order."""
+    """Maintain `linkedin_entity_records` in a table as responses land, in any order, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
     responses = stream_table(spark, data_dir, "linkedin_responses", files_per_batch)
     run_streams(warehouse, every, linkedin_records=applied_to(warehouse, responses, update_records))

@@ -57,7 +57,11 @@ def stream_pull_monitor(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Watch landing pages hour by hour for failures, and for delays of more than an hour, on each platform."""
+    """Give early warning of platform outages and slow delivery as report pages land.
+
+    One row per platform and UTC hour of fetching, counting its pages, those that failed and those that took more than
+    an hour to land. A page that is delivered again counts once.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     pages = stream_table(spark, data_dir, "report_pages", files_per_batch).drop("body", "error")
     run_streams(warehouse, every, pull_monitor=applied_to(warehouse, pages, count_pages))

@@ -81,9 +81,10 @@ def stream_web_sessions(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Maintain visitor sessions as events arrive, extending and merging them when late events fill a gap.
+    """Maintain the table of sessions as event files land, and return it.
 
-    An event counts if its shard is at most six days after the UTC day on which it happened.
+    An event counts if its shard is at most six days after the UTC day on which it happened. Such a late event may
+    lengthen a stored session or join two into one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     events = identified_events(stream_table(spark, data_dir, "web_events", files_per_batch))

@@ -1,4 +1,4 @@
-"""Comparing a job's result with its plain SQL, or with another result."""
+"""Comparing a job's result with its plain SQL or with another result, and reading its plan."""
 
 import math
 from datetime import datetime
@@ -46,6 +46,11 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert not problem, problem
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain("formatted")` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [[_without_zone(value) for value in column.to_pylist()] for column in table.columns]
     order = sorted(range(len(columns)), key=lambda place: pa.types.is_floating(table.schema[place].type))

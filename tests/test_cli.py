@@ -1,8 +1,12 @@
 """The command line."""
 
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
 import pytest
 
 from spendloom import cli
+from spendloom.jobs import all_jobs
 from tests.rows import at, march, stored, values
 
 
@@ -16,6 +20,21 @@ def test_options_are_read_by_the_types_in_the_jobs_signature():
     assert parsed("adhoc_sql", "--parameters", '{"day": 1}').parameters == {"day": 1}
 
 
+def test_a_run_reports_on_the_present_unless_told_otherwise():
+    options = cli.build_parser().parse_args(["unified_warehouse_sync", "data"])
+    assert datetime.now(UTC) - options.now < timedelta(minutes=1)
+
+
+def test_every_job_is_in_the_help_and_in_the_readme(capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    parser = cli.build_parser()
+    for name in all_jobs():
+        with pytest.raises(SystemExit):
+            parser.parse_args([name, "--help"])
+        assert "data_dir" in capsys.readouterr().out
+        assert f"`{name}`" in readme
+
+
 def test_a_job_writes_its_result(spark, landing, tmp_path):
     landing.add("metrics_daily", stored(march(1), 1))
     output = str(tmp_path / "gaps")

@@ -1,5 +1,6 @@
 """Every job with an exact result agrees with its plain SQL, on the sample tables and on a damaged copy of them."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from spendloom.jobs import all_jobs
 from spendloom.operators import components, ordering
 from spendloom.plain_sql import has_plain_sql
-from tests.compare import differences, run_plain_sql
+from tests.compare import differences, plan_of, run_plain_sql
 from tests.scramble import scramble
 
 JOBS = all_jobs()
@@ -35,10 +36,15 @@ def data_dir(tables, samples, tmp_path_factory):
 
 @pytest.fixture(scope="class")
 def results(request, spark, data_dir):
-    """The future result of each selected job. A job this small keeps one core busy, so several run at once."""
+    """The future plan and rows of each selected job. A job this small keeps one core busy, so several run at once."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
+
     names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.cls is request.cls)
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -48,7 +54,13 @@ class TestExactJobs:
         expected = run_plain_sql(name, data_dir)
         if tables == "sample":
             assert expected.num_rows > 0
-        assert differences(results[name].result(), expected) == ""
+        _, rows = results[name].result()
+        assert differences(rows, expected) == ""
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job_pairs_no_tables_without_a_key_and_calls_no_python_per_row(self, results, name):
+        plan, _ = results[name].result()
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -3,7 +3,7 @@
 import pytest
 
 from spendloom.plans import google, linkedin, meta
-from tests.rows import HALF_YEAR, QUARTER, WEEK, google_row, linkedin_row, page, response, values
+from tests.rows import HALF_YEAR, QUARTER, WEEK, google_row, linkedin_row, march, page, response, values
 
 
 def listed(platform, listing, *rows):
@@ -40,20 +40,22 @@ def test_a_google_search_takes_the_callers_fields_filter_and_order(landing):
         page("google", [google_row(9, 8, "other")], account_id="2"),
     )
     landing.add("google_media", {"row_id": 1, "account_id": "1", "resource": "asset", "asset": {"id": "5"}})
-    found = landing.run(
-        google.google_adhoc_search,
-        select=["campaign.id"],
-        resources=["campaign"],
-        where='campaign.name != "D"',
-        order_by=["metrics.cost_micros DESC"],
-        customer_ids=[" 1"],
-        limit=2,
-    )
+    query = 'SELECT campaign.id FROM campaign WHERE campaign.name != "D" ORDER BY metrics.cost_micros DESC LIMIT 2'
+    found = landing.run(google.google_adhoc_search, query=query, customer_ids=[" 1"])
     assert [row.id for row in found.collect()] == ["b", "c"]
-    assets = landing.run(google.google_adhoc_search, select=["customer.id AS customer", "asset.id"], resources=["asset"])
+    assets = landing.run(google.google_adhoc_search, query="SELECT customer.id AS customer, asset.id FROM asset")
     assert values(assets) == [("1", "5")]
-    with pytest.raises(ValueError, match="resources"):
-        landing.run(google.google_adhoc_search, resources=["keyword"])
+    with pytest.raises(ValueError, match="must select from one of"):
+        landing.run(google.google_adhoc_search, query="SELECT keyword.text FROM keyword")
+
+
+def test_a_google_search_understands_date_presets(landing):
+    landing.add("report_pages", page("google", [google_row(day, 1, f"day {day}") for day in (9, 10, 15)]))
+    query = "SELECT campaign.id FROM campaign WHERE segments.date DURING {}"
+    found = landing.run(google.google_adhoc_search, query=query.format("LAST_7_DAYS"), as_of=march(16))
+    assert values(found) == ["day 10", "day 15"]
+    with pytest.raises(ValueError, match="Unknown date preset"):
+        landing.run(google.google_adhoc_search, query=query.format("LENT"))
 
 
 def test_meta_totals_are_the_accounts_own_and_ties_keep_their_arrival(landing, warehouse):
