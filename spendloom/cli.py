@@ -13,8 +13,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from spendloom.jobs import Job, all_jobs
+from spendloom.primitives.scratch import release_scratch
 from spendloom.session import build_session
-from spendloom.storage.scratch import release_scratch
 
 log = logging.getLogger(__name__)
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.evaluation import computed_once, using
 from spendloom.functions.text import ColumnOrName
 
 _END_MARK = "end of document"
@@ -18,19 +19,6 @@ _END_MARK = "end of document"
 _STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+":?'
 
 
-def using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once, however often the expression refers to it."""
-    return F.transform(F.array(value), lambda bound: expression(bound))[0]
-
-
-def computed_once(value: Column) -> Column:
-    """A costly value for `withColumn`, which later filters read instead of computing it again.
-
-    Spark pushes a filter below a projection by repeating the projected expression in it, but not below a generator.
-    """
-    return F.explode(F.array(value))
-
-
 @dataclass(frozen=True)
 class Document:
     """A parsed JSON value. It is held as the first item of a list, as taking it out would copy it."""

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import SECONDS_PER_DAY, date_from_parts
-from spendloom.functions.documents import bare_number, string_values, using
+from spendloom.functions.documents import bare_number, string_values
+from spendloom.functions.evaluation import using
 from spendloom.functions.text import ColumnOrName, or_empty, tail, trimmed
 
 # The fields in which an analytics row may give its cost and its conversion value, in order of preference.

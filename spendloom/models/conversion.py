@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from spendloom.functions.events import PROPERTY
 from spendloom.functions.measures import or_zero, sums
 from spendloom.functions.text import or_empty
-from spendloom.storage.folders import Folder
-from spendloom.storage.scratch import stage
+from spendloom.primitives.folders import Folder
+from spendloom.primitives.scratch import stage
 
 FACTORS = ("channel", "device", "section", "site")
 

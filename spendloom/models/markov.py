@@ -1,7 +1,7 @@
 """Channel attribution by removal effect in a Markov chain of visitor journeys.
 
-Let N be the chain's fundamental matrix: N[a, b] is the expected number of visits to b from a. Removing a channel c loses
-exactly the wins of the journeys that ever reach it, so its removal effect is
+Let N be the chain's fundamental matrix: N[a, b] is the expected number of visits to b from a. Removing a channel c
+loses exactly the wins of the journeys that ever reach it, so its removal effect is
 
     steps leaving c * N[c, WIN] / (N[c, c] * winning journeys).
 
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.events import PROPERTY, VISITOR
-from spendloom.operators.picking import stacked
-from spendloom.operators.tasks import runs_in_tasks
-from spendloom.storage.scratch import stage
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
+from spendloom.primitives.tasks import runs_in_tasks
 
 MAX_TASK_STATES = 2_000
 

@@ -1,10 +1,10 @@
 """A media mix model per client: how much each platform's spend adds to the conversions of the client's site.
 
-    conversions = base (working day or weekend) + sum over platforms of ceiling * pressure / (pressure + half_saturation)
+    conversions = base + sum over platforms of ceiling * pressure / (pressure + half_saturation)
 
-Pressure is an exponential average of past spend, which fades by `carry_over` each day. A client's history has one row
-per day, so each fit is small, and Spark runs all clients' fits side by side. The effects are associations in observed
-data; `r_squared` says how much they explain.
+Working days and weekends each have their own base. Pressure is an exponential average of past spend, which fades by
+`carry_over` each day. A client's history has one row per day, so each fit is small, and Spark runs all clients' fits
+side by side. The effects are associations in observed data; `r_squared` says how much they explain.
 """
 
 import numpy as np
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendloom.operators.picking import stacked
-from spendloom.operators.tasks import runs_in_tasks
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.tasks import runs_in_tasks
 from spendloom.settings import AD_SOURCES
 
 MIN_DAYS = 28
@@ -46,7 +46,7 @@ _FIT_SCHEMA = pa.schema(
 
 
 def client_days(accounts: DataFrame, properties: DataFrame, metrics: DataFrame) -> DataFrame:
-    """One row per client and day with each platform's spend and the site's conversions; null where nothing is stored."""
+    """One row per client and day with each platform's spend and the site's conversions; null if none is stored."""
     sites = properties.select("client_key", F.lit("ga4").alias("source"), "account_id")
     owned = stacked(accounts.withColumnRenamed("platform", "source"), sites)
     figure = F.when(F.col("source") == "ga4", F.col("conversions")).otherwise(F.col("spend"))

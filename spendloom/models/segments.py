@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.measures import ratio, sums
 from spendloom.functions.presets import DateRange
 from spendloom.operators.coverage import ACCOUNT
-from spendloom.storage.scratch import stage
+from spendloom.primitives.scratch import stage
 
 Centre = tuple[float, float]
 

@@ -12,10 +12,10 @@ from spendloom.functions.measures import TOTAL, or_zero, sums
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import folded, trimmed
 from spendloom.operators.directories import PLATFORM_ACCOUNT
-from spendloom.operators.picking import stacked
 from spendloom.operators.sessions import identified_events
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
 from spendloom.settings import AD_SOURCES
-from spendloom.storage.scratch import stage
 
 LOOK_BACK_HOURS = 720
 

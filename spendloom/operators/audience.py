@@ -11,8 +11,8 @@ from spendloom.functions.events import PROPERTY
 from spendloom.functions.measures import or_zero
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import non_empty
-from spendloom.operators.components import linked_members
 from spendloom.operators.sessions import identified_events
+from spendloom.primitives.components import linked_members
 
 REACH_WINDOWS = (1, 7, 30)
 

@@ -7,7 +7,7 @@ from spendloom.functions.dates import leading_date
 from spendloom.functions.ids import clean_account
 from spendloom.functions.measures import AMOUNT, MEASURES, or_zero, zero_filled
 from spendloom.functions.text import first_non_empty, folded, non_empty
-from spendloom.operators.picking import stacked
+from spendloom.primitives.picking import stacked
 from spendloom.settings import SOURCES
 
 DAY_KEY = ("source", "account_id", "metric_date")

@@ -13,9 +13,9 @@ from spendloom.functions.presets import DateRange
 from spendloom.functions.text import non_empty, or_empty
 from spendloom.operators import daily, linkedin_reports, meta_reports
 from spendloom.operators.directories import PLATFORM_ACCOUNT
-from spendloom.operators.picking import labelled_stack
 from spendloom.operators.reports import available_reports
 from spendloom.operators.trends import paid
+from spendloom.primitives.picking import labelled_stack
 from spendloom.sources.pulls import Pulls, Selection
 
 CAMPAIGN_FIELDS = (*daily.CAMPAIGN_FIELDS, *linkedin_reports.PIVOT_FIELDS)

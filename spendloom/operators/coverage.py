@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spendloom.functions.ids import api_account
 from spendloom.functions.measures import MEASURES, or_zero, zero_filled
 from spendloom.functions.presets import TRAILING_DAYS, DateRange, resolve_preset
-from spendloom.operators.ordering import OrderedGroups
-from spendloom.operators.picking import stacked
+from spendloom.primitives.ordering import OrderedGroups
+from spendloom.primitives.picking import stacked
 from spendloom.settings import SOURCES
 from spendloom.sources.pulls import PULL_ORDER, REPORT, is_good
 

@@ -13,10 +13,10 @@ from spendloom.functions.linkedin import gated_conversions
 from spendloom.functions.measures import MEASURES, TOTAL, ratio, sums, zero_filled
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import or_empty
-from spendloom.operators.ordering import OrderedGroups
-from spendloom.operators.picking import last_non_empty, last_per_key
+from spendloom.primitives.ordering import OrderedGroups
+from spendloom.primitives.picking import last_non_empty, last_per_key
+from spendloom.primitives.scratch import stage
 from spendloom.sources.pulls import PULL_ORDER, Pulls
-from spendloom.storage.scratch import stage
 
 # The account leads because Spark sorts fastest by a first column that tells most rows apart.
 ACCOUNT_DAY = ("account_id", "platform", "metric_date")

@@ -8,7 +8,7 @@ from spendloom.functions.measures import or_zero
 from spendloom.functions.meta import account_status_label
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import first_non_empty, or_empty, resource_tail
-from spendloom.operators.picking import first_per_key, stacked
+from spendloom.primitives.picking import first_per_key, stacked
 from spendloom.settings import AD_SOURCES
 
 PLATFORM_ACCOUNT = ("platform", "account_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.ids import google_account
 from spendloom.functions.measures import click_rate, from_micros, or_zero, sums
-from spendloom.operators.picking import last_non_empty, stacked
+from spendloom.primitives.picking import last_non_empty, stacked
 from spendloom.sources.pulls import Pulls, failure_message, is_good
 
 ROW_FIELDS = ("metric_date", "campaign_id", "campaign_name", "descriptive_name", "cost_micros")

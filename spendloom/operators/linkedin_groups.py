@@ -9,11 +9,11 @@ from spendloom.functions.linkedin import pivot_ids
 from spendloom.functions.presets import resolve_preset
 from spendloom.functions.text import first_non_empty
 from spendloom.operators.linkedin_reports import available_group_reports, group_children, with_record
-from spendloom.operators.ordering import numbered
-from spendloom.operators.picking import best_tier, stacked
+from spendloom.primitives.ordering import numbered
+from spendloom.primitives.picking import best_tier, stacked
+from spendloom.primitives.scratch import stage
 from spendloom.sources.linkedin_responses import OWN_SCOPES, SCHEDULE, SHARED_SCOPES
 from spendloom.sources.pulls import Pulls, Selection
-from spendloom.storage.scratch import stage
 
 LOOK_BACK_DAYS = (180, 90, 30)
 

@@ -10,10 +10,10 @@ from spendloom.functions.measures import DELIVERY_MEASURES, click_rate, or_zero
 from spendloom.functions.presets import resolve_preset
 from spendloom.functions.text import or_empty, tail
 from spendloom.operators.linkedin_reports import with_record
-from spendloom.operators.picking import stacked
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
 from spendloom.sources import linkedin_responses as answers
 from spendloom.sources.pulls import Pulls, Selection
-from spendloom.storage.scratch import stage
 
 CREATIVE_COLUMNS = ("creative_id", "creative_name", "creative_status", "campaign_id")
 MEDIA_COLUMNS = ("campaign_name", "media_type", "video_urn", "video_url", "thumbnail_url", "image_url")

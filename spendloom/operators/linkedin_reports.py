@@ -11,8 +11,8 @@ from spendloom.functions.linkedin import gated_conversions, pivot_ids
 from spendloom.functions.measures import DELIVERY_MEASURES, sums
 from spendloom.functions.text import first_non_empty, or_empty, tail
 from spendloom.operators.reports import available_reports, laid_out, platform_totals, pull_for
+from spendloom.primitives.scratch import stage
 from spendloom.sources.pulls import REPORT, Pulls
-from spendloom.storage.scratch import stage
 
 PIVOT_FIELDS = ("pivot_values",)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.ids import meta_account
 from spendloom.functions.meta import creative_entries
 from spendloom.functions.text import first_non_empty, or_empty
-from spendloom.operators.components import linked_members
+from spendloom.primitives.components import linked_members
 
 # The statuses of ads that are running or may run again.
 LIVE_STATUSES = ("ACTIVE", "PAUSED", "CAMPAIGN_PAUSED", "ADSET_PAUSED", "PENDING_REVIEW", "DISAPPROVED")

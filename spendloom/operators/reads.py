@@ -9,9 +9,9 @@ from spendloom.functions.dates import days_between, leading_date
 from spendloom.functions.ids import source_filter
 from spendloom.functions.measures import MEASURES, or_zero
 from spendloom.functions.text import tail, trimmed
-from spendloom.operators.ordering import OrderedGroups
+from spendloom.primitives.ordering import OrderedGroups
+from spendloom.primitives.scratch import stage
 from spendloom.sources.requests import argument
-from spendloom.storage.scratch import stage
 
 DEFAULT_LIMIT = 5_000
 MAX_LIMIT = 20_000

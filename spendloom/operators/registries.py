@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.ids import clean_account, property_account
 from spendloom.functions.text import first_non_empty, folded, non_empty, or_empty, tidied
-from spendloom.operators.picking import last_per_key
+from spendloom.primitives.picking import last_per_key
 from spendloom.settings import DEFAULT_DATASETS, DEFAULT_EVENT_DATASET, DEFAULT_PROJECT
 
 # The registry column that holds a client's account on each platform.

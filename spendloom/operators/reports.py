@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from spendloom.functions.ids import clean_account
 from spendloom.functions.measures import MEASURES, or_zero, sums, zero_filled
 from spendloom.functions.text import ColumnOrName
-from spendloom.operators.ordering import OrderedGroups
-from spendloom.operators.picking import stacked
+from spendloom.primitives.ordering import OrderedGroups
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
 from spendloom.sources.pulls import PULL_ORDER, REPORT, Pulls, Selection, is_good
-from spendloom.storage.scratch import stage
 
 
 def available_reports(pulls: Pulls, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:

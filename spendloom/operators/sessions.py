@@ -12,8 +12,8 @@ from spendloom.functions import events as event
 from spendloom.functions.dates import period_number, seconds_after, utc_day
 from spendloom.functions.events import PROPERTY, VISITOR
 from spendloom.functions.measures import ratio, sums
-from spendloom.operators.picking import stacked
-from spendloom.storage.scratch import stage
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
 
 TIMEOUT_SECONDS = 30 * 60
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import seconds_after
-from spendloom.functions.documents import canonical_json, computed_once
+from spendloom.functions.documents import canonical_json
+from spendloom.functions.evaluation import computed_once
 from spendloom.functions.measures import or_zero
-from spendloom.operators.picking import last_per_key
+from spendloom.primitives.picking import last_per_key
 from spendloom.sources.requests import with_arguments
 
 DEFAULT_TTL_SECONDS = 3600

@@ -7,8 +7,8 @@ from spendloom.functions.ids import google_account
 from spendloom.functions.measures import TOTAL, click_rate, from_micros, or_zero
 from spendloom.functions.text import non_empty, or_empty, resource_tail
 from spendloom.functions.youtube import LINK_FORMATS, video_id, video_links
-from spendloom.operators.ordering import numbered
-from spendloom.operators.picking import first_filled, labelled_stack, last_per_key
+from spendloom.primitives.ordering import numbered
+from spendloom.primitives.picking import first_filled, labelled_stack, last_per_key
 
 SOURCES = ("ad_group_ad_asset_view", "video_ad", "asset")
 METRICS = ("impressions", "clicks", "cost_micros", "conversions")

@@ -12,13 +12,13 @@ from spendloom.jobs import job
 from spendloom.operators import directories, google_reports, google_search
 from spendloom.operators.adhoc import queried
 from spendloom.operators.google_reports import ROW_FIELDS, SUMMARY_FIELDS
-from spendloom.operators.ordering import numbered
 from spendloom.plans import inputs
+from spendloom.primitives.ordering import numbered
+from spendloom.primitives.scratch import stage
 from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection
 from spendloom.sources.requests import argument, readable_requests
 from spendloom.sources.tables import read_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import Warehouse
 
 # The date presets for which Google gives account summaries.

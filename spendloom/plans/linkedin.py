@@ -1,6 +1,5 @@
 """Jobs that report on LinkedIn accounts and their campaign hierarchy."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,12 @@ from spendloom.operators import directories, linkedin_groups, linkedin_reports
 from spendloom.operators.linkedin_reports import PIVOT_FIELDS
 from spendloom.operators.reports import accounts_left_out, available_reports
 from spendloom.plans import inputs
+from spendloom.primitives.scratch import stage
 from spendloom.session import meanwhile
 from spendloom.settings import AS_OF
 from spendloom.sources.linkedin_responses import ENTITY_KINDS, entity_records, group_searches
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import Warehouse
 
 _UPPER_LEVELS = ("campaign_group", "campaign")

@@ -8,15 +8,15 @@ from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
 from spendloom.jobs import job
 from spendloom.operators import clients, linkedin_media, linkedin_reports, meta_media, youtube
 from spendloom.operators.linkedin_reports import PIVOT_FIELDS
-from spendloom.operators.ordering import numbered
 from spendloom.operators.reports import available_reports
 from spendloom.plans import inputs
+from spendloom.primitives.ordering import numbered
+from spendloom.primitives.scratch import stage
 from spendloom.session import meanwhile
 from spendloom.settings import AS_OF
 from spendloom.sources.linkedin_responses import creative_answers, listed_creatives
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
-from spendloom.storage.scratch import stage
 
 
 @job

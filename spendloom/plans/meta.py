@@ -10,13 +10,13 @@ from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
 from spendloom.functions.text import first_non_empty
 from spendloom.jobs import job
 from spendloom.operators import directories, meta_reports
-from spendloom.operators.ordering import numbered
 from spendloom.operators.reports import accounts_left_out, available_reports
 from spendloom.plans import inputs
+from spendloom.primitives.ordering import numbered
+from spendloom.primitives.scratch import stage
 from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import Warehouse
 
 

@@ -9,16 +9,16 @@ from spendloom.functions.dates import utc_day
 from spendloom.functions.presets import PRESETS, resolve_preset
 from spendloom.jobs import job
 from spendloom.operators import linkedin_reports, meta_reports, snapshots
-from spendloom.operators.picking import labelled_stack
 from spendloom.operators.reports import available_reports
 from spendloom.operators.request_answers import CHILD_REPORT_ROUTES, filtered_totals, with_date_range
 from spendloom.operators.snapshots import DEFAULT_TTL_SECONDS
 from spendloom.plans import inputs
+from spendloom.primitives.picking import labelled_stack
+from spendloom.primitives.scratch import stage
 from spendloom.settings import AS_OF, NOW
 from spendloom.sources.pulls import Selection
 from spendloom.sources.requests import readable_requests
 from spendloom.sources.tables import read_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import SNAPSHOTS, Warehouse
 
 

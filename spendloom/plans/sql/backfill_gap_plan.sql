@@ -1,6 +1,7 @@
 -- Each run of missing days.
 WITH days AS (
-    SELECT source, account_id, min(metric_date) + unnest(range(DATE '2024-03-15' - min(metric_date) + 1))::INT AS metric_date
+    SELECT source, account_id,
+        min(metric_date) + unnest(range(DATE '2024-03-15' - min(metric_date) + 1))::INT AS metric_date
     FROM metrics_daily
     GROUP BY source, account_id
 ), missing AS (

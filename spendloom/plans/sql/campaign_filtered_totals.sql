@@ -8,12 +8,14 @@ WITH texts AS (
     WHERE route IN ('meta.adsets.performance', 'linkedin.creatives.performance')
 ), asked AS (
     SELECT *, if(is_meta, 'meta', 'linkedin') AS platform, if(is_meta, 'adset', 'creative') AS resource,
-        split_part(if(is_meta, trim(regexp_replace(account, '(?i)^act_', ''), :white_space), account), ':', -1) AS account_id,
+        split_part(if(is_meta, trim(regexp_replace(account, '(?i)^act_', ''), :white_space), account), ':', -1)
+            AS account_id,
         if(is_meta, campaign, split_part(campaign, ':', -1)) AS wanted
     FROM texts JOIN preset_ranges USING (preset)
 ), judged AS (
     SELECT request_id, pull_id, wanted,
-        CASE WHEN NOT known OR account_id = '' THEN 'invalid' WHEN pull_id IS NULL THEN 'no_data' ELSE 'ok' END AS outcome
+        CASE WHEN NOT known OR account_id = '' THEN 'invalid' WHEN pull_id IS NULL THEN 'no_data' ELSE 'ok' END
+            AS outcome
     FROM asked LEFT JOIN current_pulls USING (platform, resource, account_id, range_start, range_end)
 ), children AS (
     SELECT pull_id, campaign_id, spend, clicks, impressions, conversions FROM linkedin_reported_creatives

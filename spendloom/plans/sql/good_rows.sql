@@ -1,6 +1,7 @@
 -- Each row of every good pull with its request, its date and its exact measures, assuming conversion support.
 WITH dated AS (
-    SELECT *, if(json_type(item, '$.dateRange.start') = 'OBJECT', item -> '$.dateRange.start', item -> 'dateRange') AS parts,
+    SELECT *,
+        if(json_type(item, '$.dateRange.start') = 'OBJECT', item -> '$.dateRange.start', item -> 'dateRange') AS parts,
         CASE platform
             WHEN 'google' THEN trim(item ->> '$.segments.date', :white_space)
             WHEN 'meta' THEN left(item ->> 'date_start', 10)

@@ -10,7 +10,8 @@ SELECT account_id, 0::BIGINT AS position, 'account' AS entity_level, account_id
     (SELECT count(*) FROM linkedin_credits WHERE pull_id = campaign_pull) AS child_count
 FROM accounts
 UNION ALL
-SELECT c.account_id, row_number() OVER (PARTITION BY c.account_id ORDER BY c.id), 'campaign', c.id, coalesce(r.name, ''),
+SELECT c.account_id, row_number() OVER (PARTITION BY c.account_id ORDER BY c.id), 'campaign', c.id,
+    coalesce(r.name, ''),
     coalesce(r.status, ''), coalesce(r.parent_id, ''), coalesce(g.name, ''), c.spend::DOUBLE, c.clicks, c.impressions,
     if(converts, c.conversions, 0)::DOUBLE, NULL, NULL
 FROM accounts JOIN linkedin_credits c ON c.pull_id = campaign_pull

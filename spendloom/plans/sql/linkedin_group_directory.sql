@@ -22,6 +22,7 @@ WITH scopes(origin, tier) AS (VALUES ('account', 1), ('global_account', 2), ('gl
     QUALIFY tier = min(tier) OVER (PARTITION BY account_id)
 )
 SELECT account_id,
-    row_number() OVER (PARTITION BY account_id ORDER BY lower(coalesce(nullif(name, ''), id)), element_no, id) AS position,
+    row_number() OVER (PARTITION BY account_id ORDER BY lower(coalesce(nullif(name, ''), id)), element_no, id)
+        AS position,
     origin, id, name, status, run_schedule_start, run_schedule_end
 FROM chosen

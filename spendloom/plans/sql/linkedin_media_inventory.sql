@@ -15,7 +15,8 @@ WITH located AS (
 )
 SELECT s.account_id,
     row_number() OVER (
-        PARTITION BY s.account_id ORDER BY coalesce(r.name, ''), creative_name, creative_id, s.position, urn) AS position,
+        PARTITION BY s.account_id ORDER BY coalesce(r.name, ''), creative_name, creative_id, s.position,
+        urn) AS position,
     'linkedin_creative' AS source, creative_id, creative_name, creative_status, campaign_id,
     coalesce(r.name, '') AS campaign_name, media_type, if(is_video, urn, '') AS video_urn,
     if(is_video, coalesce(document ->> 'downloadUrl', ''), '') AS video_url,

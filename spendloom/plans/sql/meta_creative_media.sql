@@ -18,7 +18,8 @@ WITH ads AS (
     SELECT * FROM places WHERE video_id != '' OR tier = 4 QUALIFY tier = min(tier) OVER (PARTITION BY row_id)
 )
 SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY part, place) AS entry_no,
-    split_part(trim(regexp_replace(trim(account_id, :white_space), '(?i)^act_', ''), :white_space), ':', -1) AS account_id,
+    split_part(trim(regexp_replace(trim(account_id, :white_space), '(?i)^act_', ''), :white_space), ':', -1)
+        AS account_id,
     tier, if(tier = 4, 'image', 'video') AS media_type, video_id, coalesce(creative.id, '') AS creative_id,
     coalesce(nullif(entries.name, ''), creative.name, '') AS creative_name,
     coalesce(nullif(thumbnail, ''), creative.thumbnail_url, '') AS thumbnail_url,

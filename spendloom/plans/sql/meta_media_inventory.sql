@@ -8,8 +8,10 @@ WITH ads AS (
     WHERE ad_status IN ('ACTIVE', 'PAUSED', 'CAMPAIGN_PAUSED', 'ADSET_PAUSED', 'PENDING_REVIEW', 'DISAPPROVED')
 )
 SELECT account_id,
-    row_number() OVER (PARTITION BY account_id ORDER BY campaign_name, adset_name, ad_name, row_id, entry_no) AS position,
-    'meta_ad' AS source, ads.* EXCLUDE (row_id), creative_id, coalesce(nullif(creative_name, ''), title, '') AS creative_name,
+    row_number() OVER (PARTITION BY account_id ORDER BY campaign_name, adset_name, ad_name, row_id, entry_no)
+        AS position,
+    'meta_ad' AS source, ads.* EXCLUDE (row_id), creative_id,
+    coalesce(nullif(creative_name, ''), title, '') AS creative_name,
     media_type, video_id, coalesce(nullif(v.source, ''), permalink_url, '') AS video_url,
     coalesce(nullif(thumbnail_url, ''), picture, '') AS thumbnail_url, image_url
 FROM ads JOIN meta_creative_media USING (row_id) LEFT JOIN meta_videos v ON v.id = nullif(video_id, '')

@@ -1,5 +1,6 @@
 -- Monthly paid totals at three levels.
-SELECT month, CASE grouping(source, account_id) WHEN 0 THEN 'account' WHEN 1 THEN 'source' ELSE 'total' END AS entity_level,
+SELECT month,
+    CASE grouping(source, account_id) WHEN 0 THEN 'account' WHEN 1 THEN 'source' ELSE 'total' END AS entity_level,
     coalesce(source, '') AS source, coalesce(account_id, '') AS account_id, sum(spend)::DOUBLE AS spend,
     sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions, sum(conversions)::DOUBLE AS conversions,
     sum(conversion_value)::DOUBLE AS conversion_value,

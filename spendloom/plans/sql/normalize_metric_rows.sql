@@ -1,6 +1,7 @@
 -- Each loose daily row in the warehouse's shape, with its verdict.
 WITH chosen AS (
-    SELECT DISTINCT row_id, batch_id, lower(trim(source, :white_space)) AS name, trim(account_id, :white_space) AS account,
+    SELECT DISTINCT row_id, batch_id, lower(trim(source, :white_space)) AS name,
+        trim(account_id, :white_space) AS account,
         left(coalesce(nullif(metric_date, ''), nullif(metric_date_alt, '')), 10) AS date_text, clicks, impressions,
         coalesce(spend, 0) AS spend, coalesce(conversions, 0) AS conversions,
         coalesce(nullif(conversion_value, 0), conversion_value_alt, 0) AS conversion_value

@@ -6,7 +6,8 @@ WITH directories AS (
 ), registered AS (
     SELECT platform, account_id, list(client_key ORDER BY client_key) AS clients FROM sync_client_targets GROUP BY ALL
 ), spent AS (
-    SELECT source AS platform, account_id, sum(spend) FILTER (metric_date BETWEEN '2024-02-15' AND '2024-03-15') AS spend
+    SELECT source AS platform, account_id,
+        sum(spend) FILTER (metric_date BETWEEN '2024-02-15' AND '2024-03-15') AS spend
     FROM paid_days
     GROUP BY ALL
 )

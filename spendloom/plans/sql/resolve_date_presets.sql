@@ -1,7 +1,8 @@
 -- The date range that each logged request's preset meant on its day.
 WITH named AS (
     SELECT request_id, requested_at::DATE AS as_of,
-        replace(upper(trim(coalesce(nullif(arguments ->> 'date_range', ''), 'LAST_30_DAYS'), :white_space)), '-', '_') AS name
+        replace(upper(trim(coalesce(nullif(arguments ->> 'date_range', ''), 'LAST_30_DAYS'), :white_space)), '-',
+            '_') AS name
     FROM readable_requests
     WHERE json_exists(arguments, '$.date_range')
 )

@@ -3,7 +3,8 @@ WITH steps AS (
     SELECT platform, (synced_at::DATE - metric_date)::INT AS age_days,
         spend::DECIMAL(28, 6) - lag(spend::DECIMAL(28, 6)) OVER pulls AS spend_step,
         conversions::DECIMAL(28, 6) - lag(conversions::DECIMAL(28, 6)) OVER pulls AS conversions_step,
-        [clicks, impressions, conversion_value] != lag([clicks, impressions, conversion_value]) OVER pulls AS others_moved
+        [clicks, impressions, conversion_value] != lag([clicks, impressions, conversion_value]) OVER pulls
+            AS others_moved
     FROM pull_series
     WINDOW pulls AS (PARTITION BY platform, account_id, metric_date ORDER BY synced_at, pull_id)
 )

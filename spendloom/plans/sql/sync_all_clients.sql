@@ -7,5 +7,6 @@ WITH attempts AS (
 SELECT client_key, platform, project, dataset, account_id,
     CASE WHEN account_id IS NULL THEN 'skipped' WHEN verdict = 'good' THEN 'synced' ELSE 'failed' END AS outcome,
     coalesce(days, 0) AS days_synced, spend,
-    CASE WHEN outcome = 'failed' THEN left(coalesce(message, 'No pull has landed for this date range'), 500) END AS error
+    CASE WHEN outcome = 'failed' THEN left(coalesce(message, 'No pull has landed for this date range'), 500) END
+        AS error
 FROM sync_client_targets LEFT JOIN attempts USING (platform, account_id) LEFT JOIN totals USING (pull_id)

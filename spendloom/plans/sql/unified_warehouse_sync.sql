@@ -6,6 +6,7 @@ WITH synced AS (
     UNION
     SELECT source, account_id, metric_date FROM metrics_daily
 )
-SELECT source, account_id, days_synced, min(metric_date) AS min_date, max(metric_date) AS max_date, count(*) AS day_count
+SELECT source, account_id, days_synced, min(metric_date) AS min_date, max(metric_date) AS max_date,
+    count(*) AS day_count
 FROM synced JOIN days USING (source, account_id)
 GROUP BY ALL

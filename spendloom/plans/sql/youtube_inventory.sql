@@ -14,6 +14,7 @@ SELECT account_id,
         coalesce(ad_name, ''), youtube_video_id, list_position(['ad_group_ad_asset_view', 'video_ad', 'asset'], source),
         first_row) AS position,
     source, campaign_id, campaign_name, ad_group_id, ad_group_name, ad_id, ad_name, ad_status, asset_id, asset_name,
-    asset_field_type, youtube_video_id, youtube_video_title, youtube_watch_url, youtube_embed_url, youtube_thumbnail_url,
+    asset_field_type, youtube_video_id, youtube_video_title, youtube_watch_url, youtube_embed_url,
+    youtube_thumbnail_url,
     unnest(metrics)
 FROM merged JOIN (SELECT DISTINCT * EXCLUDE (raw_text) FROM youtube_video_links) USING (youtube_video_id)

@@ -6,7 +6,8 @@ WITH texts AS (
 )
 SELECT raw_text,
     if(regexp_full_match(text, '[\w-]{11}'), text, nullif(regexp_extract(text,
-        '(?:(?:youtube\.com|tube\.example)/(?:embed/|shorts/|watch\?.*v=)|(?:youtu\.be|tu\.example)/)([\w-]{11})', 1), ''))
+        '(?:(?:youtube\.com|tube\.example)/(?:embed/|shorts/|watch\?.*v=)|(?:youtu\.be|tu\.example)/)([\w-]{11})',
+        1), ''))
         AS youtube_video_id,
     'https://www.youtube.com/watch?v=' || youtube_video_id AS youtube_watch_url,
     'https://www.youtube.com/embed/' || youtube_video_id AS youtube_embed_url,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from spendloom.functions.presets import DateRange, resolve_preset
 from spendloom.jobs import job
 from spendloom.operators import coverage, reads, snapshots
-from spendloom.operators.picking import stacked
 from spendloom.plans import inputs
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
 from spendloom.settings import AS_OF
 from spendloom.sources.requests import readable_requests
 from spendloom.sources.tables import read_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import SNAPSHOTS, Warehouse
 
 

@@ -11,9 +11,9 @@ from spendloom.jobs import job
 from spendloom.models import markov
 from spendloom.models.conversion import ConversionModel
 from spendloom.operators import audience, sessions
+from spendloom.primitives.scratch import stage
 from spendloom.settings import AS_OF
 from spendloom.sources.tables import read_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.warehouse import EVENTS, Warehouse
 
 

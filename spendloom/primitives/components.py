@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.picking import stacked
-from spendloom.operators.tasks import runs_in_tasks
-from spendloom.storage.scratch import stage
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
+from spendloom.primitives.tasks import runs_in_tasks
 
 MAX_TASK_LINKS = 250_000
 

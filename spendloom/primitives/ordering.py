@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.measures import or_zero
 from spendloom.functions.text import ColumnOrName
-from spendloom.storage.scratch import stage
+from spendloom.primitives.scratch import stage
 
 # The largest group that one task sorts by itself, and the size of the slices into which larger ones are cut.
 MAX_GROUP_ROWS = 250_000

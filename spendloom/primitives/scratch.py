@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.storage.folders import Folder, OwnFolder
+from spendloom.primitives.folders import Folder, OwnFolder
 
 # The marker file that Spark leaves in a folder once it has written all of it.
 COMPLETE = "_SUCCESS"

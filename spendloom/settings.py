@@ -1,5 +1,6 @@
 """Names and defaults that all jobs share."""
 
+import os
 from datetime import UTC, datetime
 
 AD_SOURCES = ("google", "meta", "linkedin")
@@ -10,14 +11,14 @@ SOURCES = (*AD_SOURCES, "ga4")
 NOW = datetime(2024, 3, 15, 20, 0, tzinfo=UTC)
 AS_OF = NOW.date()
 
-# Where a client's tables live when its registry entry does not say.
-DEFAULT_PROJECT = "agency-main"
+# Where a client's tables live when its registry entry does not say. A deployment sets its own in the environment.
+DEFAULT_PROJECT = os.environ.get("SPENDLOOM_PROJECT") or "agency-main"
 DEFAULT_DATASETS = {
-    "google": "warehouse_google_ads",
-    "meta": "warehouse_meta",
-    "linkedin": "warehouse_linkedin",
+    "google": os.environ.get("SPENDLOOM_GOOGLE_DATASET") or "warehouse_google_ads",
+    "meta": os.environ.get("SPENDLOOM_META_DATASET") or "warehouse_meta",
+    "linkedin": os.environ.get("SPENDLOOM_LINKEDIN_DATASET") or "warehouse_linkedin",
 }
-DEFAULT_EVENT_DATASET = "analytics_814142135"
+DEFAULT_EVENT_DATASET = os.environ.get("SPENDLOOM_EVENT_DATASET") or "analytics_814142135"
 
 # Longest error text that an outcome row carries.
 ERROR_LENGTH = 500

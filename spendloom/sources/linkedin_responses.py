@@ -13,7 +13,7 @@ from spendloom.functions.documents import with_document
 from spendloom.functions.ids import linkedin_account
 from spendloom.functions.linkedin import creative_media_urns, media_urns, schedule_date
 from spendloom.functions.text import first_non_empty, or_empty, tail, trimmed
-from spendloom.operators.picking import last_per_key
+from spendloom.primitives.picking import last_per_key
 
 ENTITY_KINDS = ("campaign_group", "campaign", "creative")
 RECORD_KEY = ("account_id", "kind", "id")

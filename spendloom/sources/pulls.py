@@ -16,10 +16,10 @@ from spendloom.functions.ids import clean_account
 from spendloom.functions.measures import MEASURES
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import first_non_empty
-from spendloom.operators.ordering import OrderedGroups
-from spendloom.operators.picking import first_per_key, last_per_key
+from spendloom.primitives.ordering import OrderedGroups
+from spendloom.primitives.picking import first_per_key, last_per_key
+from spendloom.primitives.scratch import stage
 from spendloom.sources.report_bodies import FORMATS, BodyFormat, with_typed_rows
-from spendloom.storage.scratch import stage
 
 # The columns in which every page repeats its pull's request.
 REQUEST = (

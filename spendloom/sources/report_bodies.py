@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import linkedin
 from spendloom.functions.dates import iso_date, leading_date
-from spendloom.functions.documents import Document, first_given, using, with_parsed
+from spendloom.functions.documents import Document, first_given, with_parsed
+from spendloom.functions.evaluation import using
 from spendloom.functions.ids import per_source
 from spendloom.functions.measures import AMOUNT, MEASURES, amount, from_micros, whole_number
 from spendloom.functions.meta import ActionRules

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendloom.storage.folders import Folder
+from spendloom.primitives.folders import Folder
 
 REGISTRIES = ("sync_registry", "property_registry")
 

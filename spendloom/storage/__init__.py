@@ -1 +1 @@
-"""Where jobs write: intermediate results, keyed Parquet tables and the warehouse that holds them."""
+"""Where jobs write: keyed Parquet tables and the warehouse that holds them."""

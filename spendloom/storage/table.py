@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendloom.operators.picking import last_per_key
-from spendloom.storage.folders import Folder
-from spendloom.storage.scratch import COMPLETE, stage
+from spendloom.primitives.folders import Folder
+from spendloom.primitives.picking import last_per_key
+from spendloom.primitives.scratch import COMPLETE, stage
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,7 @@ class Table:
     """A table that is changed by rewriting only the partitions that a change touches. It takes one writer at a time.
 
     Overwriting is not atomic across partitions, so the new content goes to a journal inside the table first. If a run
-    stops while partitions are being swapped, the next write finishes the swap from there, and no carried-over row is
-    lost.
+    stops while partitions are being swapped, reads take them from there and the next write finishes the swap.
     """
 
     def __init__(self, spec: TableSpec, root: Folder):
@@ -64,21 +63,24 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not any("=" in name for name in self.root.names())
+        return not (any("=" in name for name in self.root.names()) or self._unfinished())
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The table's rows, none if it is missing. The result is valid until the next write.
 
         `partitions` is a condition on the partition columns, derived ones included. Other folders are not read.
         """
-        spark = self.root.spark
         if self.is_empty():
-            rows = self._typed(spark.range(0), nulls=self._schema.names).limit(0)
+            rows = self._typed(self.root.spark.range(0), nulls=self._schema.names).limit(0)
         else:
-            rows = spark.read.schema(self._schema).parquet(self.root.path).where(F.isnotnull(self.spec.cluster_by[0]))
+            rows = self._files_in(self.root)
+        for content in map(self._files_in, self._unfinished()):
+            replaced = content.select(*self.spec.partition_by).distinct()
+            rows = rows.join(replaced, replaced.columns, "left_anti").unionByName(content)
         if partitions is not None:
             rows = rows.where(partitions)
-        return rows.select(*(name for name in self._schema.names if name not in self.spec.derived))
+        visible = [name for name in self._schema.names if name not in self.spec.derived]
+        return rows.where(F.isnotnull(self.spec.cluster_by[0])).select(visible)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the given rows fall in.
@@ -149,12 +151,17 @@ class Table:
 
     def recover(self) -> None:
         """Finish any rewrite that a stopped run left half published."""
-        journal = self.root / _JOURNAL
-        for entry in (journal / name for name in journal.names()):
-            if entry.is_marked(COMPLETE) and not entry.is_marked(_REPLAYED):
-                log.warning("Finishing a stopped write to %s from %s", self.spec.name, entry.path)
-                self._publish(self.root.spark.read.schema(self._schema).parquet(entry.path))
-                entry.mark(_REPLAYED)
+        for entry in self._unfinished():
+            log.warning("Finishing a stopped write to %s from %s", self.spec.name, entry.path)
+            self._publish(self._files_in(entry))
+            entry.mark(_REPLAYED)
+
+    def _unfinished(self) -> list[Folder]:
+        entries = (self.root / _JOURNAL / name for name in (self.root / _JOURNAL).names())
+        return [entry for entry in entries if entry.is_marked(COMPLETE) and not entry.is_marked(_REPLAYED)]
+
+    def _files_in(self, folder: Folder) -> DataFrame:
+        return self.root.spark.read.schema(self._schema).parquet(folder.path)
 
     def _overlaid(self, below: DataFrame, above: DataFrame) -> DataFrame:
         return below.join(above, list(self.spec.key), "left_anti").unionByName(above)

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from spendloom.functions.ids import per_source
 from spendloom.functions.measures import TOTAL, with_double_amounts
 from spendloom.functions.presets import DateRange
+from spendloom.primitives.folders import Folder
+from spendloom.primitives.scratch import COMPLETE, scratch_folder, stage
 from spendloom.session import meanwhile
 from spendloom.settings import DEFAULT_DATASETS, DEFAULT_PROJECT
 from spendloom.sources.tables import SCHEMAS
-from spendloom.storage.folders import Folder
-from spendloom.storage.scratch import COMPLETE, scratch_folder, stage
 from spendloom.storage.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ DAY_COLUMNS = f"""metric_date date, spend {TOTAL}, clicks bigint, impressions bi
     conversion_value {TOTAL}, synced_at timestamp"""
 
 # The unified table. `pull_id` names the pull that stated a day, where one did. It is partitioned by date, a week to a
-# folder: the daily sync restates seven days, so it rewrites two folders at most, and history has a seventh of the files.
+# folder: the daily sync restates seven days, so it rewrites two folders per source at most, and files stay large.
 METRICS_DAILY = TableSpec(
     "metrics_daily",
     f"source string, account_id string, {DAY_COLUMNS}, pull_id bigint, metric_week date",
@@ -96,6 +96,7 @@ class Warehouse:
         """Create the unified table and each destination's two tables where missing. Existing ones are left alone.
 
         A table is its folder and its entry in the catalog. The entry comes last, so a stopped run is simply repeated.
+        Only the names of new tables leave the executors, and clients that share a destination add none.
         """
         self.table(METRICS_DAILY).create()
         definitions = F.array(*(_definition(spec) for spec in (ACCOUNT_DAILY, CAMPAIGN_DAILY)))
@@ -110,9 +111,9 @@ class Warehouse:
             log.info("Created %d destination tables", created)
 
     def destination_table(self, project: str, dataset: str, spec: TableSpec = ACCOUNT_DAILY) -> DataFrame:
-        """One destination's account or campaign table, from its own folder. A missing table is empty."""
-        folder = (self.root / spec.name).partition(project=project, dataset=dataset)
-        return Table(spec, folder).read().drop(*PLATFORM_DESTINATION)
+        """One destination's account or campaign table. A table that is missing or has received nothing is empty."""
+        rows = self.table(spec).read((F.col("project") == project) & (F.col("dataset") == dataset))
+        return rows.drop(*PLATFORM_DESTINATION)
 
     def new_output(self, name: str) -> Folder:
         """Name a new, time-stamped folder under `outputs/<name>`. No run overwrites another's outputs."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import compact_date
-from spendloom.functions.documents import computed_once
+from spendloom.functions.evaluation import computed_once
 from spendloom.functions.events import PROPERTY, in_daily_shard, shard_date, traffic_counts
 from spendloom.functions.measures import sums
 from spendloom.jobs import job

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.jobs import job
-from spendloom.operators.picking import last_per_key
+from spendloom.primitives.picking import last_per_key
 from spendloom.sources.linkedin_responses import RECORD_KEY, entity_candidates
 from spendloom.sources.tables import stream_table
 from spendloom.storage.table import TableSpec

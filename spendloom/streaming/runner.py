@@ -6,7 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendloom.storage.scratch import short_lived_scratch
+from spendloom.primitives.scratch import short_lived_scratch
 from spendloom.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import seconds_after, utc_day
 from spendloom.functions.events import VISITOR, shard_date
 from spendloom.jobs import job
-from spendloom.operators.picking import stacked
 from spendloom.operators.sessions import TIMEOUT_SECONDS, identified_events, session_counts
+from spendloom.primitives.picking import stacked
+from spendloom.primitives.scratch import stage
 from spendloom.settings import LOOK_BACK_DAYS
 from spendloom.sources.tables import stream_table
-from spendloom.storage.scratch import stage
 from spendloom.storage.table import TableSpec
 from spendloom.storage.warehouse import Warehouse
 from spendloom.streaming.runner import applied_to, run_streams

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spendloom.primitives.scratch import release_scratch
 from spendloom.session import build_session
-from spendloom.storage.scratch import release_scratch
 from spendloom.storage.warehouse import Warehouse
 from tests.rows import Landing
 
@@ -19,8 +19,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # The tables are so small that the JVM's optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

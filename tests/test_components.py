@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from spendloom.operators import components
+from spendloom.primitives import components
 from tests.rows import values
 
 

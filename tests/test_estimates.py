@@ -23,7 +23,8 @@ def test_click_cost_quantiles_are_close_in_rank(landing):
     assert google[:3] == ("google", march(1), len(days))
     exact = sorted(spend / clicks for spend, clicks in days)
     for share, estimate in zip((0.1, 0.5, 0.9, 0.99), google[3:], strict=True):
-        assert exact[math.floor((share - 0.002) * len(exact))] <= estimate <= exact[math.ceil((share + 0.002) * len(exact))]
+        lowest, highest = math.floor((share - 0.002) * len(exact)), math.ceil((share + 0.002) * len(exact))
+        assert exact[lowest] <= estimate <= exact[highest]
 
 
 def test_reach_is_close_to_the_distinct_count(landing):
@@ -49,7 +50,8 @@ def test_reach_is_close_to_the_distinct_count(landing):
 
 def test_every_frequent_page_is_found_among_many_rare_ones(landing):
     def view(address, **columns):
-        return event("page_view", at(1), event_params=[{"key": "page_location", "value": {"string_value": address}}]) | columns
+        location = {"key": "page_location", "value": {"string_value": address}}
+        return event("page_view", at(1), event_params=[location]) | columns
 
     frequent = {"/hot": 13_000, "/Hot": 400, "/just_enough": 400, "/too_rare": 199}
     pages = [*Counter(frequent).elements(), *(f"/{number}" for number in range(40_000 - sum(frequent.values())))]

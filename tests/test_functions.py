@@ -48,7 +48,9 @@ def test_dates_must_be_real_and_fully_written(spark):
 
 
 def test_presets_resolve_as_of_a_day():
-    ranges = {name: presets.resolve_preset(name, march(15)) for name in (" last-7-days ", "THIS_MONTH", "LAST_MONTH", "")}
+    ranges = {
+        name: presets.resolve_preset(name, march(15)) for name in (" last-7-days ", "THIS_MONTH", "LAST_MONTH", "")
+    }
     assert [(days.start, days.end) for days in ranges.values()] == [
         (march(9), march(15)),
         (march(1), march(15)),

@@ -13,7 +13,9 @@ from tests.rows import at, google_row, page, values
 def test_pages_may_land_as_json_lines(spark, tmp_path):
     folder = tmp_path / "report_pages.jsonl"
     folder.mkdir()
-    (folder / "first").write_text(json.dumps(page("google", [google_row(9, 2.5)]), default=lambda when: when.isoformat()))
+    (folder / "first").write_text(
+        json.dumps(page("google", [google_row(9, 2.5)]), default=lambda when: when.isoformat())
+    )
     assert values(ingest.google_report_rows(spark, str(tmp_path)), "spend") == [2.5]
     assert values(pull_monitor.stream_pull_monitor(spark, str(tmp_path)), "hour_start", "pages") == [(at(15, 11), 1)]
 

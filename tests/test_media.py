@@ -5,7 +5,8 @@ from tests.rows import HALF_YEAR, linkedin_row, page, response, values
 
 
 def meta_ad(row_id, creative, **columns):
-    return {"row_id": row_id, "account_id": "act_1", "id": str(row_id), "status": "ACTIVE", "creative": creative} | columns
+    identity = {"row_id": row_id, "account_id": "act_1", "id": str(row_id)}
+    return {**identity, "status": "ACTIVE", "creative": creative, **columns}
 
 
 def test_only_the_first_place_with_media_counts(landing):
@@ -15,7 +16,9 @@ def test_only_the_first_place_with_media_counts(landing):
         "object_story_spec": {"link_data": {"child_attachments": cards}},
         "asset_feed_spec": {"videos": [{"video_id": "2"}]},
     }
-    story = {"thumbnail_url": "own.jpg", "object_story_spec": {"video_data": {"video_id": "3", "image_url": "story.jpg"}}}
+    story = {
+        "thumbnail_url": "own.jpg", "object_story_spec": {"video_data": {"video_id": "3", "image_url": "story.jpg"}}
+    }
     creatives = [carousel, carousel | {"video_id": "9"}, story, {"thumbnail_url": "own.jpg"}, {"name": "bare"}, None]
     ads = [meta_ad(number, creative) for number, creative in enumerate(creatives)]
     landing.add("meta_ads", *ads, ads[0])
@@ -63,7 +66,8 @@ def test_linkedin_creatives_fall_back_on_posts_and_prefer_videos(landing):
         response("video", video, {"downloadUrl": "v.mp4", "thumbnail": "v.jpg"}),
         response("image", image, {"downloadUrl": "i.jpg"}),
     )
-    assert values(landing.run(media.linkedin_media_inventory), "creative_id", "video_url", "thumbnail_url", "image_url") == [
+    inventory = landing.run(media.linkedin_media_inventory)
+    assert values(inventory, "creative_id", "video_url", "thumbnail_url", "image_url") == [
         ("0", "v.mp4", "v.jpg", ""),
         ("1", "", "i.jpg", "i.jpg"),
         ("2", "v.mp4", "v.jpg", ""),

@@ -37,7 +37,9 @@ def test_removal_effects_match_removing_each_channel(landing, monkeypatch, task_
     chance = random.Random(7)
     channels = [f"hub{number}/" for number in range(3)] * 25 + [f"rare{number}/" for number in range(25)]
     journeys = {
-        "large": [[*chance.choices(channels, k=chance.randint(1, 5)), chance.choice(["WIN", "LOSS"])] for _ in range(70)],
+        "large": [
+            [*chance.choices(channels, k=chance.randint(1, 5)), chance.choice(["WIN", "LOSS"])] for _ in range(70)
+        ],
         "small": [["a/", "a/", "WIN"], ["a/", "dead_end/", "dead_end/", "LOSS"]],
         "no_wins": [["a/", "LOSS"]],
     }
@@ -65,7 +67,8 @@ def test_segments_are_settled_and_repeatable(spark, samples):
     data_dir = str(samples / "sf0.1")
     result = trends.account_segments(spark, data_dir)
     expected = """
-        SELECT source, account_id, sum(spend)::DOUBLE / sum(clicks) AS cost_per_click, sum(clicks) / sum(impressions) AS ctr
+        SELECT source, account_id, sum(spend)::DOUBLE / sum(clicks) AS cost_per_click,
+            sum(clicks) / sum(impressions) AS ctr
         FROM metrics_daily
         WHERE source != 'ga4' AND metric_date >= '2023-12-17'
         GROUP BY ALL
@@ -94,7 +97,8 @@ def test_the_forecast_beats_the_weekday_mean_on_held_out_days(spark, samples, sc
     expected = run_sql(
         """
         WITH history AS (
-            SELECT source, account_id, spend, metric_date AS day, DATE '2024-03-02' + unnest(range(7))::INT AS metric_date
+            SELECT source, account_id, spend, metric_date AS day,
+                DATE '2024-03-02' + unnest(range(7))::INT AS metric_date
             FROM metrics_daily
             WHERE source != 'ga4' AND day BETWEEN '2024-02-03' AND '2024-03-01'
         )
@@ -109,7 +113,8 @@ def test_the_forecast_beats_the_weekday_mean_on_held_out_days(spark, samples, sc
     result = trends.spend_forecast(spark, data_dir)
     assert_same(result.drop("forecast_spend"), expected.drop_columns("usual"))
     days = result.toPandas().merge(expected.select(["source", "account_id", "metric_date", "usual"]).to_pandas())
-    errors = days[["forecast_spend", "baseline_spend"]].sub(days["actual_spend"], axis=0).abs().div(days["usual"], axis=0)
+    misses = days[["forecast_spend", "baseline_spend"]].sub(days["actual_spend"], axis=0).abs()
+    errors = misses.div(days["usual"], axis=0)
     assert errors["forecast_spend"].sum() < errors["baseline_spend"].sum()
     assert (days["forecast_spend"] >= 0).all()
 
@@ -134,12 +139,14 @@ def area_under_curve(scores, converted):
 def test_the_conversion_model_beats_channel_rates_and_can_be_loaded_again(spark, samples, warehouse):
     data_dir = str(samples / "sf0.01")
     result = web.session_conversion_model(spark, data_dir, warehouse_dir=warehouse.root.path)
-    sessions = run_plain_sql("web_sessions", data_dir).to_pandas().assign(converted=lambda rows: rows["conversions"] > 0)
+    sessions = run_plain_sql("web_sessions", data_dir).to_pandas()
+    sessions["converted"] = sessions["conversions"] > 0
     earlier, later = sessions.query("started_at < '2024-03-01'"), sessions.query("started_at >= '2024-03-01'")
     by_channel = later["channel"].map(earlier.groupby("channel")["converted"].mean())
     scored = result.toPandas()
     assert (len(scored), scored["converted"].sum()) == (len(later), later["converted"].sum())
-    assert area_under_curve(scored["probability"], scored["converted"]) > area_under_curve(by_channel, later["converted"])
+    baseline = area_under_curve(by_channel, later["converted"])
+    assert area_under_curve(scored["probability"], scored["converted"]) > baseline
     assert scored["probability"].mean() == pytest.approx(scored["converted"].mean(), abs=0.03)
 
     runs = warehouse.root / "outputs" / "session_conversion_model"
@@ -185,7 +192,9 @@ def test_the_media_mix_recovers_a_planted_effect(landing):
     )
     accounts = {"google_ads_customer_id": "1", "meta_account_id": "1", "linkedin_account_id": "1"}
     landing.add("sync_registry", *(entry(client, **accounts) for client in ("shop", "silent", "new", "no_site")))
-    landing.add("property_registry", *(entry(client, project="p", dataset=client) for client in ("shop", "silent", "new")))
+    landing.add(
+        "property_registry", *(entry(client, project="p", dataset=client) for client in ("shop", "silent", "new"))
+    )
 
     fits = landing.run(clients.media_mix_model).toPandas().set_index(["client_key", "platform"])
     assert set(fits.index.get_level_values("client_key")) == {"shop", "silent"}

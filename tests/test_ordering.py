@@ -6,9 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.operators import ordering
-from spendloom.operators.ordering import OrderedGroups, numbered
-from spendloom.operators.picking import best_tier, first_filled
+from spendloom.primitives import ordering
+from spendloom.primitives.ordering import OrderedGroups, numbered
+from spendloom.primitives.picking import best_tier, first_filled
 from tests.rows import values
 
 
@@ -23,7 +23,9 @@ def skewed_rows(count):
     """A third of the rows share one group, and a third of all names are null."""
     chance = random.Random(1)
     groups = ["hot" if number % 3 == 0 else str(chance.randrange(60)) for number in range(count)]
-    return [(group, chance.choice([None, "a", "B"]), number, chance.randrange(3)) for number, group in enumerate(groups)]
+    return [
+        (group, chance.choice([None, "a", "B"]), number, chance.randrange(3)) for number, group in enumerate(groups)
+    ]
 
 
 def test_totals_positions_and_neighbours_match_a_plain_sort(spark, sliced):

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spendloom.jobs import all_jobs
-from spendloom.operators import components, ordering
 from spendloom.plain_sql import has_plain_sql
+from spendloom.primitives import components, ordering
 from tests.compare import differences, plan_of, run_plain_sql
 from tests.scramble import scramble
 

@@ -76,7 +76,9 @@ def test_linkedin_dates_and_the_conversion_gate(landing):
         linkedin_row(3, dateRange={"start": leap_day | {"day": 30}, **leap_day}),
     ]
     landing.add("report_pages", page("linkedin", rows), page("linkedin", rows[:1], conversions_supported=False))
-    result = values(landing.run(ingest.linkedin_analytics_rows), "spend", "conversions", "conversion_value", "metric_date")
+    result = values(
+        landing.run(ingest.linkedin_analytics_rows), "spend", "conversions", "conversion_value", "metric_date"
+    )
     assert [(*row[:3], str(row[3])) for row in result] == [
         (1, 0, 0, "2024-02-29"),
         (1, 3, 5, "2024-02-29"),

@@ -27,7 +27,9 @@ def test_a_selection_of_pulls_reaches_the_scan_and_each_body_is_parsed_once(spar
     selection = pulls.Selection(["meta", "linkedin"], ["campaign"], [MONTH])
     typed = pulls.assemble_pulls(read_table(spark, data_dir, "report_pages"), selection).pages
     pushed = scan_of(typed, "report_pages")["PushedFilters"]
-    assert all(part in pushed for part in ("In(platform", "EqualTo(resource,campaign)", "EqualTo(range_start,2024-02-15)"))
+    assert all(
+        part in pushed for part in ("In(platform", "EqualTo(resource,campaign)", "EqualTo(range_start,2024-02-15)")
+    )
     assert plan_of(typed).count("parseJson") == 1
 
 
@@ -45,7 +47,9 @@ def test_a_callers_parameters_reach_the_scan(spark, data_dir):
 def test_reads_of_stored_tables_skip_other_partitions(spark, data_dir, warehouse):
     sync.ga4_warehouse_sync(spark, data_dir, warehouse_dir=warehouse.root.path)
     page = warehouse_reads.warehouse_metrics_page(spark, data_dir, source="Meta", warehouse_dir=warehouse.root.path)
-    assert re.search(r"metric_week#\d+ >= 2024-02-12.*source#\d+ = meta", scan_of(page, "metrics_daily")["PartitionFilters"])
+    assert re.search(
+        r"metric_week#\d+ >= 2024-02-12.*source#\d+ = meta", scan_of(page, "metrics_daily")["PartitionFilters"]
+    )
     assert "TakeOrderedAndProject" in plan_of(page)
     audit = web.load_event_shards(spark, data_dir, warehouse_dir=warehouse.root.path)
     assert ">= 20240215" in scan_of(audit, "events")["PartitionFilters"]

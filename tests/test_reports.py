@@ -59,7 +59,9 @@ def test_a_google_search_understands_date_presets(landing):
 
 
 def test_meta_totals_are_the_accounts_own_and_ties_keep_their_arrival(landing, warehouse):
-    campaigns = [{"campaign_id": name, "spend": spend} for name, spend in [("z", "1"), ("b", "2"), ("a", "1"), ("b", "3")]]
+    campaigns = [
+        {"campaign_id": name, "spend": spend} for name, spend in [("z", "1"), ("b", "2"), ("a", "1"), ("b", "3")]
+    ]
     landing.add(
         "report_pages",
         page("meta", [{"spend": "20"}, {"spend": "99"}], "account"),
@@ -109,7 +111,9 @@ def test_a_linkedin_row_counts_in_full_for_each_campaign_it_names(landing):
     )
     landing.add(
         "linkedin_responses",
-        response("campaign", "9", {"name": "Nine", "campaignGroup": "urn:li:group:", "campaignGroupUrn": "urn:li:group:50"}),
+        response(
+            "campaign", "9", {"name": "Nine", "campaignGroup": "urn:li:group:", "campaignGroupUrn": "urn:li:group:50"}
+        ),
         response("group_batch", None, {"results": {"50": {"name": "Fifty"}}}),
         response("campaign", "10", {"name": "Another account's"}, account_id="2"),
     )
@@ -130,7 +134,9 @@ def test_campaigns_are_rolled_up_when_no_group_is_reported(landing):
         page("linkedin", campaigns, "campaign"),
         *(page("linkedin", [], level, account_id="2") for level in ("account", "campaign_group")),
     )
-    landing.add("linkedin_responses", *(response("campaign", key, {"campaignGroup": "urn:li:group:50"}) for key in "12"))
+    landing.add(
+        "linkedin_responses", *(response("campaign", key, {"campaignGroup": "urn:li:group:50"}) for key in "12")
+    )
     assert values(landing.run(linkedin.linkedin_group_report), "position", "id", "spend", "child_count") == [
         (0, "1", 20, 2),
         (1, "3", 5, None),
@@ -166,7 +172,9 @@ def test_each_account_takes_its_groups_from_the_first_source_with_any(landing):
         search("none", "global_account", {"id": 5}),
         search("shared", "account", status="error"),
         search("shared", "global_account", {"name": "no id"}),
-        search("shared", "global_all", {"id": 6, "account": "urn:li:sponsoredAccount:shared"}, {"id": 7, "account": "9"}),
+        search(
+            "shared", "global_all", {"id": 6, "account": "urn:li:sponsoredAccount:shared"}, {"id": 7, "account": "9"}
+        ),
     )
     assert values(landing.run(linkedin.linkedin_group_directory), "account_id", "origin", "id") == [
         ("reported", "report_90", "2"),

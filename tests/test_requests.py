@@ -44,7 +44,9 @@ def test_the_latest_response_is_kept_even_if_it_expires_sooner(landing, warehous
 
 
 def test_unknown_presets_fall_back_unless_strict(landing):
-    landing.add("service_requests", *(request("r", {"date_range": preset}) for preset in (None, "soon")), request("r", {}))
+    landing.add(
+        "service_requests", *(request("r", {"date_range": preset}) for preset in (None, "soon")), request("r", {})
+    )
     assert values(landing.run(requests.resolve_date_presets), "known", "preset") == [
         (False, "LAST_30_DAYS"),
         (True, "LAST_30_DAYS"),
@@ -55,7 +57,9 @@ def test_unknown_presets_fall_back_unless_strict(landing):
 
 def test_an_empty_property_registry_offers_only_the_default_target(landing):
     landing.add("property_registry", entry("incomplete", project="p", dataset="''"))
-    landing.add("service_requests", request("ga4.sync", {"client_key": "default"}), request("ga4.sync", {"account_id": "9"}))
+    landing.add(
+        "service_requests", request("ga4.sync", {"client_key": "default"}), request("ga4.sync", {"account_id": "9"})
+    )
     assert values(landing.run(registries.event_property_targets), "client_key", "entry_no") == [("default", None)]
     assert values(landing.run(registries.resolve_event_targets), "resolved_by", "account_id") == [
         ("default", "814142135"),
@@ -96,7 +100,8 @@ def test_a_logged_read_gets_the_same_page_as_a_direct_one(small_warehouse, filte
     small_warehouse.add("service_requests", request("warehouse.metrics", everything | filters))
     logged = small_warehouse.run(warehouse_reads.warehouse_metrics_reads)
     assert values(logged, "position", "spend") == list(enumerate(spends, start=1))
-    assert [row.spend for row in small_warehouse.run(warehouse_reads.warehouse_metrics_page, **filters).collect()] == spends
+    direct = small_warehouse.run(warehouse_reads.warehouse_metrics_page, **filters)
+    assert [row.spend for row in direct.collect()] == spends
 
 
 def test_reads_with_unusable_dates_are_rejected(small_warehouse, warehouse):

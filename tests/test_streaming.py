@@ -84,7 +84,9 @@ def test_a_pull_that_an_extra_page_spoils_gives_its_days_back(landing, arrive):
 
 def test_a_late_event_merges_the_sessions_on_either_side_of_midnight(arrive):
     def sessions_after(*events):
-        return values(arrive(web_sessions.stream_web_sessions, "web_events", *events), "started_at", "ended_at", "events")
+        return values(
+            arrive(web_sessions.stream_web_sessions, "web_events", *events), "started_at", "ended_at", "events"
+        )
 
     evening, morning = at(9, 23, 40), at(10, 0, 40)
     first, last = event("page_view", evening), event("page_view", morning)

@@ -60,7 +60,8 @@ def test_a_sync_can_be_limited_to_one_account_and_preset(landing):
 
 
 @pytest.mark.parametrize(
-    "job", [sync.linkedin_warehouse_sync, sync.ga4_warehouse_sync, sync.unified_daily_series, destinations.sync_all_clients]
+    "job",
+    [sync.linkedin_warehouse_sync, sync.ga4_warehouse_sync, sync.unified_daily_series, destinations.sync_all_clients],
 )
 def test_unknown_presets_are_rejected(landing, job):
     with pytest.raises(ValueError, match="YESTERDAY"):
@@ -68,7 +69,11 @@ def test_unknown_presets_are_rejected(landing, job):
 
 
 def test_a_site_sync_finds_its_target_by_slug_or_by_name(landing):
-    landing.add("property_registry", entry("Shop", project="p", dataset="analytics_007"), entry("idle", project="q", dataset="d"))
+    landing.add(
+        "property_registry",
+        entry("Shop", project="p", dataset="analytics_007"),
+        entry("idle", project="q", dataset="d"),
+    )
     names = ["session_start"] * 2 + ["page_view"] * 3 + ["form_submit", "scroll", "Page_View"]
     intraday = event("page_view", at(15), table_suffix="intraday_20240315")
     landing.add("web_events", intraday, *(event(name, at(15)) for name in names))

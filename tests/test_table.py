@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from spendloom.storage import scratch
+from spendloom.primitives import scratch
 from spendloom.storage.table import Table, TableSpec
 from tests.rows import values
 
@@ -89,7 +89,8 @@ def test_a_stop_between_dropping_and_moving_a_partition_loses_nothing(table, fra
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_overwrite", stop_half_way)
         table.upsert(frame(("a", "01", 9)))
-    assert values(table.read()) == [("a", "02", 3)]
+    assert {path.parent.name for path in data_files(table) if "_journal" not in path.parts} == {"day=02"}
+    assert values(table.read()) == [("a", "01", 9), ("a", "02", 3), ("b", "01", 2)]
 
     table.upsert(frame(("a", "01", 10)))
     table.upsert(frame(("a", "02", 11)))
