@@ -7,6 +7,7 @@ from spendloom.functions.dates import leading_date
 from spendloom.functions.ids import clean_account
 from spendloom.functions.measures import AMOUNT, MEASURES, or_zero, zero_filled
 from spendloom.functions.text import first_non_empty, folded, non_empty
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import stacked
 from spendloom.settings import SOURCES
 
@@ -60,12 +61,12 @@ def judged_batches(rows: DataFrame) -> DataFrame:
 def storable_rows(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The dated rows of accepted batches, each synced when it was received."""
     dated = rows.where(F.col("verdict") == "ok").withColumn("synced_at", F.col("received_at"))
-    return dated.join(batches.where("accepted").select(*BATCH_ORDER), "batch_id")
+    return join_summary(dated, batches.where("accepted").select(*BATCH_ORDER), ["batch_id"])
 
 
 def rejected_rows(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """All rows of rejected batches, with the batch's reason."""
-    return rows.join(batches.where("NOT accepted").select("batch_id", "reason"), "batch_id")
+    return join_summary(rows, batches.where("NOT accepted").select("batch_id", "reason"), ["batch_id"])
 
 
 def merge_counts(storable: DataFrame, batches: DataFrame, stored_keys: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from spendloom.operators import daily, linkedin_reports, meta_reports
 from spendloom.operators.directories import PLATFORM_ACCOUNT
 from spendloom.operators.reports import available_reports
 from spendloom.operators.trends import paid
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import labelled_stack
 from spendloom.sources.pulls import Pulls, Selection
 
@@ -29,7 +30,7 @@ def channel_dashboard(accounts: DataFrame, metrics: DataFrame, days: DateRange)
     """Each client's totals and efficiency per platform, and across them as platform 'all'."""
     totals = _paid_days(metrics, days).groupBy(*PLATFORM_ACCOUNT).agg(*sums())
     rows = (
-        accounts.join(totals, list(PLATFORM_ACCOUNT), "left")
+        join_summary(accounts, totals, PLATFORM_ACCOUNT, "left")
         .groupingSets([["client_key", "platform"], ["client_key"]], "client_key", "platform")
         .agg(*sums())
         .select("client_key", F.coalesce("platform", F.lit("all")).alias("platform"), *zero_filled())
@@ -112,7 +113,7 @@ def costliest_campaigns(accounts: DataFrame, campaigns: DataFrame, top: int) ->
         by_spend = Window.partitionBy(*group).orderBy(F.desc("spend"), "platform", "campaign_id")
         return rows.withColumn("position", F.row_number().over(by_spend)).where(F.col("position") <= top)
 
-    candidates = leading(campaigns, *PLATFORM_ACCOUNT).join(accounts, list(PLATFORM_ACCOUNT))
+    candidates = join_summary(accounts, leading(campaigns, *PLATFORM_ACCOUNT), PLATFORM_ACCOUNT)
     return leading(candidates, "client_key").select(
         "client_key", F.col("position").cast("bigint"), "platform", "campaign_id", "campaign_name", *DELIVERY_MEASURES
     )

@@ -8,6 +8,7 @@ from spendloom.functions.measures import or_zero
 from spendloom.functions.meta import account_status_label
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import first_non_empty, or_empty, resource_tail
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import first_per_key, stacked
 from spendloom.settings import AD_SOURCES
 
@@ -83,7 +84,7 @@ def account_spellings(rows: DataFrame) -> DataFrame:
         .withColumn("account_id", clean_account("platform", "raw_id"))
     )
     counts = spellings.groupBy(*PLATFORM_ACCOUNT).agg(F.count("*").alias("spellings"))
-    return spellings.join(counts, list(PLATFORM_ACCOUNT)).select(
+    return join_summary(spellings, counts, PLATFORM_ACCOUNT).select(
         "platform", "raw_id", "account_id", api_account(*PLATFORM_ACCOUNT).alias("api_id"), "spellings"
     )
 

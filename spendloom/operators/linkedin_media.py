@@ -10,6 +10,7 @@ from spendloom.functions.measures import DELIVERY_MEASURES, click_rate, or_zero
 from spendloom.functions.presets import resolve_preset
 from spendloom.functions.text import or_empty, tail
 from spendloom.operators.linkedin_reports import with_record
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 from spendloom.sources import linkedin_responses as answers
@@ -53,7 +54,7 @@ def creatives(listings: DataFrame, lookups: DataFrame, recent: Pulls) -> DataFra
     looked_up = answers.looked_up(lookups).join(seen, ["account_id", "entity_key"])
     return (
         stacked(
-            listings.join(with_listing, "account_id", "left_semi").withColumn("origin", F.lit("listing")),
+            join_summary(listings, with_listing, ["account_id"], "left_semi").withColumn("origin", F.lit("listing")),
             looked_up.withColumns({"origin": F.lit("analytics"), "seen_as": F.col("entity_key")}),
         )
         .select("account_id", "origin", *LISTING_ORDER, "creative.*")
@@ -89,8 +90,8 @@ def media_inventory(listed: DataFrame, responses: DataFrame, records: DataFrame,
         stacked(listed.where(has_media), _with_post_media(showing_posts, posts))
         .withColumn("urn", F.explode(shown))
         .withColumn("media_type", media_type("urn"))
-        .join(answers.media_assets(responses), ["account_id", "media_type", "urn"], "left")
     )
+    media = join_summary(media, answers.media_assets(responses), ["account_id", "media_type", "urn"], "left")
     is_video, download = F.col("media_type") == "video", F.col("download_url")
     return with_record(media, records, "campaign", "campaign_id", campaign_name="name").select(
         "account_id",

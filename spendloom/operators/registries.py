@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.ids import clean_account, property_account
 from spendloom.functions.text import first_non_empty, folded, non_empty, or_empty, tidied
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import last_per_key
 from spendloom.settings import DEFAULT_DATASETS, DEFAULT_EVENT_DATASET, DEFAULT_PROJECT
 
@@ -125,8 +126,7 @@ def with_event_target(asked: DataFrame, registry: DataFrame) -> DataFrame:
         "bq_dataset_id": tidied(dataset),
     }
     return (
-        asked.withColumns(cleaned)
-        .join(registered, "client_key", "left")
+        join_summary(asked.withColumns(cleaned), registered, ["client_key"], "left")
         .withColumn("resolved_by", resolved_by)
         .withColumn("target", target)
         .select(*(name for name in asked.columns if name not in EVENT_TARGET_ARGUMENTS), "resolved_by", "target.*")
@@ -137,8 +137,8 @@ def named_event_target(
     registry: DataFrame, client_key: str | None, project: str | None, dataset: str | None, account_id: str | None
 ) -> DataFrame:
     """The one event target that a caller's arguments mean. An unknown slug raises ValueError."""
-    schema = ", ".join(f"{name} string" for name in EVENT_TARGET_ARGUMENTS)
-    asked = registry.sparkSession.createDataFrame([(client_key, project, dataset, account_id)], schema)
+    arguments = (F.lit(value).cast("string") for value in (client_key, project, dataset, account_id))
+    asked = registry.sparkSession.range(1).select(*arguments).toDF(*EVENT_TARGET_ARGUMENTS)
     target = with_event_target(asked, registry).where("resolved_by != 'unknown_client'")
     if target.isEmpty():
         raise ValueError(f"No web property is registered for the client {client_key!r}")

@@ -7,6 +7,7 @@ from spendloom.functions.ids import clean_account
 from spendloom.functions.measures import DELIVERY_MEASURES, or_zero, sums
 from spendloom.functions.presets import DEFAULT_PRESET, PRESETS, preset_bounds, preset_name
 from spendloom.functions.text import or_empty, tail, trimmed
+from spendloom.primitives.joins import join_summary
 from spendloom.sources.pulls import REPORT
 from spendloom.sources.requests import argument
 
@@ -46,13 +47,7 @@ def filtered_totals(requests: DataFrame, reports: DataFrame, children: DataFrame
     )
     outcome = F.when(~F.col("known") | (F.col("account_id") == ""), "invalid").when(F.col("has_pull"), "ok")
     is_ok = F.col("outcome") == "ok"
-    return (
-        asked.join(reports.select(*report, F.lit(True).alias("has_pull")), report, "left")
-        .join(totals, [*report, "filter"], "left")
-        .withColumn("outcome", outcome.otherwise("no_data"))
-        .select(
-            "request_id",
-            "outcome",
-            *(F.when(is_ok, or_zero(name)).alias(name) for name in ("child_count", *DELIVERY_MEASURES)),
-        )
-    )
+    figures = (F.when(is_ok, or_zero(name)).alias(name) for name in ("child_count", *DELIVERY_MEASURES))
+    asked = asked.join(reports.select(*report, F.lit(True).alias("has_pull")), report, "left")
+    answers = join_summary(asked, totals, [*report, "filter"], "left")
+    return answers.withColumn("outcome", outcome.otherwise("no_data")).select("request_id", "outcome", *figures)

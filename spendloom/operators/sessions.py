@@ -68,6 +68,16 @@ def session_counts(events: DataFrame) -> DataFrame:
     return _sessions(_session_slots(events, *_counts()), *sums(SESSION_COUNTS))
 
 
+def joined_sessions(pieces: DataFrame) -> DataFrame:
+    """Join `session_counts` of different events into those of all of them, where they overlap or lie close enough."""
+    in_time = Window.partitionBy(*VISITOR).orderBy("started_at")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= seconds_after(latest_end, TIMEOUT_SECONDS)
+    opened = pieces.withColumn("opens_session", ~continues.eqNullSafe(True))
+    return _sessions(opened.withColumn("session", F.count_if("opens_session").over(so_far)), *sums(SESSION_COUNTS))
+
+
 def _with_traits(events: DataFrame) -> DataFrame:
     landing_page = F.when(event.is_named("page_view"), event.page())
     return identified_events(events).withColumns({"channel": event.channel(), "landing_page": landing_page})

@@ -9,6 +9,7 @@ from spendloom.functions.dates import seconds_after
 from spendloom.functions.documents import canonical_json
 from spendloom.functions.evaluation import computed_once
 from spendloom.functions.measures import or_zero
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import last_per_key
 from spendloom.sources.requests import with_arguments
 
@@ -55,7 +56,7 @@ def answered_from(snapshots: DataFrame, fingerprinted: DataFrame, now: datetime)
         *(F.when(is_fresh, F.col(name)).alias(name) for name in ("response_json", "row_count")),
     )
     asked = fingerprinted.dropna(subset="request_key").select("request_id", *SNAPSHOT_KEY)
-    answers = asked.join(stored, list(SNAPSHOT_KEY), "left").fillna({"state": "missing"})
+    answers = join_summary(asked, stored, SNAPSHOT_KEY, "left").fillna({"state": "missing"})
     return answers.select("request_id", *stored.columns)
 
 

@@ -7,6 +7,7 @@ from spendloom.functions.ids import google_account
 from spendloom.functions.measures import TOTAL, click_rate, from_micros, or_zero
 from spendloom.functions.text import non_empty, or_empty, resource_tail
 from spendloom.functions.youtube import LINK_FORMATS, video_id, video_links
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.ordering import numbered
 from spendloom.primitives.picking import first_filled, labelled_stack, last_per_key
 
@@ -51,13 +52,14 @@ def _source_rows(media: DataFrame, account_assets: bool) -> DataFrame:
     video_ads = live.where((resource == "ad_group_ad") & (F.col("ad_group_ad.ad.type") == "VIDEO_AD")).select(
         "row_id", account, resource_tail("ad_group_ad.ad.video_ad.video.asset").alias("asset_id"), *ad_columns
     )
-    last_ads = last_per_key(video_ads.where("asset_id != ''"), ["account_id", "asset_id"], ["row_id"]).drop("row_id")
+    asset_key = ["account_id", "asset_id"]
+    last_ads = last_per_key(video_ads.where("asset_id != ''"), asset_key, ["row_id"]).drop("row_id")
     by_source = {
         "ad_group_ad_asset_view": links.select(
             *asset_columns, *ad_columns, field_type.alias("asset_field_type"), "metrics.*"
         ),
-        "video_ad": assets.select(*asset_columns, F.lit("VIDEO").alias("asset_field_type")).join(
-            last_ads, ["account_id", "asset_id"]
+        "video_ad": join_summary(
+            assets.select(*asset_columns, F.lit("VIDEO").alias("asset_field_type")), last_ads, asset_key
         ),
     }
     if account_assets:

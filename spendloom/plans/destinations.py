@@ -12,6 +12,7 @@ from spendloom.operators import daily
 from spendloom.operators.directories import PLATFORM_ACCOUNT
 from spendloom.operators.registries import client_targets, only_client
 from spendloom.plans import inputs
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.scratch import stage
 from spendloom.session import meanwhile
 from spendloom.settings import AD_SOURCES, AS_OF, ERROR_LENGTH
@@ -82,19 +83,15 @@ def sync_all_clients(
     route = [*PLATFORM_DESTINATION, "account_id"]
     totals = written.groupBy(route).agg(F.count("*").alias("days_synced"), F.sum("spend").alias("spend"))
     outcome = F.when(F.isnull("account_id"), "skipped").when(is_good(), "synced").otherwise("failed")
-    return (
-        targets.join(attempts, list(PLATFORM_ACCOUNT), "left")
-        .join(totals, route, "left")
-        .select(
-            "client_key",
-            "platform",
-            *DESTINATION,
-            "account_id",
-            outcome.alias("outcome"),
-            or_zero("days_synced").alias("days_synced"),
-            "spend",
-            F.when(outcome == "failed", F.left(failure_message(), F.lit(ERROR_LENGTH))).alias("error"),
-        )
+    return join_summary(targets.join(attempts, list(PLATFORM_ACCOUNT), "left"), totals, route, "left").select(
+        "client_key",
+        "platform",
+        *DESTINATION,
+        "account_id",
+        outcome.alias("outcome"),
+        or_zero("days_synced").alias("days_synced"),
+        "spend",
+        F.when(outcome == "failed", F.left(failure_message(), F.lit(ERROR_LENGTH))).alias("error"),
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.functions.ids import google_account
 from spendloom.functions.measures import MEASURES
@@ -13,6 +14,7 @@ from spendloom.operators import directories, google_reports, google_search
 from spendloom.operators.adhoc import queried
 from spendloom.operators.google_reports import ROW_FIELDS, SUMMARY_FIELDS
 from spendloom.plans import inputs
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.ordering import numbered
 from spendloom.primitives.scratch import stage
 from spendloom.settings import AS_OF
@@ -64,7 +66,7 @@ def google_summary_all(
     """
     selection = Selection(["google"], ["account"], [resolve_preset(preset, as_of, SUMMARY_PRESETS)])
     if customer_ids:
-        given = spark.createDataFrame([(customer_id,) for customer_id in customer_ids], "id string")
+        given = spark.range(1).select(F.explode(F.lit(list(customer_ids))).alias("id"))
         accounts = given.select(google_account("id").alias("account_id")).distinct()
     else:
         accounts = directories.accessible_google_accounts(read_table(spark, data_dir, "ad_accounts"))
@@ -94,7 +96,8 @@ def google_multi_account_search(
     requests = readable_requests(read_table(spark, data_dir, "service_requests"), "google_ads.search_many")
     searches = requests.withColumn("customer_ids", argument("customer_ids", "array<string>"))
     outcomes = stage(google_reports.search_outcomes(searches, pulls))
-    found = pulls.rows_of(outcomes.where("status = 'ok'").select("pull_id").distinct())
+    served = outcomes.where("status = 'ok'").select("pull_id").distinct()
+    found = join_summary(pulls.unjudged_rows(), served, ["pull_id"], "left_semi")
     rows = found.select("account_id", "arrival", *ROW_FIELDS, *MEASURES)
     Warehouse(spark, warehouse_dir).side_output("google_search_rows", rows)
     return outcomes.drop("pull_id")

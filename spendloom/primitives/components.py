@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 from spendloom.primitives.tasks import runs_in_tasks
@@ -38,7 +39,7 @@ def linked_members(pairs: DataFrame, scope: Sequence[str], member: str, tie: str
     alone = anchors.where(F.isnull("node")).withColumns(
         {"first_member": F.col(member), "members": F.lit(1), "ties": F.lit(0)}
     )
-    together = labelled.dropna(subset=member).join(summaries, [*scope, "node"])
+    together = join_summary(labelled.dropna(subset=member), summaries, [*scope, "node"])
     return stacked(together, alone).select(*scope, member, "first_member", "members", "ties")
 
 
@@ -52,8 +53,8 @@ def component_labels(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         large = links.groupBy(scope).count().where(F.col("count") > MAX_TASK_LINKS)
         if large.isEmpty():
             break
-        settled.append(links.join(large, scope, "left_anti"))
-        links = links.join(large, scope, "left_semi")
+        settled.append(join_summary(links, large, scope, "left_anti"))
+        links = join_summary(links, large, scope, "left_semi")
         steps.append(stage(_lowest_neighbours(links, scope, seed=len(steps))))
         links = _relabelled(_relabelled(links, "a", steps[-1], scope), "b", steps[-1], scope)
         links = links.select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

@@ -6,29 +6,30 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import seconds_after, utc_day
 from spendloom.functions.events import VISITOR, shard_date
 from spendloom.jobs import job
-from spendloom.operators.sessions import TIMEOUT_SECONDS, identified_events, session_counts
+from spendloom.operators.sessions import TIMEOUT_SECONDS, identified_events, joined_sessions, session_counts
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 from spendloom.settings import LOOK_BACK_DAYS
 from spendloom.sources.tables import stream_table
-from spendloom.storage.table import TableSpec
+from spendloom.storage.table import Table, TableSpec
 from spendloom.storage.warehouse import Warehouse
 from spendloom.streaming.runner import applied_to, run_streams
 
-# What sessions need to know of each event. `digest` stands for the whole row and so identifies exact copies.
+# What sessions need to know of each event. With the exact time, `digest` stands for the whole row.
 SESSION_EVENTS = TableSpec(
     "session_events",
     """project string, dataset string, user_pseudo_id string, event_timestamp timestamp, event_name string,
-    digest binary, event_day date, batch_id bigint""",
+    digest binary, table_suffix string, batch_id bigint""",
     key=(),
-    partition_by=("event_day", "batch_id"),
+    partition_by=("table_suffix", "batch_id"),
     cluster_by=VISITOR,
-    derived={"event_day": lambda: utc_day("event_timestamp")},
 )
+
+# `batch_id` is the last batch that changed a session.
 SESSIONS = TableSpec(
     "web_sessions",
     """project string, dataset string, user_pseudo_id string, started_at timestamp, ended_at timestamp, events bigint,
-    page_views bigint, conversions bigint, end_day date""",
+    page_views bigint, conversions bigint, batch_id bigint, end_day date""",
     key=(*VISITOR, "started_at"),
     partition_by=("end_day",),
     cluster_by=(*VISITOR, "started_at"),
@@ -37,39 +38,45 @@ SESSIONS = TableSpec(
 
 
 def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """Log one batch of events and rebuild each of its visitors' sessions from the first that the batch can touch.
+    """Form sessions from the batch's new events and join them to the stored sessions that they touch.
 
-    Only the days from there on are read, and rebuilding from the log gives the same sessions however often it runs.
+    A copy lies in the same shard as its original, so of earlier events only the digests of these shards are read.
     """
     log, sessions = warehouse.table(SESSION_EVENTS), warehouse.table(SESSIONS)
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 224))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*events.drop("event_timestamp").columns)), 224))
     log.load_partitions(events.withColumns({"digest": digest, "batch_id": F.lit(batch_id)}))
-    sessions.recover()
-    if sessions.is_empty():
-        sessions.load_partitions(_sessions_of(log.read()))
-        return
+    logged = log.read()
+    arrived, earlier = logged.where(F.col("batch_id") == batch_id), logged.where(F.col("batch_id") < batch_id)
 
-    visitor = list(VISITOR)
-    arrived = log.read(F.col("batch_id") == batch_id)
-    news = stage(arrived.groupBy(visitor).agg(F.min("event_timestamp").alias("since")))
-    reach = seconds_after("since", -TIMEOUT_SECONDS)
-    (first_end_day,) = news.agg(F.min(utc_day(reach))).first()
-    if first_end_day is None:
+    def pieces_of(new_events: DataFrame) -> DataFrame:
+        return session_counts(new_events.distinct()).withColumn("batch_id", F.lit(batch_id))
+
+    if batch_id == 0 or earlier.isEmpty():
+        sessions.load_partitions(pieces_of(arrived))
         return
-    recent = sessions.read(F.col("end_day") >= first_end_day)
-    stale = stage(recent.join(news, visitor).where(F.col("ended_at") >= reach).select(*SESSIONS.key, "ended_at"))
-    starts = stacked(news, stale.withColumnRenamed("started_at", "since"))
-    (first_event_day,) = starts.agg(F.min(utc_day("since"))).first()
-    affected = (
-        log.read(F.col("event_day") >= first_event_day)
-        .join(starts.groupBy(visitor).agg(F.min("since").alias("since")), visitor)
-        .where("event_timestamp >= since")
-    )
-    sessions.replace(_sessions_of(affected), scope=stale)
+    shards = F.col("table_suffix").between(*arrived.agg(F.min("table_suffix"), F.max("table_suffix")).first())
+    unseen = arrived.join(earlier.where(shards), ["digest", "event_timestamp"], "left_anti")
+    _add_pieces(sessions, stage(pieces_of(unseen)), batch_id)
 
 
-def _sessions_of(logged: DataFrame) -> DataFrame:
-    return session_counts(logged.select(*VISITOR, "event_timestamp", "event_name", "digest").distinct())
+def _add_pieces(sessions: Table, pieces: DataFrame, batch_id: int) -> None:
+    """Merge one batch's partial sessions into the table, unless a run that stopped afterwards has done so."""
+    sessions.recover()
+    reach = pieces.groupBy(*VISITOR).agg(
+        seconds_after(F.min("started_at"), -TIMEOUT_SECONDS).alias("reach_start"),
+        seconds_after(F.max("ended_at"), TIMEOUT_SECONDS).alias("reach_end"),
+    )
+    (first_day,) = reach.agg(F.min(utc_day("reach_start"))).first()
+    if first_day is None:
+        return
+    near = stage(
+        sessions.read(F.col("end_day") >= first_day)
+        .join(reach, list(VISITOR))
+        .where("ended_at >= reach_start AND started_at <= reach_end")
+    )
+    if near.where(F.col("batch_id") == batch_id).isEmpty():
+        merged = joined_sessions(stacked(near, pieces)).withColumn("batch_id", F.lit(batch_id))
+        sessions.replace(merged, scope=near.select(*SESSIONS.key, "ended_at"))
 
 
 @job
@@ -90,4 +97,4 @@ def stream_web_sessions(
     events = identified_events(stream_table(spark, data_dir, "web_events", files_per_batch))
     in_time = F.datediff(shard_date(), utc_day("event_timestamp")) < LOOK_BACK_DAYS
     run_streams(warehouse, every, web_sessions=applied_to(warehouse, events.where(in_time), update_sessions))
-    return warehouse.table(SESSIONS).read()
+    return warehouse.table(SESSIONS).read().drop("batch_id")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spendloom.plans import adhoc, clients, sync, warehouse_reads, web
+from spendloom.primitives.joins import join_summary
 from spendloom.sources import pulls
 from spendloom.sources.tables import read_table
 from tests.compare import plan_of
@@ -57,3 +58,15 @@ def test_reads_of_stored_tables_skip_other_partitions(spark, data_dir, warehouse
 
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir):
     assert plan_of(clients.top_campaigns_per_client(spark, data_dir)).count("row_number(), 5, Partial") == 2
+
+
+def test_a_hot_key_is_split_when_it_is_joined_to_its_summary(spark):
+    # With these settings a few thousand rows count as too many to broadcast, and as skewed.
+    small_cluster = spark.newSession()
+    small_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        small_cluster.conf.set(f"spark.sql.adaptive.{size}", "1k")
+    rows = small_cluster.range(20_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, -1) AS key", "md5(string(id))")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)

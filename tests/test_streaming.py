@@ -96,6 +96,17 @@ def test_a_late_event_merges_the_sessions_on_either_side_of_midnight(arrive):
     assert sessions_after(bridge | {"table_suffix": "20240316"}, first) == [(evening, morning, 3)]
 
 
+def test_late_events_within_and_before_a_long_session_add_to_it(arrive):
+    visit = [event("page_view", at(9, 23, minutes)) for minutes in range(0, 150, 25)]
+    arrive(web_sessions.stream_web_sessions, "web_events", *visit, event("page_view", at(10, 9)))
+    late = [event("purchase", at(9, 23, minutes)) for minutes in (-30, 10, 70)]
+    result = arrive(web_sessions.stream_web_sessions, "web_events", *late, visit[0] | {"user_id": "not a copy"})
+    assert values(result, "started_at", "ended_at", "events", "conversions") == [
+        (at(9, 22, 30), at(10, 1, 5), 10, 3),
+        (at(10, 9), at(10, 9), 1, 0),
+    ]
+
+
 def test_late_and_undated_events_are_set_aside(warehouse, arrive):
     on_time, late = (event("page_view", at(1), table_suffix=shard) for shard in ("20240307", "20240308"))
     undated = event("page_view", at(1), event_date="2024-03-01")
