@@ -61,7 +61,7 @@ def spend_and_outcomes(
         {"clicks": "sessions", "conversions": "site_conversions"}
     )
     return (
-        properties.join(targets, "client_key", "left_semi")
+        properties.join(targets.select("client_key").distinct(), "client_key")
         .select("client_key", *PROPERTY, F.explode(days.days()).alias("metric_date"))
         .join(traffic, [*PROPERTY, "metric_date"], "left")
         .join(delivery, ["client_key", "metric_date"], "left")

@@ -23,9 +23,10 @@ ORIGINS = (*(f"report_{days}" for days in LOOK_BACK_DAYS), "discovered", *OWN_SC
 GROUP_COLUMNS = ("id", "name", "status", *SCHEDULE)
 
 
-def look_back(as_of: date, *resources: str) -> Selection:
+def look_back(as_of: date, *resources: str, account_id: str | None = None) -> Selection:
     """The LinkedIn pulls in which groups are sought."""
-    return Selection(["linkedin"], resources, [resolve_preset(f"LAST_{days}_DAYS", as_of) for days in LOOK_BACK_DAYS])
+    ranges = [resolve_preset(f"LAST_{days}_DAYS", as_of) for days in LOOK_BACK_DAYS]
+    return Selection(["linkedin"], resources, ranges, accounts=account_id)
 
 
 def search_rows(searches: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ LISTING_ORDER = ("seen_as", "response_id", "place")
 INVENTORY_ORDER = ("campaign_name", "creative_name", "creative_id", *LISTING_ORDER, "urn")
 
 
-def recent_delivery(as_of: date) -> Selection:
+def recent_delivery(as_of: date, account_id: str | None = None) -> Selection:
     """The pulls that reveal an account's creatives when its listing fails."""
-    return Selection(["linkedin"], ["creative"], [resolve_preset("LAST_180_DAYS", as_of)])
+    return Selection(["linkedin"], ["creative"], [resolve_preset("LAST_180_DAYS", as_of)], accounts=account_id)
 
 
 def response_media(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that create and fill the tables which each client's registry entry names."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,8 @@ def sync_all_clients(
         raise ValueError("The client registry is empty")
     if client_key and client_key.strip():
         targets = only_client(targets, client_key)
+        accounts = [target.account_id for target in targets.take(len(AD_SOURCES)) if target.account_id]
+        selection = replace(selection, accounts=accounts)
 
     warehouse = Warehouse(spark, warehouse_dir)
     with meanwhile(warehouse.ensure_layout, targets):

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendloom.functions.ids import clean_account
 from spendloom.functions.presets import DateRange
 from spendloom.operators import registries
 from spendloom.sources.linkedin_responses import entity_records
@@ -38,6 +40,13 @@ def landed_pulls(spark: SparkSession, data_dir: str, *selections: Selection, fie
     return assemble_pulls(read_table(spark, data_dir, "report_pages"), *selections, fields=fields)
 
 
+def of_account(rows: DataFrame, platform: str, account_id: str | None) -> DataFrame:
+    """A platform's landed rows for one account, however either side spells it; all rows if none is given."""
+    if not account_id:
+        return rows
+    return rows.where(clean_account(F.lit(platform), "account_id") == clean_account(F.lit(platform), F.lit(account_id)))
+
+
 def linkedin_records(spark: SparkSession, data_dir: str, *kinds: str, schedules: bool = False) -> DataFrame:
     """The current LinkedIn records of the given kinds."""
     return entity_records(read_table(spark, data_dir, "linkedin_responses"), kinds, schedules)

@@ -140,16 +140,19 @@ def linkedin_discovered_groups(spark: SparkSession, data_dir: str, *, as_of: dat
 
 
 @job
-def linkedin_group_directory(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def linkedin_group_directory(
+    spark: SparkSession, data_dir: str, *, account_id: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Name each LinkedIn account's campaign groups, although no single call lists them reliably.
 
     Reports, discovery and searches are tried in turn, and `origin` names the first that gave the account any groups.
     They are numbered by name.
     """
-    selection = linkedin_groups.look_back(as_of, "account", *_UPPER_LEVELS)
+    selection = linkedin_groups.look_back(as_of, "account", *_UPPER_LEVELS, account_id=account_id)
+    responses = inputs.of_account(read_table(spark, data_dir, "linkedin_responses"), "linkedin", account_id)
     with (
-        meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS, schedules=True)) as records,
-        meanwhile(stage, group_searches(read_table(spark, data_dir, "linkedin_responses"))) as searches,
+        meanwhile(stage, entity_records(responses, _UPPER_LEVELS)) as records,
+        meanwhile(stage, group_searches(responses)) as searches,
     ):
         pulls = inputs.landed_pulls(spark, data_dir, selection, fields=PIVOT_FIELDS)
     return linkedin_groups.group_directory(pulls, records.result(), searches.result())

@@ -14,7 +14,7 @@ from spendloom.primitives.ordering import numbered
 from spendloom.primitives.scratch import stage
 from spendloom.session import meanwhile
 from spendloom.settings import AS_OF
-from spendloom.sources.linkedin_responses import creative_answers, listed_creatives
+from spendloom.sources.linkedin_responses import creative_answers, entity_records, listed_creatives
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
 
@@ -39,14 +39,20 @@ def youtube_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def youtube_inventory(
-    spark: SparkSession, data_dir: str, *, account_assets: bool = True, metrics: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    account_id: str | None = None,
+    account_assets: bool = True,
+    metrics: bool = True,
 ) -> DataFrame:
     """Take stock of each Google account's YouTube videos and the ads that show them.
 
     One row per source, ad, asset and video, numbered by campaign, ad group and ad, with links. The account's own assets
     and the metrics can be left out.
     """
-    return youtube.inventory(read_table(spark, data_dir, "google_media"), account_assets, metrics)
+    media = inputs.of_account(read_table(spark, data_dir, "google_media"), "google", account_id)
+    return youtube.inventory(media, account_assets, metrics)
 
 
 @job
@@ -70,7 +76,12 @@ def meta_creative_media(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def meta_video_inventory(
-    spark: SparkSession, data_dir: str, *, videos_only: bool = True, campaign_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    account_id: str | None = None,
+    campaign_id: str | None = None,
+    videos_only: bool = True,
 ) -> DataFrame:
     """Take stock of the videos in each Meta account's live ads, optionally within one campaign.
 
@@ -78,15 +89,17 @@ def meta_video_inventory(
     that show an image have a row too.
     """
     ads, videos = (read_table(spark, data_dir, name) for name in ("meta_ads", "meta_videos"))
-    media = meta_media.media_inventory(ads, videos, videos_only, campaign_id)
+    media = meta_media.media_inventory(inputs.of_account(ads, "meta", account_id), videos, videos_only, campaign_id)
     columns = ("account_id", "position", "source", *meta_media.AD_COLUMNS, *meta_media.MEDIA_COLUMNS)
     return numbered(media, ["account_id"], meta_media.INVENTORY_ORDER).select(*columns)
 
 
 @job
-def meta_media_inventory(spark: SparkSession, data_dir: str, *, campaign_id: str | None = None) -> DataFrame:
+def meta_media_inventory(
+    spark: SparkSession, data_dir: str, *, account_id: str | None = None, campaign_id: str | None = None
+) -> DataFrame:
     """Take stock of both videos and images in Meta ads: `meta_video_inventory` with `videos_only` off."""
-    return meta_video_inventory(spark, data_dir, videos_only=False, campaign_id=campaign_id)
+    return meta_video_inventory(spark, data_dir, account_id=account_id, campaign_id=campaign_id, videos_only=False)
 
 
 @job
@@ -98,19 +111,21 @@ def meta_video_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta_media.video_families(read_table(spark, data_dir, "meta_ads"))
 
 
-def _linkedin_creatives(spark: SparkSession, data_dir: str, as_of: date, media: bool) -> DataFrame:
-    responses = read_table(spark, data_dir, "linkedin_responses")
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "linkedin_responses")
+
+
+def _linkedin_creatives(responses: DataFrame, data_dir: str, recent: Selection, media: bool) -> DataFrame:
     with meanwhile(stage, listed_creatives(responses, media)) as listings:
-        recent = inputs.landed_pulls(spark, data_dir, linkedin_media.recent_delivery(as_of), fields=PIVOT_FIELDS)
-    return linkedin_media.creatives(listings.result(), creative_answers(responses, media), recent)
+        pulls = inputs.landed_pulls(responses.sparkSession, data_dir, recent, fields=PIVOT_FIELDS)
+    return linkedin_media.creatives(listings.result(), creative_answers(responses, media), pulls)
 
 
 def _linkedin_media(
-    spark: SparkSession, data_dir: str, as_of: date, videos_only: bool = True, campaign_id: str | None = None
+    responses: DataFrame, data_dir: str, recent: Selection, videos_only: bool = True, campaign_id: str | None = None
 ) -> DataFrame:
-    creatives = linkedin_reports.of_campaign(_linkedin_creatives(spark, data_dir, as_of, media=True), campaign_id)
-    responses = read_table(spark, data_dir, "linkedin_responses")
-    campaigns = inputs.linkedin_records(spark, data_dir, "campaign")
+    creatives = linkedin_reports.of_campaign(_linkedin_creatives(responses, data_dir, recent, media=True), campaign_id)
+    campaigns = entity_records(responses, ["campaign"], schedules=False)
     return linkedin_media.media_inventory(creatives, responses, campaigns, videos_only)
 
 
@@ -120,7 +135,7 @@ def linkedin_media_urns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per usable response and distinct URN. URNs within prose or used as keys do not count.
     """
-    return linkedin_media.response_media(read_table(spark, data_dir, "linkedin_responses"))
+    return linkedin_media.response_media(_responses(spark, data_dir))
 
 
 @job
@@ -130,31 +145,47 @@ def linkedin_creative_listing(spark: SparkSession, data_dir: str, *, as_of: date
     `origin` is 'listing' if all pages of the listing are usable and hold any. Otherwise it is 'analytics', for the
     creatives that had delivery in the last 180 days and could be looked up.
     """
-    creatives = _linkedin_creatives(spark, data_dir, as_of, media=False)
+    recent = linkedin_media.recent_delivery(as_of)
+    creatives = _linkedin_creatives(_responses(spark, data_dir), data_dir, recent, media=False)
     columns = ("account_id", "position", "origin", *linkedin_media.CREATIVE_COLUMNS)
     return numbered(creatives, ["account_id"], linkedin_media.LISTING_ORDER).select(*columns)
 
 
 @job
 def linkedin_video_inventory(
-    spark: SparkSession, data_dir: str, *, videos_only: bool = True, campaign_id: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    account_id: str | None = None,
+    campaign_id: str | None = None,
+    videos_only: bool = True,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Take stock of the videos in each LinkedIn account's creatives, optionally within one campaign.
 
     One row per creative and video, numbered by campaign and creative, with download links. A creative without media of
     its own has those of the post it promotes. With `videos_only` off, creatives without a video show their images.
     """
-    media = _linkedin_media(spark, data_dir, as_of, videos_only, campaign_id)
+    responses = inputs.of_account(_responses(spark, data_dir), "linkedin", account_id)
+    recent = linkedin_media.recent_delivery(as_of, account_id)
+    media = _linkedin_media(responses, data_dir, recent, videos_only, campaign_id)
     columns = ("account_id", "position", "source", *linkedin_media.CREATIVE_COLUMNS, *linkedin_media.MEDIA_COLUMNS)
     return numbered(media, ["account_id"], linkedin_media.INVENTORY_ORDER).select(*columns)
 
 
 @job
 def linkedin_media_inventory(
-    spark: SparkSession, data_dir: str, *, campaign_id: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    account_id: str | None = None,
+    campaign_id: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Take stock of both videos and images on LinkedIn: `linkedin_video_inventory` with `videos_only` off."""
-    return linkedin_video_inventory(spark, data_dir, videos_only=False, campaign_id=campaign_id, as_of=as_of)
+    return linkedin_video_inventory(
+        spark, data_dir, account_id=account_id, campaign_id=campaign_id, videos_only=False, as_of=as_of
+    )
 
 
 @job
@@ -172,7 +203,7 @@ def linkedin_video_performance(
         return linkedin_reports.creative_totals(pulls, available_reports(pulls, ["creative"]))
 
     with meanwhile(creative_results, read_table(spark, data_dir, "report_pages")) as results:
-        videos = _linkedin_media(spark, data_dir, as_of)
+        videos = _linkedin_media(_responses(spark, data_dir), data_dir, linkedin_media.recent_delivery(as_of))
     return linkedin_media.video_performance(videos, results.result())
 
 
@@ -186,5 +217,5 @@ def client_video_catalog(spark: SparkSession, data_dir: str, *, as_of: date = AS
         inputs.client_accounts(spark, data_dir),
         youtube.merged_videos(read_table(spark, data_dir, "google_media")),
         meta_media.media_inventory(read_table(spark, data_dir, "meta_ads"), read_table(spark, data_dir, "meta_videos")),
-        _linkedin_media(spark, data_dir, as_of),
+        _linkedin_media(_responses(spark, data_dir), data_dir, linkedin_media.recent_delivery(as_of)),
     )

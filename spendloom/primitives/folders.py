@@ -35,6 +35,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def create(self) -> None:
         """Make the folder and its parents where missing."""
         file_system, path = self._resolve()

@@ -1,6 +1,7 @@
 """Intermediate results, kept on the cluster's shared storage so that losing an executor loses none of them."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,28 +13,27 @@ from spendloom.primitives.folders import Folder, OwnFolder
 # The marker file that Spark leaves in a folder once it has written all of it.
 COMPLETE = "_SUCCESS"
 
-_application_folders: dict[str, OwnFolder] = {}
+_RUN_NAME = f"spendloom-{uuid.uuid4().hex}"
+
 _block_folder: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
+def _shared_path(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
-        return Folder(spark, path)
+        return path
     if spark.sparkContext.master.startswith("local"):
-        return Folder(spark, tempfile.gettempdir())
+        return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
-    application = spark.sparkContext.applicationId
-    known = _application_folders.get(application)
-    return known or _application_folders.setdefault(application, _shared_folder(spark).new_child("spendloom"))
+def _run_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, (Folder(spark, _shared_path(spark)) / _RUN_NAME).path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """Name a new folder inside this application's own folder under `spark.checkpoint.dir`."""
-    return (_block_folder.get() or _application_folder(spark)).new_child(purpose)
+    """Name a new folder inside this run's own folder under `spark.checkpoint.dir`."""
+    return (_block_folder.get() or _run_folder(spark)).new_child(purpose)
 
 
 def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
@@ -62,7 +62,5 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Delete the intermediate results of this application. Results of earlier jobs can no longer be read."""
-    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
-    if folder:
-        folder.remove()
+    """Delete all intermediate results of this run. Results of earlier jobs can no longer be read."""
+    _run_folder(spark).remove()

@@ -99,11 +99,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
     suffix = _suffix(spark, data_dir, name)
-    # The file source takes a plain path for a folder, whereas a pattern may match a folder or a single file.
-    pattern, reader = f"{data_dir}/{{{name}.{suffix}}}", spark.readStream.schema(SCHEMAS[name])
+    path, reader = f"{data_dir}/{name}.{suffix}", spark.readStream.schema(SCHEMAS[name])
+    if Folder(spark, path).is_file():
+        # The file source takes any plain path for a folder, but accepts a pattern that matches a single file.
+        path = f"{data_dir}/{{{name}.{suffix}}}"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern) if suffix == "parquet" else reader.options(**_STRICT).json(pattern)
+    return reader.parquet(path) if suffix == "parquet" else reader.options(**_STRICT).json(path)
 
 
 def _suffix(spark: SparkSession, data_dir: str, name: str) -> str:

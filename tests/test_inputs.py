@@ -6,8 +6,8 @@ import pytest
 
 from spendloom.plans import ingest, registries
 from spendloom.sources.tables import read_table
-from spendloom.streaming import pull_monitor
-from tests.rows import at, google_row, page, values
+from spendloom.streaming import event_daily, pull_monitor
+from tests.rows import at, event, google_row, march, page, values
 
 
 def test_pages_may_land_as_json_lines(spark, tmp_path):
@@ -20,6 +20,13 @@ def test_pages_may_land_as_json_lines(spark, tmp_path):
     assert values(pull_monitor.stream_pull_monitor(spark, str(tmp_path)), "hour_start", "pages") == [(at(15, 11), 1)]
 
 
+def test_a_table_may_be_partitioned(spark, landing, tmp_path):
+    landing.add("web_events", event("page_view", at(1)), event("page_view", at(2)))
+    landing.read("web_events").write.partitionBy("table_suffix").parquet(str(tmp_path / "web_events.parquet"))
+    counts = event_daily.stream_event_daily(spark, str(tmp_path))
+    assert values(counts, "metric_date", "impressions") == [(march(1), 1), (march(2), 1)]
+
+
 def test_a_broken_line_stops_the_read(spark, tmp_path):
     # Deliberately cut off for the test.
     (tmp_path / "meta_videos.jsonl").write_text('{"id": "1"}\n{"id": ')

@@ -1,6 +1,10 @@
 """Media inventories on hand-worked cases."""
 
-from spendloom.plans import media
+import pyarrow.compute as pc
+import pytest
+
+from spendloom.plans import linkedin, media
+from tests.compare import assert_same, run_plain_sql
 from tests.rows import HALF_YEAR, linkedin_row, page, response, values
 
 
@@ -122,3 +126,21 @@ def test_a_youtube_video_appears_once_per_source_and_ad(landing):
     slim = landing.run(media.youtube_inventory, account_assets=False, metrics=False)
     assert values(slim, "ad_id") == ["1", "2", "4"]
     assert "clicks" not in slim.columns
+
+
+@pytest.mark.parametrize(
+    ("job", "spelling"),
+    [
+        (media.youtube_inventory, " {}-"),
+        (media.meta_media_inventory, "ACT_{}"),
+        (media.linkedin_media_inventory, "urn:li:sponsoredAccount:{}"),
+        (linkedin.linkedin_group_directory, "{}\n"),
+    ],
+)
+def test_one_accounts_listing_is_its_part_of_the_whole(spark, samples, job, spelling):
+    data_dir = str(samples / "sf0.001")
+    whole = run_plain_sql(job.__name__, data_dir)
+    account = max(whole["account_id"].to_pylist())
+    its_part = whole.filter(pc.field("account_id") == account)
+    assert its_part.num_rows < whole.num_rows
+    assert_same(job(spark, data_dir, account_id=spelling.format(account)), its_part)

@@ -107,7 +107,7 @@ def test_side_outputs_of_earlier_runs_stay(warehouse, frame):
 
 def cluster_session(settings):
     """A stand-in for a session on a cluster, made up for the test."""
-    context = SimpleNamespace(master="yarn", applicationId=f"cluster-{len(settings)}", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
