@@ -9,12 +9,13 @@ from spendloom.functions.linkedin import media_type, pivot_ids
 from spendloom.functions.measures import DELIVERY_MEASURES, click_rate, or_zero
 from spendloom.functions.presets import resolve_preset
 from spendloom.functions.text import or_empty, tail
-from spendloom.operators.linkedin_reports import with_record
+from spendloom.operators.linkedin_reports import PIVOT_FIELDS, of_campaign, with_record
 from spendloom.primitives.joins import join_summary
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 from spendloom.sources import linkedin_responses as answers
-from spendloom.sources.pulls import Pulls, Selection
+from spendloom.sources.pulls import Selection, assemble_pulls
 
 CREATIVE_COLUMNS = ("creative_id", "creative_name", "creative_status", "campaign_id")
 MEDIA_COLUMNS = ("campaign_name", "media_type", "video_urn", "video_url", "thumbnail_url", "image_url")
@@ -39,11 +40,14 @@ def response_media(responses: DataFrame) -> DataFrame:
     return urns.dropna(subset="urn").withColumn("media_type", media_type("urn"))
 
 
-def creatives(listings: DataFrame, lookups: DataFrame, recent: Pulls) -> DataFrame:
+def creatives(responses: DataFrame, pages: DataFrame, delivery: Selection, media: bool = False) -> DataFrame:
     """Each account's creatives: its listing if that is whole and not empty, else those in its `recent_delivery`.
 
-    `listings` are the `listed_creatives` of the responses and `lookups` their `creative_answers`.
+    With `media`, each also has the `urns` of its own media and the `post` that it promotes.
     """
+    with meanwhile(stage, answers.listed_creatives(responses, media)) as listed:
+        recent = assemble_pulls(pages, delivery, fields=PIVOT_FIELDS)
+    listings = listed.result()
     is_whole = F.bool_and("usable") & (F.count("place") > 0)
     with_listing = listings.groupBy("account_id").agg(is_whole.alias("is_whole")).where("is_whole")
     seen = (
@@ -51,7 +55,7 @@ def creatives(listings: DataFrame, lookups: DataFrame, recent: Pulls) -> DataFra
         .select("account_id", F.explode(pivot_ids("pivot_values", "creative")).alias("entity_key"))
         .distinct()
     )
-    looked_up = answers.looked_up(lookups).join(seen, ["account_id", "entity_key"])
+    looked_up = answers.looked_up(answers.creative_answers(responses, media)).join(seen, ["account_id", "entity_key"])
     return (
         stacked(
             join_summary(listings, with_listing, ["account_id"], "left_semi").withColumn("origin", F.lit("listing")),
@@ -79,9 +83,17 @@ def _with_post_media(listed: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def media_inventory(listed: DataFrame, responses: DataFrame, records: DataFrame, videos_only: bool = True) -> DataFrame:
-    """One row per creative, listed with `media`, and medium. Images count only where a creative has no video."""
-    listed, posts = stage(listed), answers.looked_up(answers.post_answers(responses))
+def media_inventory(
+    responses: DataFrame,
+    pages: DataFrame,
+    delivery: Selection,
+    videos_only: bool = True,
+    campaign_id: str | None = None,
+) -> DataFrame:
+    """One row per medium of each of the `creatives`. Images count only where a creative has no video."""
+    listed = stage(of_campaign(creatives(responses, pages, delivery, media=True), campaign_id))
+    posts = answers.looked_up(answers.post_answers(responses))
+    records = answers.entity_records(responses, ["campaign"], schedules=False)
     has_media = F.size("urns") > 0
     showing_posts = listed.where(~has_media & (F.col("post") != ""))
     videos = F.filter("urns", lambda urn: media_type(urn) == "video")

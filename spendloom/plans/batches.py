@@ -7,9 +7,9 @@ from spendloom.jobs import job
 from spendloom.operators import batches
 from spendloom.operators.batches import BATCH_ORDER, DAY_KEY
 from spendloom.operators.trends import paid
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.picking import last_per_key
 from spendloom.primitives.scratch import stage
-from spendloom.session import meanwhile
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import ACCOUNT_DAILY, METRICS_DAILY, Warehouse, in_default_destination
 

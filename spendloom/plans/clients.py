@@ -12,7 +12,7 @@ from spendloom.operators.directories import account_audit
 from spendloom.operators.registries import client_targets
 from spendloom.operators.reports import level_balances
 from spendloom.plans import inputs
-from spendloom.session import meanwhile
+from spendloom.primitives.overlap import meanwhile
 from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection
 from spendloom.sources.tables import read_table

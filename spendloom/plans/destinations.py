@@ -14,8 +14,8 @@ from spendloom.operators.directories import PLATFORM_ACCOUNT
 from spendloom.operators.registries import client_targets, only_client
 from spendloom.plans import inputs
 from spendloom.primitives.joins import join_summary
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.scratch import stage
-from spendloom.session import meanwhile
 from spendloom.settings import AD_SOURCES, AS_OF, ERROR_LENGTH
 from spendloom.sources.pulls import Selection, failure_message, is_good
 from spendloom.sources.tables import read_table

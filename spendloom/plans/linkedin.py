@@ -10,8 +10,8 @@ from spendloom.operators import directories, linkedin_groups, linkedin_reports
 from spendloom.operators.linkedin_reports import PIVOT_FIELDS
 from spendloom.operators.reports import accounts_left_out, available_reports
 from spendloom.plans import inputs
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.scratch import stage
-from spendloom.session import meanwhile
 from spendloom.settings import AS_OF
 from spendloom.sources.linkedin_responses import ENTITY_KINDS, entity_records, group_searches
 from spendloom.sources.pulls import Selection, assemble_pulls

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
 from spendloom.jobs import job
 from spendloom.operators import clients, linkedin_media, linkedin_reports, meta_media, youtube
+from spendloom.operators.linkedin_media import recent_delivery
 from spendloom.operators.linkedin_reports import PIVOT_FIELDS
 from spendloom.operators.reports import available_reports
 from spendloom.plans import inputs
 from spendloom.primitives.ordering import numbered
-from spendloom.primitives.scratch import stage
-from spendloom.session import meanwhile
+from spendloom.primitives.overlap import meanwhile
 from spendloom.settings import AS_OF
-from spendloom.sources.linkedin_responses import creative_answers, entity_records, listed_creatives
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
 
@@ -111,22 +110,8 @@ def meta_video_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta_media.video_families(read_table(spark, data_dir, "meta_ads"))
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "linkedin_responses")
-
-
-def _linkedin_creatives(responses: DataFrame, data_dir: str, recent: Selection, media: bool) -> DataFrame:
-    with meanwhile(stage, listed_creatives(responses, media)) as listings:
-        pulls = inputs.landed_pulls(responses.sparkSession, data_dir, recent, fields=PIVOT_FIELDS)
-    return linkedin_media.creatives(listings.result(), creative_answers(responses, media), pulls)
-
-
-def _linkedin_media(
-    responses: DataFrame, data_dir: str, recent: Selection, videos_only: bool = True, campaign_id: str | None = None
-) -> DataFrame:
-    creatives = linkedin_reports.of_campaign(_linkedin_creatives(responses, data_dir, recent, media=True), campaign_id)
-    campaigns = entity_records(responses, ["campaign"], schedules=False)
-    return linkedin_media.media_inventory(creatives, responses, campaigns, videos_only)
+def _responses_and_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "linkedin_responses"), read_table(spark, data_dir, "report_pages")
 
 
 @job
@@ -135,7 +120,7 @@ def linkedin_media_urns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per usable response and distinct URN. URNs within prose or used as keys do not count.
     """
-    return linkedin_media.response_media(_responses(spark, data_dir))
+    return linkedin_media.response_media(read_table(spark, data_dir, "linkedin_responses"))
 
 
 @job
@@ -145,8 +130,8 @@ def linkedin_creative_listing(spark: SparkSession, data_dir: str, *, as_of: date
     `origin` is 'listing' if all pages of the listing are usable and hold any. Otherwise it is 'analytics', for the
     creatives that had delivery in the last 180 days and could be looked up.
     """
-    recent = linkedin_media.recent_delivery(as_of)
-    creatives = _linkedin_creatives(_responses(spark, data_dir), data_dir, recent, media=False)
+    responses, pages = _responses_and_pages(spark, data_dir)
+    creatives = linkedin_media.creatives(responses, pages, recent_delivery(as_of))
     columns = ("account_id", "position", "origin", *linkedin_media.CREATIVE_COLUMNS)
     return numbered(creatives, ["account_id"], linkedin_media.LISTING_ORDER).select(*columns)
 
@@ -166,9 +151,9 @@ def linkedin_video_inventory(
     One row per creative and video, numbered by campaign and creative, with download links. A creative without media of
     its own has those of the post it promotes. With `videos_only` off, creatives without a video show their images.
     """
-    responses = inputs.of_account(_responses(spark, data_dir), "linkedin", account_id)
-    recent = linkedin_media.recent_delivery(as_of, account_id)
-    media = _linkedin_media(responses, data_dir, recent, videos_only, campaign_id)
+    responses, pages = _responses_and_pages(spark, data_dir)
+    responses, delivery = inputs.of_account(responses, "linkedin", account_id), recent_delivery(as_of, account_id)
+    media = linkedin_media.media_inventory(responses, pages, delivery, videos_only, campaign_id)
     columns = ("account_id", "position", "source", *linkedin_media.CREATIVE_COLUMNS, *linkedin_media.MEDIA_COLUMNS)
     return numbered(media, ["account_id"], linkedin_media.INVENTORY_ORDER).select(*columns)
 
@@ -202,8 +187,9 @@ def linkedin_video_performance(
         pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
         return linkedin_reports.creative_totals(pulls, available_reports(pulls, ["creative"]))
 
-    with meanwhile(creative_results, read_table(spark, data_dir, "report_pages")) as results:
-        videos = _linkedin_media(_responses(spark, data_dir), data_dir, linkedin_media.recent_delivery(as_of))
+    responses, pages = _responses_and_pages(spark, data_dir)
+    with meanwhile(creative_results, pages) as results:
+        videos = linkedin_media.media_inventory(responses, pages, recent_delivery(as_of))
     return linkedin_media.video_performance(videos, results.result())
 
 
@@ -217,5 +203,5 @@ def client_video_catalog(spark: SparkSession, data_dir: str, *, as_of: date = AS
         inputs.client_accounts(spark, data_dir),
         youtube.merged_videos(read_table(spark, data_dir, "google_media")),
         meta_media.media_inventory(read_table(spark, data_dir, "meta_ads"), read_table(spark, data_dir, "meta_videos")),
-        _linkedin_media(_responses(spark, data_dir), data_dir, linkedin_media.recent_delivery(as_of)),
+        linkedin_media.media_inventory(*_responses_and_pages(spark, data_dir), recent_delivery(as_of)),
     )

@@ -17,9 +17,9 @@ from spendloom.operators.coverage import pending_changes, sync_summary
 from spendloom.operators.directories import PLATFORM_ACCOUNT
 from spendloom.operators.reports import available_reports
 from spendloom.plans import inputs
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.picking import labelled_stack, last_per_key, stacked
 from spendloom.primitives.scratch import stage
-from spendloom.session import meanwhile
 from spendloom.settings import AD_SOURCES, AS_OF, ERROR_LENGTH, NOW
 from spendloom.sources.pulls import Pulls, Selection, failure_message, is_good
 from spendloom.sources.tables import read_table

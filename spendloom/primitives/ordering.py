@@ -1,8 +1,8 @@
 """Positions, running totals and neighbours within groups of any size.
 
 A window sorts each group in one task, which fails when one account holds a large share of the rows. These operators
-measure the groups first. If all are small, they use a plain window. Otherwise they cut the ordered rows into even
-slices, run the window within each slice, and carry one value across each cut.
+measure the groups first. Small ones get a plain window. Large ones are cut into even slices of their order; the window
+runs within each slice, and one value is carried across each cut.
 """
 
 import math
@@ -22,6 +22,7 @@ SLICE_ROWS = 2_000_000
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
+_UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,17 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
         """Measure the groups and slice them if need be. The rows are read again later, so stage costly ones."""
-        if rows.groupBy(*group).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
+        large = rows.groupBy(*group).count().where(F.col("count") > MAX_GROUP_ROWS)
+        if large.isEmpty():
             return cls(rows, group, order, sliced=False)
-        slices = max(math.ceil(rows.count() / SLICE_ROWS), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+        large = stage(large)
+        (total,) = large.agg(F.sum("count")).first()
+        slices = max(math.ceil(total / SLICE_ROWS), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+        cut = rows.join(large, list(group), "left_semi").repartitionByRange(slices, *group, *order)
+        uncut = rows.join(large, list(group), "left_anti").withColumn(_SLICE, F.lit(_UNCUT))
         # The cuts come from a sample. Writing the slice numbers down makes every later reader see the same ones.
-        cut = rows.repartitionByRange(slices, *group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(stage(cut), group, order, sliced=True)
+        both = stage(cut.withColumn(_SLICE, F.spark_partition_id())).unionByName(uncut)
+        return cls(both.select(*rows.columns, _SLICE), group, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -94,7 +100,8 @@ class OrderedGroups:
         key = [*self.group, _SLICE]
         across = Window.partitionBy(*self.group).orderBy(_SLICE)
         carried = (
-            self._rows.groupBy(key)
+            self._rows.where(F.col(_SLICE) != _UNCUT)
+            .groupBy(key)
             .agg(summary.alias("summary"))
             .select(*key, carry(F.col("summary"), across).alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())

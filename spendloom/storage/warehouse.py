@@ -13,8 +13,8 @@ from spendloom.functions.ids import per_source
 from spendloom.functions.measures import TOTAL, with_double_amounts
 from spendloom.functions.presets import DateRange
 from spendloom.primitives.folders import Folder
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.scratch import COMPLETE, scratch_folder, stage
-from spendloom.session import meanwhile
 from spendloom.settings import DEFAULT_DATASETS, DEFAULT_PROJECT
 from spendloom.sources.tables import SCHEMAS
 from spendloom.storage.table import Table, TableSpec

@@ -9,9 +9,9 @@ from spendloom.functions.ids import clean_account
 from spendloom.jobs import job
 from spendloom.operators.daily import SERIES_FIELDS, as_stored, winning_days
 from spendloom.operators.trends import paid
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.picking import last_per_key, stacked
 from spendloom.primitives.scratch import stage
-from spendloom.session import meanwhile
 from spendloom.settings import AD_SOURCES
 from spendloom.sources.pulls import Pulls, Selection, assemble_pulls
 from spendloom.sources.tables import SCHEMAS, read_table, stream_table

@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.scratch import short_lived_scratch, stage
-from spendloom.session import meanwhile
 
 
 def files_of(rows):
