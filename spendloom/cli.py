@@ -53,6 +53,7 @@ _SHARED_OPTION_HELP = {
     "client_key": "only this client",
     "now": "the moment that counts as now",
     "preset": "LAST_7_DAYS, LAST_30_DAYS, LAST_90_DAYS, LAST_180_DAYS, THIS_MONTH or LAST_MONTH",
+    "since": "start at this day instead of covering all of history",
     "warehouse_dir": "the folder of the warehouse; without it nothing that the job writes is kept",
 }
 

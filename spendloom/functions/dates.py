@@ -1,5 +1,7 @@
 """Strict date parsing and UTC calendar arithmetic. Nothing here depends on the session's time zone."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
+def start_of(day: date) -> datetime:
+    """The moment at which a UTC day begins."""
+    return datetime.combine(day, time(), UTC)
+
+
 def iso_date(text: ColumnOrName) -> Column:
     """A real date written exactly as YYYY-MM-DD, or null. A plain cast would also accept `2024-2`."""
     text = as_column(text)

@@ -9,6 +9,7 @@ def queried(tables: Mapping[str, DataFrame], sql: str, parameters: Mapping[str,
     """The result of a query that may use the tables by name, and the parameters as `:name`.
 
     The names are common table expressions, so they leave no views in the session, and only a query can follow them.
+    This guards against mistakes only: a query can read whatever the session may.
     """
     spark = next(iter(tables.values())).sparkSession
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

@@ -1,12 +1,12 @@
 """Crediting site conversions to the ad campaign that last brought the visitor."""
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions import events as event
-from spendloom.functions.dates import SECONDS_PER_HOUR, period_number, seconds_after
+from spendloom.functions.dates import SECONDS_PER_HOUR, period_number, seconds_after, start_of
 from spendloom.functions.events import PROPERTY, VISITOR
 from spendloom.functions.measures import TOTAL, or_zero, sums
 from spendloom.functions.presets import DateRange
@@ -22,7 +22,7 @@ LOOK_BACK_HOURS = 720
 
 def last_touch_credits(events: DataFrame, days: DateRange, look_back_hours: int = LOOK_BACK_HOURS) -> DataFrame:
     """Conversions and revenue of the given UTC days per property and credited campaign; platform 'none' without one."""
-    start, end = (datetime.combine(day, time(), UTC) for day in (days.start, days.end + timedelta(1)))
+    start, end = start_of(days.start), start_of(days.end + timedelta(1))
     moment = F.col("event_timestamp")
     events = identified_events(events).where((moment >= start - timedelta(hours=look_back_hours)) & (moment < end))
     conversions = _with_last_touch(_conversions(events.where(moment >= start)), _touches(events))

@@ -22,6 +22,7 @@ _SKETCH_PRECISION = 14
 # A frequent-items sketch with m slots errs by at most 3.5 / m of the total. This many slots per 1 / share keep that
 # below a quarter of the share.
 _SLOTS_PER_PAGE = 15
+_SMALLEST_SHARE = 0.0001
 
 
 def identity_clusters(events: DataFrame) -> DataFrame:
@@ -56,6 +57,8 @@ def top_pages(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The sketch never underestimates, so no such page is missed, and it overestimates by under a quarter of the share.
     """
+    if not _SMALLEST_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must be between {_SMALLEST_SHARE} and 1, not {min_share}")
     leaders = F.expr(f"approx_top_k(page, {int(2 / min_share)}, {int(_SLOTS_PER_PAGE / min_share)})")
     views = events.where(event.is_named("page_view") & event.in_daily_shard()).withColumn("page", event.page())
     return (

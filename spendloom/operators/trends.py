@@ -15,6 +15,9 @@ from spendloom.settings import AD_SOURCES
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# How far back a day looks for what is usual, which is also further than any of its trends reach.
+HISTORY_WEEKS = 8
+
 
 def paid(metrics: DataFrame) -> DataFrame:
     """The rows of the ad platforms."""
@@ -92,7 +95,7 @@ def rolling_trends(metrics: DataFrame) -> DataFrame:
     )
 
 
-def unusual_days(metrics: DataFrame, weeks: int = 8, min_history: int = 4, factor: int = 2) -> DataFrame:
+def unusual_days(metrics: DataFrame, weeks: int = HISTORY_WEEKS, min_history: int = 4, factor: int = 2) -> DataFrame:
     """Days whose spend is more than `factor` times, or less than that fraction of, the weekday's recent median."""
     same_weekday = Window.partitionBy(*ACCOUNT, F.weekday("metric_date")).orderBy(F.unix_date("metric_date"))
     history = F.sort_array(F.collect_list("spend").over(same_weekday.rangeBetween(-7 * weeks, -7)))

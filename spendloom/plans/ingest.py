@@ -1,6 +1,10 @@
-"""Jobs that check landed report pages and read them into typed rows."""
+"""Jobs that check landed report pages and read them into typed rows.
+
+With `since`, a check covers only the pulls fetched from that day on, so a daily run does not parse all of history.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,9 @@ from spendloom.storage.warehouse import Warehouse
 
 
 @job
-def validate_pulls(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def validate_pulls(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give every pull a verdict, so that no partial or damaged answer becomes figures.
 
     One row per pull. The verdict is the first that applies of 'failed' (a page reports an error), 'incomplete' (a page
@@ -25,9 +31,11 @@ def validate_pulls(spark: SparkSession, data_dir: str, *, warehouse_dir: str | N
     The pages of all pulls that are not good go to the side output `quarantined_pages`, with the verdict.
     """
     pages = read_table(spark, data_dir, "report_pages")
-    verdicts = judge_pulls(pages)
+    verdicts = judge_pulls(pages, Selection(fetched_since=since))
     unusable = verdicts.where(~is_good()).select("pull_id", "verdict")
-    Warehouse(spark, warehouse_dir).side_output("quarantined_pages", pages.join(unusable, "pull_id"))
+    # Where ids grow with time, their span lets the scan skip the pages from before `since`.
+    in_span = F.col("pull_id").between(*unusable.agg(F.min("pull_id"), F.max("pull_id")).first())
+    Warehouse(spark, warehouse_dir).side_output("quarantined_pages", pages.where(in_span).join(unusable, "pull_id"))
     return verdicts.select(
         "pull_id", "platform", "resource", *REPORT, "fetched_at", "pages", "verdict", "error", "row_count"
     )
@@ -103,22 +111,22 @@ def restatement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetch_plan(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """List the report requests that have to be sent again, because their latest pull is not good.
 
     One row per platform, resource, account and date range, with that pull's verdict and the account as the
     platform's API takes it. `last_good_at` is null where no earlier answer can stand in meanwhile.
     """
     pages = read_table(spark, data_dir, "report_pages")
-    return coverage.unanswered_requests(judge_pulls(pages, Selection(AD_SOURCES)))
+    return coverage.unanswered_requests(judge_pulls(pages, Selection(AD_SOURCES, fetched_since=since)))
 
 
 @job
-def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_health(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """Find the accounts whose daily pulls keep failing.
 
     One row per ad account, with its pulls in all and the good ones, when the last good one was fetched, and how many
     failed in a row, both now and at worst.
     """
     pages = read_table(spark, data_dir, "report_pages")
-    return coverage.pull_reliability(judge_pulls(pages, Selection(resources=["daily"])))
+    return coverage.pull_reliability(judge_pulls(pages, Selection(resources=["daily"], fetched_since=since)))

@@ -27,6 +27,7 @@ from spendloom.storage.warehouse import METRICS_DAILY, Warehouse
 
 log = logging.getLogger(__name__)
 
+_REPORTED_PLATFORMS = ("meta", "linkedin")
 _REPORT_LEVELS = ("account", "campaign")
 
 
@@ -226,7 +227,7 @@ def report_write_through(
     no report. With `store` off, the warehouse tables are left alone.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    selection = Selection(["meta", "linkedin"], [*_REPORT_LEVELS, "daily"], [resolve_preset(preset, as_of)])
+    selection = Selection(_REPORTED_PLATFORMS, [*_REPORT_LEVELS, "daily"], [resolve_preset(preset, as_of)])
     fields = (*daily.CAMPAIGN_FIELDS, *linkedin_reports.PIVOT_FIELDS)
     with meanwhile(stage, inputs.linkedin_records(spark, data_dir, "campaign_group", "campaign")) as records:
         pulls = inputs.landed_pulls(spark, data_dir, selection, fields=fields)
@@ -263,7 +264,8 @@ def _try_to_store(warehouse: Warehouse, data_dir: str, series: DataFrame) -> tup
     table = warehouse.table(METRICS_DAILY)
     try:
         table.seed(read_table(warehouse.spark, data_dir, "metrics_daily"))
-        return sync_summary(table.upsert(series), table.read()), None
+        written = table.upsert(series)
+        return sync_summary(written, table.read(F.col("source").isin(*_REPORTED_PLATFORMS))), None
     except (PySparkException, Py4JJavaError, OSError) as failure:
         log.exception("The daily series could not be stored")
         return _nothing_stored(series), f"The daily series could not be stored: {failure}"

@@ -1,10 +1,14 @@
-"""Jobs that summarise and model the accounts' stored daily metrics."""
+"""Jobs that summarise and model the accounts' stored daily metrics.
+
+With `since`, a day-by-day job reports from that day on and reads only as much history as those days look back on.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendloom.functions.presets import resolve_preset
+from spendloom.functions.presets import DateRange, resolve_preset
 from spendloom.jobs import job
 from spendloom.models import spend
 from spendloom.models.segments import peer_segments
@@ -13,8 +17,18 @@ from spendloom.plans.inputs import daily_metrics
 from spendloom.settings import AS_OF
 
 
-def _paid_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    return trends.paid(daily_metrics(spark, data_dir, warehouse_dir))
+def _paid_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, days: DateRange | None = None
+) -> DataFrame:
+    return trends.paid(daily_metrics(spark, data_dir, warehouse_dir, days))
+
+
+def _history_for(since: date | None) -> DateRange | None:
+    return DateRange(since - timedelta(weeks=trends.HISTORY_WEEKS), date.max) if since else None
+
+
+def _from_day(rows: DataFrame, since: date | None) -> DataFrame:
+    return rows.where(F.col("metric_date") >= since) if since else rows
 
 
 @job
@@ -38,22 +52,26 @@ def monthly_source_rollup(spark: SparkSession, data_dir: str, *, warehouse_dir:
 
 
 @job
-def rolling_account_trends(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def rolling_account_trends(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Smooth each ad account's daily figures, so that trends show through the weekly rhythm.
 
     One row per stored day, with the spend and click rate of the seven days up to it, the spend of the seven before
     those, and the month's spend so far.
     """
-    return trends.rolling_trends(_paid_metrics(spark, data_dir, warehouse_dir))
+    return _from_day(trends.rolling_trends(_paid_metrics(spark, data_dir, warehouse_dir, _history_for(since))), since)
 
 
 @job
-def spend_anomalies(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def spend_anomalies(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Flag account days whose spend is over twice, or under half, the median of that weekday's last eight weeks.
 
     Days with fewer than four earlier ones to compare with are not judged.
     """
-    return trends.unusual_days(_paid_metrics(spark, data_dir, warehouse_dir))
+    return _from_day(trends.unusual_days(_paid_metrics(spark, data_dir, warehouse_dir, _history_for(since))), since)
 
 
 @job
@@ -108,4 +126,5 @@ def account_segments(
 
     One row per account that had spend, clicks and impressions. The same input always gives the same segments.
     """
-    return peer_segments(_paid_metrics(spark, data_dir, warehouse_dir), resolve_preset(preset, as_of), segments)
+    days = resolve_preset(preset, as_of)
+    return peer_segments(_paid_metrics(spark, data_dir, warehouse_dir, days), days, segments)

@@ -1,12 +1,13 @@
-"""Jobs on the exported site events."""
+"""Jobs on the exported site events. With `since`, a job reads only the shards from that day on."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.dates import start_of
 from spendloom.functions.events import PROPERTY, VISITOR, in_daily_shard, in_shards
-from spendloom.functions.presets import DEFAULT_PRESET, DateRange, resolve_preset
+from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
 from spendloom.jobs import job
 from spendloom.models import markov
 from spendloom.models.conversion import ConversionModel
@@ -17,8 +18,9 @@ from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import EVENTS, Warehouse
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_events")
+def _events(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    events = read_table(spark, data_dir, "web_events")
+    return events.where(F.col("table_suffix") >= f"{since:%Y%m%d}") if since else events
 
 
 @job
@@ -26,7 +28,7 @@ def load_event_shards(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_from: date | None = None,
+    since: date | None = None,
     preset: str = DEFAULT_PRESET,
     as_of: date = AS_OF,
     warehouse_dir: str | None = None,
@@ -34,38 +36,36 @@ def load_event_shards(
     """Store the export's finished daily shards in the event table, and check the recent ones as stored.
 
     One row per property and shard of the preset's days, counting its rows and the distinct, undated and late ones. A
-    property's shard that is loaded again is replaced. With `load_from`, earlier shards are neither read nor changed,
+    property's shard that is loaded again is replaced. With `since`, earlier shards are neither read nor changed,
     which suits a daily run. Intraday shards go to the side output `intraday_events`.
     """
     days = resolve_preset(preset, as_of)
-    warehouse, events = Warehouse(spark, warehouse_dir), _events(spark, data_dir)
+    warehouse, events = Warehouse(spark, warehouse_dir), _events(spark, data_dir, since)
     table = warehouse.table(EVENTS)
     daily_shards = events.where(in_daily_shard())
-    if load_from:
-        daily_shards = daily_shards.where(in_shards(DateRange(load_from, date.max)))
     with warehouse.writing("intraday_events", events.where(~in_daily_shard())):
         table.replace(daily_shards, scope=daily_shards.select(*PROPERTY, "table_suffix"))
     return audience.shard_audit(table.read().where(in_shards(days)))
 
 
 @job
-def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_sessions(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """Turn site events into visits. A session ends when its visitor has been idle for more than 30 minutes.
 
     One row per session, with its counts and the channel, page and device with which it began. Exact copies of events
     count once.
     """
-    return sessions.described_sessions(_events(spark, data_dir))
+    return sessions.described_sessions(_events(spark, data_dir, since))
 
 
 @job
-def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_funnel(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """Show where the visitors from each channel drop out on their way to a purchase.
 
     One row per property and channel, counting its sessions and those that viewed a product, then added to the cart,
     then began checkout, then bought.
     """
-    return sessions.funnel(_events(spark, data_dir))
+    return sessions.funnel(_events(spark, data_dir, since))
 
 
 @job
@@ -99,23 +99,25 @@ def approx_visitor_reach(
 
 
 @job
-def approx_top_pages(spark: SparkSession, data_dir: str, *, min_share: float = 0.01) -> DataFrame:
+def approx_top_pages(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.01, since: date | None = None
+) -> DataFrame:
     """Pick out each site's most viewed pages, without counting every page.
 
     One row per page that has at least `min_share` of its property's views; none is missed. `views` may be too high by
     up to a quarter of that share, so pages just under it can appear.
     """
-    return audience.top_pages(_events(spark, data_dir), min_share)
+    return audience.top_pages(_events(spark, data_dir, since), min_share)
 
 
 @job
-def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_channel_attribution(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """Credit conversions to every channel along the way, not just the last.
 
     One row per property with conversions and channel. `removal_effect` is the share of conversions that would be lost
     without the channel, and conversions are divided in proportion to it.
     """
-    return markov.removal_effects(markov.journey_steps(sessions.session_outcomes(_events(spark, data_dir))))
+    return markov.removal_effects(markov.journey_steps(sessions.session_outcomes(_events(spark, data_dir, since))))
 
 
 @job
@@ -133,7 +135,7 @@ def session_conversion_model(
     one a `probability`. It is saved under `outputs/session_conversion_model`, from where `ConversionModel.load` reads
     it.
     """
-    is_later = F.col("started_at") >= datetime.combine(score_from or as_of.replace(day=1), time(), UTC)
+    is_later = F.col("started_at") >= start_of(score_from or as_of.replace(day=1))
     outcomes = stage(sessions.session_outcomes(_events(spark, data_dir)))
     folder = Warehouse(spark, warehouse_dir).new_output("session_conversion_model")
     model = ConversionModel.fit(outcomes.where(~is_later), folder)

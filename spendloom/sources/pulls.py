@@ -7,11 +7,13 @@ pull is judged whole, and only a good one may contribute figures. Pulls overlap
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.dates import start_of
 from spendloom.functions.ids import clean_account
 from spendloom.functions.measures import MEASURES
 from spendloom.functions.presets import DateRange
@@ -53,6 +55,7 @@ class Selection:
     ranges: Sequence[DateRange] | None = None
     overlapping: DateRange | None = None
     accounts: str | Sequence[str] | None = None
+    fetched_since: date | None = None
 
     def condition(self) -> Column:
         """The selection as a filter on pages."""
@@ -70,6 +73,8 @@ class Selection:
             typed = [self.accounts] if isinstance(self.accounts, str) else self.accounts
             wanted = (clean_account("platform", F.lit(account)) for account in typed)
             conditions.append(clean_account("platform", "account_id").isin(*wanted))
+        if self.fetched_since:
+            conditions.append(F.col("fetched_at") >= start_of(self.fetched_since))
         return reduce(operator.and_, conditions)
 
 

@@ -127,3 +127,11 @@ def test_runs_of_failures(landing):
         ("never", 2, 0, "failed", 2, 2),
         ("recovered", 7, 2, "good", 0, 3),
     ]
+
+
+def test_a_daily_check_covers_only_the_pulls_fetched_since_that_day(landing, warehouse):
+    moments = {1: at(14, 23, 59), 2: at(15)}
+    failed = (page("meta", [], pull_id=number, fetched_at=moment, status="error") for number, moment in moments.items())
+    landing.add("report_pages", *failed)
+    verdicts = landing.run(ingest.validate_pulls, since=march(15), warehouse_dir=warehouse.root.path)
+    assert values(verdicts, "pull_id") == values(warehouse.latest_output("quarantined_pages"), "pull_id") == [2]

@@ -3,10 +3,12 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pyarrow.compute as pc
 import pytest
 
 from spendloom.functions.presets import DateRange
 from spendloom.plans import clients, ingest, trends
+from tests.compare import assert_same, run_plain_sql
 from tests.rows import at, entry, google_row, march, page, stored, values
 
 
@@ -37,6 +39,14 @@ def test_trailing_periods_go_by_the_calendar_and_not_by_rows(landing):
     assert values(week, "spend", "days_stored", "previous_spend") == [(11_000, 2, 110)]
 
 
+@pytest.mark.parametrize("job", [trends.rolling_account_trends, trends.spend_anomalies])
+def test_starting_later_gives_the_same_days_as_all_of_history(spark, samples, job):
+    data_dir, since = str(samples / "sf0.001"), date(2024, 1, 31)
+    expected = run_plain_sql(job.__name__, data_dir).filter(pc.field("metric_date") >= since)
+    assert expected.num_rows > 0
+    assert_same(job(spark, data_dir, since=since), expected)
+
+
 def test_a_response_curve_recovers_a_square_root(landing):
     days = range(1, 15)
     landing.add(

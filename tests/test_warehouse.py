@@ -71,5 +71,5 @@ def test_a_daily_load_leaves_earlier_shards_alone(landing, warehouse):
     landing.add("web_events", event("page_view", at(1)), event("page_view", at(9)))
     landing.run(web.load_event_shards, warehouse_dir=warehouse.root.path)
     landing.add("web_events", event("scroll", at(1)), event("scroll", at(9)))
-    audit = landing.run(web.load_event_shards, load_from=march(2), warehouse_dir=warehouse.root.path)
+    audit = landing.run(web.load_event_shards, since=march(2), warehouse_dir=warehouse.root.path)
     assert values(audit, "shard_date", "row_count") == [(march(1), 1), (march(9), 2)]
