@@ -33,15 +33,19 @@ def _slot() -> Column:
     return period_number("event_timestamp", TIMEOUT_SECONDS).alias("slot")
 
 
+def _with_session(spans: DataFrame) -> DataFrame:
+    """Give each stretch of a visitor's activity, from `started_at` to `ended_at`, the number of its `session`."""
+    in_time = Window.partitionBy(*VISITOR).orderBy("started_at")
+    latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= seconds_after(latest_end, TIMEOUT_SECONDS)
+    opened = spans.withColumn("opens_session", ~continues.eqNullSafe(True))
+    return opened.withColumn("session", F.count_if("opens_session").over(in_time))
+
+
 def _session_slots(events: DataFrame, *aggregates: Column) -> DataFrame:
     """The aggregates per visitor and slot, with the number of the `session` that the slot belongs to."""
-    slots = events.groupBy(*VISITOR, _slot()).agg(
-        F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"), *aggregates
-    )
-    in_time = Window.partitionBy(*VISITOR).orderBy("slot")
-    continues = F.col("started_at") <= seconds_after(F.lag("ended_at").over(in_time), TIMEOUT_SECONDS)
-    opened = slots.withColumn("opens_session", ~continues.eqNullSafe(True))
-    return opened.withColumn("session", F.count_if("opens_session").over(in_time))
+    bounds = (F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"))
+    return _with_session(events.groupBy(*VISITOR, _slot()).agg(*bounds, *aggregates))
 
 
 def _sessions(slots: DataFrame, *aggregates: Column) -> DataFrame:
@@ -70,12 +74,7 @@ def session_counts(events: DataFrame) -> DataFrame:
 
 def joined_sessions(pieces: DataFrame) -> DataFrame:
     """Join `session_counts` of different events into those of all of them, where they overlap or lie close enough."""
-    in_time = Window.partitionBy(*VISITOR).orderBy("started_at")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("started_at") <= seconds_after(latest_end, TIMEOUT_SECONDS)
-    opened = pieces.withColumn("opens_session", ~continues.eqNullSafe(True))
-    return _sessions(opened.withColumn("session", F.count_if("opens_session").over(so_far)), *sums(SESSION_COUNTS))
+    return _sessions(_with_session(pieces), *sums(SESSION_COUNTS))
 
 
 def _with_traits(events: DataFrame) -> DataFrame:

@@ -4,16 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+# Settings that can only be made when a session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # One client can hold a large share of any table, so splitting a skewed join is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Landed JSON is compressed tenfold and costly to parse, so even a small amount is worth a task of its own.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.files.openCostInBytes": "1m",
-    # By default Spark starts one task for every partition folder that it lists.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # With one class loader and a larger cache, the generated code that the jobs share is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -21,8 +14,32 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # One client can hold a large share of any table, so splitting a skewed join is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_LOCAL_DEFAULTS = {
+    # Landed JSON is compressed tenfold and costly to parse, so even a small amount is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Listing a local folder takes less time than starting a task to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Jobs give the same results in any session; this one is merely tuned for them."""
-    builder = SparkSession.builder.appName("spendloom").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Jobs give the same results in any session; this one is merely tuned for them.
+
+    The given settings, and those of `spark-submit` or the cluster, go before the defaults here.
+    """
+    given = dict(settings or {})
+    builder = SparkSession.builder.appName("spendloom").config(map=_AT_START | given)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    configured = dict(context.getConf().getAll()) | given
+    for name, value in (_DEFAULTS | _LOCAL_DEFAULTS if context.master.startswith("local") else _DEFAULTS).items():
+        if name not in configured:
+            spark.conf.set(name, value)
+    return spark

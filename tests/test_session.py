@@ -1,4 +1,4 @@
-"""Steps that run beside each other, and the life of intermediate results."""
+"""The session, steps that run beside each other in it, and the life of intermediate results."""
 
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,6 +13,11 @@ def files_of(rows):
     return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
 
 
+def test_given_settings_go_before_the_sessions_defaults(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_step_on_the_side_runs_under_the_callers_job_tags(spark):
     spark.sparkContext.addJobTag("nightly")
     try:
