@@ -27,15 +27,17 @@ SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 # A proposal stays within this share of each platform's present spend, where the curves are backed by data.
 MAX_SHIFT = 0.5
 
-# A platform is given an effect only if it is at least this many standard errors above none.
+# `evidence` is how many standard errors a platform's effect lies above none. It needs more than this to be given one.
 _MIN_EVIDENCE = 2.0
-_SWEEPS = 12
+_MAX_SWEEPS = 12
+_NEGLIGIBLE = 1e-9
 
 _ESTIMATES = (
     "daily_spend",
     "carry_over",
     "half_saturation",
     "added_conversions",
+    "evidence",
     "proposed_daily_spend",
     "proposed_share",
     "r_squared",
@@ -85,7 +87,7 @@ def _fit_client(history: pa.Table) -> pa.Table:
 
     weekend = (day[observed] + 3) % 7 >= 5
     outcome = _less_base(conversions[observed], weekend)
-    choice, ceiling, residual = _backfit(_less_base(responses, weekend), outcome)
+    choice, ceiling, evidence, residual = _backfit(_less_base(responses, weekend), outcome)
 
     platform = np.arange(len(budget))
     half = halves[platform, choice]
@@ -98,6 +100,7 @@ def _fit_client(history: pa.Table) -> pa.Table:
         "carry_over": pa.array(carry_over[choice], mask=ceiling == 0),
         "half_saturation": pa.array(half, mask=ceiling == 0),
         "added_conversions": ceiling * responses[:, platform, choice].sum(axis=0),
+        "evidence": evidence,
         "proposed_daily_spend": proposal,
         "proposed_share": proposal / proposal.sum(),
         "r_squared": [1 - residual @ residual / (outcome @ outcome) if outcome.any() else None] * len(budget),
@@ -122,21 +125,30 @@ def _less_base(values: np.ndarray, weekend: np.ndarray) -> np.ndarray:
     return centred
 
 
-def _backfit(responses: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Let each platform in turn take the candidate curve that best explains what the others leave unexplained."""
+def _backfit(responses: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Let each platform in turn take the candidate curve that best explains what the others leave unexplained.
+
+    Returns each platform's choice of curve, its ceiling and its evidence, and what remains of each day's outcome.
+    """
     platforms = responses.shape[1]
-    choice, ceiling, residual = np.zeros(platforms, int), np.zeros(platforms), outcome.copy()
+    choice, ceiling, evidence = np.zeros(platforms, int), np.zeros(platforms), np.zeros(platforms)
+    residual = outcome.copy()
     lengths = np.linalg.norm(responses, axis=0)
-    lengths[lengths < 1e-9] = np.inf
-    for platform in list(range(platforms)) * _SWEEPS:
-        curves = responses[:, platform]
-        residual += ceiling[platform] * curves[:, choice[platform]]
-        gains = residual @ curves / lengths[platform]
-        best = choice[platform] = gains.argmax()
-        noise = np.sqrt(max(residual @ residual - gains[best] ** 2, 0) / (len(outcome) - platforms - 2))
-        ceiling[platform] = gains[best] / lengths[platform, best] if gains[best] > _MIN_EVIDENCE * noise else 0.0
-        residual -= ceiling[platform] * curves[:, best]
-    return choice, ceiling, residual
+    lengths[lengths < _NEGLIGIBLE] = np.inf
+    for _ in range(_MAX_SWEEPS):
+        before = ceiling.copy()
+        for platform in range(platforms):
+            curves = responses[:, platform]
+            residual += ceiling[platform] * curves[:, choice[platform]]
+            gains = residual @ curves / lengths[platform]
+            best = choice[platform] = gains.argmax()
+            variance = max(residual @ residual - gains[best] ** 2, _NEGLIGIBLE) / (len(outcome) - platforms - 2)
+            evidence[platform] = gains[best] / np.sqrt(variance)
+            ceiling[platform] = gains[best] / lengths[platform, best] if evidence[platform] > _MIN_EVIDENCE else 0.0
+            residual -= ceiling[platform] * curves[:, best]
+        if np.allclose(ceiling, before):
+            break
+    return choice, ceiling, evidence, residual
 
 
 def _best_split(budget: np.ndarray, ceiling: np.ndarray, half: np.ndarray) -> np.ndarray:

@@ -107,7 +107,8 @@ def media_mix_model(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     """Advise each client how to divide its budget among the platforms, from its own history of spend and results.
 
     One row per client with enough history and platform on which it spent, with the site conversions that this spend
-    added. The model allows for effects that linger and that saturate. The proposal keeps the total daily spend.
+    added. The model allows for effects that linger and that saturate. An effect whose `evidence` is within two standard
+    errors counts as none. The proposal keeps the total daily spend, and without any effect changes nothing.
     """
     accounts, properties = inputs.client_accounts(spark, data_dir), inputs.client_properties(spark, data_dir)
     metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir)

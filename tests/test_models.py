@@ -203,6 +203,7 @@ def test_the_media_mix_recovers_a_planted_effect(landing):
     for platform, effect in planted.items():
         assert shop["added_conversions"][platform] == pytest.approx(effect.sum(), rel=0.05)
     assert shop["added_conversions"]["linkedin"] < 0.02 * shop["added_conversions"].sum()
+    assert shop["evidence"]["google"] > shop["evidence"]["meta"] > 10 > shop["evidence"]["linkedin"]
     shift = shop["proposed_daily_spend"] / shop["daily_spend"]
     assert shift[["google", "linkedin"]].tolist() == pytest.approx([1 + media_mix.MAX_SHIFT, 1 - media_mix.MAX_SHIFT])
     assert shop["proposed_daily_spend"].sum() == pytest.approx(shop["daily_spend"].sum())
