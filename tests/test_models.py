@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -131,6 +131,15 @@ def test_the_forecast_ignores_later_days_and_copes_without_weekends(landing):
     assert values(result, "account_id", "forecast_spend", "baseline_spend") == [("1", 10, 10)] * 7
 
 
+def test_a_spike_an_outage_and_a_refund_mislead_the_baseline_but_not_the_forecast(landing):
+    days = [march(8) - timedelta(back) for back in range(35)]
+    odd_days = {date(2024, 2, 19): 5_000, date(2024, 2, 20): 0, date(2024, 2, 24): -300}
+    landing.add("metrics_daily", *(stored(day, odd_days.get(day, 100 if day.weekday() < 5 else 20)) for day in days))
+    week = landing.run(trends.spend_forecast).toPandas()
+    assert week["forecast_spend"].tolist() == week["actual_spend"].tolist()
+    assert (len(week), (week["baseline_spend"] != week["actual_spend"]).sum()) == (7, 3)
+
+
 def area_under_curve(scores, converted):
     wins, losses = converted.sum(), (~converted).sum()
     return (scores.rank()[converted].sum() - wins * (wins + 1) / 2) / (wins * losses)
@@ -156,6 +165,28 @@ def test_the_conversion_model_beats_channel_rates_and_can_be_loaded_again(spark,
     assert_same(again.select(result.columns), result)
 
 
+def test_the_conversion_model_recovers_planted_rates_however_the_sessions_are_partitioned(spark, warehouse):
+    # The paid channel triples the odds and an unknown device cuts them to a third. The odd landing pages mean nothing.
+    rates = {("paid", "desktop"): 0.5, ("paid", None): 0.25, ("direct", "desktop"): 0.25, ("direct", None): 0.1}
+    rows = [
+        ("p", "d", channel, device, landing_page, number < rate * 200)
+        for (channel, device), rate in rates.items()
+        for landing_page in (None, "", "https://shop.example", "https://shop.example/Größe/1")
+        for number in range(200)
+    ]
+    columns = "project string, dataset string, channel string, device_category string, landing_page string"
+    sessions = spark.createDataFrame(rows, f"{columns}, converted boolean")
+
+    def scores(partitions):
+        model = ConversionModel.fit(sessions.repartition(partitions), warehouse.new_output("model"))
+        scored = model.score(sessions.drop("converted").distinct())
+        return values(scored, "channel", "device_category", "landing_page", "probability")
+
+    first = scores(1)
+    assert first == scores(5)
+    assert [row[-1] for row in first] == pytest.approx([rates[row[:2]] for row in first], abs=0.02)
+
+
 def test_outcomes_of_scored_sessions_do_not_influence_their_scores(spark, tmp_path):
     history = [event(name, at(1, -5), str(number)) for number, name in enumerate(["purchase", "click", "click", None])]
 
