@@ -30,6 +30,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The folder's full address, scheme included, which means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         file_system, path = self._resolve()

@@ -9,10 +9,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.primitives.folders import Folder, OwnFolder
+from spendloom.primitives.session_settings import session_setting
 
 # The marker file that Spark leaves in a folder once it has written all of it.
 COMPLETE = "_SUCCESS"
 
+# Once rows are written, nothing reads the shuffles behind them again, but Spark would keep those files for a long time.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _RUN_NAME = f"spendloom-{uuid.uuid4().hex}"
 
 _block_folder: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
@@ -45,7 +49,8 @@ def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "stage")).path
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", folder is not None).parquet(path)
+    with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", folder is not None).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
