@@ -63,7 +63,7 @@ class ChatTemplate:
         # What has its first character escaped: first only what conflicts by itself, then all that could with a mark.
         self._conflicts = (
             re.compile(f"(?={self._control.pattern}|{_REFERENCE.pattern}).", re.DOTALL),
-            re.compile(rf"\A[\x01-\u270f]|[&{re.escape(characters)}]"),
+            re.compile(f"[&{re.escape(characters)}]"),
         )
 
     def parse(self, rendered: str) -> list[ParsedTurn]:
