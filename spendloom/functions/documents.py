@@ -1,7 +1,7 @@
 """Strict reading of JSON text.
 
-Text is parsed into a variant, which is then cast to a declared schema. Unlike `from_json`, that cast confines a value
-of the wrong shape to its own field, and a variant still knows whether a number was quoted.
+Text is parsed into a variant, which is then cast to a declared schema. Unlike parsing by that schema, the cast confines
+a value of the wrong shape to its own field, and a variant still knows whether a number was quoted.
 """
 
 from collections.abc import Callable
@@ -10,13 +10,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.deep_json import JSON_STRING, KEPT_DEPTH, flattened, may_be_deep
 from spendloom.functions.evaluation import computed_once, using
-from spendloom.functions.text import ColumnOrName
+from spendloom.functions.text import ColumnOrName, as_column
 
-_END_MARK = "end of document"
+# The parser's default limits reject valid documents. Only that on nesting stays; deeper ones are flattened first.
+_PARSER_OPTIONS = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(KEPT_DEPTH + 3),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # A JSON string, with the colon that follows it if it is an object's key.
-_STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+":?'
+_STRING_TOKEN = f"{JSON_STRING}:?"
+
+# An integer with more digits than a variant keeps, and all that comes before the next one outside any string.
+_LONG_INTEGER = r"-?[1-9]\d{38,}+(?![.eE]|\s*:)"
+_UP_TO_LONG_INTEGER = rf'\G((?:[^"\d-]++|{JSON_STRING}|(?!{_LONG_INTEGER})[\d-][\d.eE+-]*+)*+)({_LONG_INTEGER})'
 
 
 @dataclass(frozen=True)
@@ -30,6 +42,11 @@ class Document:
         return F.try_variant_get(self.wrapped, f"$[0].{member}" if member else "$[0]", schema)
 
 
+def _mark(text: ColumnOrName) -> Column:
+    """A word that the text cannot hold, as it is made from the text's own hash."""
+    return F.concat(F.lit("mark"), F.hex(F.xxhash64(text)))
+
+
 def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, read: Callable[[Document], Column]) -> DataFrame:
     """Add what `read` takes from the JSON text, which is parsed once. It is null unless the whole text is one value.
 
@@ -38,12 +55,18 @@ def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, read: Callable[[
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    def read_if_whole(wrapped: Column) -> Column:
-        return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK, read(Document(wrapped)))
+    def read_text(text: Column) -> Column:
+        def read_if_whole(wrapped: Column) -> Column:
+            return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _mark(text), read(Document(wrapped)))
 
-    # Spark stops reading after the first value. Making it read on to a mark exposes anything that trails the value.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return rows.withColumn(name, computed_once(using(marked, read_if_whole)))
+        # Spark stops reading after the first value. Making it read on to a mark exposes anything that trails the value.
+        def parsed(value: Column) -> Column:
+            marked = F.concat(F.lit("["), value, F.lit(',"'), _mark(text), F.lit('"]'))
+            return F.from_json(marked, "variant", _PARSER_OPTIONS)
+
+        return using(F.coalesce(parsed(text), parsed(F.when(may_be_deep(text), flattened(text)))), read_if_whole)
+
+    return rows.withColumn(name, computed_once(using(as_column(text), read_text)))
 
 
 def with_document(rows: DataFrame, name: str, text: ColumnOrName, schema: str = "variant") -> DataFrame:
@@ -72,9 +95,26 @@ def string_values(value: Column, containing: str) -> Column:
     return F.transform(wanted, lambda token: F.parse_json(token).cast("string"))
 
 
-def canonical_json(members: ColumnOrName) -> Column:
-    """One spelling for a JSON object, given as a map of variants: sorted keys, no spacing, fewest escapes."""
+def with_canonical_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add one spelling for a JSON object: sorted keys, no spacing, fewest escapes. It is null for any other text.
+
+    Integers keep all their digits: those too long for a variant pass through it as marked strings.
+    """
+    text, mark = as_column(text), _mark(text)
+    has_long_integer = text.rlike(r"\d{39}")
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+    quoted = F.regexp_replace(text, F.lit(_UP_TO_LONG_INTEGER), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
+
+    def unquoted(written: Column) -> Column:
+        return F.when(has_long_integer, F.replace(F.replace(written, opening), closing)).otherwise(written)
+
+    def spelled(document: Document) -> Column:
+        return using(_canonical(document.get("map<string, variant>")), unquoted)
+
+    return with_parsed(rows, name, F.when(has_long_integer, quoted).otherwise(text), spelled)
+
 
+def _canonical(members: Column) -> Column:
     def written(member: Column) -> Column:
         value = F.coalesce(F.to_json(member["value"]), F.lit("null"))
         text = F.concat(F.to_json(member["key"].cast("variant")), F.lit(":"), value)

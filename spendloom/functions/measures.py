@@ -13,15 +13,17 @@ from pyspark.sql.types import DecimalType
 from spendloom.functions.text import ColumnOrName, as_column
 
 MEASURES = ("spend", "clicks", "impressions", "conversions", "conversion_value")
+COUNTS = ("clicks", "impressions")
 DELIVERY_MEASURES = ("spend", "clicks", "impressions", "conversions")
 
-AMOUNT = "decimal(18,6)"
+# The warehouse's amounts, and the narrower ones that other systems may hand in.
 TOTAL = "decimal(28,6)"
+HANDED_IN = "decimal(18,6)"
 
 
 def amount(text: Column) -> Column:
     """A landed amount, to six decimals: 0 if empty, null if it is no number or too large to store."""
-    return F.when(text != "", text.try_cast(AMOUNT)).otherwise(0)
+    return F.when(text != "", text.try_cast(TOTAL)).otherwise(0)
 
 
 def whole_number(text: Column) -> Column:
@@ -29,6 +31,17 @@ def whole_number(text: Column) -> Column:
     return F.when(text != "", text.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(0)
 
 
+def amount_in_micros(text: Column) -> Column:
+    """A landed amount in whole millionths of a currency unit, as by `amount`."""
+    micros = text.try_cast("decimal(38,10)")
+    return F.when(text != "", from_micros((micros - micros % 1).cast("decimal(28,0)")).cast(TOTAL)).otherwise(0)
+
+
+def exact_sum(count: ColumnOrName) -> Column:
+    """Aggregate: the sum of a count as a decimal, which does not overflow where the sum of 64-bit integers would."""
+    return F.sum(as_column(count).cast("decimal(19,0)"))
+
+
 def from_micros(micros: ColumnOrName) -> Column:
     """Millionths of a currency unit as an exact amount."""
     return as_column(micros) * F.expr("0.000001")

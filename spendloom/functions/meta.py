@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendloom.functions.measures import AMOUNT, amount
+from spendloom.functions.measures import TOTAL, amount
 from spendloom.functions.text import ColumnOrName, as_column, or_empty
 
 # Meta's account status codes.
@@ -70,9 +70,9 @@ class ActionRules:
 
         def add(total: Column, action: Column) -> Column:
             counted = self.treatment(action["action_type"]) == "counted"
-            return F.when(counted, (total + amount(action["value"])).try_cast(AMOUNT)).otherwise(total)
+            return F.when(counted, (total + amount(action["value"])).try_cast(TOTAL)).otherwise(total)
 
-        return F.aggregate(F.coalesce(actions, F.array()), F.lit(0).cast(AMOUNT), add)
+        return F.aggregate(F.coalesce(actions, F.array()), F.lit(0).cast(TOTAL), add)
 
 
 def account_status_label(code: ColumnOrName) -> Column:

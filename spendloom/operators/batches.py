@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import leading_date
 from spendloom.functions.ids import clean_account
-from spendloom.functions.measures import AMOUNT, MEASURES, or_zero, zero_filled
+from spendloom.functions.measures import HANDED_IN, MEASURES, or_zero, zero_filled
 from spendloom.functions.text import first_non_empty, folded, non_empty
 from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import stacked
@@ -31,7 +31,7 @@ def normalized_rows(batches: DataFrame) -> DataFrame:
         {
             "account_id": F.when(F.col("source").isNotNull(), non_empty(clean_account("source", "account_id"))),
             "metric_date": leading_date("date_text"),
-            **{name: or_zero(name).try_cast(AMOUNT) if name in amounts else or_zero(name) for name in MEASURES},
+            **{name: or_zero(name).try_cast(HANDED_IN) if name in amounts else or_zero(name) for name in MEASURES},
         }
     )
     verdict = (

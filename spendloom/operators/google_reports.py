@@ -4,18 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.ids import google_account
-from spendloom.functions.measures import click_rate, from_micros, or_zero, sums
+from spendloom.functions.measures import TOTAL, click_rate, exact_sum, or_zero, sums
 from spendloom.primitives.picking import last_non_empty, stacked
 from spendloom.sources.pulls import Pulls, failure_message, is_good
 
 ROW_FIELDS = ("metric_date", "campaign_id", "campaign_name", "descriptive_name", "cost_micros")
-SUMMARY_FIELDS = ("descriptive_name", "cost_micros")
+SUMMARY_FIELDS = ("descriptive_name",)
 
-_FIGURES = ("impressions", "clicks", "conversions", "cost_micros")
+_COUNTS = ("impressions", "clicks")
+_AMOUNTS = ("conversions", "spend")
+_FIGURES = (*_COUNTS, *_AMOUNTS)
 _TALLIES = ("success_count", "failure_count")
 
 
-def _status() -> Column:
+def pull_status() -> Column:
+    """'ok' for a row that carries a good pull's verdict, otherwise 'error'."""
     return F.when(is_good(), "ok").otherwise("error").alias("status")
 
 
@@ -24,12 +27,16 @@ def account_summaries(pulls: Pulls, accounts: DataFrame) -> DataFrame:
     figures = (
         pulls.unjudged_rows()
         .groupBy("pull_id")
-        .agg(last_non_empty("descriptive_name", ["arrival"]), *sums(_FIGURES))
+        .agg(
+            last_non_empty("descriptive_name", ["arrival"]),
+            *(exact_sum(name).alias(name) for name in _COUNTS),
+            *sums(_AMOUNTS),
+        )
     )
     attempts = pulls.latest().select("account_id", "pull_id", "verdict", "error").join(figures, "pull_id", "left")
     return accounts.join(attempts, "account_id", "left").select(
         "account_id",
-        _status(),
+        pull_status(),
         F.when(is_good(), F.col("descriptive_name")).alias("descriptive_name"),
         *(F.when(is_good(), or_zero(name)).alias(name) for name in _FIGURES),
         is_good().cast("bigint").alias("success_count"),
@@ -39,14 +46,24 @@ def account_summaries(pulls: Pulls, accounts: DataFrame) -> DataFrame:
 
 
 def with_grand_total(summaries: DataFrame) -> DataFrame:
-    """The summaries and one total row over those that succeeded, each with the spend and rate of its own figures."""
+    """The summaries and one total row over those that succeeded. A count that does not fit 64 bits is null."""
     total = summaries.agg(*(or_zero(F.sum(name)).alias(name) for name in (*_FIGURES, *_TALLIES)))
     rows = stacked(
         summaries.withColumn("entity_level", F.lit("account")),
         total.withColumns({"entity_level": F.lit("total"), "account_id": F.lit("")}),
     )
-    derived = (from_micros("cost_micros").alias("spend"), click_rate().alias("ctr"))
-    return rows.select("entity_level", "account_id", "status", "descriptive_name", *_FIGURES, *derived, *_TALLIES)
+    return rows.select(
+        "entity_level",
+        "account_id",
+        "status",
+        "descriptive_name",
+        *(F.col(name).try_cast("bigint") for name in _COUNTS),
+        "conversions",
+        (F.col("spend").try_cast(TOTAL) * 1_000_000).try_cast("bigint").alias("cost_micros"),
+        "spend",
+        click_rate().alias("ctr"),
+        *_TALLIES,
+    )
 
 
 def search_outcomes(searches: DataFrame, pulls: Pulls) -> DataFrame:
@@ -64,7 +81,7 @@ def search_outcomes(searches: DataFrame, pulls: Pulls) -> DataFrame:
             "request_id",
             (F.col("place") + 1).cast("bigint").alias("position"),
             "account_id",
-            _status(),
+            pull_status(),
             or_zero("row_count").alias("row_count"),
             failure_message().alias("error"),
             F.count("*").over(search).alias("requested_count"),

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import seconds_after
-from spendloom.functions.documents import canonical_json
-from spendloom.functions.evaluation import computed_once
+from spendloom.functions.documents import with_canonical_json
 from spendloom.functions.measures import or_zero
 from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import last_per_key
-from spendloom.sources.requests import with_arguments
 
 DEFAULT_TTL_SECONDS = 3600
 
@@ -21,9 +19,9 @@ SNAPSHOT_ORDER = ("created_at", "request_id")
 
 def with_fingerprint(requests: DataFrame) -> DataFrame:
     """Add `canonical_json` and its hash with the route, `request_key`. Both are null for unreadable requests."""
-    canonical = with_arguments(requests).withColumn("canonical_json", computed_once(canonical_json("arguments")))
+    canonical = with_canonical_json(requests, "canonical_json", "request_json")
     key = F.sha2(F.concat("route", F.lit(":"), "canonical_json"), 256)
-    return canonical.withColumn("request_key", key).drop("arguments")
+    return canonical.withColumn("request_key", key)
 
 
 def storable(fingerprinted: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendloom.functions import linkedin
 from spendloom.functions.dates import iso_date, leading_date
 from spendloom.functions.documents import Document, first_given, with_parsed
 from spendloom.functions.evaluation import using
 from spendloom.functions.ids import per_source
-from spendloom.functions.measures import AMOUNT, MEASURES, amount, from_micros, whole_number
+from spendloom.functions.measures import MEASURES, TOTAL, amount, amount_in_micros, whole_number
 from spendloom.functions.meta import ActionRules
 from spendloom.functions.text import or_empty, trimmed
 
@@ -46,14 +47,13 @@ class GoogleFormat:
 
     def columns(self, row: Column) -> dict[str, Column]:
         metrics = row["metrics"]
-        cost_micros = whole_number(metrics["cost_micros"])
         return {
             "metric_date": iso_date(trimmed(row["segments"]["date"])),
             "campaign_id": row["campaign"]["id"],
             "campaign_name": row["campaign"]["name"],
             "descriptive_name": row["customer"]["descriptive_name"],
-            "cost_micros": cost_micros,
-            "spend": from_micros(cost_micros).try_cast(AMOUNT),
+            "cost_micros": whole_number(metrics["cost_micros"]),
+            "spend": amount_in_micros(metrics["cost_micros"]),
             "clicks": whole_number(metrics["clicks"]),
             "impressions": whole_number(metrics["impressions"]),
             "conversions": amount(metrics["conversions"]),
@@ -61,6 +61,19 @@ class GoogleFormat:
         }
 
 
+@dataclass(frozen=True)
+class WholeGoogleFormat:
+    """Google's rows as in `GoogleFormat`, each also with all that it holds as the JSON text `landed`."""
+
+    list_key: ClassVar[None] = None
+    row_schema: ClassVar[str] = "map<string, variant>"
+
+    def columns(self, row: Column) -> dict[str, Column]:
+        parts = StructType.fromDDL(GoogleFormat.row_schema)
+        known = (row[part.name].try_cast(part.dataType).alias(part.name) for part in parts)
+        return GoogleFormat().columns(F.struct(*known)) | {"landed": F.to_json(row)}
+
+
 @dataclass(frozen=True)
 class MetaFormat:
     """Flat insights under `data`, whose conversions are found in lists of actions."""
@@ -110,7 +123,7 @@ class LinkedInFormat:
             "spend": using(first_given(*(row[name] for name in linkedin.COST_FIELDS)), amount),
             "clicks": whole_number(row["clicks"]),
             "impressions": whole_number(row["impressions"]),
-            "conversions": conversions.try_cast(AMOUNT),
+            "conversions": conversions.try_cast(TOTAL),
             "conversion_value": using(first_given(*(row[name] for name in linkedin.VALUE_FIELDS)), amount),
         }
 
