@@ -63,9 +63,9 @@ def laid_out(
 
 
 def accounts_left_out(pages: DataFrame, selection: Selection, pulls: Pulls, reports: DataFrame) -> DataFrame:
-    """The platform's accounts that have landed pages of any kind but no report, with the pulls they do have."""
-    anytime = Selection(selection.platforms, accounts=selection.accounts)
-    known = pages.where(anytime.condition()).select("platform", "account_id").distinct()
+    """The platform's accounts that have pages of any kind about the report's days but no report, with their pulls."""
+    active = Selection(selection.platforms, overlapping=selection.ranges[0], accounts=selection.accounts)
+    known = pages.where(active.condition()).select("platform", "account_id").distinct()
     return (
         stacked(known.withColumn("account_id", clean_account("platform", "account_id")), pulls.verdicts())
         .join(reports, "account_id", "left_anti")

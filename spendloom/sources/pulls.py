@@ -20,6 +20,7 @@ from spendloom.functions.presets import DateRange
 from spendloom.functions.text import first_non_empty
 from spendloom.primitives.ordering import OrderedGroups
 from spendloom.primitives.picking import first_per_key, last_per_key
+from spendloom.primitives.scans import shared_scan
 from spendloom.primitives.scratch import stage
 from spendloom.sources.report_bodies import FORMATS, BodyFormat, with_typed_rows
 
@@ -191,16 +192,24 @@ def judge_pulls(pages: DataFrame, *selections: Selection, formats: Mapping[str,
 def _typed_pages(
     pages: DataFrame, selections: Sequence[Selection], fields: Sequence[str], formats: Mapping[str, BodyFormat]
 ) -> DataFrame:
-    selections = selections or [Selection()]
-    needed = {name: formats[name] for selection in selections for name in selection.platforms or formats}
-    distinct_pages = (
-        _with_pull_request(pages)
-        .where(reduce(operator.or_, (selection.condition() for selection in selections)))
-        .select(*PAGE, *REQUEST, "status", "error", "body")
-        .dropDuplicates(list(PAGE))
-        .withColumn("account_id", clean_account("platform", "account_id"))
-    )
-    return with_typed_rows(distinct_pages, needed, fields)
+    """Bodies are parsed where they are read. Only the narrow typed pages are shuffled, to drop redelivered ones."""
+    needed = {name: formats[name] for selection in selections for name in selection.platforms or formats} or formats
+    wanted = F.lit(True)
+    if selections:
+        wanted = reduce(operator.or_, (selection.condition() for selection in selections))
+        pages = _around(pages, wanted)
+    selected = _with_pull_request(pages).where(wanted).select(*PAGE, *REQUEST, "status", "error", "body")
+    cleaned = shared_scan(selected, *PAGE).withColumn("account_id", clean_account("platform", "account_id"))
+    return with_typed_rows(cleaned, needed, fields).dropDuplicates(list(PAGE))
+
+
+def _around(pages: DataFrame, wanted: Column) -> DataFrame:
+    """The pages within the span of ids of the wanted ones, which holds every other page of their pulls.
+
+    Ids rise with time, so the span lets the scans that follow skip the rest of history, as `wanted` lets this one.
+    """
+    lowest, highest = pages.where(wanted).agg(F.min("pull_id"), F.max("pull_id")).first()
+    return pages.where(F.col("pull_id").between(lowest, highest))
 
 
 def _with_pull_request(pages: DataFrame) -> DataFrame:
