@@ -43,7 +43,6 @@ _READERS = {
     Mapping: {"type": json.loads, "metavar": "JSON"},
 }
 
-# A scheduled run reports on the present unless it is told otherwise.
 _CLOCK_DEFAULTS = {"as_of": "today", "now": "now"}
 
 _SHARED_OPTION_HELP = {

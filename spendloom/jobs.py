@@ -5,11 +5,13 @@ A job takes a session and the folder of input tables, then keyword options, and
 
 import functools
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from spendloom import clock
 from spendloom.functions.measures import with_double_amounts
 
 Job = Callable[..., DataFrame]
@@ -20,10 +22,18 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer the function on the command line, and deliver the exact amounts in its result as doubles."""
+    """Offer the function on the command line, and deliver the exact amounts in its result as doubles.
+
+    If it has the option `as_of` or `now` and the caller leaves that out, it is given the present.
+    """
+    parameters = inspect.signature(function).parameters
 
     @functools.wraps(function)
     def run(*arguments, **options) -> DataFrame:
+        moment = clock.now()
+        for name, present in (("as_of", moment.date()), ("now", moment)):
+            if name in parameters:
+                options[name] = options.get(name) or present
         return with_double_amounts(function(*arguments, **options))
 
     _jobs[function.__name__] = run

@@ -7,7 +7,8 @@ loses exactly the wins of the journeys that ever reach it, so its removal effect
 
 This is exact and needs one solution per property, not one per channel. A property with few enough channels is solved
 in one task. In a larger one, rarely linked channels are first folded into their neighbours by joins, and their entries
-of N are recovered afterwards (the selected inversion of Takahashi, Fagan and Chen, 1973).
+of N are recovered afterwards (the selected inversion of Takahashi, Fagan and Chen, 1973). If a large, densely linked
+core remains, it is inverted tile by tile across the cluster.
 """
 
 import numpy as np
@@ -16,12 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.events import PROPERTY, VISITOR
+from spendloom.models.fundamental_matrix import expected_visits, tiled_visits
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 from spendloom.primitives.tasks import runs_in_tasks
 
 MAX_TASK_STATES = 2_000
 
+# Folding a channel links all its neighbours, so only those with few are folded, and only while that pays for a pass.
+_MAX_FOLDED_LINKS = 40
+_MIN_FOLDED_SHARE = 0.1
+
 # Channels are lower-case, so none can have these names.
 WIN, LOSS = "WIN", "LOSS"
 
@@ -49,7 +56,7 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     wins = steps.where(F.col("target") == WIN).groupBy(*PROPERTY).agg(F.sum("steps").alias("wins"))
     # N is found only against the direction of edges, so edges of no chance ask for N[c, c] and N[c, WIN].
     edges = _summed(
-        steps.join(leaving, origin),
+        join_summary(steps, leaving, origin),
         "chance",
         ("origin", "target", F.col("steps") / F.col("leaving")),
         ("origin", "origin", F.lit(0.0)),
@@ -62,11 +69,11 @@ def removal_effects(steps: DataFrame) -> DataFrame:
         .groupBy(*PROPERTY, F.col("target").alias("origin"))
         .agg((F.max(F.when(from_win, visits)) / F.max(F.when(~from_win, visits))).alias("wins_per_step"))
         .join(leaving, origin)
-        .join(wins, list(PROPERTY))
+        .transform(join_summary, wins, PROPERTY)
         .withColumn("removal_effect", F.least(F.expr("leaving * wins_per_step / wins"), F.lit(1.0)))
     )
     totals = effects.groupBy(*PROPERTY).agg(F.sum("removal_effect").alias("total_effect"))
-    return effects.join(totals, list(PROPERTY)).select(
+    return join_summary(effects, totals, PROPERTY).select(
         *PROPERTY,
         F.col("origin").alias("channel"),
         "removal_effect",
@@ -86,15 +93,22 @@ def _visits_against(edges: DataFrame) -> DataFrame:
     while True:
         edges = stage(edges)
         large = edges.where("origin = target").groupBy(*PROPERTY).count().where(F.col("count") > MAX_TASK_STATES)
-        if large.isEmpty():
+        (crowded,) = large.agg(F.sum("count")).first()
+        if not crowded:
+            break
+        folded = stage(_foldable_states(join_summary(edges, large, PROPERTY, "left_semi")))
+        if folded.count() < _MIN_FOLDED_SHARE * crowded:
             break
-        folded = stage(_foldable_states(edges.join(large, list(PROPERTY), "left_semi")))
         detours.append(stage(_detours(edges, folded)))
         for end in ("origin", "target"):
             edges = edges.join(folded.withColumnRenamed("state", end), [*PROPERTY, end], "left_anti")
         shortcuts = detours[-1].withColumn("chance", F.expr("enter * stays * leave"))
         edges = stacked(edges, shortcuts).groupBy(*_EDGE).agg(F.sum("chance").alias("chance"))
-    visits = edges.groupBy(*PROPERTY).applyInArrow(_invert, edges.withColumnRenamed("chance", "visits").schema)
+    small = join_summary(edges, large, PROPERTY, "left_anti") if crowded else edges
+    visits = small.groupBy(*PROPERTY).applyInArrow(_invert, edges.withColumnRenamed("chance", "visits").schema)
+    if crowded:
+        cores = join_summary(edges, large, PROPERTY, "left_semi")
+        visits = stacked(visits, tiled_visits(cores, PROPERTY, MAX_TASK_STATES // 2))
     for paths in reversed(detours):
         visits = stage(visits)
         recovered = _summed(
@@ -110,16 +124,17 @@ def _visits_against(edges: DataFrame) -> DataFrame:
 
 
 def _foldable_states(edges: DataFrame) -> DataFrame:
-    """The channels with fewer links than each of their neighbours. No two of them are adjacent."""
+    """The channels with few links, and fewer than each of their neighbours. No two of them are adjacent."""
     between = edges.where((F.col("origin") != WIN) & (F.col("target") != WIN))
     both_ways = stacked(
         between.withColumnsRenamed({"origin": "state", "target": "neighbour"}),
         between.withColumnsRenamed({"target": "state", "origin": "neighbour"}),
     )
-    rank = F.struct(F.count("*"), F.xxhash64("neighbour"), "neighbour")
+    rank = F.struct(F.count("*").alias("links"), F.xxhash64("neighbour"), "neighbour")
     ranks = both_ways.groupBy(*PROPERTY, "neighbour").agg(rank.alias("rank"))
-    lowest = both_ways.join(ranks, [*PROPERTY, "neighbour"]).groupBy(*_STATE).agg(F.min("rank").alias("lowest"))
-    return lowest.where("lowest.neighbour = state").select(*_STATE)
+    ranked = join_summary(both_ways, ranks, [*PROPERTY, "neighbour"])
+    lowest = ranked.groupBy(*_STATE).agg(F.min("rank").alias("lowest"))
+    return lowest.where(f"lowest.neighbour = state AND lowest.links <= {_MAX_FOLDED_LINKS}").select(*_STATE)
 
 
 def _detours(edges: DataFrame, folded: DataFrame) -> DataFrame:
@@ -148,11 +163,4 @@ def _invert(edges: pa.Table) -> pa.Table:
     )
     chances = np.zeros((len(numbers), len(numbers)))
     chances[origin, target] = edges["chance"].to_pylist()
-    visits = np.linalg.inv(np.eye(len(numbers)) - chances)
-    # Where no path leads to WIN the entry must be exactly 0, not the inversion's noise.
-    can_win, found = np.zeros(len(numbers), bool), np.arange(len(numbers)) == numbers[WIN]
-    while found.any():
-        can_win |= found
-        found = chances[:, found].any(axis=1) & ~can_win
-    visits[np.ix_(~can_win, can_win)] = 0.0
-    return edges.drop_columns("chance").append_column("visits", pa.array(visits[target, origin]))
+    return edges.drop_columns("chance").append_column("visits", pa.array(expected_visits(chances)[target, origin]))

@@ -5,6 +5,9 @@
 Working days and weekends each have their own base. Pressure is an exponential average of past spend, which fades by
 `carry_over` each day. A client's history has one row per day, so each fit is small, and Spark runs all clients' fits
 side by side. The effects are associations in observed data; `r_squared` says how much they explain.
+
+The best of many curves fits some noise too. So curves are chosen on the earlier days, and a platform is credited only
+if its curve also explains the later days, which had no say in the choice.
 """
 
 import numpy as np
@@ -27,7 +30,9 @@ SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 # A proposal stays within this share of each platform's present spend, where the curves are backed by data.
 MAX_SHIFT = 0.5
 
-# `evidence` is how many standard errors a platform's effect lies above none. It needs more than this to be given one.
+HELD_OUT_SHARE = 1 / 3
+
+# Evidence is how many standard errors a platform's effect lies above none. It needs more than this on both parts.
 _MIN_EVIDENCE = 2.0
 _MAX_SWEEPS = 12
 _NEGLIGIBLE = 1e-9
@@ -47,7 +52,7 @@ _FIT_SCHEMA = pa.schema(
 )
 
 
-def client_days(accounts: DataFrame, properties: DataFrame, metrics: DataFrame) -> DataFrame:
+def _client_days(accounts: DataFrame, properties: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row per client and day with each platform's spend and the site's conversions; null if none is stored."""
     sites = properties.select("client_key", F.lit("ga4").alias("source"), "account_id")
     owned = stacked(accounts.withColumnRenamed("platform", "source"), sites)
@@ -64,9 +69,25 @@ def client_days(accounts: DataFrame, properties: DataFrame, metrics: DataFrame)
     )
 
 
-def fit(days: DataFrame) -> DataFrame:
-    """One row per client with enough history and platform on which it spent, with the effect and a budget proposal."""
-    return days.groupBy("client_key").applyInArrow(_fit_client, from_arrow_schema(_FIT_SCHEMA))
+def advice(targets: DataFrame, properties: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row per client and platform with its `status`, and where a fit is possible its effect and a proposal."""
+    accounts = targets.select("client_key", "platform", "account_id")
+    days = _client_days(accounts.dropna(), properties, metrics)
+    fits = days.groupBy("client_key").applyInArrow(_fit_client, from_arrow_schema(_FIT_SCHEMA))
+    status = (
+        F.when(F.isnull("account_id"), "no_account")
+        .when(F.isnull("dataset"), "no_site")
+        .when(F.col("days") < MIN_DAYS, "short_history")
+        .when(F.isnull("daily_spend"), "no_spend")
+        .when(F.col("added_conversions") > 0, "effect")
+        .otherwise("no_effect")
+    )
+    return (
+        accounts.join(properties.select("client_key", "dataset"), "client_key", "left")
+        .join(fits, ["client_key", "platform"], "left")
+        .fillna({"days": 0})
+        .select("client_key", "platform", status.alias("status"), "days", *_ESTIMATES)
+    )
 
 
 @runs_in_tasks
@@ -75,9 +96,11 @@ def _fit_client(history: pa.Table) -> pa.Table:
     day, conversions = history["day"].to_numpy(), history["conversions"].to_numpy()
     observed = ~np.isnan(conversions)
     spend = np.nan_to_num(np.column_stack([history[name].to_numpy() for name in AD_SOURCES])).clip(min=0)
-    used = spend[observed].sum(axis=0) > 0
-    if observed.sum() < MIN_DAYS or not used.any():
-        return _FIT_SCHEMA.empty_table()
+    used = (spend[observed].sum(axis=0) > 0) & (observed.sum() >= MIN_DAYS)
+    client = {"client_key": history["client_key"][0].as_py(), "days": observed.sum()}
+    unfitted = pa.Table.from_pylist([client | {"platform": name} for name in np.array(AD_SOURCES)[~used]], _FIT_SCHEMA)
+    if not used.any():
+        return unfitted
 
     budget = spend[observed][:, used].mean(axis=0)
     carry_over, saturation = (grid.ravel() for grid in np.meshgrid(CARRY_OVERS, SATURATIONS))
@@ -87,15 +110,17 @@ def _fit_client(history: pa.Table) -> pa.Table:
 
     weekend = (day[observed] + 3) % 7 >= 5
     outcome = _less_base(conversions[observed], weekend)
-    choice, ceiling, evidence, residual = _backfit(_less_base(responses, weekend), outcome)
+    evidence = _held_out_evidence(responses, conversions[observed], weekend)
+    confirmed = evidence > _MIN_EVIDENCE
+    choice, ceiling, residual = _backfit(_less_base(responses, weekend) * confirmed[:, None], outcome)
 
     platform = np.arange(len(budget))
     half = halves[platform, choice]
-    proposal = _best_split(budget, ceiling, half)
+    confidence = 1 - (_MIN_EVIDENCE / evidence[confirmed].min(initial=np.inf)) ** 2
+    proposal = budget + confidence * (_best_split(budget, ceiling, half) - budget)
     fitted = {
-        "client_key": [history["client_key"][0].as_py()] * len(budget),
+        **{name: [value] * len(budget) for name, value in client.items()},
         "platform": np.array(AD_SOURCES)[used],
-        "days": [observed.sum()] * len(budget),
         "daily_spend": budget,
         "carry_over": pa.array(carry_over[choice], mask=ceiling == 0),
         "half_saturation": pa.array(half, mask=ceiling == 0),
@@ -105,7 +130,7 @@ def _fit_client(history: pa.Table) -> pa.Table:
         "proposed_share": proposal / proposal.sum(),
         "r_squared": [1 - residual @ residual / (outcome @ outcome) if outcome.any() else None] * len(budget),
     }
-    return pa.table(fitted, schema=_FIT_SCHEMA)
+    return pa.concat_tables([pa.table(fitted, schema=_FIT_SCHEMA), unfitted])
 
 
 def _pressure(day: np.ndarray, spend: np.ndarray, carry_over: np.ndarray) -> np.ndarray:
@@ -125,13 +150,35 @@ def _less_base(values: np.ndarray, weekend: np.ndarray) -> np.ndarray:
     return centred
 
 
-def _backfit(responses: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _held_out_evidence(responses: np.ndarray, conversions: np.ndarray, weekend: np.ndarray) -> np.ndarray:
+    """The evidence on the later days for each platform's curve from the earlier ones; 0 if those showed no effect."""
+    later = np.arange(len(conversions)) >= len(conversions) * (1 - HELD_OUT_SHARE)
+
+    def part(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _less_base(responses[days], weekend[days]), _less_base(conversions[days], weekend[days])
+
+    choice, ceiling, _ = _backfit(*part(~later))
+    found, evidence = np.flatnonzero(ceiling), np.zeros(len(ceiling))
+    later_responses, outcome = part(later)
+    curves = later_responses[:, found, choice[found]]
+    spread = np.linalg.pinv(curves.T @ curves)
+    effects = spread @ curves.T @ outcome
+    residual = outcome - curves @ effects
+    squares = max(residual @ residual, _NEGLIGIBLE)
+    # Days that resemble the day before say less than independent ones would.
+    persistence = np.clip(residual[1:] @ residual[:-1] / squares, 0, 0.95)
+    variance = squares / (len(outcome) - len(found) - 2) * (1 + persistence) / (1 - persistence)
+    evidence[found] = effects / np.sqrt(variance * np.diag(spread) + _NEGLIGIBLE**2)
+    return evidence
+
+
+def _backfit(responses: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Let each platform in turn take the candidate curve that best explains what the others leave unexplained.
 
-    Returns each platform's choice of curve, its ceiling and its evidence, and what remains of each day's outcome.
+    Returns each platform's choice of curve and its ceiling, and what remains of each day's outcome.
     """
     platforms = responses.shape[1]
-    choice, ceiling, evidence = np.zeros(platforms, int), np.zeros(platforms), np.zeros(platforms)
+    choice, ceiling = np.zeros(platforms, int), np.zeros(platforms)
     residual = outcome.copy()
     lengths = np.linalg.norm(responses, axis=0)
     lengths[lengths < _NEGLIGIBLE] = np.inf
@@ -143,12 +190,12 @@ def _backfit(responses: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np
             gains = residual @ curves / lengths[platform]
             best = choice[platform] = gains.argmax()
             variance = max(residual @ residual - gains[best] ** 2, _NEGLIGIBLE) / (len(outcome) - platforms - 2)
-            evidence[platform] = gains[best] / np.sqrt(variance)
-            ceiling[platform] = gains[best] / lengths[platform, best] if evidence[platform] > _MIN_EVIDENCE else 0.0
+            evidence = gains[best] / np.sqrt(variance)
+            ceiling[platform] = gains[best] / lengths[platform, best] if evidence > _MIN_EVIDENCE else 0.0
             residual -= ceiling[platform] * curves[:, best]
         if np.allclose(ceiling, before):
             break
-    return choice, ceiling, evidence, residual
+    return choice, ceiling, residual
 
 
 def _best_split(budget: np.ndarray, ceiling: np.ndarray, half: np.ndarray) -> np.ndarray:

@@ -4,19 +4,24 @@ Facts are always aggregated per account before they meet the registry. An accoun
 counts in full for each, at the cost of one row per client.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.events import PROPERTY, in_daily_shard
+from spendloom.functions.dates import start_of
+from spendloom.functions.events import PROPERTY, in_daily_shard, is_named
 from spendloom.functions.measures import DELIVERY_MEASURES, click_rate, ratio, sums, zero_filled
 from spendloom.functions.presets import DateRange
-from spendloom.functions.text import non_empty, or_empty
+from spendloom.functions.text import folded, non_empty, or_empty, trimmed
 from spendloom.operators import daily, linkedin_reports, meta_reports
 from spendloom.operators.directories import PLATFORM_ACCOUNT
 from spendloom.operators.reports import available_reports
+from spendloom.operators.sessions import identified_events
 from spendloom.operators.trends import paid
 from spendloom.primitives.joins import join_summary
 from spendloom.primitives.picking import labelled_stack
+from spendloom.settings import AD_SOURCES
 from spendloom.sources.pulls import Pulls, Selection
 
 CAMPAIGN_FIELDS = (*daily.CAMPAIGN_FIELDS, *linkedin_reports.PIVOT_FIELDS)
@@ -140,3 +145,25 @@ def video_catalog(accounts: DataFrame, youtube: DataFrame, meta: DataFrame, link
     return accounts.join(videos, list(PLATFORM_ACCOUNT)).select(
         "client_key", "platform", "video_key", "ads", "campaigns", "video_url", "thumbnail_url"
     )
+
+
+def tracking_findings(
+    targets: DataFrame, properties: DataFrame, campaigns: DataFrame, events: DataFrame, days: DateRange
+) -> DataFrame:
+    """For each client in both registries, its reported campaigns beside the paid visits that its site recorded."""
+    campaign = ["client_key", "platform", "campaign_id"]
+    platform, moment = folded("traffic_source.source"), F.col("event_timestamp")
+    in_days = (moment >= start_of(days.start)) & (moment < start_of(days.end + timedelta(1)))
+    starts = identified_events(events).where(is_named("session_start") & in_days & platform.isin(*AD_SOURCES))
+    tagged = (platform.alias("platform"), or_empty(trimmed("traffic_source.campaign_id")).alias("campaign_id"))
+    visits = starts.distinct().groupBy(*PROPERTY, *tagged).agg(F.count("*").alias("visits"))
+    visited = join_summary(properties.join(targets, "client_key", "left_semi"), visits, PROPERTY)
+    reported = join_summary(targets.join(properties, "client_key", "left_semi"), campaigns, PLATFORM_ACCOUNT)
+    finding = (
+        F.when(F.col("campaign_id") == "", "untagged")
+        .when(F.isnull("spend"), "unreported")
+        .when((F.col("clicks") > 0) & (F.col("visits") == 0), "no_visits")
+        .otherwise("ok")
+    )
+    both = reported.select(*campaign, "spend", "clicks").join(visited.select(*campaign, "visits"), campaign, "full")
+    return both.fillna({"visits": 0}).withColumn("finding", finding)

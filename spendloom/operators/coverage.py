@@ -29,8 +29,12 @@ def date_coverage(metrics: DataFrame, more_accounts: DataFrame | None = None) ->
 
 
 def sync_summary(written: DataFrame, metrics: DataFrame) -> DataFrame:
-    """For each account in the written series, the days synced and what the warehouse now covers."""
-    synced = written.groupBy(*ACCOUNT).agg(F.count("*").alias("days_synced"))
+    """For each account in the written series, the days synced with their range, and what the warehouse now covers."""
+    synced = written.groupBy(*ACCOUNT).agg(
+        F.count("*").alias("days_synced"),
+        F.min("metric_date").alias("range_start"),
+        F.max("metric_date").alias("range_end"),
+    )
     return synced.join(date_coverage(metrics), list(ACCOUNT))
 
 

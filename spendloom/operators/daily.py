@@ -4,13 +4,13 @@ A good pull states every day of its range, so a day without rows is a day of zer
 unknown and has no row. The pulls passed in here must be daily ones, assembled with `SERIES_FIELDS`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import compact_date, days_between, utc_day
 from spendloom.functions.events import PROPERTY, in_shards, traffic_counts
 from spendloom.functions.linkedin import gated_conversions
-from spendloom.functions.measures import MEASURES, TOTAL, ratio, sums, zero_filled
+from spendloom.functions.measures import COUNTS, MEASURES, TOTAL, exact_sum, or_zero, ratio, sums, zero_filled
 from spendloom.functions.presets import DateRange
 from spendloom.functions.text import or_empty
 from spendloom.primitives.ordering import OrderedGroups
@@ -35,23 +35,29 @@ def _days_of(chosen: DataFrame, within: DateRange | None = None) -> DataFrame:
 def _with_measures(days: DataFrame, pulls: Pulls) -> DataFrame:
     """Google and LinkedIn split a day over several rows, which add up. Meta repeats a day, and its last row holds."""
     platform = F.col("platform")
+
+    def total(name: str) -> Column:
+        summed = exact_sum(name) if name in COUNTS else F.sum(name)
+        return F.when(platform == "meta", F.max_by(name, "arrival")).otherwise(summed).alias(name)
+
     day_totals = (
         pulls.unjudged_rows()
         .withColumns(gated_conversions((platform != "linkedin") | F.col("conversions_supported")))
         .groupBy("pull_id", "platform", "metric_date")
-        .agg(
-            *(
-                F.when(platform == "meta", F.max_by(name, "arrival")).otherwise(F.sum(name)).alias(name)
-                for name in MEASURES
-            )
-        )
+        .agg(*map(total, MEASURES))
     )
     filled = days.join(day_totals, ["pull_id", "platform", "metric_date"], "left")
-    return filled.select(*ACCOUNT_DAY, *zero_filled(), *PULL_ORDER)
+    fitted = (or_zero(name).try_cast("bigint" if name in COUNTS else TOTAL).alias(name) for name in MEASURES)
+    return filled.select(*ACCOUNT_DAY, *fitted, *PULL_ORDER)
+
+
+def is_storable() -> Column:
+    """Whether all totals of a series' day fit the warehouse's columns. One that does not is null."""
+    return F.least(*map(F.isnotnull, MEASURES))
 
 
 def pull_series(pulls: Pulls, chosen: DataFrame) -> DataFrame:
-    """One row per chosen good pull and day of its range."""
+    """One row per chosen good pull and day of its range; see `is_storable`."""
     return _with_measures(_days_of(chosen), pulls)
 
 
@@ -61,7 +67,7 @@ def winning_pulls(pulls: Pulls, within: DateRange | None = None) -> DataFrame:
 
 
 def winning_days(pulls: Pulls, within: DateRange | None = None) -> DataFrame:
-    """Each account day as the latest good pull that covers it states it."""
+    """Each account day as the latest good pull that covers it states it; see `is_storable`."""
     return _with_measures(winning_pulls(pulls, within), pulls)
 
 

@@ -1,24 +1,40 @@
 """What was landed from Google, in the platform's own nested shape, so that queries written for Google can read it."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.documents import with_document
 from spendloom.functions.ids import google_account
-from spendloom.functions.presets import resolve_preset
+from spendloom.functions.measures import or_zero
+from spendloom.functions.presets import DateRange, resolve_preset
 from spendloom.operators.daily import winning_pulls
-from spendloom.operators.google_reports import ROW_FIELDS
-from spendloom.sources.pulls import Selection, assemble_pulls
+from spendloom.operators.google_reports import ROW_FIELDS, pull_status
+from spendloom.primitives.joins import join_summary
+from spendloom.primitives.ordering import numbered
+from spendloom.primitives.picking import last_per_key, stacked
+from spendloom.primitives.scratch import stage
+from spendloom.sources.pulls import PULL_ORDER, Pulls, Selection, assemble_pulls, failure_message
+from spendloom.sources.report_bodies import WholeGoogleFormat
 
 # Google's names for the reports, each with the resource under which its pages land.
 REPORT_RESOURCES = {"campaign": "daily", "customer": "account"}
 MEDIA_RESOURCES = ("asset", "ad_group_ad", "ad_group_ad_asset_view")
 RESOURCES = (*REPORT_RESOURCES, *MEDIA_RESOURCES)
 
-_DATE_PRESET = re.compile(r"\bsegments\.date\s+DURING\s+(\w+)", re.IGNORECASE)
+# The fields that the account directory supplies where a landed row lacks them.
+DIRECTORY_FIELDS = {"customer.currency_code": "currency_code", "customer.time_zone": "time_zone"}
+
+_FIELD = re.compile(r"[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)*")
+_NAMED_FIELD = re.compile(r"\b(?:customer|campaign|segments|metrics|bidding_strategy)\w*(?:\.[a-z_]\w*)+")
+_DATE_FILTER = re.compile(
+    r"""\b(?P<table>\w+\.)?segments\.date\s+
+    (?:DURING\s+(?P<preset>\w+)|BETWEEN\s+['"](?P<start>[\d-]{10})['"]\s+AND\s+['"](?P<end>[\d-]{10})['"])""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 def resources_of(query: str) -> list[str]:
@@ -29,44 +45,140 @@ def resources_of(query: str) -> list[str]:
     return named
 
 
-def with_presets_resolved(query: str, as_of: date) -> str:
-    """Spell out Google's `segments.date DURING <preset>`, which SQL lacks. An unknown preset raises ValueError."""
+def _days(date_filter: re.Match, as_of: date) -> DateRange:
+    if date_filter["preset"]:
+        return resolve_preset(date_filter["preset"], as_of)
+    return DateRange(date.fromisoformat(date_filter["start"]), date.fromisoformat(date_filter["end"]))
 
-    def spelled_out(match: re.Match) -> str:
-        days = resolve_preset(match[1], as_of)
-        return f"segments.date BETWEEN DATE '{days.start}' AND DATE '{days.end}'"
 
-    return _DATE_PRESET.sub(spelled_out, query)
+def sole_range(query: str, as_of: date) -> DateRange | None:
+    """The days of the query's date filter, if the query is too plain for any other day to matter."""
+    filters = list(_DATE_FILTER.finditer(query))
+    keywords = re.findall(r"\b(?:SELECT|WHERE|OR|NOT|CASE|JOIN)\b|!(?!=)", query.upper())
+    is_plain = keywords == ["SELECT", "WHERE"] and re.search(r"(?i)\b(WHERE|AND)\s+segments\.date\b", query)
+    return _days(filters[0], as_of) if is_plain and len(filters) == 1 else None
 
 
-def resource_rows(resource: str, pages: DataFrame, media: DataFrame, customer_ids: Sequence[str] = ()) -> DataFrame:
-    """The rows of one resource for the given accounts, or for all. `customer.id` is always the clean account.
+def with_dates_resolved(query: str, as_of: date) -> str:
+    """Spell out Google's date filters. A row without a date sums up its pull's range, and passes if that is the one.
 
-    'campaign' has each day's rows from the pull that wins the day. 'customer' has the rows of the latest good pull of
-    each date range, which `segments.range_start` and `segments.range_end` tell apart.
+    An unknown preset raises ValueError.
     """
-    if resource in MEDIA_RESOURCES:
-        rows = media.where(F.col("resource") == resource).withColumn("account_id", google_account("account_id"))
-        if customer_ids:
-            rows = rows.where(F.col("account_id").isin(*(google_account(F.lit(typed)) for typed in customer_ids)))
-        return rows.distinct().withColumn("customer", _nested(id="account_id")).drop("row_id", "account_id", "resource")
-
-    selection = Selection(["google"], [REPORT_RESOURCES[resource]], accounts=customer_ids)
-    pulls = assemble_pulls(pages, selection, fields=ROW_FIELDS)
-    if resource == "campaign":
-        return _as_reported(pulls.unjudged_rows().join(winning_pulls(pulls), ["pull_id", "metric_date"], "left_semi"))
-    return _as_reported(pulls.rows_of(pulls.current()))
+
+    def spelled_out(date_filter: re.Match) -> str:
+        days, segments = _days(date_filter, as_of), f"{date_filter['table'] or ''}segments"
+        start, end = f"DATE '{days.start}'", f"DATE '{days.end}'"
+        same_range = f"{segments}.range_start = {start} AND {segments}.range_end = {end}"
+        return f"coalesce({segments}.date BETWEEN {start} AND {end}, {same_range})"
+
+    return _DATE_FILTER.sub(spelled_out, query)
+
+
+def report_pulls(pages: DataFrame, selection: Selection) -> Pulls:
+    """The selected Google pulls with each row's known fields, and the whole row as `landed`."""
+    return assemble_pulls(pages, selection, fields=(*ROW_FIELDS, "landed"), formats={"google": WholeGoogleFormat()})
+
+
+def media_rows(resource: str, media: DataFrame, customer_ids: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows of an ad or asset resource, of the given accounts or of all."""
+    rows = media.where(F.col("resource") == resource).withColumn("account_id", google_account("account_id"))
+    if customer_ids:
+        rows = rows.where(F.col("account_id").isin(*(google_account(F.lit(typed)) for typed in customer_ids)))
+    customer = F.struct(F.col("account_id").alias("id"))
+    return rows.distinct().withColumn("customer", customer).drop("row_id", "account_id", "resource")
 
 
-def _as_reported(rows: DataFrame) -> DataFrame:
-    figures = {name: name for name in ("impressions", "clicks", "conversions", "cost_micros")}
-    return rows.withColumns({name: F.col(name).cast("double") for name in ("conversions", "conversion_value")}).select(
-        _nested(id="account_id", descriptive_name="descriptive_name").alias("customer"),
-        _nested(id="campaign_id", name="campaign_name").alias("campaign"),
-        _nested(date="metric_date", range_start="range_start", range_end="range_end").alias("segments"),
-        _nested(**figures, conversions_value="conversion_value").alias("metrics"),
+def report_rows(resource: str, pulls: Pulls, directory: DataFrame, query: str) -> DataFrame:
+    """The rows of a report with the known fields and all others that the query names. `customer.id` is the account.
+
+    'campaign' has each day's rows from the pull that wins the day. 'customer' has the undated rows of the latest good
+    pull of each range. Other metrics are doubles and other fields text, and null where a row lacks them.
+    """
+    if resource == "campaign":
+        rows = pulls.unjudged_rows().join(winning_pulls(pulls), ["pull_id", "metric_date"], "left_semi")
+    else:
+        rows = pulls.rows_of(pulls.current()).withColumn("metric_date", F.lit(None).cast("date"))
+    fields = {
+        "customer.id": F.col("account_id"),
+        "customer.descriptive_name": F.col("descriptive_name"),
+        "campaign.id": F.col("campaign_id"),
+        "campaign.name": F.col("campaign_name"),
+        "segments.date": F.col("metric_date"),
+        **{f"segments.{name}": F.col(name) for name in ("range_start", "range_end")},
+        **{f"metrics.{name}": F.col(name) for name in ("impressions", "clicks", "cost_micros")},
+        "metrics.conversions": F.col("conversions").cast("double"),
+        "metrics.conversions_value": F.col("conversion_value").cast("double"),
+    }
+    if others := [name for name in _NAMED_FIELD.findall(query) if name not in fields]:
+        details = directory.select("account_id", *DIRECTORY_FIELDS.values())
+        rows = _with_landed_row(join_summary(rows, details, ["account_id"], "left"))
+        fields |= {name: _typed_value(name) for name in others}
+    return rows.select(*_nested(fields))
+
+
+def _with_landed_row(rows: DataFrame) -> DataFrame:
+    return with_document(rows, "landed", "landed")
+
+
+def _value(field: str) -> Column:
+    """A field of the landed row: a string as it is, anything else as JSON, and null if it is null or absent."""
+    landed = F.try_variant_get("landed", f"$.{field}", "string")
+    return F.coalesce(landed, DIRECTORY_FIELDS[field]) if field in DIRECTORY_FIELDS else landed
+
+
+def _typed_value(field: str) -> Column:
+    return _value(field).try_cast("double") if field.startswith("metrics.") else _value(field)
+
+
+def _nested(fields: dict[str, Column]) -> list[Column]:
+    """Columns in which each value is found under its dotted name."""
+    groups: dict[str, dict[str, Column]] = {}
+    for name, value in fields.items():
+        head, _, rest = name.partition(".")
+        groups.setdefault(head, {})[rest] = value
+
+    def column(group: dict[str, Column]) -> Column:
+        own_value = group.pop("", None)
+        return F.struct(*_nested(group)) if group else own_value
+
+    return [column(group).alias(head) for head, group in groups.items()]
+
+
+def account_outcomes(accounts: DataFrame, pulls: Pulls) -> DataFrame:
+    """Each account with the `status`, `row_count`, `error` and `pull_id` of the latest of its pulls."""
+    latest = last_per_key(pulls.verdicts(), ["account_id"], PULL_ORDER)
+    return accounts.join(latest, "account_id", "left").select(
+        *accounts.columns,
+        pull_status(),
+        or_zero("row_count").alias("row_count"),
+        failure_message().alias("error"),
+        "pull_id",
     )
 
 
-def _nested(**fields: str) -> Column:
-    return F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
+def check_fields(fields: Iterable[str]) -> None:
+    """Raise ValueError unless each is a field's name, such as `campaign.status`."""
+    if wrong := [field for field in fields if not _FIELD.fullmatch(field)]:
+        raise ValueError(f"These are not names of fields: {', '.join(wrong)}")
+
+
+def field_values(
+    outcomes: DataFrame, pulls: Pulls, fields: Sequence[str], where: str | None = None, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per report row of the `account_outcomes` and field, or a single one for an account without rows.
+
+    `where` and `order_by` are Spark SQL over any fields, with metrics as numbers. They renumber and recount the rows.
+    """
+    rows = pulls.numbered_rows().select("pull_id", "row_no", "landed").join(outcomes, "pull_id")
+    rows = _with_landed_row(rows)
+    if where or order_by:
+        named = {name: _typed_value(name) for name in _NAMED_FIELD.findall(" ".join([where or "", *order_by]))}
+        kept = rows.select("*", *_nested(named)).where(where or "true")
+        ordered = numbered(kept, ["account_id"], [*map(F.expr, order_by), "row_no"])
+        counts = stage(kept.groupBy("account_id").agg(F.count("*").alias("row_count")))
+        rows = ordered.drop("row_count").join(counts, "account_id").withColumn("row_no", F.col("position"))
+        outcomes = outcomes.drop("row_count").join(counts, "account_id", "left").fillna({"row_count": 0})
+    values = (F.struct(F.lit(name).alias("field"), _value(name).alias("value")) for name in dict.fromkeys(fields))
+    found = rows.select("account_id", "row_no", F.inline(F.array(*values)), "status", "row_count", "error")
+    nothing = outcomes.where("row_count = 0").withColumns({"row_no": F.lit(0), "field": F.lit("")})
+    return stacked(found, nothing).select(found.columns)

@@ -1,5 +1,6 @@
 """Filtered, ordered and limited pages of the unified warehouse: for one caller, or for a whole log of them."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import days_between, leading_date
 from spendloom.functions.ids import source_filter
 from spendloom.functions.measures import MEASURES, or_zero
+from spendloom.functions.presets import DateRange
 from spendloom.functions.text import tail, trimmed
-from spendloom.primitives.ordering import OrderedGroups
 from spendloom.primitives.scratch import stage
+from spendloom.primitives.session_settings import session_setting
 from spendloom.sources.requests import argument
 
 DEFAULT_LIMIT = 5_000
@@ -58,23 +60,32 @@ def parsed_reads(requests: DataFrame) -> DataFrame:
     return reads.withColumn("rejection", rejection)
 
 
-def metrics_pages(metrics: DataFrame, reads: DataFrame) -> DataFrame:
-    """The page of every accepted read, with `position` from 1. The work grows with the pages, not with the matches."""
-    sizes = stage(metrics.groupBy("metric_date", "source").agg(F.count("*").alias("size")))
-    first_day, last_day = sizes.agg(F.min("metric_date"), F.max("metric_date")).first()
-    stored_days = days_between(F.greatest("from_date", F.lit(first_day)), F.least("to_date", F.lit(last_day)))
-    read_days = (
-        reads.where(F.isnull("rejection") & F.lit(first_day is not None))
-        .withColumn("metric_date", F.explode(stored_days))
-        .select("request_id", "metric_date", "wanted_source", "account_id", "row_limit")
+def metrics_pages(metrics_of: Callable[[DateRange], DataFrame], reads: DataFrame) -> DataFrame:
+    """The page of every accepted read, with `position` from 1. `metrics_of` gives the daily rows of a range.
+
+    Only the days that the reads span are counted, and only those that their pages reach are read in full and ranked.
+    """
+    accepted = reads.where(F.isnull("rejection"))
+    asked = metrics_of(_span(accepted, "from_date", "to_date"))
+    sizes = stage(asked.groupBy("metric_date", "source").agg(F.count("*").alias("size")))
+    stored = _span(sizes, "metric_date", "metric_date")
+    stored_days = days_between(F.greatest("from_date", F.lit(stored.start)), F.least("to_date", F.lit(stored.end)))
+    read_days = accepted.select(
+        "request_id", F.explode(stored_days).alias("metric_date"), "wanted_source", "account_id", "row_limit"
     )
     of_one_account = F.col("account_id").isNotNull()
     columns = ["request_id", "position", *PAGE_COLUMNS]
-    narrow = _account_pages(metrics, read_days.where(of_one_account))
-    wide = _pages_across_accounts(metrics, sizes, read_days.where(~of_one_account).drop("account_id"))
+    narrow = _account_pages(asked, read_days.where(of_one_account))
+    wide = _pages_across_accounts(metrics_of, sizes, read_days.where(~of_one_account).drop("account_id"))
     return narrow.select(columns).unionByName(wide.select(columns))
 
 
+def _span(rows: DataFrame, first: str, last: str) -> DateRange:
+    """The days from the earliest `first` to the latest `last`; none without rows."""
+    start, end = rows.agg(F.min(first), F.max(last)).first()
+    return DateRange(start, end) if start else DateRange(date(1970, 1, 2), date(1970, 1, 1))
+
+
 def _matches_source() -> Column:
     return F.isnull("wanted_source") | (F.col("wanted_source") == F.col("source"))
 
@@ -86,17 +97,23 @@ def _account_pages(metrics: DataFrame, read_days: DataFrame) -> DataFrame:
     return matches.withColumn("position", position.cast("bigint")).where("position <= row_limit")
 
 
-def _pages_across_accounts(metrics: DataFrame, sizes: DataFrame, read_days: DataFrame) -> DataFrame:
-    """Work out from the size of each day and source which ranks a read takes there, and fetch only those rows."""
-    in_page_order = Window.partitionBy("request_id").orderBy("metric_date", "source")
-    ranks = F.sequence(F.lit(1), F.least("size", F.col("row_limit") - F.col("before")))
-    wanted = (
+def _pages_across_accounts(
+    metrics_of: Callable[[DateRange], DataFrame], sizes: DataFrame, read_days: DataFrame
+) -> DataFrame:
+    """Work out from the size of each day and source how many rows a read takes there, and fetch only those."""
+    cell = ["metric_date", "source"]
+    earlier_cells = Window.partitionBy("request_id").orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
+    wanted = stage(
         read_days.join(sizes, "metric_date")
         .where(_matches_source())
-        .withColumn("before", or_zero(F.sum("size").over(in_page_order.rowsBetween(Window.unboundedPreceding, -1))))
+        .withColumn("before", or_zero(F.sum("size").over(earlier_cells)))
         .where("before < row_limit")
-        .withColumn("rank", F.explode(ranks))
+        .withColumn("taken", F.least("size", F.col("row_limit") - F.col("before")))
     )
-    ranked = OrderedGroups.of(metrics, ["metric_date", "source"], ["account_id"]).with_position("rank").rows
-    rows = wanted.join(ranked.where(F.col("rank") <= MAX_LIMIT), ["metric_date", "source", "rank"])
+    reached = metrics_of(_span(wanted, "metric_date", "metric_date")).join(wanted, cell, "left_semi")
+    ranked = reached.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("account_id")))
+    # Under this threshold each task keeps only its first rows of a cell, so no cell is ever sorted whole.
+    with session_setting(sizes.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(MAX_LIMIT)):
+        heads = stage(ranked.where(F.col("rank") <= MAX_LIMIT))
+    rows = wanted.withColumn("rank", F.explode(F.sequence(F.lit(1), "taken"))).join(heads, [*cell, "rank"])
     return rows.withColumn("position", F.col("before") + F.col("rank"))

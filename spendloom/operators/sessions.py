@@ -5,13 +5,15 @@ They are first aggregated into slots as long as the session timeout. All events
 visitor has at most 48 slots a day, which bounds every window here by the calendar.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions import events as event
-from spendloom.functions.dates import period_number, seconds_after, utc_day
+from spendloom.functions.dates import period_number, seconds_after, start_of, utc_day
 from spendloom.functions.events import PROPERTY, VISITOR
-from spendloom.functions.measures import ratio, sums
+from spendloom.functions.measures import exact_sum, or_zero, ratio, sums, zero_filled
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 
@@ -29,6 +31,11 @@ def identified_events(events: DataFrame) -> DataFrame:
     return events.where(event.in_daily_shard() & (F.col("user_pseudo_id") != ""))
 
 
+def began_since(day: date | None) -> Column:
+    """Whether a session began on that day or later; always true without a day."""
+    return F.col("started_at") >= start_of(day) if day else F.lit(True)
+
+
 def _slot() -> Column:
     return period_number("event_timestamp", TIMEOUT_SECONDS).alias("slot")
 
@@ -99,7 +106,7 @@ def session_outcomes(events: DataFrame) -> DataFrame:
     return _described(_with_traits(events)).withColumn("converted", F.col("conversions") > 0).drop(*SESSION_COUNTS)
 
 
-def funnel(events: DataFrame) -> DataFrame:
+def funnel(events: DataFrame, since: date | None = None) -> DataFrame:
     """Per property and channel, how many sessions get through view, cart, checkout and purchase in that order.
 
     No session's events are sorted. A session gets all the way if its first cart after its first view is no later than
@@ -127,7 +134,8 @@ def funnel(events: DataFrame) -> DataFrame:
             F.coalesce(_from_first_slot("channel").over(session), F.lit("direct")).alias("channel"),
             F.min("first_view").over(session).alias("first_view"),
             F.max("last_purchase").over(session).alias("last_purchase"),
-        )
+            F.min("started_at").over(session).alias("started_at"),
+        ).where(began_since(since))
     )
     first_cart = F.min(time_of(CART, moment >= F.col("first_view")))
     progress = (
@@ -163,3 +171,38 @@ def retention_cohorts(sessions: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("visitors").over(Window.partitionBy(*cohort)))
         .withColumn("retention", ratio("visitors", "cohort_size"))
     )
+
+
+def page_report(events: DataFrame) -> DataFrame:
+    """Per property and viewed page: its views, visitors and engagement, and the sessions that began or ended on it."""
+    page, is_view = [*PROPERTY, "page"], event.is_named("page_view") & F.isnotnull("page")
+    details = {"page": event.page(), "engaged": event.parameter("engagement_time_msec")["int_value"]}
+    distinct = identified_events(events).withColumns(details | {"event_params": F.to_json("event_params")}).distinct()
+    events = stage(distinct.select(*VISITOR, "event_timestamp", "event_name", *details))
+
+    def outermost_view(order: Column, name: str) -> Column:
+        return F.min(F.when(is_view, F.struct(order.alias("order"), "page"))).alias(name)
+
+    moment = F.unix_micros("event_timestamp")
+    converted = F.bool_or(event.is_conversion()).alias("converted")
+    slots = _session_slots(events, outermost_view(moment, "first"), outermost_view(-moment, "last"), converted)
+    ends = F.array(F.min("first")["page"], F.min("last")["page"]).alias("ends")
+    entered = F.col("end") == 0
+    passages = (
+        _sessions(slots, ends, F.bool_or("converted").alias("converted"))
+        .select(*PROPERTY, "converted", F.posexplode("ends").alias("end", "page"))
+        .groupBy(page)
+        .agg(
+            F.count_if(entered).alias("entrances"),
+            F.count_if(~entered).alias("exits"),
+            F.count_if(entered & F.col("converted")).alias("converted_entrances"),
+        )
+    )
+    traffic = events.groupBy(page).agg(
+        F.count_if(is_view).alias("views"),
+        F.count_distinct(F.when(is_view, F.col("user_pseudo_id"))).alias("visitors"),
+        (or_zero(exact_sum("engaged")).cast("double") / 1000).alias("engagement_seconds"),
+    )
+    counts = zero_filled(["entrances", "exits", "converted_entrances"])
+    viewed = traffic.where("views > 0").join(passages, page, "left")
+    return viewed.select(*page, "views", "visitors", *counts, "engagement_seconds")

@@ -6,10 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendloom.functions.events import in_daily_shard
 from spendloom.jobs import job
 from spendloom.operators.adhoc import queried
-from spendloom.plans.inputs import daily_metrics
-from spendloom.settings import AS_OF
+from spendloom.plans.inputs import daily_metrics, site_events
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import ACCOUNT_DAILY, CAMPAIGN_DAILY, Warehouse
 
@@ -52,7 +52,8 @@ def adhoc_sql(
 ) -> DataFrame:
     """Answer a caller's own Spark SQL query, with `:name` parameters, by at most `max_rows` rows.
 
-    The query sees `web_events` and `metrics_daily`, and with a warehouse also `metrics_account_daily` and
+    The query sees `metrics_daily`, the raw export `web_events`, and its daily shards as `events`, which are those of
+    the warehouse's event table once that is loaded. With a warehouse it also sees `metrics_account_daily` and
     `metrics_campaign_daily`. Statements that change anything are refused, and a `max_rows` outside 1 to 50,000 raises
     ValueError. By default it sets daily spend beside site sessions.
     """
@@ -60,6 +61,7 @@ def adhoc_sql(
         raise ValueError(f"max_rows must be between 1 and {MAX_ROWS}, not {max_rows}")
     tables = {
         "web_events": read_table(spark, data_dir, "web_events"),
+        "events": site_events(spark, data_dir, warehouse_dir).where(in_daily_shard()),
         "metrics_daily": daily_metrics(spark, data_dir, warehouse_dir),
     }
     if warehouse_dir:
@@ -69,7 +71,7 @@ def adhoc_sql(
 
 
 @job
-def adhoc_sql_daily_sessions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def adhoc_sql_daily_sessions(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Count the sessions per day in the past week's event shards, as an example of `adhoc_sql` with parameters."""
     shards = {"first_shard": f"{as_of - timedelta(7):%Y%m%d}", "last_shard": f"{as_of:%Y%m%d}"}
     days = adhoc_sql(spark, data_dir, sql=DAILY_SESSIONS, parameters=shards)

@@ -1,5 +1,6 @@
 """Jobs that look across platforms: at one client's results, and at whether accounts and levels agree."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions.presets import DEFAULT_PRESET, DateRange, resolve_preset
 from spendloom.jobs import job
 from spendloom.models import media_mix
-from spendloom.operators import attribution, clients
+from spendloom.operators import attribution, budgets, clients
 from spendloom.operators.directories import account_audit
 from spendloom.operators.registries import client_targets
 from spendloom.operators.reports import level_balances
 from spendloom.plans import inputs
 from spendloom.primitives.overlap import meanwhile
-from spendloom.settings import AS_OF
+from spendloom.primitives.scratch import stage
 from spendloom.sources.pulls import Selection
 from spendloom.sources.tables import read_table
+from spendloom.storage.warehouse import Warehouse
 
 
 def _campaigns(spark: SparkSession, data_dir: str, days: DateRange) -> DataFrame:
@@ -29,7 +31,7 @@ def client_channel_dashboard(
     data_dir: str,
     *,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show each client how its ad platforms perform side by side.
@@ -44,7 +46,7 @@ def client_channel_dashboard(
 
 @job
 def top_campaigns_per_client(
-    spark: SparkSession, data_dir: str, *, top: int = 5, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, top: int = 5, preset: str = DEFAULT_PRESET, as_of: date | None = None
 ) -> DataFrame:
     """Pick out the campaigns on which each client spends most, whichever platform they run on.
 
@@ -60,7 +62,7 @@ def paid_spend_vs_site_outcomes(
     data_dir: str,
     *,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Let each client see whether its site's traffic and conversions follow its ad spend.
@@ -84,7 +86,7 @@ def campaign_last_touch_attribution(
     *,
     look_back_hours: int = attribution.LOOK_BACK_HOURS,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Tell what each campaign earned on the client's site, by the last paid visit before each conversion.
 
@@ -106,13 +108,54 @@ def campaign_last_touch_attribution(
 def media_mix_model(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Advise each client how to divide its budget among the platforms, from its own history of spend and results.
 
-    One row per client with enough history and platform on which it spent, with the site conversions that this spend
-    added. The model allows for effects that linger and that saturate. An effect whose `evidence` is within two standard
-    errors counts as none. The proposal keeps the total daily spend, and without any effect changes nothing.
+    One row per registered client and platform, with the site conversions that its spend added. The model allows for
+    effects that linger and that saturate. `status` is 'effect' only where an effect found on the earlier days shows
+    again on the later ones, and otherwise 'no_effect', or the reason why there are no estimates: 'no_account',
+    'no_site', 'short_history' or 'no_spend'. The proposal keeps the total daily spend, moves less the weaker the
+    `evidence` is, and without any effect changes nothing.
     """
-    accounts, properties = inputs.client_accounts(spark, data_dir), inputs.client_properties(spark, data_dir)
+    targets = stage(client_targets(read_table(spark, data_dir, "sync_registry")))
     metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir)
-    return media_mix.fit(media_mix.client_days(accounts, properties, metrics))
+    return media_mix.advice(targets, inputs.client_properties(spark, data_dir), metrics)
+
+
+@job
+def budget_pacing(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Warn while there is still time where a client is about to overspend or underspend a platform's monthly budget.
+
+    One row per client and platform with an account or a budget, for the month of `as_of`. The spend of the stored days
+    is projected to the whole month. `status` is the first that applies of 'no_budget', 'no_data', 'exceeded', 'over'
+    or 'under' by more than a tenth, and 'on_track'. Entries for no known client and platform go to the side output
+    `unmatched_budgets`.
+    """
+    targets = stage(client_targets(read_table(spark, data_dir, "sync_registry")))
+    entries = budgets.month_entries(read_table(spark, data_dir, "client_budgets"), as_of)
+    unmatched = entries.join(targets, budgets.CLIENT_PLATFORM, "left_anti")
+    Warehouse(spark, warehouse_dir).side_output("unmatched_budgets", unmatched)
+    metrics = inputs.daily_metrics(spark, data_dir, warehouse_dir, resolve_preset("THIS_MONTH", as_of))
+    return budgets.pacing(targets, entries, metrics, calendar.monthrange(as_of.year, as_of.month)[1])
+
+
+@job
+def campaign_tracking_audit(
+    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date | None = None
+) -> DataFrame:
+    """Find broken campaign tracking, by holding each platform's report against the visits on the client's site.
+
+    One row per client, platform and campaign that is reported or tagged on a visit. Its `finding` is 'untagged' for
+    paid visits without a campaign, 'unreported' for a tag that no report knows, 'no_visits' for clicks that never
+    arrive, and otherwise 'ok'.
+    """
+    days = resolve_preset(preset, as_of)
+    return clients.tracking_findings(
+        client_targets(read_table(spark, data_dir, "sync_registry")),
+        inputs.client_properties(spark, data_dir),
+        _campaigns(spark, data_dir, days),
+        read_table(spark, data_dir, "web_events"),
+        days,
+    )
 
 
 @job
@@ -121,7 +164,7 @@ def registry_account_audit(
     data_dir: str,
     *,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Catch mistakes in the client registry, by holding it against the platforms' listings and the warehouse.
@@ -139,7 +182,7 @@ def registry_account_audit(
 
 @job
 def hierarchy_reconciliation(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date | None = None
 ) -> DataFrame:
     """Catch Meta and LinkedIn reports whose parts do not add up to the account's own spend.
 

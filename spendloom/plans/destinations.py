@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.measures import or_zero
@@ -16,8 +16,8 @@ from spendloom.plans import inputs
 from spendloom.primitives.joins import join_summary
 from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AD_SOURCES, AS_OF, ERROR_LENGTH
-from spendloom.sources.pulls import Selection, failure_message, is_good
+from spendloom.settings import AD_SOURCES, ERROR_LENGTH
+from spendloom.sources.pulls import Selection, assemble_pulls, failure_message, is_good
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import (
     ACCOUNT_DAILY,
@@ -26,6 +26,7 @@ from spendloom.storage.warehouse import (
     PLATFORM_DESTINATION,
     Warehouse,
     in_default_destination,
+    is_usable_destination,
 )
 
 
@@ -35,7 +36,7 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliver(warehouse: Warehouse, targets: DataFrame, series: DataFrame) -> DataFrame:
     """Merge each account's series once into every distinct destination that names it; returns the rows written."""
-    routes = targets.select(*DESTINATION, *PLATFORM_ACCOUNT).distinct()
+    routes = targets.where(is_usable_destination()).select(*DESTINATION, *PLATFORM_ACCOUNT).distinct()
     return warehouse.table(ACCOUNT_DAILY).upsert(daily.as_stored(series).join(routes, list(PLATFORM_ACCOUNT)))
 
 
@@ -59,33 +60,42 @@ def sync_all_clients(
     *,
     client_key: str | None = None,
     preset: str = "LAST_7_DAYS",
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The scheduled daily job: store the past week of every client's ad accounts in that client's own tables.
 
     One row per client and platform, whose `outcome` is 'synced', 'skipped' (no account) or 'failed'. Only an account's
-    latest pull of exactly these days counts. If that is not good, the account keeps its stored days while the others go
-    on. An empty registry or an unknown client raises ValueError.
+    latest pull of exactly these days counts. If that is not good or cannot be stored, the account keeps its stored days
+    while the others go on. An empty registry or an unknown client raises ValueError.
     """
     selection = Selection(AD_SOURCES, ["daily"], [resolve_preset(preset, as_of)])
     targets = _targets(spark, data_dir)
     if targets.isEmpty():
         raise ValueError("The client registry is empty")
+    pages = read_table(spark, data_dir, "report_pages")
     if client_key and client_key.strip():
         targets = only_client(targets, client_key)
         accounts = [target.account_id for target in targets.take(len(AD_SOURCES)) if target.account_id]
-        selection = replace(selection, accounts=accounts)
+        selection, pages = replace(selection, accounts=accounts), pages.where(F.lit(bool(accounts)))
 
     warehouse = Warehouse(spark, warehouse_dir)
     with meanwhile(warehouse.ensure_layout, targets):
-        pulls = inputs.landed_pulls(spark, data_dir, selection, fields=daily.SERIES_FIELDS)
+        pulls = assemble_pulls(pages, selection, fields=daily.SERIES_FIELDS)
         attempts = stage(pulls.latest())
-    written = _deliver(warehouse, targets, daily.pull_series(pulls, attempts.where(is_good())))
+    # A pull has no more days than the preset, so this window is small.
+    whole = F.bool_and(daily.is_storable()).over(Window.partitionBy("pull_id"))
+    series = daily.pull_series(pulls, attempts.where(is_good())).withColumn("whole", whole).where("whole")
+    written = _deliver(warehouse, targets, series)
 
     route = [*PLATFORM_DESTINATION, "account_id"]
     totals = written.groupBy(route).agg(F.count("*").alias("days_synced"), F.sum("spend").alias("spend"))
-    outcome = F.when(F.isnull("account_id"), "skipped").when(is_good(), "synced").otherwise("failed")
+    outcome = F.when(F.isnull("account_id"), "skipped").when(F.isnotnull("days_synced"), "synced").otherwise("failed")
+    error = F.coalesce(
+        failure_message(),
+        F.when(~is_usable_destination(), "The project or dataset cannot be used as the name of a table"),
+        F.lit("A day's total is too large to store"),
+    )
     return join_summary(targets.join(attempts, list(PLATFORM_ACCOUNT), "left"), totals, route, "left").select(
         "client_key",
         "platform",
@@ -94,7 +104,7 @@ def sync_all_clients(
         outcome.alias("outcome"),
         or_zero("days_synced").alias("days_synced"),
         "spend",
-        F.when(outcome == "failed", F.left(failure_message(), F.lit(ERROR_LENGTH))).alias("error"),
+        F.when(outcome == "failed", F.left(error, F.lit(ERROR_LENGTH))).alias("error"),
     )
 
 
@@ -143,7 +153,7 @@ def campaign_daily_load(
     data_dir: str,
     *,
     preset: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store Google's daily figures per campaign in the default destination, and return that table.

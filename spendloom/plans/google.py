@@ -16,8 +16,8 @@ from spendloom.operators.google_reports import ROW_FIELDS, SUMMARY_FIELDS
 from spendloom.plans import inputs
 from spendloom.primitives.joins import join_summary
 from spendloom.primitives.ordering import numbered
+from spendloom.primitives.picking import labelled_stack
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection
 from spendloom.sources.requests import argument, readable_requests
 from spendloom.sources.tables import read_table
@@ -35,6 +35,23 @@ COSTLIEST_FIRST = """
     FROM ad_group_ad_asset_view
     ORDER BY cost_micros DESC, account_id, campaign_id, asset_id, metric_date"""
 
+# The fields and the date preset of each report, where a search names none.
+USUAL_SEARCHES = {
+    "campaign": (("campaign.id", "campaign.status", "segments.date", "metrics.clicks"), "LAST_7_DAYS"),
+    "customer": (
+        ("customer.descriptive_name", "customer.currency_code", "customer.time_zone", "metrics.cost_micros"),
+        "LAST_30_DAYS",
+    ),
+}
+
+
+def _asked_accounts(spark: SparkSession, data_dir: str, customer_ids: Sequence[str]) -> DataFrame:
+    """The distinct given accounts, or all accessible ones."""
+    if not customer_ids:
+        return directories.accessible_google_accounts(read_table(spark, data_dir, "ad_accounts")).select("account_id")
+    given = spark.range(1).select(F.explode(F.lit(list(customer_ids))).alias("id"))
+    return given.select(google_account("id").alias("account_id")).distinct()
+
 
 @job
 def google_account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +72,7 @@ def google_summary_all(
     *,
     customer_ids: Sequence[str] = (),
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Give an overview of delivery and cost across the given Google accounts, or all accessible ones.
@@ -64,12 +81,9 @@ def google_summary_all(
     no figures and go to the side output `failed_google_accounts` with their error. Presets other than those in
     `SUMMARY_PRESETS` raise ValueError.
     """
-    selection = Selection(["google"], ["account"], [resolve_preset(preset, as_of, SUMMARY_PRESETS)])
-    if customer_ids:
-        given = spark.range(1).select(F.explode(F.lit(list(customer_ids))).alias("id"))
-        accounts = given.select(google_account("id").alias("account_id")).distinct()
-    else:
-        accounts = directories.accessible_google_accounts(read_table(spark, data_dir, "ad_accounts"))
+    days = resolve_preset(preset, as_of, SUMMARY_PRESETS)
+    selection = Selection(["google"], ["account"], [days], accounts=customer_ids)
+    accounts = _asked_accounts(spark, data_dir, customer_ids)
     pulls = inputs.landed_pulls(spark, data_dir, selection, fields=SUMMARY_FIELDS)
     summaries = stage(google_reports.account_summaries(pulls, accounts))
     failed = summaries.where("status = 'error'").select("account_id", "error")
@@ -83,7 +97,7 @@ def google_multi_account_search(
     data_dir: str,
     *,
     preset: str = "LAST_7_DAYS",
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Serve all logged `google_ads.search_many` requests with the daily campaign report of their accounts.
@@ -110,15 +124,77 @@ def google_adhoc_search(
     *,
     query: str = COSTLIEST_FIRST,
     customer_ids: Sequence[str] = (),
-    as_of: date = AS_OF,
+    as_of: date | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Answer a caller's own Google Ads query from the landed rows of the given accounts, or of all.
 
     The query is Spark SQL over the tables campaign, customer, asset, ad_group_ad and ad_group_ad_asset_view, which
-    have Google's nested field names, so `SELECT campaign.id, metrics.clicks FROM campaign WHERE segments.date DURING
-    LAST_7_DAYS` runs as it is. By default it lists every campaign day and ad asset by cost.
+    have Google's nested field names, so `SELECT campaign.status, metrics.clicks FROM campaign WHERE segments.date
+    DURING LAST_7_DAYS` runs as it is. By default it lists every campaign day and ad asset by cost.
+
+    The side output `google_search_status` says for each report and account whether its latest pull was good, which
+    tells a failed account from one without rows.
+    """
+    directory = directories.google_accounts(read_table(spark, data_dir, "ad_accounts"))
+    accounts, days = _asked_accounts(spark, data_dir, customer_ids), google_search.sole_range(query, as_of)
+    selections = {
+        "campaign": Selection(["google"], ["daily"], overlapping=days, accounts=customer_ids),
+        "customer": Selection(["google"], ["account"], days and [days], accounts=customer_ids),
+    }
+    tables, outcomes = {}, {}
+    for name in google_search.resources_of(query):
+        if name in selections:
+            pulls = google_search.report_pulls(read_table(spark, data_dir, "report_pages"), selections[name])
+            tables[name] = google_search.report_rows(name, pulls, directory, query)
+            outcomes[name] = google_search.account_outcomes(accounts, pulls)
+        else:
+            tables[name] = google_search.media_rows(name, read_table(spark, data_dir, "google_media"), customer_ids)
+    answer = queried(tables, google_search.with_dates_resolved(query, as_of))
+    if outcomes:
+        Warehouse(spark, warehouse_dir).side_output("google_search_status", labelled_stack("resource", outcomes))
+    return answer
+
+
+@job
+def google_field_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_ids: Sequence[str] = (),
+    resource: str | None = None,
+    fields: Sequence[str] = (),
+    where: str | None = None,
+    order_by: Sequence[str] = (),
+    preset: str | None = None,
+    as_of: date | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Fetch any fields of Google's campaign or customer report for many accounts, with a status for each account.
+
+    One row per resource, account, report row and field, from the account's latest pull of exactly the preset's days.
+    A field that a row lacks is null. An account that has no rows, or whose pull failed, has one row that says so.
+    `where` and `order_by` are Spark SQL, such as `metrics.clicks > 0` and `0 - metrics.cost_micros` for costliest
+    first. Without a resource both are searched. The side output `google_search_tallies` counts each search's accounts.
     """
-    resources = google_search.resources_of(query)
-    pages, media = (read_table(spark, data_dir, name) for name in ("report_pages", "google_media"))
-    tables = {name: google_search.resource_rows(name, pages, media, customer_ids) for name in resources}
-    return queried(tables, google_search.with_presets_resolved(query, as_of))
+    if resource and resource not in USUAL_SEARCHES:
+        raise ValueError(f"The resource must be one of {', '.join(USUAL_SEARCHES)}")
+    google_search.check_fields(fields)
+    directory = directories.google_accounts(read_table(spark, data_dir, "ad_accounts"))
+    details = directory.select("account_id", *google_search.DIRECTORY_FIELDS.values())
+    accounts = _asked_accounts(spark, data_dir, customer_ids).join(details, "account_id", "left")
+    pages, outcomes, values = read_table(spark, data_dir, "report_pages"), {}, {}
+    for name in [resource] if resource else USUAL_SEARCHES:
+        usual_fields, usual_preset = USUAL_SEARCHES[name]
+        days = resolve_preset(preset or usual_preset, as_of)
+        selection = Selection(["google"], [google_search.REPORT_RESOURCES[name]], [days], accounts=customer_ids)
+        pulls = google_search.report_pulls(pages, selection)
+        outcomes[name] = stage(google_search.account_outcomes(accounts, pulls))
+        values[name] = google_search.field_values(outcomes[name], pulls, fields or usual_fields, where, order_by)
+    succeeded = F.col("status") == "ok"
+    tallies = {"requested_count": F.lit(True), "success_count": succeeded, "failure_count": ~succeeded}
+    searches = labelled_stack("resource", outcomes).groupBy("resource")
+    counted = searches.agg(*(F.count_if(counts).alias(name) for name, counts in tallies.items()))
+    Warehouse(spark, warehouse_dir).side_output("google_search_tallies", counted)
+    found = labelled_stack("resource", values)
+    return found.select("resource", *found.columns[:-1])

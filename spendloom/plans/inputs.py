@@ -12,7 +12,7 @@ from spendloom.sources.linkedin_responses import entity_records
 from spendloom.sources.pulls import Pulls, Selection, assemble_pulls
 from spendloom.sources.tables import read_table
 from spendloom.storage.table import TableSpec
-from spendloom.storage.warehouse import METRICS_DAILY, Warehouse, weeks_of
+from spendloom.storage.warehouse import EVENTS, METRICS_DAILY, Warehouse, weeks_of
 
 
 def stored_or(
@@ -35,6 +35,12 @@ def daily_metrics(
     return stored_or(opening, METRICS_DAILY, warehouse_dir, weeks_of(days)).where(days.holds("metric_date"))
 
 
+def site_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The daily shards that `load_event_shards` has stored in the warehouse; without any, the raw export."""
+    table = Warehouse(spark, warehouse_dir).table(EVENTS) if warehouse_dir else None
+    return read_table(spark, data_dir, "web_events") if table is None or table.is_empty() else table.read()
+
+
 def landed_pulls(spark: SparkSession, data_dir: str, *selections: Selection, fields: Sequence[str] = ()) -> Pulls:
     """The selected pulls among the landed report pages, with the named row fields beside the measures."""
     return assemble_pulls(read_table(spark, data_dir, "report_pages"), *selections, fields=fields)
@@ -47,9 +53,12 @@ def of_account(rows: DataFrame, platform: str, account_id: str | None) -> DataFr
     return rows.where(clean_account(F.lit(platform), "account_id") == clean_account(F.lit(platform), F.lit(account_id)))
 
 
-def linkedin_records(spark: SparkSession, data_dir: str, *kinds: str, schedules: bool = False) -> DataFrame:
-    """The current LinkedIn records of the given kinds."""
-    return entity_records(read_table(spark, data_dir, "linkedin_responses"), kinds, schedules)
+def linkedin_records(
+    spark: SparkSession, data_dir: str, *kinds: str, schedules: bool = False, account_id: str | None = None
+) -> DataFrame:
+    """The current LinkedIn records of the given kinds, of one account or of all."""
+    responses = of_account(read_table(spark, data_dir, "linkedin_responses"), "linkedin", account_id)
+    return entity_records(responses, kinds, schedules)
 
 
 def client_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from spendloom.operators.reports import accounts_left_out, available_reports
 from spendloom.plans import inputs
 from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AS_OF
 from spendloom.sources.linkedin_responses import ENTITY_KINDS, entity_records, group_searches
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
@@ -44,7 +43,7 @@ def linkedin_campaign_report(
     *,
     account_id: str | None = None,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show where each LinkedIn account's money went, campaign by campaign.
@@ -56,7 +55,7 @@ def linkedin_campaign_report(
     levels = ("account", "campaign")
     selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
-    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS)) as records:
+    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS, account_id=account_id)) as records:
         pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
         reports = stage(available_reports(pulls, levels))
     left_out = accounts_left_out(pages, selection, pulls, reports)
@@ -71,7 +70,7 @@ def linkedin_group_report(
     *,
     account_id: str | None = None,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show where each LinkedIn account's money went, by campaign group.
@@ -83,7 +82,7 @@ def linkedin_group_report(
     levels = ("account", *_UPPER_LEVELS)
     selection = Selection(["linkedin"], levels, [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
-    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS)) as records:
+    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *_UPPER_LEVELS, account_id=account_id)) as records:
         pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
         reports = linkedin_reports.available_group_reports(pulls)
     left_out = accounts_left_out(pages, selection, pulls, reports)
@@ -99,7 +98,7 @@ def linkedin_creative_report(
     account_id: str | None = None,
     campaign_id: str | None = None,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show where each LinkedIn account's money went, creative by creative, optionally within one campaign.
@@ -109,7 +108,7 @@ def linkedin_creative_report(
     """
     selection = Selection(["linkedin"], ["creative"], [resolve_preset(preset, as_of)], accounts=account_id)
     pages = read_table(spark, data_dir, "report_pages")
-    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *ENTITY_KINDS)) as records:
+    with meanwhile(stage, inputs.linkedin_records(spark, data_dir, *ENTITY_KINDS, account_id=account_id)) as records:
         pulls = assemble_pulls(pages, selection, fields=PIVOT_FIELDS)
         reports = stage(available_reports(pulls, ["creative"]))
     left_out = accounts_left_out(pages, selection, pulls, reports)
@@ -128,7 +127,7 @@ def linkedin_group_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def linkedin_discovered_groups(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def linkedin_discovered_groups(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Find the LinkedIn campaign groups that had delivery in the last 180 days, whether or not a listing has them.
 
     One row per account and group that analytics name, itself or through one of its campaigns. A group of which nothing
@@ -141,7 +140,7 @@ def linkedin_discovered_groups(spark: SparkSession, data_dir: str, *, as_of: dat
 
 @job
 def linkedin_group_directory(
-    spark: SparkSession, data_dir: str, *, account_id: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, account_id: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Name each LinkedIn account's campaign groups, although no single call lists them reliably.
 

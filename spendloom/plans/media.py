@@ -13,7 +13,6 @@ from spendloom.operators.reports import available_reports
 from spendloom.plans import inputs
 from spendloom.primitives.ordering import numbered
 from spendloom.primitives.overlap import meanwhile
-from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
 
@@ -124,7 +123,7 @@ def linkedin_media_urns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def linkedin_creative_listing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def linkedin_creative_listing(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Name each LinkedIn account's creatives, even where the platform's listing lets it down.
 
     `origin` is 'listing' if all pages of the listing are usable and hold any. Otherwise it is 'analytics', for the
@@ -144,7 +143,7 @@ def linkedin_video_inventory(
     account_id: str | None = None,
     campaign_id: str | None = None,
     videos_only: bool = True,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Take stock of the videos in each LinkedIn account's creatives, optionally within one campaign.
 
@@ -165,7 +164,7 @@ def linkedin_media_inventory(
     *,
     account_id: str | None = None,
     campaign_id: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Take stock of both videos and images on LinkedIn: `linkedin_video_inventory` with `videos_only` off."""
     return linkedin_video_inventory(
@@ -175,7 +174,7 @@ def linkedin_media_inventory(
 
 @job
 def linkedin_video_performance(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date | None = None
 ) -> DataFrame:
     """Compare LinkedIn videos by the results of the creatives that show them.
 
@@ -194,7 +193,7 @@ def linkedin_video_performance(
 
 
 @job
-def client_video_catalog(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def client_video_catalog(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Gather each client's videos from Google, Meta and LinkedIn in one list.
 
     One row per client, platform and video, with links for a preview and the number of ads and campaigns that use it.

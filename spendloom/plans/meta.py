@@ -14,7 +14,6 @@ from spendloom.operators.reports import accounts_left_out, available_reports
 from spendloom.plans import inputs
 from spendloom.primitives.ordering import numbered
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AS_OF
 from spendloom.sources.pulls import Selection, assemble_pulls
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import Warehouse
@@ -38,7 +37,7 @@ def meta_campaign_report(
     *,
     account_id: str | None = None,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show where each Meta account's money went, campaign by campaign.
@@ -65,7 +64,7 @@ def meta_adset_report(
     account_id: str | None = None,
     campaign_id: str | None = None,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show where each Meta account's money went, ad set by ad set, optionally within one campaign.
@@ -84,7 +83,7 @@ def meta_adset_report(
 
 @job
 def meta_action_breakdown(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date | None = None
 ) -> DataFrame:
     """Explain each Meta account's conversions by the action types behind them.
 

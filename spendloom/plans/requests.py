@@ -15,7 +15,6 @@ from spendloom.operators.snapshots import DEFAULT_TTL_SECONDS
 from spendloom.plans import inputs
 from spendloom.primitives.picking import labelled_stack
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AS_OF, NOW
 from spendloom.sources.pulls import Selection
 from spendloom.sources.requests import readable_requests
 from spendloom.sources.tables import read_table
@@ -56,12 +55,12 @@ def upsert_snapshots(
     """Keep the last successful response to each distinct request, so that it need not be fetched again.
 
     Returns the snapshot table: one row per route and request key, with the time at which it expires. A failure never
-    replaces a snapshot, and neither does an older response.
+    replaces a snapshot, and neither does an older response. Changes are appended; `compact_warehouse` tidies up.
     """
     latest = snapshots.latest_snapshots(_fingerprinted(spark, data_dir), default_ttl)
     table = Warehouse(spark, warehouse_dir).table(SNAPSHOTS)
     table.create()
-    table.upsert(latest, newest_by=snapshots.SNAPSHOT_ORDER)
+    table.append_newer(latest)
     return table.read()
 
 
@@ -71,7 +70,7 @@ def fresh_snapshots(
     data_dir: str,
     *,
     default_ttl: int = DEFAULT_TTL_SECONDS,
-    now: datetime = NOW,
+    now: datetime | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Say for each logged request whether a stored snapshot could still answer it now.
@@ -87,7 +86,7 @@ def fresh_snapshots(
 
 
 @job
-def campaign_filtered_totals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def campaign_filtered_totals(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Serve all logged Meta ad set and LinkedIn creative requests with the totals that they ask for.
 
     One row per readable request. Its `outcome` is 'invalid' for an unknown preset or no account, 'no_data' without a

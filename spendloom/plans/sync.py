@@ -20,7 +20,7 @@ from spendloom.plans import inputs
 from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.picking import labelled_stack, last_per_key, stacked
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AD_SOURCES, AS_OF, ERROR_LENGTH, NOW
+from spendloom.settings import AD_SOURCES, ERROR_LENGTH
 from spendloom.sources.pulls import Pulls, Selection, failure_message, is_good
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import METRICS_DAILY, Warehouse
@@ -64,7 +64,7 @@ def google_warehouse_sync(
     *,
     account_id: str | None = None,
     preset: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Bring Google's daily figures into the unified table, adding up each day's campaigns.
@@ -83,7 +83,7 @@ def meta_warehouse_sync(
     *,
     account_id: str | None = None,
     preset: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Bring Meta's daily figures into the unified table. Of several rows for a day, a pull's last counts.
@@ -102,7 +102,7 @@ def linkedin_warehouse_sync(
     *,
     account_id: str | None = None,
     preset: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Bring LinkedIn's daily figures into the unified table, adding up each day's rows.
@@ -123,14 +123,16 @@ def ga4_warehouse_sync(
     project: str | None = None,
     dataset: str | None = None,
     account_id: str | None = None,
+    stored_events: bool = False,
     preset: str = DEFAULT_PRESET,
-    now: datetime = NOW,
+    now: datetime | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Bring daily site traffic into the unified table: sessions as clicks, page views as impressions.
 
     Every registered property is synced, unless one is named by `client_key`, or by `project` and `dataset` with an
     optional `account_id`. Only the shards of the preset's days are read, and a day without events is stored as zeros.
+    With `stored_events` they come from the warehouse's event table, so `load_event_shards` must have run first.
     Returns all GA4 rows afterwards. The side output is `ga4_sync_summary`.
     """
     days = resolve_preset(preset, now.date())
@@ -139,7 +141,8 @@ def ga4_warehouse_sync(
         targets = registries.named_event_target(registry, client_key, project, dataset, account_id)
     else:
         targets = _site_accounts(registry)
-    series = daily.event_series(read_table(spark, data_dir, "web_events"), targets, days)
+    events = inputs.site_events(spark, data_dir, warehouse_dir if stored_events else None)
+    series = daily.event_series(events, targets, days)
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.table(METRICS_DAILY).seed(read_table(spark, data_dir, "metrics_daily"))
     return _store_source(warehouse, "ga4", series.withColumn("synced_at", F.lit(now)))
@@ -163,7 +166,7 @@ def _landed_series(spark: SparkSession, data_dir: str, days: DateRange) -> DataF
 
 @job
 def unified_daily_series(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date | None = None
 ) -> DataFrame:
     """State every account's recent days on all four sources in one shape, without touching the warehouse.
 
@@ -180,7 +183,7 @@ def unified_warehouse_sync(
     data_dir: str,
     *,
     preset: str = DEFAULT_PRESET,
-    now: datetime = NOW,
+    now: datetime | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Sync all four sources into the unified table in one write, and report each account's days and coverage.
@@ -201,7 +204,7 @@ def warehouse_drift(
     data_dir: str,
     *,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show per account how many days a sync would add or change, and by how much, without writing anything."""
@@ -217,7 +220,7 @@ def report_write_through(
     *,
     store: bool = True,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Deliver the Meta and LinkedIn campaign reports, and refresh the reported accounts' stored days on the way.
@@ -240,7 +243,7 @@ def report_write_through(
     return attempts.join(summary.withColumnRenamed("source", "platform"), list(PLATFORM_ACCOUNT), "left").select(
         *totals.columns,
         F.isnotnull("days_synced").alias("stored"),
-        *summary.drop("source", "account_id").columns,
+        *summary.drop("source", "account_id", "range_start", "range_end").columns,
         F.left(F.coalesce(failure_message(), F.lit(problem)), F.lit(ERROR_LENGTH)).alias("error"),
     )
 

@@ -14,7 +14,6 @@ from spendloom.models import spend
 from spendloom.models.segments import peer_segments
 from spendloom.operators import trends
 from spendloom.plans.inputs import daily_metrics
-from spendloom.settings import AS_OF
 
 
 def _paid_metrics(
@@ -33,7 +32,7 @@ def _from_day(rows: DataFrame, since: date | None) -> DataFrame:
 
 @job
 def preset_totals(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Prepare each account's headline figures for a dashboard's date picker.
 
@@ -101,7 +100,7 @@ def spend_forecast(
     data_dir: str,
     *,
     held_out_days: int = 14,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Predict what each ad account will spend on each day of a week, from the four weeks before.
@@ -119,7 +118,7 @@ def account_segments(
     *,
     segments: int = 4,
     preset: str = "LAST_90_DAYS",
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Find each ad account's peers: accounts whose clicks cost about the same and come about as often.

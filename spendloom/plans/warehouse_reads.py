@@ -1,6 +1,7 @@
 """Jobs that read the unified table and check its completeness."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from spendloom.operators import coverage, reads, snapshots
 from spendloom.plans import inputs
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AS_OF
 from spendloom.sources.requests import readable_requests
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import SNAPSHOTS, Warehouse
@@ -36,7 +36,7 @@ def warehouse_metrics_page(
     source: str | None = None,
     account_id: str | None = None,
     limit: int = reads.DEFAULT_LIMIT,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Read one page of daily metrics by date, source and account; by default of the last 30 days.
@@ -58,7 +58,7 @@ def warehouse_metrics_reads(spark: SparkSession, data_dir: str, *, warehouse_dir
     requests = readable_requests(read_table(spark, data_dir, "service_requests"), "warehouse.metrics")
     parsed = stage(reads.parsed_reads(requests))
     with Warehouse(spark, warehouse_dir).writing("rejected_reads", parsed.select("request_id", "rejection").dropna()):
-        return reads.metrics_pages(inputs.daily_metrics(spark, data_dir, warehouse_dir), parsed)
+        return reads.metrics_pages(partial(inputs.daily_metrics, spark, data_dir, warehouse_dir), parsed)
 
 
 @job
@@ -88,7 +88,7 @@ def fill_date_gaps(
     *,
     from_date: date | None = None,
     to_date: date | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Give charts an unbroken daily series of every stored account and registered ad account.
@@ -103,7 +103,7 @@ def fill_date_gaps(
 
 @job
 def backfill_gap_plan(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """List the holes in each account's history, so that they can be requested again.
 

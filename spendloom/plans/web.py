@@ -1,26 +1,34 @@
-"""Jobs on the exported site events. With `since`, a job reads only the shards from that day on."""
+"""Jobs on site events.
 
-from datetime import date
+With `warehouse_dir`, a job reads the event table that `load_event_shards` has stored there, and otherwise the raw
+export. With `since`, it covers only what began from that day on.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import start_of
 from spendloom.functions.events import PROPERTY, VISITOR, in_daily_shard, in_shards
-from spendloom.functions.presets import DEFAULT_PRESET, resolve_preset
+from spendloom.functions.presets import DEFAULT_PRESET, DateRange, resolve_preset
 from spendloom.jobs import job
 from spendloom.models import markov
 from spendloom.models.conversion import ConversionModel
 from spendloom.operators import audience, sessions
+from spendloom.plans.inputs import site_events
 from spendloom.primitives.scratch import stage
-from spendloom.settings import AS_OF
 from spendloom.sources.tables import read_table
 from spendloom.storage.warehouse import EVENTS, Warehouse
 
 
-def _events(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
-    events = read_table(spark, data_dir, "web_events")
-    return events.where(F.col("table_suffix") >= f"{since:%Y%m%d}") if since else events
+def _since(events: DataFrame, day: date | None, days_earlier: int = 0) -> DataFrame:
+    return events.where(F.col("table_suffix") >= f"{day - timedelta(days_earlier):%Y%m%d}") if day else events
+
+
+def _for_sessions_since(events: DataFrame, day: date | None) -> DataFrame:
+    """The day before is read too, to tell a session that begins after midnight from the end of an earlier one."""
+    return _since(events, day, days_earlier=1)
 
 
 @job
@@ -30,7 +38,7 @@ def load_event_shards(
     *,
     since: date | None = None,
     preset: str = DEFAULT_PRESET,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the export's finished daily shards in the event table, and check the recent ones as stored.
@@ -40,84 +48,123 @@ def load_event_shards(
     which suits a daily run. Intraday shards go to the side output `intraday_events`.
     """
     days = resolve_preset(preset, as_of)
-    warehouse, events = Warehouse(spark, warehouse_dir), _events(spark, data_dir, since)
+    warehouse, events = Warehouse(spark, warehouse_dir), _since(read_table(spark, data_dir, "web_events"), since)
     table = warehouse.table(EVENTS)
-    daily_shards = events.where(in_daily_shard())
     with warehouse.writing("intraday_events", events.where(~in_daily_shard())):
-        table.replace(daily_shards, scope=daily_shards.select(*PROPERTY, "table_suffix"))
+        table.reload(events.where(in_daily_shard()), unit=PROPERTY)
     return audience.shard_audit(table.read().where(in_shards(days)))
 
 
 @job
-def web_sessions(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
+def stored_page_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_shard: date | None = None,
+    last_shard: date | None = None,
+    as_of: date | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Show which pages of each site are seen, hold attention, and open or close visits, from the stored event table.
+
+    One row per property and viewed page. Only the given shards are read, by default those of the last 30 days, and
+    sessions are formed from them alone. The table is loaded first only if the warehouse has none yet.
+    """
+    table = Warehouse(spark, warehouse_dir).table(EVENTS)
+    if table.is_empty():
+        table.load_partitions(read_table(spark, data_dir, "web_events").where(in_daily_shard()))
+    usual = resolve_preset(DEFAULT_PRESET, as_of)
+    return sessions.page_report(table.read(in_shards(DateRange(first_shard or usual.start, last_shard or usual.end))))
+
+
+@job
+def web_sessions(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Turn site events into visits. A session ends when its visitor has been idle for more than 30 minutes.
 
     One row per session, with its counts and the channel, page and device with which it began. Exact copies of events
     count once.
     """
-    return sessions.described_sessions(_events(spark, data_dir, since))
+    events = _for_sessions_since(site_events(spark, data_dir, warehouse_dir), since)
+    return sessions.described_sessions(events).where(sessions.began_since(since))
 
 
 @job
-def purchase_funnel(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
+def purchase_funnel(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show where the visitors from each channel drop out on their way to a purchase.
 
     One row per property and channel, counting its sessions and those that viewed a product, then added to the cart,
     then began checkout, then bought.
     """
-    return sessions.funnel(_events(spark, data_dir, since))
+    return sessions.funnel(_for_sessions_since(site_events(spark, data_dir, warehouse_dir), since), since)
 
 
 @job
-def visitor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_retention_cohorts(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Compare channels by how long the visitors they bring keep returning.
 
     A cohort is a property's visitors whose first session was in one week and through one channel. One row per cohort
     and week in which any of them had a session, with their share as `retention`.
     """
-    return sessions.retention_cohorts(sessions.session_outcomes(_events(spark, data_dir)))
+    return sessions.retention_cohorts(sessions.session_outcomes(site_events(spark, data_dir, warehouse_dir)))
 
 
 @job
-def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_identity_clusters(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Recognise one person across browsers, by chains of logins that the browsers have in common.
 
     One row per property and browser. `cluster_id` is the smallest browser id that it is linked with.
     """
-    return audience.identity_clusters(_events(spark, data_dir))
+    return audience.identity_clusters(site_events(spark, data_dir, warehouse_dir))
 
 
 @job
 def approx_visitor_reach(
-    spark: SparkSession, data_dir: str, *, preset: str = DEFAULT_PRESET, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preset: str = DEFAULT_PRESET,
+    as_of: date | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Tell how many different visitors each site reaches in a day, a week and 30 days.
 
     One row per property and day, for the periods that end on it. The counts are estimates, typically within 1%.
     """
-    return audience.visitor_reach(_events(spark, data_dir), resolve_preset(preset, as_of))
+    return audience.visitor_reach(site_events(spark, data_dir, warehouse_dir), resolve_preset(preset, as_of))
 
 
 @job
 def approx_top_pages(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.01, since: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_share: float = 0.01,
+    since: date | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Pick out each site's most viewed pages, without counting every page.
 
     One row per page that has at least `min_share` of its property's views; none is missed. `views` may be too high by
     up to a quarter of that share, so pages just under it can appear.
     """
-    return audience.top_pages(_events(spark, data_dir, since), min_share)
+    return audience.top_pages(_since(site_events(spark, data_dir, warehouse_dir), since), min_share)
 
 
 @job
-def markov_channel_attribution(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
+def markov_channel_attribution(
+    spark: SparkSession, data_dir: str, *, since: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Credit conversions to every channel along the way, not just the last.
 
     One row per property with conversions and channel. `removal_effect` is the share of conversions that would be lost
     without the channel, and conversions are divided in proportion to it.
     """
-    return markov.removal_effects(markov.journey_steps(sessions.session_outcomes(_events(spark, data_dir, since))))
+    outcomes = sessions.session_outcomes(_for_sessions_since(site_events(spark, data_dir, warehouse_dir), since))
+    return markov.removal_effects(markov.journey_steps(outcomes.where(sessions.began_since(since))))
 
 
 @job
@@ -126,7 +173,7 @@ def session_conversion_model(
     data_dir: str,
     *,
     score_from: date | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Predict at the start of a session whether it will convert.
@@ -136,7 +183,7 @@ def session_conversion_model(
     it.
     """
     is_later = F.col("started_at") >= start_of(score_from or as_of.replace(day=1))
-    outcomes = stage(sessions.session_outcomes(_events(spark, data_dir)))
+    outcomes = stage(sessions.session_outcomes(site_events(spark, data_dir, warehouse_dir)))
     folder = Warehouse(spark, warehouse_dir).new_output("session_conversion_model")
     model = ConversionModel.fit(outcomes.where(~is_later), folder)
     return model.score(outcomes.where(is_later)).select(*VISITOR, "started_at", "converted", "probability")

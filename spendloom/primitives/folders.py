@@ -5,11 +5,21 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# The longest name of a folder on the common file systems.
+MAX_NAME_BYTES = 255
+
+
+def can_name_partition(column: str) -> Column:
+    """Whether the column's value is short and plain enough for the name of a partition folder."""
+    escapes = F.regexp_count(column, F.lit(_ESCAPED.pattern))
+    return (len(column) + 1 + F.octet_length(column) + 2 * escapes <= MAX_NAME_BYTES) & ~F.col(column).contains("\0")
+
 
 @dataclass(frozen=True)
 class Folder:

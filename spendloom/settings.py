@@ -1,16 +1,10 @@
 """Names and defaults that all jobs share."""
 
 import os
-from datetime import UTC, datetime
 
 AD_SOURCES = ("google", "meta", "linkedin")
 SOURCES = (*AD_SOURCES, "ga4")
 
-# The moment that a job reports on unless it is given `as_of` or `now`. No job reads the wall clock to choose its dates,
-# so any run can be repeated later with the same result. The command line passes the present.
-NOW = datetime(2024, 3, 15, 20, 0, tzinfo=UTC)
-AS_OF = NOW.date()
-
 # Where a client's tables live when its registry entry does not say. A deployment sets its own in the environment.
 DEFAULT_PROJECT = os.environ.get("SPENDLOOM_PROJECT") or "agency-main"
 DEFAULT_DATASETS = {

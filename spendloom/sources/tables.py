@@ -73,6 +73,8 @@ SCHEMAS = {
         row_id bigint, batch_id bigint, source string, account_id string, received_at timestamp, metric_date string,
         metric_date_alt string, spend double, clicks bigint, impressions bigint, conversions double,
         conversion_value double, conversion_value_alt double""",
+    # One hand-typed entry of a client's monthly budget for a platform.
+    "client_budgets": "entry_no bigint, client_key string, platform string, month date, amount decimal(18,6)",
     # One logged call to the reporting service.
     "service_requests": """
         request_id bigint, requested_at timestamp, route string, request_json string, status string, error string,

@@ -1,9 +1,11 @@
-"""Upserts into a partitioned Parquet table, built on Spark's dynamic partition overwrite."""
+"""Changing a partitioned Parquet table, by appending to it or by Spark's dynamic partition overwrite."""
 
 import logging
 import math
+import operator
 from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ class TableSpec:
         cluster_by: The order of rows within a folder. The first of these columns is never null.
         optional: Columns that writers may leave out, which are then null.
         derived: Partition columns that the table computes from the others. Writers and readers never see them.
+        versioned_by: For a table whose changes are appended, the order among the versions of a key. The last counts.
     """
 
     name: str
@@ -43,10 +46,14 @@ class TableSpec:
     cluster_by: tuple[str, ...]
     optional: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    versioned_by: tuple[str, ...] = ()
 
 
 class Table:
-    """A table that is changed by rewriting only the partitions that a change touches. It takes one writer at a time.
+    """A table whose writes cost what they change. It takes one writer at a time.
+
+    Changes that fall into few partitions rewrite those. Scattered ones are appended as new versions, and `compact`
+    tidies up later.
 
     Overwriting is not atomic across partitions, so the new content goes to a journal inside the table first. If a run
     stops while partitions are being swapped, reads take them from there and the next write finishes the swap.
@@ -66,10 +73,14 @@ class Table:
         return not (any("=" in name for name in self.root.names()) or self._unfinished())
 
     def read(self, partitions: Column | None = None) -> DataFrame:
-        """The table's rows, none if it is missing. The result is valid until the next write.
+        """The table's current rows, none if it is missing. The result is valid until the next write.
 
         `partitions` is a condition on the partition columns, derived ones included. Other folders are not read.
         """
+        return self.current(self.versions(partitions))
+
+    def versions(self, partitions: Column | None = None) -> DataFrame:
+        """As `read`, but with the outdated versions that have not been compacted away yet."""
         if self.is_empty():
             rows = self._typed(self.root.spark.range(0), nulls=self._schema.names).limit(0)
         else:
@@ -82,14 +93,48 @@ class Table:
         visible = [name for name in self._schema.names if name not in self.spec.derived]
         return rows.where(F.isnotnull(self.spec.cluster_by[0])).select(visible)
 
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The last of the given versions of each key."""
+        if not self.spec.versioned_by:
+            return versions
+        return last_per_key(versions, self.spec.key, self.spec.versioned_by).select(versions.columns)
+
     def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows fall in.
+        """All that is stored in the partitions that the given rows fall in."""
+        return self._in_partitions(self._partition_values(rows))
+
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add the rows as new files, and touch no other. Doing so again after a stop only repeats rows or versions.
+
+        The shuffle gathers small partitions and splits large ones. Many rows for few partitions need none.
+        """
+        self.recover()
+        content = self._conformed(rows)
+        self._write(content.hint("rebalance", *self.spec.partition_by) if shuffle else content, "append")
+
+    def append_newer(self, rows: DataFrame) -> None:
+        """Append the rows that are later versions than those stored. Only keys and versions of the table are read."""
+        if not self.is_empty():
+            version = F.struct(*self.spec.versioned_by)
+            stored = self.versions().groupBy(*self.spec.key).agg(F.max(version).alias("stored"))
+            is_newer = F.isnull("stored") | (version > F.col("stored"))
+            rows = rows.join(stored, list(self.spec.key), "left").where(is_newer)
+        self.append(rows)
 
-        One number per partition is collected, which is less than Spark keeps about each while listing the table.
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Rewrite the partitions that consist of small files as `fold` of their rows, and say how many there were.
+
+        By default the current rows stay.
         """
-        partition = f"xxhash64({', '.join(self.spec.partition_by)})"
-        touched = [str(number) for (number,) in self._partition_values(rows).selectExpr(partition).collect()]
-        return self.read(F.expr(f"{partition} IN ({', '.join(touched)})") if touched else F.lit(False))
+        self.recover()
+        files = self._with_derived(self.versions()).groupBy(*self.spec.partition_by, F.input_file_name()).count()
+        is_scattered = (F.count("*") > 1) & (F.avg("count") < ROWS_PER_FILE / 4)
+        partitions = files.groupBy(*self.spec.partition_by).agg(is_scattered.alias("scattered"))
+        scattered = stage(partitions.where("scattered").drop("scattered"))
+        if count := scattered.count():
+            stored = self._in_partitions(scattered)
+            self._rewrite_all_of(stored, (fold or self.current)(stored))
+        return count
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its opening rows. This happens once; it never undoes a later change."""
@@ -136,18 +181,30 @@ class Table:
             return
         changes, scope = self._staged(rows), stage(scope.distinct())
         stored = self.partitions_of(scope.unionByName(changes.select(scope.columns)))
-        content = stored.join(scope, scope.columns, "left_anti").unionByName(changes)
-        # Spark overwrites only partitions that get a row, so an emptied one gets a row of nulls, which `read` skips.
-        emptied = self._partition_values(stored).subtract(self._partition_values(content))
-        self._rewrite(content, emptied)
+        self._rewrite_all_of(stored, stored.join(scope, scope.columns, "left_anti").unionByName(changes))
 
-    def load_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
-        """Make the rows the whole content of the partitions they fall in.
+    def reload(self, rows: DataFrame, unit: Sequence[str]) -> None:
+        """Let the rows replace the stored ones that agree with any of them in the partition and the `unit` columns.
 
-        The shuffle gathers small partitions and splits large ones. Many rows for a single partition need none.
+        Rows for new partitions are written once, straight into place. The rows are read several times, so they should
+        be a plain scan. A stopped run leaves each partition as it was or as it should be.
         """
-        content = self._conformed(rows)
-        self._overwrite(content.hint("rebalance", *self.spec.partition_by) if shuffle else content)
+        self.recover()
+        if self.is_empty():
+            self.load_partitions(rows)
+            return
+        partition = list(self.spec.partition_by)
+        scope = stage(rows.select(*partition, *unit).distinct())
+        stored = self.partitions_of(scope)
+        existing = stage(self._partition_values(stored))
+        if not existing.isEmpty():
+            kept = stored.join(scope, scope.columns, "left_anti")
+            self._rewrite(kept.unionByName(rows.join(existing, partition, "left_semi")))
+        self.load_partitions(rows.join(existing, partition, "left_anti"))
+
+    def load_partitions(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the partitions they fall in."""
+        self._write(self._conformed(rows).hint("rebalance", *self.spec.partition_by))
 
     def recover(self) -> None:
         """Finish any rewrite that a stopped run left half published."""
@@ -163,6 +220,13 @@ class Table:
     def _files_in(self, folder: Folder) -> DataFrame:
         return self.root.spark.read.schema(self._schema).parquet(folder.path)
 
+    def _in_partitions(self, values: DataFrame) -> DataFrame:
+        """The range of each partition column prunes the scan, and a join picks the exact partitions within it."""
+        bounds = values.agg(*(F.array(F.min(name), F.max(name)) for name in values.columns)).first()
+        within = reduce(operator.and_, (F.col(name).between(*span) for name, span in zip(values.columns, bounds)))
+        stored = self._with_derived(self.versions(within))
+        return stored.join(values, values.columns, "left_semi").drop(*self.spec.derived)
+
     def _overlaid(self, below: DataFrame, above: DataFrame) -> DataFrame:
         return below.join(above, list(self.spec.key), "left_anti").unionByName(above)
 
@@ -185,6 +249,10 @@ class Table:
         )
         return rows.selectExpr(*casts)
 
+    def _rewrite_all_of(self, stored: DataFrame, content: DataFrame) -> None:
+        # Spark overwrites only partitions that get a row, so an emptied one gets a row of nulls, which reads skip.
+        self._rewrite(content, self._partition_values(stored).subtract(self._partition_values(content)))
+
     def _rewrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         content = self._conformed(rows)
         if emptied is not None:
@@ -197,7 +265,7 @@ class Table:
         """Write stored content in even ranges of the clustering order, so that files cover few accounts each."""
         if not self.spec.key:
             # Without a key any number of rows may be equal, and a range cannot be cut between equal rows.
-            self._overwrite(content.hint("rebalance", *self.spec.partition_by))
+            self._write(content.hint("rebalance", *self.spec.partition_by))
             return
         folder = F.xxhash64(*self.spec.partition_by)
         rows, partitions = content.agg(F.count("*"), F.approx_count_distinct(folder, rsd=0.2)).first()
@@ -205,12 +273,12 @@ class Table:
             log.info("Writing %d rows to %s", rows, self.root.path)
             cores = self.root.spark.sparkContext.defaultParallelism
             tasks = max(math.ceil(rows / ROWS_PER_FILE), min(partitions, cores))
-            self._overwrite(content.repartitionByRange(tasks, *self.spec.partition_by, *self.spec.cluster_by))
+            self._write(content.repartitionByRange(tasks, *self.spec.partition_by, *self.spec.cluster_by))
 
-    def _overwrite(self, content: DataFrame) -> None:
+    def _write(self, content: DataFrame, mode: str = "overwrite") -> None:
         (
             content.sortWithinPartitions(*self.spec.partition_by, *self.spec.cluster_by)
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.spec.partition_by)
             .parquet(self.root.path)

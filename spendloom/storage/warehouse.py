@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from spendloom.functions.ids import per_source
 from spendloom.functions.measures import TOTAL, with_double_amounts
 from spendloom.functions.presets import DateRange
-from spendloom.primitives.folders import Folder
+from spendloom.primitives.folders import Folder, can_name_partition
 from spendloom.primitives.overlap import meanwhile
 from spendloom.primitives.scratch import COMPLETE, scratch_folder, stage
 from spendloom.settings import DEFAULT_DATASETS, DEFAULT_PROJECT
@@ -65,6 +65,7 @@ SNAPSHOTS = TableSpec(
     partition_by=("key_prefix",),
     cluster_by=("request_key",),
     derived={"key_prefix": lambda: F.substring("request_key", 1, 1)},
+    versioned_by=("created_at", "request_id"),
 )
 
 EVENTS = TableSpec(
@@ -100,7 +101,8 @@ class Warehouse:
         """
         self.table(METRICS_DAILY).create()
         definitions = F.array(*(_definition(spec) for spec in (ACCOUNT_DAILY, CAMPAIGN_DAILY)))
-        wanted = destinations.select(*DESTINATION).distinct().select(*DESTINATION, F.inline(definitions))
+        usable = destinations.where(is_usable_destination())
+        wanted = usable.select(*DESTINATION).distinct().select(*DESTINATION, F.inline(definitions))
         missing = stage(wanted.join(self.catalog(), [*DESTINATION, "table_name"], "left_anti"))
         created = 0
         for project, dataset, table_name in missing.select(*DESTINATION, "table_name").toLocalIterator():
@@ -143,6 +145,11 @@ def weeks_of(days: DateRange) -> Column:
     return F.col("metric_week").between(F.trunc(F.lit(days.start), "week"), days.end)
 
 
+def is_usable_destination() -> Column:
+    """Whether the row's project and dataset can have tables. Others get none, so that they stop no shared write."""
+    return can_name_partition("project") & can_name_partition("dataset")
+
+
 def in_default_destination(rows: DataFrame) -> DataFrame:
     """Address rows that have a `platform` to that platform's default project and dataset."""
     datasets = {platform: F.lit(dataset) for platform, dataset in DEFAULT_DATASETS.items()}

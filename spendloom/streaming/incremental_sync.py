@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.dates import utc_day
 from spendloom.functions.ids import clean_account
 from spendloom.jobs import job
 from spendloom.operators.daily import SERIES_FIELDS, as_stored, winning_days
@@ -19,12 +20,16 @@ from spendloom.storage.table import Table, TableSpec
 from spendloom.storage.warehouse import METRICS_DAILY, Warehouse
 from spendloom.streaming.runner import applied_to, run_streams
 
+_SYNCED = Selection(AD_SOURCES, ["daily"])
+
+# Every page so far, as pulls may be completed or spoilt by a later batch. Pulls that are not synced keep no bodies.
 LANDED_PAGES = TableSpec(
     "landed_pages",
-    f"{SCHEMAS['report_pages']}, batch_id bigint",
+    f"{SCHEMAS['report_pages']}, batch_id bigint, landed_month date",
     key=(),
-    partition_by=("batch_id",),
+    partition_by=("landed_month",),
     cluster_by=("pull_id", "page_no"),
+    derived={"landed_month": lambda: F.trunc(utc_day("landed_at"), "month")},
 )
 
 # The pulls that each batch could not use. An 'incomplete' one takes effect in the batch that brings its last page.
@@ -46,8 +51,8 @@ def sync_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int, opening: D
     A day is only ever replaced by a fresher one, so neither order nor replays matter.
     """
     log, metrics = warehouse.table(LANDED_PAGES), warehouse.table(METRICS_DAILY)
-    log.load_partitions(pages.withColumn("batch_id", F.lit(batch_id)), shuffle=False)
-    touched = log.read(F.col("batch_id") == batch_id)
+    log.append(_without_unused_bodies(pages).withColumn("batch_id", F.lit(batch_id)), shuffle=False)
+    touched = log.read().where(F.col("batch_id") == batch_id)
     if batch_id > 0:
         touched = _with_earlier_pages(touched, log)
         reopened = _reopened_pulls(touched, batch_id)
@@ -59,22 +64,22 @@ def sync_pages(warehouse: Warehouse, pages: DataFrame, batch_id: int, opening: D
         metrics.upsert(as_stored(winning_days(pulls)), newest_by=_FRESHNESS)
 
 
-def _with_earlier_pages(arrived: DataFrame, log: Table) -> DataFrame:
-    """Every logged page of the pulls that have just had one.
-
-    The id column shows which batches hold such pages, and only there are bodies read. The log is sorted by id, so
-    even of that column only the stretches within the batch's span of ids are read.
-    """
-    lowest, highest = arrived.agg(F.min("pull_id"), F.max("pull_id")).first()
+def _without_unused_bodies(pages: DataFrame) -> DataFrame:
+    """A first page settles what its pull is about, so the bodies of a pull that it shows to be no daily one can go."""
+    unused = stage(pages.where((F.col("page_no") == 1) & ~_SYNCED.condition()).select("pull_id").distinct())
+    marked = pages.join(unused.withColumn("unused", F.lit(True)), "pull_id", "left")
+    return marked.withColumn("body", F.when(F.isnull("unused"), F.col("body")))
 
-    def of_these_pulls(pages: DataFrame) -> DataFrame:
-        return pages.where(F.col("pull_id").between(lowest, highest)).join(arrived, "pull_id", "left_semi")
 
-    return stage(of_these_pulls(log.partitions_of(of_these_pulls(log.read()))))
+def _with_earlier_pages(arrived: DataFrame, log: Table) -> DataFrame:
+    """Every logged page of the pulls that have just had one. The log is sorted by id, so only their span is read."""
+    ids = stage(arrived.select("pull_id").distinct())
+    span = F.col("pull_id").between(*ids.agg(F.min("pull_id"), F.max("pull_id")).first())
+    return log.read().where(span).join(ids, "pull_id", "left_semi")
 
 
 def _daily_pulls(pages: DataFrame) -> Pulls:
-    return assemble_pulls(pages, Selection(AD_SOURCES, ["daily"]), fields=SERIES_FIELDS)
+    return assemble_pulls(pages, _SYNCED, fields=SERIES_FIELDS)
 
 
 def _reopened_pulls(pages: DataFrame, batch_id: int) -> DataFrame:

@@ -11,7 +11,7 @@ from spendloom.storage.table import TableSpec
 from spendloom.storage.warehouse import Warehouse
 from spendloom.streaming.runner import applied_to, run_streams
 
-# Responses come account by account, so a batch rewrites only its accounts' buckets. Fixed for the life of a table.
+# The parts in which the table is compacted. Fixed for the life of a table.
 ACCOUNT_BUCKETS = 32
 
 LINKEDIN_RECORDS = TableSpec(
@@ -23,13 +23,14 @@ LINKEDIN_RECORDS = TableSpec(
     partition_by=("bucket",),
     cluster_by=RECORD_KEY,
     derived={"bucket": lambda: F.pmod(F.hash("account_id"), ACCOUNT_BUCKETS)},
+    versioned_by=("response_id",),
 )
 
 
 def update_records(warehouse: Warehouse, responses: DataFrame, batch_id: int) -> None:
     """Keep the latest statement about each entity. Unusable ones are kept too, so no older one can come back."""
     latest = last_per_key(entity_candidates(responses), RECORD_KEY, ["response_id"])
-    warehouse.table(LINKEDIN_RECORDS).upsert(latest, newest_by=["response_id"])
+    warehouse.table(LINKEDIN_RECORDS).append(latest)
 
 
 @job

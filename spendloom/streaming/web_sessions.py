@@ -1,9 +1,11 @@
 """Visitor sessions that late events may extend or merge."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import seconds_after, utc_day
+from spendloom.functions.dates import seconds_after, start_of, utc_day
 from spendloom.functions.events import VISITOR, shard_date
 from spendloom.jobs import job
 from spendloom.operators.sessions import TIMEOUT_SECONDS, identified_events, joined_sessions, session_counts
@@ -21,62 +23,70 @@ SESSION_EVENTS = TableSpec(
     """project string, dataset string, user_pseudo_id string, event_timestamp timestamp, event_name string,
     digest binary, table_suffix string, batch_id bigint""",
     key=(),
-    partition_by=("table_suffix", "batch_id"),
+    partition_by=("table_suffix",),
     cluster_by=VISITOR,
 )
 
-# `batch_id` is the last batch that changed a session.
+# Each batch appends the sessions that it has changed, and marks those that they grew from as `superseded`.
 SESSIONS = TableSpec(
     "web_sessions",
     """project string, dataset string, user_pseudo_id string, started_at timestamp, ended_at timestamp, events bigint,
-    page_views bigint, conversions bigint, batch_id bigint, end_day date""",
-    key=(*VISITOR, "started_at"),
+    page_views bigint, conversions bigint, superseded boolean, batch_id bigint, end_day date""",
+    key=(*VISITOR, "started_at", "ended_at"),
     partition_by=("end_day",),
     cluster_by=(*VISITOR, "started_at"),
     derived={"end_day": lambda: utc_day("ended_at")},
+    versioned_by=("batch_id",),
 )
 
 
 def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
     """Form sessions from the batch's new events and join them to the stored sessions that they touch.
 
-    A copy lies in the same shard as its original, so of earlier events only the digests of these shards are read.
+    A copy lies in the same shard as its original, so of earlier events only the digests of these shards are read. A
+    batch looks only at what earlier ones wrote, so running it again merely appends the same rows.
     """
     log, sessions = warehouse.table(SESSION_EVENTS), warehouse.table(SESSIONS)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*events.drop("event_timestamp").columns)), 224))
-    log.load_partitions(events.withColumns({"digest": digest, "batch_id": F.lit(batch_id)}))
+    log.append(events.withColumns({"digest": digest, "batch_id": F.lit(batch_id)}))
     logged = log.read()
     arrived, earlier = logged.where(F.col("batch_id") == batch_id), logged.where(F.col("batch_id") < batch_id)
+    if batch_id == 0:
+        changes = session_counts(arrived.distinct()).withColumn("superseded", F.lit(False))
+    else:
+        shards = F.col("table_suffix").between(*arrived.agg(F.min("table_suffix"), F.max("table_suffix")).first())
+        unseen = arrived.where(shards).join(earlier.where(shards), ["digest", "event_timestamp"], "left_anti")
+        changes = _changes(sessions, stage(session_counts(unseen.distinct())), batch_id)
+    sessions.append(changes.withColumn("batch_id", F.lit(batch_id)))
 
-    def pieces_of(new_events: DataFrame) -> DataFrame:
-        return session_counts(new_events.distinct()).withColumn("batch_id", F.lit(batch_id))
-
-    if batch_id == 0 or earlier.isEmpty():
-        sessions.load_partitions(pieces_of(arrived))
-        return
-    shards = F.col("table_suffix").between(*arrived.agg(F.min("table_suffix"), F.max("table_suffix")).first())
-    unseen = arrived.join(earlier.where(shards), ["digest", "event_timestamp"], "left_anti")
-    _add_pieces(sessions, stage(pieces_of(unseen)), batch_id)
 
-
-def _add_pieces(sessions: Table, pieces: DataFrame, batch_id: int) -> None:
-    """Merge one batch's partial sessions into the table, unless a run that stopped afterwards has done so."""
-    sessions.recover()
+def _changes(sessions: Table, pieces: DataFrame, batch_id: int) -> DataFrame:
+    """The sessions that a batch's partial ones form with the stored ones near them, and those that this supersedes."""
     reach = pieces.groupBy(*VISITOR).agg(
         seconds_after(F.min("started_at"), -TIMEOUT_SECONDS).alias("reach_start"),
         seconds_after(F.max("ended_at"), TIMEOUT_SECONDS).alias("reach_end"),
     )
-    (first_day,) = reach.agg(F.min(utc_day("reach_start"))).first()
+    first_day, last_day = reach.agg(F.min(utc_day("reach_start")), F.max(utc_day("reach_end"))).first()
     if first_day is None:
-        return
-    near = stage(
-        sessions.read(F.col("end_day") >= first_day)
-        .join(reach, list(VISITOR))
-        .where("ended_at >= reach_start AND started_at <= reach_end")
-    )
-    if near.where(F.col("batch_id") == batch_id).isEmpty():
-        merged = joined_sessions(stacked(near, pieces)).withColumn("batch_id", F.lit(batch_id))
-        sessions.replace(merged, scope=near.select(*SESSIONS.key, "ended_at"))
+        return pieces.withColumn("superseded", F.lit(False))
+    in_reach = (F.col("started_at") < start_of(last_day + timedelta(1))) & (F.col("batch_id") < batch_id)
+    versions = sessions.versions(F.col("end_day") >= first_day).where(in_reach).join(reach, list(VISITOR))
+    touching = versions.where("ended_at >= reach_start AND started_at <= reach_end")
+    near = stage(sessions.current(touching).where("NOT superseded"))
+    merged = stage(joined_sessions(stacked(near, pieces)))
+    gone = near.join(merged, list(SESSIONS.key), "left_anti")
+    return stacked(merged.withColumn("superseded", F.lit(False)), gone.withColumn("superseded", F.lit(True)))
+
+
+def compact_sessions(sessions: Table) -> int:
+    """Drop superseded sessions for good. The last batch may still be run again, so what it looked at stays."""
+    is_settled = F.col("batch_id") < sessions.versions().agg(F.max("batch_id")).first()[0]
+
+    def fold(versions: DataFrame) -> DataFrame:
+        settled = sessions.current(versions.where(is_settled)).where("NOT superseded")
+        return settled.unionByName(versions.where(~is_settled))
+
+    return sessions.compact(fold)
 
 
 @job
@@ -97,4 +107,4 @@ def stream_web_sessions(
     events = identified_events(stream_table(spark, data_dir, "web_events", files_per_batch))
     in_time = F.datediff(shard_date(), utc_day("event_timestamp")) < LOOK_BACK_DAYS
     run_streams(warehouse, every, web_sessions=applied_to(warehouse, events.where(in_time), update_sessions))
-    return warehouse.table(SESSIONS).read().drop("batch_id")
+    return warehouse.table(SESSIONS).read().where("NOT superseded").drop("superseded", "batch_id")
