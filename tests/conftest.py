@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spendloom import clock
 from spendloom.primitives.scratch import release_scratch
 from spendloom.session import build_session
 from spendloom.storage.warehouse import Warehouse
-from tests.rows import Landing
+from tests.rows import NOW, Landing
+
+clock.pin(NOW)
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +26,7 @@ def spark() -> Iterator[SparkSession]:
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(os.environ.get("TEST_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     release_scratch(session)
@@ -33,6 +36,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

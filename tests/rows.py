@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.presets import DateRange, resolve_preset
 from spendloom.jobs import Job
-from spendloom.settings import AS_OF
 from spendloom.sources.tables import SCHEMAS, read_table
 
-WEEK, MONTH, QUARTER, HALF_YEAR = (resolve_preset(f"LAST_{days}_DAYS", AS_OF) for days in (7, 30, 90, 180))
+# The moment at which the sample tables were taken. The tests pin the clock to it.
+NOW = datetime(2024, 3, 15, 20, 0, tzinfo=UTC)
+
+WEEK, MONTH, QUARTER, HALF_YEAR = (resolve_preset(f"LAST_{days}_DAYS", NOW.date()) for days in (7, 30, 90, 180))
 
 _ids = itertools.count(1)
 

@@ -23,6 +23,7 @@ _TABLES = {
     "property_registry": (("entry_no",), False, ("bq_project_id", "bq_dataset_id")),
     "metrics_daily": (("id", "source", "account_id", "metric_date"), False, ("clicks",)),
     "metric_batches": (("row_id",), True, ("account_id",)),
+    "client_budgets": (("entry_no",), False, ("client_key",)),
     "service_requests": (("request_id",), False, ("route", "request_json")),
     "web_events": ((), True, ("project", "dataset", "user_pseudo_id")),
 }
@@ -36,6 +37,7 @@ _REQUIRED = {
     "sync_registry": "client_key",
     "property_registry": "client_key",
     "metrics_daily": "clicks conversion_value conversions impressions spend synced_at",
+    "client_budgets": "client_key",
     "metric_batches": "batch_id received_at",
     "service_requests": "requested_at route status",
     "web_events": "dataset event_timestamp project table_suffix",

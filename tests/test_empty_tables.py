@@ -7,6 +7,7 @@ from spendloom.jobs import all_jobs
 # The rows that some jobs have even then: those of the default site, and totals.
 ROWS_WITHOUT_DATA = {
     "account_date_coverage": 1,
+    "compact_warehouse": 5,
     "event_property_targets": 1,
     "ga4_warehouse_sync": 30,
     "google_summary_all": 1,

@@ -6,13 +6,16 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from spendloom.models import markov, media_mix
+from spendloom.models import fundamental_matrix, markov, media_mix
 from spendloom.models.conversion import ConversionModel
 from spendloom.operators.sessions import session_outcomes
 from spendloom.plans import clients, trends, web
 from spendloom.sources.tables import read_table
+from spendloom.primitives.scratch import stage
+from spendloom.settings import SOURCES
 from tests.compare import assert_same, run_plain_sql, run_sql
 from tests.rows import Landing, at, entry, event, march, stored, values
 
@@ -228,7 +231,9 @@ def test_the_media_mix_recovers_a_planted_effect(landing):
     )
 
     fits = landing.run(clients.media_mix_model).toPandas().set_index(["client_key", "platform"])
-    assert set(fits.index.get_level_values("client_key")) == {"shop", "silent"}
+    statuses = {"shop": "effect", "silent": "no_effect", "new": "short_history", "no_site": "no_site"}
+    assert fits["status"].xs("google", level="platform").to_dict() == statuses
+    assert fits.loc["new", "days"].tolist() == [5] * 3 and fits.loc["new", "daily_spend"].isna().all()
     shop, silent = fits.loc["shop"], fits.loc["silent"]
     assert shop["carry_over"][["google", "meta"]].tolist() == [0.6, 0]
     for platform, effect in planted.items():
@@ -236,7 +241,41 @@ def test_the_media_mix_recovers_a_planted_effect(landing):
     assert shop["added_conversions"]["linkedin"] < 0.02 * shop["added_conversions"].sum()
     assert shop["evidence"]["google"] > shop["evidence"]["meta"] > 10 > shop["evidence"]["linkedin"]
     shift = shop["proposed_daily_spend"] / shop["daily_spend"]
-    assert shift[["google", "linkedin"]].tolist() == pytest.approx([1 + media_mix.MAX_SHIFT, 1 - media_mix.MAX_SHIFT])
+    most = media_mix.MAX_SHIFT * (1 - 4 / shop["evidence"]["meta"] ** 2)
+    assert shift[["google", "linkedin"]].tolist() == pytest.approx([1 + most, 1 - most])
     assert shop["proposed_daily_spend"].sum() == pytest.approx(shop["daily_spend"].sum())
     assert silent["added_conversions"].tolist() == [0, 0, 0]
     assert silent["proposed_daily_spend"].tolist() == pytest.approx(silent["daily_spend"].tolist())
+
+
+def test_noise_almost_never_moves_a_budget(spark):
+    chance, length, count = np.random.default_rng(3), 120, 200
+    keys, days = [f"c{n}" for n in range(count)], [march(15) - timedelta(n) for n in range(length)]
+    index = pd.MultiIndex.from_product([keys, SOURCES, days], names=["account_id", "source", "metric_date"])
+    figures = {"spend": chance.gamma(2, 50, len(index)), "conversions": chance.poisson(20, len(index))}
+    metrics = spark.createDataFrame(pa.table(pd.DataFrame(figures, index).reset_index()))
+    paid = metrics.where("source != 'ga4'")
+    targets = paid.selectExpr("account_id AS client_key", "source AS platform", "account_id")
+    sites = targets.selectExpr("client_key", "account_id", "client_key AS dataset")
+    advice = media_mix.advice(targets.distinct(), sites.distinct(), metrics).toPandas()
+    moved = ~np.isclose(advice["proposed_daily_spend"], advice["daily_spend"])
+    assert len(advice) == 3 * count and advice["client_key"][moved].nunique() <= count // 100
+
+
+def test_a_dense_chain_takes_one_pass_per_row_of_tiles(spark, monkeypatch):
+    monkeypatch.setattr(markov, "MAX_TASK_STATES", 20)
+    writes = []
+    monkeypatch.setattr(fundamental_matrix, "stage", lambda rows: writes.append(rows) or stage(rows))
+    size = 58
+    names = [f"c{n}" for n in range(size)] + ["WIN", "LOSS"]
+    counts = np.random.default_rng(1).integers(1, 9, (size, size + 2))
+    counts[:, size:] *= 100
+    rows = [("p", "d", names[a], names[b], int(counts[a, b])) for a, b in np.ndindex(counts.shape)]
+    steps = spark.createDataFrame(rows, "project string, dataset string, origin string, target string, steps long")
+    effects = dict(values(markov.removal_effects(steps), "channel", "removal_effect"))
+    chances, starts = counts / counts.sum(axis=1, keepdims=True), counts.sum(axis=1) - counts[:, :size].sum(axis=0)
+    for removed in range(size):
+        kept = np.delete(np.arange(size), removed)
+        wins = starts[kept] @ np.linalg.solve(np.eye(size - 1) - chances[np.ix_(kept, kept)], chances[kept, size])
+        assert effects[names[removed]] == pytest.approx(1 - wins / counts[:, size].sum())
+    assert len(writes) == 4 + 6

@@ -63,12 +63,13 @@ class TestExactJobs:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
-def test_only_estimates_and_models_lack_sql():
+def test_only_estimates_models_and_upkeep_lack_sql():
     assert sorted(set(JOBS) - set(EXACT_JOBS)) == [
         "account_segments",
         "approx_cost_per_click_quantiles",
         "approx_top_pages",
         "approx_visitor_reach",
+        "compact_warehouse",
         "markov_channel_attribution",
         "media_mix_model",
         "session_conversion_model",

@@ -1,15 +1,17 @@
 """Properties of physical plans that decide whether a job still works on a hundred times the data."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
-from spendloom.plans import adhoc, clients, sync, warehouse_reads, web
+from spendloom.plans import adhoc, clients, destinations, sync, warehouse_reads, web
 from spendloom.primitives.joins import join_summary
+from spendloom.primitives.scans import shared_scan
 from spendloom.sources import pulls
 from spendloom.sources.tables import read_table
 from tests.compare import plan_of
-from tests.rows import MONTH
+from tests.rows import MONTH, march, request, stored, values
 
 
 @pytest.fixture
@@ -23,15 +25,58 @@ def scan_of(rows, table):
     return dict(line.split(": ", 1) for line in scan.splitlines() if ": " in line)
 
 
-def test_a_selection_of_pulls_reaches_the_scan_and_each_body_is_parsed_once(spark, data_dir, monkeypatch):
+@pytest.fixture
+def executed_plans(spark):
+    """Gives the plans of all that Spark has run since the test began, including a job's eager steps."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (listed.apply(place) for place in reversed(range(listed.size())))
+
+    earlier = next((run.executionId() for run in executions()), -1)
+    return lambda: [
+        run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > earlier, executions())
+    ]
+
+
+def nodes(plans, pattern):
+    found = [node for plan in plans for node in plan.split("\n\n") if re.search(pattern, node)]
+    assert found
+    return found
+
+
+def test_the_daily_sync_filters_every_scan_of_pages_and_shuffles_no_body(spark, data_dir, executed_plans):
+    destinations.sync_all_clients(spark, data_dir)
+    plans = executed_plans()
+    for scan in nodes(plans, "Location: .*/report_pages"):
+        assert re.search(r"PushedFilters: .*(EqualTo\(range_start,2024-03-09|GreaterThanOrEqual\(pull_id)", scan)
+        assert "body" not in scan or "EqualTo(range_start,2024-03-09)" in scan
+    assert not any("body#" in exchange for exchange in nodes(plans, r"\A\(\d+\) Exchange"))
+
+
+def test_each_body_is_parsed_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(pulls, "stage", lambda rows: rows)
     selection = pulls.Selection(["meta", "linkedin"], ["campaign"], [MONTH])
     typed = pulls.assemble_pulls(read_table(spark, data_dir, "report_pages"), selection).pages
-    pushed = scan_of(typed, "report_pages")["PushedFilters"]
-    assert all(
-        part in pushed for part in ("In(platform", "EqualTo(resource,campaign)", "EqualTo(range_start,2024-02-15)")
-    )
-    assert plan_of(typed).count("parseJson") == 1
+    # The second call is reached only by documents that are too deep for the first.
+    assert plan_of(typed).count("from_json") == 2
+
+
+def test_a_scan_that_several_tasks_share_gives_every_row_once(spark, samples):
+    pages = read_table(spark, str(samples / "sf0.1"), "report_pages")
+    shared = shared_scan(pages, "pull_id")
+    assert "Union" in plan_of(shared) and values(shared, *pulls.PAGE) == values(pages, *pulls.PAGE)
+
+
+def test_a_read_of_one_day_scans_and_ranks_only_that_day(landing, executed_plans):
+    landing.add("metrics_daily", *(stored(march(day), day) for day in range(1, 9)))
+    landing.add("service_requests", request("warehouse.metrics", {"from_date": "2024-03-05", "to_date": "2024-03-05"}))
+    assert values(landing.run(warehouse_reads.warehouse_metrics_reads), "spend") == [5]
+    plans = executed_plans()
+    for scan in nodes(plans, "Location: .*/metrics_daily"):
+        assert "GreaterThanOrEqual(metric_date,2024-03-05), LessThanOrEqual(metric_date,2024-03-05)" in scan
+    assert nodes(plans, r"row_number\(\), 20000, Partial")
 
 
 def test_site_counts_read_only_their_shards_and_five_columns(spark, data_dir):
@@ -56,6 +101,19 @@ def test_reads_of_stored_tables_skip_other_partitions(spark, data_dir, warehouse
     assert ">= 20240215" in scan_of(audit, "events")["PartitionFilters"]
 
 
+def test_site_jobs_read_only_their_shards_of_the_stored_events(spark, data_dir, warehouse, executed_plans):
+    options = {"warehouse_dir": warehouse.root.path}
+    web.load_event_shards(spark, data_dir, **options)
+    readers = (
+        web.web_sessions(spark, data_dir, since=march(10), **options),
+        adhoc.adhoc_sql(spark, data_dir, sql="SELECT * FROM events WHERE table_suffix >= '20240309'", **options),
+    )
+    assert all(">= 20240309" in scan_of(rows, "events")["PartitionFilters"] for rows in readers)
+    sync.ga4_warehouse_sync(spark, data_dir, preset="LAST_7_DAYS", stored_events=True, **options)
+    web.stored_page_report(spark, data_dir, first_shard=march(9), **options)
+    assert all(">= 20240309" in scan for scan in nodes(executed_plans(), r"Location: .*/events\b"))
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir):
     assert plan_of(clients.top_campaigns_per_client(spark, data_dir)).count("row_number(), 5, Partial") == 2
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.functions.presets import DateRange
-from spendloom.streaming import event_daily, incremental_sync, linkedin_records, pull_monitor, web_sessions
+from spendloom.streaming import compaction, event_daily, incremental_sync, linkedin_records, pull_monitor, web_sessions
 from tests.compare import assert_same, run_plain_sql
 from tests.rows import at, event, google_row, march, page, response, stored, values
 
@@ -24,7 +24,7 @@ ONE_DAY = DateRange(march(9), march(9))
         (linkedin_records, "stream_linkedin_records", "update_records", "linkedin_responses"),
     ],
 )
-def test_shuffled_input_and_a_replayed_batch_change_nothing(
+def test_shuffled_input_a_compaction_and_a_replayed_batch_change_nothing(
     landing, warehouse, samples, monkeypatch, module, job, handler, table
 ):
     sample = samples / "sf0.001"
@@ -44,6 +44,8 @@ def test_shuffled_input_and_a_replayed_batch_change_nothing(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(module, handler, stop_before_the_commit)
         landing.run(getattr(module, job), **options)
+    compacted = landing.run(compaction.compact_warehouse, warehouse_dir=warehouse.root.path)
+    assert any(values(compacted, "partitions_rewritten")) == (module not in (event_daily, pull_monitor))
     landing.add_table(table, rows.take(order[2::3]))
     assert_same(landing.run(getattr(module, job), **options), run_plain_sql(job, str(sample)))
 

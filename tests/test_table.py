@@ -1,6 +1,7 @@
 """Keyed writes: what they change, what they leave alone, and what a stop in the middle does."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -87,7 +88,7 @@ def test_a_stop_between_dropping_and_moving_a_partition_loses_nothing(table, fra
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_overwrite", stop_half_way)
+        patch.setattr(Table, "_write", stop_half_way)
         table.upsert(frame(("a", "01", 9)))
     assert {path.parent.name for path in data_files(table) if "_journal" not in path.parts} == {"day=02"}
     assert values(table.read()) == [("a", "01", 9), ("a", "02", 3), ("b", "01", 2)]
@@ -116,3 +117,27 @@ def test_a_cluster_stages_only_in_the_shared_folder_that_it_names():
     assert folder.path.startswith("hdfs:///shared/spendloom-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster_session({}), "stage")
+
+
+def test_appended_versions_leave_stored_files_alone_until_they_are_compacted(warehouse, frame):
+    table = warehouse.table(replace(SPEC, versioned_by=("spend",)))
+    table.append_newer(frame(*OPENING))
+    before = data_files(table)
+    table.append_newer(frame(*OPENING))
+    assert data_files(table) == before
+    table.append_newer(frame(("a", "01", 9), ("b", "01", 0), ("c", "01", 4)))
+    current = [("a", "01", 9), ("a", "02", 3), ("b", "01", 2), ("c", "01", 4)]
+    assert before < data_files(table) and values(table.read()) == current and table.versions().count() == 5
+    assert table.compact() == 1
+    assert values(table.versions()) == current
+    assert {path.parent.name for path in before & data_files(table)} == {"day=02"} and len(data_files(table)) == 2
+
+
+def test_a_new_partition_is_loaded_without_the_journal(table, frame, monkeypatch):
+    before = data_files(table)
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "_rewrite")
+        table.reload(frame(("a", "03", 5)), unit=["account"])
+    assert {path.parent.name for path in before ^ data_files(table)} == {"day=03"}
+    table.reload(frame(("a", "01", 7), ("b", "04", 8)), unit=["account"])
+    assert values(table.read(), "spend") == [2, 3, 5, 7, 8]

@@ -3,7 +3,7 @@
 import itertools
 from datetime import timedelta
 
-from spendloom.plans import clients, web
+from spendloom.plans import adhoc, clients, web
 from spendloom.storage.warehouse import EVENTS
 from tests.rows import Landing, at, entry, event, google_row, march, page, values
 
@@ -103,3 +103,26 @@ def test_one_propertys_shard_does_not_replace_anothers(spark, landing, warehouse
     redelivery.run(web.load_event_shards, warehouse_dir=warehouse.root.path)
     stored_events = values(warehouse.table(EVENTS).read(), "dataset", "event_name")
     assert stored_events == [("a", "scroll"), ("b", "click"), ("b", "click")]
+
+
+def test_a_session_that_began_before_the_first_day_is_not_taken_for_a_new_one(landing):
+    landing.add("web_events", *(event("click", moment) for moment in (at(8, 23, 50), at(9, 0, 10), at(9, 5))))
+    assert values(landing.run(web.web_sessions, since=march(9)), "started_at") == [at(9, 5)]
+    assert values(landing.run(web.purchase_funnel, since=march(9)), "sessions") == [1]
+
+
+def test_the_page_report_comes_from_the_stored_shards_in_its_range(landing, warehouse):
+    def on(page, name, moment, browser="b", engaged=None):
+        parameters = {"page_location": {"string_value": page}, "engagement_time_msec": {"int_value": engaged}}
+        return event(name, moment, browser, event_params=[{"key": k, "value": v} for k, v in parameters.items()])
+
+    tie = on("/b?x", "page_view", at(9)), on("/a", "page_view", at(9), engaged=500)
+    rest = on("/b", "page_view", at(9, 0, 5)), on("/a", "purchase", at(9, 0, 30), engaged=1000)
+    others = on("/b", "page_view", at(9), "other"), on("/unseen", "scroll", at(9)), on("/old", "page_view", at(8))
+    landing.add("web_events", *tie, *tie, *rest, *others)
+    options = {"warehouse_dir": warehouse.root.path}
+    landing.run(web.load_event_shards, **options)
+    landing.add("web_events", on("/not_loaded", "page_view", at(9)))
+    report = landing.run(web.stored_page_report, first_shard=march(9), **options)
+    assert values(report.drop("project", "dataset")) == [("/a", 1, 1, 1, 0, 1, 1.5), ("/b", 3, 2, 1, 2, 0, 0)]
+    assert values(landing.run(adhoc.adhoc_sql, sql="SELECT count(*) FROM events", **options)) == [9]
