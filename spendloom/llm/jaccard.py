@@ -3,10 +3,12 @@
 Pairs are found by count-vector R-trees and then verified (see `count_tree`). One tree cannot hold a corpus, so the
 texts are first dealt into neighbourhoods, in a way that provably leaves both texts of every similar pair in one:
 
-1. All shingles are counted in a sketch of fixed size, which puts them in one order with the frequent ones last.
-2. Two similar sets must share one of the first few shingles of each in that order, their prefixes.
-3. The texts that share a prefix shingle join the neighbourhood of their leader, that with the lowest hash. A group of
-   near copies shares hundreds of shingles but only a few leaders. Exact copies take part as one text.
+   All shingles are counted in a sketch of fixed size, which puts them in one order with the frequent ones last. Two
+   similar sets must share several of the first shingles of each in that order, their prefixes. The texts that share a
+   prefix shingle join the neighbourhood of their leader, that with the lowest hash. A group of near copies shares
+   hundreds of shingles but only a few leaders. Exact copies take part as one text. Each text leaves the neighbourhoods
+   that only a few shingles tie it to. Two similar texts share more prefix shingles than both together may give up, so
+   they still meet, while shared lines and chance phrases no longer make texts travel.
 
 Each neighbourhood is a cell for the tree. A large one is split into tiles of bounded size, and each pair of tiles is a
 cell. Tasks return the links per text and a spanning forest, never the pairs themselves.
@@ -38,6 +40,9 @@ TILE_TEXTS = 512
 # Small cells are put into one tree until they hold this much.
 _TREE_BYTES = 1 << 20
 
+# Of every so many shingles, about one may be given up. Sparing more lengthens the prefixes, but moves fewer texts.
+_SPARE = 25
+
 # A shingle's rank is its hash, with the highest bits replaced by its tier of frequency.
 _TIER_SHIFT = 58
 
@@ -71,9 +76,14 @@ class Similarity:
         is_new[offsets[:-1][counts > 0]] = True
         return grams[is_new], offsets_of(is_new)[offsets]
 
+    def spare_shingles(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its prefix shingles a set may give up. No similar set may give up more than `sizes // _SPARE`."""
+        return sizes * self.percent // (100 * _SPARE)
+
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
-        """One more than the most shingles of a set that a similar one can lack."""
-        return np.minimum(sizes * (100 - self.percent) // 100 + 1, sizes)
+        """One more than the shingles that a similar set can lack, and that the two may give up."""
+        lacking = sizes * (100 - self.percent) // 100
+        return np.minimum(lacking + self.spare_shingles(sizes) + sizes // _SPARE + 1, sizes)
 
 
 def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
@@ -102,18 +112,23 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles, offsets = similarity.shingles(rows["text"])
             ranks = tiers[_sketch_cells(shingles)].astype(np.uint64) << _TIER_SHIFT | shingles >> (64 - _TIER_SHIFT)
             _sort_each(ranks, offsets)
-            lengths = similarity.prefix_lengths(np.diff(offsets))
+            sizes = np.diff(offsets)
+            lengths = similarity.prefix_lengths(sizes)
             prefixes = ranks[ranges(offsets[:-1], lengths)].view(np.int64)
             is_rare = prefixes >> _TIER_SHIFT == 0
-            rows = rows.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
+            rows = rows.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+            rows = rows.append_column("spare", pa.array(similarity.spare_shingles(sizes)))
             for name, chosen in (("rare", is_rare), ("frequent", ~is_rare)):
                 bounds = offsets_of(chosen)[offsets_of(lengths)]
                 rows = rows.append_column(name, pa.ListArray.from_arrays(bounds, prefixes[chosen]))
             yield rows
 
-    keyed = texts.select("doc_id", row_key().alias("key"), _content().alias("content"), _route().alias("route"), "text")
+    keyed = texts.withColumns(
+        {"key": row_key(), "content": _content(), "route": _route(), "bytes": F.octet_length("text")}
+    )
     schema = """
-        doc_id long, key string, content string, route long, n_shingles long, rare array<long>, frequent array<long>"""
+        doc_id long, key string, content string, route long, bytes int, n_shingles long, spare long,
+        rare array<long>, frequent array<long>"""
     return keyed.mapInArrow(profile, schema)
 
 
@@ -127,8 +142,11 @@ def _route() -> Column:
     return F.xxhash64("text")
 
 
-def _leaders(profiles: DataFrame) -> DataFrame:
-    """For each route that shares a prefix shingle with another, the sorted `leaders` of those shingles."""
+def _ties(profiles: DataFrame) -> DataFrame:
+    """For each route, its `ties`: each leader of its shared prefix shingles with their number, the weakest first.
+
+    Copies add to that number, and a leader counts its own shingles once per follower, so it is never too low.
+    """
 
     def entries(part: str) -> DataFrame:
         return profiles.select("route", F.explode(part).alias("shingle"))
@@ -139,24 +157,37 @@ def _leaders(profiles: DataFrame) -> DataFrame:
     led = entries("frequent").groupBy("shingle").agg(F.min("route").alias("leader"))
     frequent = join_summary(entries("frequent"), led, ["shingle"]).where("route != leader").drop("shingle")
     members = rare.unionByName(frequent).select(F.explode(F.array("route", "leader")).alias("route"), "leader")
-    return members.distinct().groupBy("route").agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
+    ties = F.sort_array(F.collect_list(F.struct("count", "leader")))
+    return members.groupBy("route", "leader").count().groupBy("route").agg(ties.alias("ties"))
+
+
+def _memberships(contents: DataFrame, ties: DataFrame) -> DataFrame:
+    """The texts that may have partners, with the sorted `leaders` of their neighbourhoods and each one's `tiles`."""
+    weakest_first = Window.partitionBy("route", "content").orderBy("count", "leader")
+    strong = stage(
+        contents.join(ties, "route")
+        .select("route", "content", "key", "copies", "bytes", "spare", F.inline("ties"))
+        .withColumn("given_up", F.sum("count").over(weakest_first))
+        .where("given_up > spare * copies")
+    )
+    tiles = F.ceil(F.sum(F.greatest("bytes", F.lit(TILE_BYTES // TILE_TEXTS))) / TILE_BYTES)
+    sizes = strong.groupBy("leader").agg(F.count("*").alias("members"), tiles.alias("tiles")).where("members > 1")
+    leaders = F.sort_array(F.collect_list(F.struct("leader", "tiles")))
+    return join_summary(strong, sizes, ["leader"]).groupBy("key", "content", "copies").agg(leaders.alias("leaders"))
 
 
 def _cells(members: DataFrame) -> DataFrame:
-    """Each member once per cell of each of its neighbourhoods, with its `tile` and its `earlier` leaders."""
-    placed = members.select("*", F.posexplode("leaders").alias("place", "leader"))
-    weight = F.greatest(F.octet_length("text"), F.lit(TILE_BYTES // TILE_TEXTS))
-    large = stage(placed.groupBy("leader").agg(F.ceil(F.sum(weight) / TILE_BYTES).alias("tiles")).where("tiles > 1"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    tiled = placed.join(large, "leader", "left").select(
+    """Each member once per cell of each of its neighbourhoods, with its `side` there and its `earlier` leaders."""
+    tiles = F.col("neighbourhood.tiles")
+    tiled = members.select("*", F.posexplode("leaders").alias("place", "neighbourhood")).select(
         "*",
         F.pmod(F.xxhash64("content"), tiles).alias("tile"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
     )
     return tiled.select(
-        F.concat_ws(" ", "leader", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"),
+        F.concat_ws(" ", "neighbourhood.leader", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"),
         F.sign(F.col("tile") - F.col("other")).cast("int").alias("side"),
-        F.slice("leaders", 1, F.col("place")).alias("earlier"),
+        F.slice(F.col("leaders.leader"), 1, F.col("place")).alias("earlier"),
         "content",
         "copies",
         "text",
@@ -219,11 +250,11 @@ def _keyed_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     profiles = stage(_profiles(texts, similarity))
     contents = stage(
         profiles.where("n_shingles > 0")
-        .groupBy("content", "route")
+        .groupBy("content", "route", "bytes", "spare")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min("key").alias("key"))
     )
-    chosen = stage(contents.join(_leaders(profiles), "route").select("key", "content", "copies", "leaders"))
-    members = stage(texts.select(row_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["key"]))
+    chosen = stage(_memberships(contents, _ties(profiles)))
+    members = texts.select(row_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["key"])
     found = stage(_linked_contents(members, similarity))
     forest = found.select(F.lit(0).alias("corpus"), F.col("content").alias("a"), F.col("root").alias("b"))
     labels = component_labels(forest, ["corpus"]).select(F.col("node").alias("content"), "label")
