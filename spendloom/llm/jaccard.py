@@ -10,11 +10,11 @@ texts are first dealt into neighbourhoods, in a way that provably leaves both te
    that only a few shingles tie it to. Two similar texts share more prefix shingles than both together may give up, so
    they still meet, while shared lines and chance phrases no longer make texts travel.
 
-Each neighbourhood is a cell for the tree. A large one is split into tiles of bounded size, and each pair of tiles is a
-cell. Tasks return the links per text and a spanning forest, never the pairs themselves.
+Each neighbourhood is a cell for the tree. A large one is split into tiles of bounded size, and pairs of tiles are its
+cells. Tasks return the links per text and a spanning forest, never the pairs themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,7 +29,8 @@ from spendloom.llm.tables import document_texts, row_key, summed_counts, unused_
 from spendloom.llm.words import Words, code_points, gram_hashes
 from spendloom.primitives.components import component_labels
 from spendloom.primitives.joins import join_summary
-from spendloom.primitives.scratch import stage
+from spendloom.primitives.picking import last_per_key
+from spendloom.primitives.scratch import scratch_folder, short_lived_scratch, stage
 
 SKETCH_CELLS = 1 << 21
 
@@ -161,36 +162,50 @@ def _ties(profiles: DataFrame) -> DataFrame:
     return members.groupBy("route", "leader").count().groupBy("route").agg(ties.alias("ties"))
 
 
-def _memberships(contents: DataFrame, ties: DataFrame) -> DataFrame:
-    """The texts that may have partners, with the sorted `leaders` of their neighbourhoods and each one's `tiles`."""
+def _tile_count() -> Column:
+    """Aggregate: how many tiles some texts fill."""
+    return F.ceil(F.sum(F.greatest("bytes", F.lit(TILE_BYTES // TILE_TEXTS))) / TILE_BYTES)
+
+
+def _tile_among(count: Column | str) -> Column:
+    return F.pmod(F.xxhash64("content"), count)
+
+
+def _seats(contents: DataFrame, ties: DataFrame) -> DataFrame:
+    """One row per text and neighbourhood in which it may have a partner, with the number of `tiles` there."""
     weakest_first = Window.partitionBy("route", "content").orderBy("count", "leader")
     strong = stage(
         contents.join(ties, "route")
         .select("route", "content", "key", "copies", "bytes", "spare", F.inline("ties"))
         .withColumn("given_up", F.sum("count").over(weakest_first))
         .where("given_up > spare * copies")
+        .select("leader", "content", "key", "copies", "bytes")
     )
-    tiles = F.ceil(F.sum(F.greatest("bytes", F.lit(TILE_BYTES // TILE_TEXTS))) / TILE_BYTES)
-    sizes = strong.groupBy("leader").agg(F.count("*").alias("members"), tiles.alias("tiles")).where("members > 1")
-    leaders = F.sort_array(F.collect_list(F.struct("leader", "tiles")))
-    return join_summary(strong, sizes, ["leader"]).groupBy("key", "content", "copies").agg(leaders.alias("leaders"))
-
-
-def _cells(members: DataFrame) -> DataFrame:
-    """Each member once per cell of each of its neighbourhoods, with its `side` there and its `earlier` leaders."""
-    tiles = F.col("neighbourhood.tiles")
-    tiled = members.select("*", F.posexplode("leaders").alias("place", "neighbourhood")).select(
-        "*",
-        F.pmod(F.xxhash64("content"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
-    return tiled.select(
-        F.concat_ws(" ", "neighbourhood.leader", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"),
-        F.sign(F.col("tile") - F.col("other")).cast("int").alias("side"),
-        F.slice(F.col("leaders.leader"), 1, F.col("place")).alias("earlier"),
-        "content",
-        "copies",
-        "text",
+    sizes = strong.groupBy("leader").agg(F.count("*").alias("members"), _tile_count().alias("tiles"))
+    return join_summary(strong, stage(sizes.where("members > 1").drop("members")), ["leader"])
+
+
+def _cells(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each seated text once per cell, with its `side` there and its `earlier` leaders.
+
+    Every `tile` meets itself and the first `open` tiles of its neighbourhood.
+    """
+    own_seats = F.sort_array(F.collect_list(F.struct("leader", "tile", "tiles", "open"))).alias("seats")
+    seated = stage(seats.groupBy("key", "content", "copies").agg(own_seats))
+    members = texts.select(row_key().alias("key"), "text").join(seated, "key").dropDuplicates(["key"])
+    tile, opened = F.col("seat.tile"), F.col("seat.open")
+    met = F.sequence(F.lit(0), F.when(tile < opened, F.col("seat.tiles")).otherwise(opened) - 1)
+    return (
+        members.select("*", F.posexplode("seats").alias("place", "seat"))
+        .withColumn("other", F.explode(F.array_union(met, F.array(tile))))
+        .select(
+            F.concat_ws(" ", "seat.leader", F.least(tile, "other"), F.greatest(tile, "other")).alias("cell"),
+            F.sign(tile - F.col("other")).cast("int").alias("side"),
+            F.slice(F.col("seats.leader"), 1, F.col("place")).alias("earlier"),
+            "content",
+            "copies",
+            "text",
+        )
     )
 
 
@@ -229,7 +244,7 @@ def _join_cells(cells: list[list[pa.RecordBatch]], similarity: Similarity) -> pa
     return found.filter(partners > 0)
 
 
-def _linked_contents(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked_contents(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, weight = [], 0
         for cell in whole_groups(batches, "cell"):
@@ -241,11 +256,47 @@ def _linked_contents(members: DataFrame, similarity: Similarity) -> DataFrame:
         if waiting:
             yield _join_cells(waiting, similarity)
 
-    cells = _cells(members).repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(join, "content string, root string, partners long")
+    cells = _cells(texts, seats).repartition("cell").sortWithinPartitions("cell")
+    return stage(cells.mapInArrow(join, "content string, root string, partners long"))
+
 
+def _labels(found: DataFrame) -> DataFrame:
+    """Each linked text with the `label` of its component."""
+    forest = found.select(F.lit(0).alias("corpus"), F.col("content").alias("a"), F.col("root").alias("b"))
+    return component_labels(forest, ["corpus"]).select(F.col("node").alias("content"), "label")
+
+
+def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
+
+
+def _all_links(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link, for which each tile has to meet all others."""
+    placed = seats.withColumns({"tile": _tile_among("tiles"), "open": F.col("tiles")})
+    return _linked_contents(texts, placed, similarity)
 
-def _keyed_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _connecting_links(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to give the same components as all would.
+
+    First each tile meets only one other, which connects most of a large group of near copies. Links within that core
+    can add nothing more, so after that only the texts outside it meet all others.
+    """
+    found = _linked_contents(texts, seats.withColumns({"tile": _tile_among("tiles"), "open": F.lit(1)}), similarity)
+    unfinished = seats.where("tiles > 2")
+    if unfinished.isEmpty():
+        return found
+    labelled = stage(_with_label(unfinished, _labels(found)))
+    parts = labelled.groupBy("leader", F.col("label").alias("core")).count()
+    cores = last_per_key(parts, ["leader"], ["count", "core"])
+    marked, is_outside = join_summary(labelled, cores, ["leader"]), F.col("label") != F.col("core")
+    outside = marked.where(is_outside).groupBy("leader").agg(_tile_count().alias("open"))
+    tile = F.when(is_outside, _tile_among("open")).otherwise(F.col("open") + _tile_among("tiles"))
+    placed = join_summary(marked, outside, ["leader"]).withColumns({"tile": tile, "tiles": F.expr("open + tiles")})
+    return found.unionByName(_linked_contents(texts, placed, similarity))
+
+
+def _keyed_groups(docs: DataFrame, similarity: Similarity, find_links: Callable[..., DataFrame]) -> DataFrame:
     texts = document_texts(docs)
     profiles = stage(_profiles(texts, similarity))
     contents = stage(
@@ -253,16 +304,11 @@ def _keyed_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("content", "route", "bytes", "spare")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min("key").alias("key"))
     )
-    chosen = stage(_memberships(contents, _ties(profiles)))
-    members = texts.select(row_key().alias("key"), "text").join(chosen, "key").dropDuplicates(["key"])
-    found = stage(_linked_contents(members, similarity))
-    forest = found.select(F.lit(0).alias("corpus"), F.col("content").alias("a"), F.col("root").alias("b"))
-    labels = component_labels(forest, ["corpus"]).select(F.col("node").alias("content"), "label")
+    found = find_links(texts, _seats(contents, _ties(profiles)), similarity)
     partners = found.groupBy("content").agg(F.sum("partners").alias("partners"))
     labelled = stage(
-        contents.join(labels, "content", "left")
+        _with_label(contents, _labels(found))
         .join(partners, "content", "left")
-        .withColumn("label", F.coalesce("label", "content"))
         .withColumn("n_links", F.coalesce("partners", F.lit(0)) + F.col("copies") - 1)
     )
     firsts = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"), F.min("key").alias("first_key"))
@@ -277,13 +323,20 @@ def _keyed_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each row's `doc_id`, `n_shingles`, `n_links` to other rows, and the smallest id it can reach, `component_id`.
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
+    """Each row's `doc_id`, `n_shingles`, the smallest id it can reach as `component_id`, and its `n_links` to others.
+
+    Counting takes work for each link between different texts, which grows with the square of a group's size. Without
+    `count_links` the groups are the same, but texts that are already known to be connected are not compared.
 
     A null or blank text is linked with nothing. Repeated rows are linked with each other like any other copies. A row
     with a null id is linked as usual, and its `component_id` is null only if all rows of its group lack an id.
     """
-    return _keyed_groups(docs, similarity).drop("key", "first_key")
+    if count_links:
+        return _keyed_groups(docs, similarity, _all_links).drop("key", "first_key")
+    return _keyed_groups(docs, similarity, _connecting_links).drop("key", "first_key", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -292,7 +345,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null ids come first. Rows with the same id and text count as one, of which that with the lowest hash stays.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    kept = stage(_keyed_groups(docs, similarity).where("key = first_key").select(F.col("key").alias(key)))
+    folder = scratch_folder(docs.sparkSession, "kept")
+    with short_lived_scratch(docs.sparkSession):
+        groups = _keyed_groups(docs, similarity, _connecting_links)
+        kept = stage(groups.where("key = first_key").select(F.col("key").alias(key)), folder)
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
     firsts = docs.withColumn(key, row_key()).join(kept, key, "left_semi")
     return firsts.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(key, place)

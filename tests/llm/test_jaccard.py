@@ -80,7 +80,10 @@ def test_a_group_that_fills_many_tiles_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr("spendloom.llm.jaccard.TILE_TEXTS", 16)
     rows = drifting_copies(2, families=2, members=120) + [(n, prose(9, 50)) for n in range(1000, 1100)]
     similarity = Similarity(words=3, percent=80)
-    assert found(spark, rows, similarity) == brute_force(rows, similarity)
+    expected = brute_force(rows, similarity)
+    assert found(spark, rows, similarity) == expected
+    uncounted = near_duplicate_groups(documents(spark, rows), similarity, count_links=False)
+    assert sorted(uncounted.collect()) == sorted(row[:3] for row in expected)
 
 
 def test_the_tree_keeps_every_similar_pair_and_few_others():
