@@ -93,6 +93,9 @@ def per_text(
     """A column that the function computes from the texts, about `size` bytes of them at a time."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[portion]) for portion in portions(texts, size)])
+        results = [function(texts[portion]) for portion in portions(texts, size)]
+        # Spark keeps the worker for later stages, which should not find its memory still taken.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(on_batch, result_type)(text)

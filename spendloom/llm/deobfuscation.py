@@ -31,6 +31,7 @@ INVISIBLE = "­​‌‍⁠﻿"
 _ORDER, _BITS, _GAP = 4, 5, 0
 _STATES = 1 << _BITS * (_ORDER - 1)
 _DROPPED = -1
+_LOOK_ALIKE, _SEPARATOR, _INVISIBLE = 1, 2, 4
 
 # A longer run of characters without white space is decoded in stretches of this length.
 _STRETCH = 96
@@ -49,24 +50,34 @@ class Channel:
     separator_inside_word: float = 7.0
 
 
-def _symbols(codes: np.ndarray) -> np.ndarray:
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each character of the basic plane: its symbol in the model, and the flags of the lists that it is in."""
+    codes = np.arange(0x10000)
     lower = lowered(codes)
-    return np.where(lower <= ord("z"), lower - ord("a") + 1, 27 + lower % 5) * is_letter(codes)
+    symbols = np.where(lower <= ord("z"), lower - ord("a") + 1, 27 + lower % 5) * is_letter(codes)
+    lists = {_LOOK_ALIKE: LOOK_ALIKES, _SEPARATOR: SEPARATORS, _INVISIBLE: INVISIBLE}
+    flags = sum(flag * np.isin(lower, list(map(ord, characters))) for flag, characters in lists.items())
+    return symbols.astype(np.int32), flags.astype(np.uint8)
+
+
+_SYMBOLS, _FLAGS = _character_tables()
 
 
 def _gram_cells(texts: pa.Array) -> np.ndarray:
     """Each letter, and each word's end, with the three symbols before it. Nothing before a gap is remembered."""
-    symbols = _symbols(code_points(texts)[0])
-    cells, in_word = symbols.copy(), np.ones(len(symbols), bool)
-    for back in range(1, _ORDER):
-        earlier = np.roll(symbols, back) * in_word
-        cells |= earlier << _BITS * back
-        in_word = earlier != _GAP
+    symbols = _SYMBOLS.take(code_points(texts)[0], mode="clip")
+    cells, in_word = symbols.copy(), symbols[:-1] != _GAP
+    for _ in range(1, _ORDER):
+        cells[1:] = cells[:-1] * in_word << _BITS | symbols[1:]
     return cells[cells != 0]
 
 
-def _is_among(codes: np.ndarray, characters: str) -> np.ndarray:
-    return np.isin(codes, [ord(character) for character in characters])
+def _may_be_disguised(words: pa.Array) -> np.ndarray:
+    """Which words have a repeated letter or any symbol with a second reading. The others have only one path."""
+    codes, offsets = code_points(words)
+    flags, symbols = _FLAGS.take(codes, mode="clip"), _SYMBOLS.take(codes, mode="clip")
+    before_letter = (symbols[1:] != _GAP) & ((symbols[1:] == symbols[:-1]) | (flags[:-1] != 0))
+    return np.logical_or.reduceat(before_letter | (flags[:-1] & (_LOOK_ALIKE | _INVISIBLE) != 0), offsets[:-1])
 
 
 @dataclass(frozen=True)
@@ -90,15 +101,21 @@ class Restorer:
         costs[_GAP] = 0
         return cls(costs)
 
+    def restored_words(self, texts: pa.Array) -> pa.ListArray:
+        """The likeliest meaning of each text, in the shape of `split_words`. Each distinct piece is decoded once."""
+        pieces = split_words(texts)
+        written = pieces.values.dictionary
+        suspects = pa.array(_may_be_disguised(written))
+        meant = pc.replace_with_mask(written, suspects, self._decode(written.filter(suspects)))
+        return pa.ListArray.from_arrays(pieces.offsets, pa.DictionaryArray.from_arrays(pieces.values.indices, meant))
+
     def restore(self, texts: pa.Array) -> pa.Array:
-        """The likeliest meaning of each text. Each distinct word is decoded once, and plain ones stay as they are."""
-        data, text_offsets = text_bytes(texts)
-        cuts = _word_offsets(data, text_offsets)
-        words = cut_text(data, cuts).dictionary_encode()
-        restored, offsets = text_bytes(self._decode_words(words.dictionary).take(words.indices))
-        return cut_text(restored, offsets[np.searchsorted(cuts, text_offsets)])
-
-    def _decode_words(self, words: pa.Array) -> pa.Array:
+        """The likeliest meaning of each text. Plain words stay as they are."""
+        words = self.restored_words(texts)
+        data, offsets = text_bytes(words.values.dictionary_decode())
+        return cut_text(data, offsets[words.offsets])
+
+    def _decode(self, words: pa.Array) -> pa.Array:
         codes, offsets = code_points(words)
         place, written, cost = self._lattice(codes)
         arc_offsets = offsets_of(np.bincount(place, minlength=len(codes)))
@@ -116,10 +133,10 @@ class Restorer:
     def _lattice(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All readings in the text's order: the place, what is written there if anything, and the channel's cost."""
         channel, lower, letter, digit = self.channel, lowered(codes), is_letter(codes), is_digit(codes)
-        look_alike = _is_among(lower, "".join(LOOK_ALIKES))
+        flags = _FLAGS.take(codes, mode="clip")
+        look_alike, separator, invisible = (flags & flag != 0 for flag in (_LOOK_ALIKE, _SEPARATOR, _INVISIBLE))
         wordlike = letter | look_alike
         before, after = np.roll(wordlike, 1), np.roll(wordlike, -1)
-        separator = _is_among(codes, SEPARATORS)
         solid = wordlike & ~separator
         alone = solid & ~np.roll(solid, 1) & ~np.roll(letter | digit, -1)
         spacing = separator & np.roll(alone, 1) & np.roll(alone, -1)
@@ -140,7 +157,7 @@ class Restorer:
             (stretched | inside & ~letter & (codes == np.roll(codes, 1)), _DROPPED, channel.stretched_letter),
             (spacing, _DROPPED, channel.spacing),
             (separator & before & after & ~spacing & (codes != ord(" ")), _DROPPED, channel.separator_inside_word),
-            (_is_among(codes, INVISIBLE) & before, _DROPPED, 0.0),
+            (invisible & before, _DROPPED, 0.0),
         ]
         arcs = [(np.flatnonzero(at), np.broadcast_to(code, at.shape)[at], cost) for at, code, cost in readings]
         suspects = np.flatnonzero(suspect)
@@ -156,7 +173,7 @@ class Restorer:
         self, starts: np.ndarray, stops: np.ndarray, arc_offsets: np.ndarray, written: np.ndarray, arc_costs: np.ndarray
     ) -> np.ndarray:
         """The arcs on the cheapest path through each stretch. All stretches advance together, a character at a time."""
-        arc_symbols, dropped = _symbols(written), written == _DROPPED
+        arc_symbols, dropped = _SYMBOLS.take(written, mode="clip"), written == _DROPPED
         stretch = np.arange(len(starts))
         state, cost, origin = np.zeros_like(stretch), np.zeros(len(stretch)), stretch
         steps = []
@@ -190,15 +207,20 @@ def _cheapest_per_key(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     return order[least[np.searchsorted(least, offsets[:-1])]]
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut after white space, except within and just after a series of single characters, which may be a spaced word."""
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut after white space, as numbers into a dictionary of the pieces.
+
+    A series of single characters may be a spaced word, so there is no cut within it or just after it.
+    """
+    data, text_offsets = text_bytes(texts)
     cuts = np.concatenate(([False], data <= ord(" ")))
     cuts[text_offsets] = True
     offsets = np.flatnonzero(cuts)
     single = (pc.utf8_length(cut_text(data, offsets)).to_numpy() == 2) & (data[offsets[1:] - 1] == ord(" "))
     single[np.searchsorted(offsets, text_offsets[text_offsets > 0]) - 1] = False
     cuts[offsets[1:][single & (np.roll(single, 1) | np.roll(single, -1))]] = False
-    return np.flatnonzero(cuts)
+    offsets = np.flatnonzero(cuts)
+    return pa.ListArray.from_arrays(np.searchsorted(offsets, text_offsets), cut_text(data, offsets).dictionary_encode())
 
 
 def fit_restorer(docs: DataFrame) -> Restorer:

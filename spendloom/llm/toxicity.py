@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import per_text
-from spendloom.llm.deobfuscation import Restorer, fit_restorer
+from spendloom.llm.arrays import offsets_of, per_text, ranges, run_offsets
+from spendloom.llm.deobfuscation import Restorer, fit_restorer, split_words
 from spendloom.llm.tables import labelled_examples, whole_text
 from spendloom.primitives.picking import last_per_key
 from spendloom.primitives.scratch import short_lived_scratch, stage
@@ -35,23 +35,22 @@ MIN_WEIGHT = 2.5
 # the real ones, such as the rare words of a toxic text that has many near copies.
 _NAMED_WORDS = 3
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 
 
-def _word_lists(texts: pa.Array) -> pa.ListArray:
-    """Each text's words in lower case, as numbers into a dictionary of them."""
-    chunks = pc.ascii_split_whitespace(texts)
-    numbered = chunks.flatten().dictionary_encode()
-    letters = pc.replace_substring_regex(pc.utf8_lower(numbered.dictionary), r"[^\pL\pM]+", " ")
+def _word_lists(pieces: pa.ListArray) -> pa.ListArray:
+    """The runs of letters in each text's `restored_words`, in lower case, as numbers into a dictionary of them."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(pieces.values.dictionary), r"[^\pL\pM ]+", " ")
     parts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(letters))
-    words = pa.ListArray.from_arrays(parts.offsets, parts.flatten().dictionary_encode()).take(numbered.indices)
-    return pa.ListArray.from_arrays(words.offsets.take(chunks.offsets), words.flatten())
+    words, bounds, chosen = parts.values.dictionary_encode(), parts.offsets.to_numpy(), pieces.values.indices.to_numpy()
+    counts = np.diff(bounds)[chosen]
+    return pa.ListArray.from_arrays(offsets_of(counts)[pieces.offsets], words.take(ranges(bounds[chosen], counts)))
 
 
-def passage_evidence(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
+def passage_evidence(pieces: pa.ListArray, lexicon: Mapping[str, float]) -> np.ndarray:
     """For each text, the greatest sum of weights within `PASSAGE_WORDS` words. A word counts by its heaviest term."""
-    lists = _word_lists(texts)
-    words, offsets = lists.flatten(), lists.offsets.to_numpy()
+    lists = _word_lists(pieces)
+    words, offsets = lists.values, lists.offsets.to_numpy()
     vocabulary = words.dictionary.cast(pa.string())
     terms, weights = pa.array(list(lexicon), pa.string()), np.array([*lexicon.values(), 0.0])
     forms = [pc.utf8_slice_codeunits(vocabulary, 0, length) for length in STEM_LENGTHS]
@@ -61,7 +60,7 @@ def passage_evidence(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarra
     text = np.searchsorted(offsets, hits, side="right") - 1
     running = np.concatenate(([0], np.cumsum(np.rint(weight[hits] * 1000))))
     sums = running[np.searchsorted(hits, np.minimum(hits + PASSAGE_WORDS, offsets[text + 1]))] - running[:-1]
-    evidence = np.zeros(len(texts))
+    evidence = np.zeros(len(pieces))
     np.maximum.at(evidence, text, sums / 1000)
     return evidence
 
@@ -77,7 +76,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        evidence = passage_evidence(self.restorer.restore(texts), self.lexicon)
+        evidence = passage_evidence(self.restorer.restored_words(texts), self.lexicon)
         return pa.array(_logistic(self.intercept + self.slope * evidence))
 
 
@@ -92,9 +91,10 @@ def restored_text(restorer: Restorer, text: Column) -> Column:
 
 def _distinct_words() -> Column:
     def distinct(texts: pa.Array) -> pa.Array:
-        lists = _word_lists(texts)
-        words = lists.flatten()
-        pairs = np.unique(pc.list_parent_indices(lists).to_numpy() << 32 | words.indices.to_numpy())
+        lists = _word_lists(split_words(texts))
+        words = lists.values
+        pairs = np.sort(pc.list_parent_indices(lists).to_numpy() << 32 | words.indices.to_numpy())
+        pairs = pairs[run_offsets(pairs)[:-1]]
         offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, words.dictionary.cast(pa.string()).take(pairs & 0xFFFFFFFF))
 
@@ -143,7 +143,11 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> dict[str, float]:
 
 def _calibrate(examples: DataFrame, lexicon: Mapping[str, float]) -> tuple[float, float]:
     """Intercept and slope of a ridge logistic regression of the labels on the evidence, from a histogram of both."""
-    evidence = per_text(lambda texts: pa.array(passage_evidence(texts, lexicon)), "double", F.col("text"))
+
+    def evidence_of(texts: pa.Array) -> pa.Array:
+        return pa.array(passage_evidence(split_words(texts), lexicon))
+
+    evidence = per_text(evidence_of, "double", F.col("text"), _PORTION_BYTES)
     binned = examples.select(F.round(F.least(evidence, F.lit(100)), 1).alias("evidence"), "label")
     histogram = sorted(binned.groupBy("evidence", "label").count().collect())
     value, label, count = np.array(histogram, float).reshape(-1, 3).T

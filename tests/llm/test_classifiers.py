@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, covering_chunks
-from spendloom.llm.deobfuscation import _gram_cells
+from spendloom.llm.deobfuscation import _gram_cells, split_words
 from spendloom.llm.quality import fit_quality, quality_score
 from spendloom.llm.queries import quality_scores, toxicity_scores
 from spendloom.llm.tables import labelled_examples
@@ -82,7 +82,7 @@ def test_disguised_insults_count_wherever_they_stand(spark, model):
 def test_evidence_adds_up_within_a_passage_only():
     apart, together = ("dull " + "word " * between + "Dull" for between in (199, 198))
     texts = pa.array(["dull dullard, dul", apart, together, "", "odd odds"])
-    assert passage_evidence(texts, {"dull": 2.0, "odd$": 1.5}).tolist() == [4, 2, 4, 0, 1.5]
+    assert passage_evidence(split_words(texts), {"dull": 2.0, "odd$": 1.5}).tolist() == [4, 2, 4, 0, 1.5]
 
 
 def test_only_toxic_rows_go(spark, model):
