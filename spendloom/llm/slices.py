@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import offsets_of, whole_groups
@@ -28,13 +28,14 @@ Block = tuple[int, pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class _Slices:
+class Slices:
     """Consecutive ranges of row keys, each with its last key and the bytes that come before it."""
 
     last_keys: list[str]
     bytes_before: list[int]
 
     def last_key(self, number: Column) -> Column:
+        """The last key of a slice, or null if there is no such slice."""
         return F.get(F.split(F.lit(" ".join(self.last_keys)), " "), number)
 
     def number_of(self, key: Column) -> Column:
@@ -51,18 +52,18 @@ def with_total_before(rows: DataFrame, order: str, weight: str, name: str) -> Da
     return everything.with_total_before(name, F.col(weight)).rows.drop("group")
 
 
-def _plan_slices(keyed: DataFrame, task_bytes: int, block_bytes: int = 1) -> _Slices:
-    """Cut between blocks, into slices of about `task_bytes`, or smaller ones if cores would be left idle."""
+def plan_slices(keyed: DataFrame, task_bytes: int, block_bytes: int = 1) -> Slices:
+    """Cut rows of `key` and `text` between blocks, into slices of `task_bytes`, or less if cores would be idle."""
     sizes = keyed.groupBy("key").agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES).alias("bytes"))
     placed = with_total_before(sizes, "key", "bytes", "before")
     total = placed.agg(F.sum("bytes")).first()[0]
     if total is None:
-        return _Slices([""], [0])
+        return Slices([""], [0])
     cores = keyed.sparkSession.sparkContext.defaultParallelism
     count = min(math.ceil(total / task_bytes / cores) * cores, MAX_SLICES)
     slice_bytes = math.ceil(total / count / block_bytes) * block_bytes
     bounds = sorted(placed.groupBy(F.expr(f"before div {slice_bytes}")).agg(F.max("key"), F.min("before")).collect())
-    return _Slices([key for _, key, _ in bounds], [before for _, _, before in bounds])
+    return Slices([key for _, key, _ in bounds], [before for _, _, before in bounds])
 
 
 def map_blocks(
@@ -77,7 +78,7 @@ def map_blocks(
     Block n holds the documents that begin in the n-th `block_bytes` of the ordered corpus, whatever the cluster.
     """
     keyed = document_texts(docs).withColumn("key", row_key())
-    slices = _plan_slices(keyed, task_bytes, block_bytes)
+    slices = plan_slices(keyed, task_bytes, block_bytes)
     bytes_before = slices.bytes_before
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,27 +100,3 @@ def map_blocks(
         .drop("key")
         .mapInArrow(on_slice, schema)
     )
-
-
-def with_lower_neighbour(docs: DataFrame, value: Column, task_bytes: int = 16 << 20) -> DataFrame:
-    """Each `doc_id` with a value of its text as `own`, and as `neighbour` that of the document before it in id order.
-
-    The first document's neighbour is the last. Each slice's last row is also sent to the next slice as a guest, so a
-    window within the slices is enough.
-    """
-    keyed = document_texts(docs).withColumn("key", row_key())
-    slices = _plan_slices(keyed, task_bytes)
-    count, home = len(slices.last_keys), F.col("home")
-    visits = F.when(F.col("key") == slices.last_key(home), F.lit([0, 1])).otherwise(F.lit([0]))
-    order = (F.desc("guest"), "key")
-    return (
-        keyed.withColumn("home", slices.number_of(F.col("key")))
-        .withColumn("guest", F.explode(visits))
-        .withColumn("slice", (home + F.col("guest")) % count)
-        .repartitionById(count, "slice")
-        .sortWithinPartitions("slice", *order)
-        .withColumn("own", value)
-        .withColumn("neighbour", F.lag("own").over(Window.partitionBy("slice").orderBy(*order)))
-        .where("guest = 0")
-        .select("doc_id", "own", "neighbour")
-    )

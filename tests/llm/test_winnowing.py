@@ -5,9 +5,7 @@ import re
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
-from spendloom.llm.slices import with_lower_neighbour
 from spendloom.llm.winnowing import fingerprint, fingerprint_entries, likeness, spelled_out
 from tests.llm.corpus import ODD_ROWS, documents, physical_plan, prose
 
@@ -67,10 +65,3 @@ def test_odd_rows_are_fingerprinted_without_python(spark):
     assert len(rows) == len(ODD_ROWS) and rows[0] == rows[1] and {row.written for row in rows[4:7]} == {""}
     assert int(rows[9].written.split()[-1].split(":")[0]) >= 30_000 - 12
     assert fingerprint_entries(documents(spark, [])).collect() == []
-
-
-@pytest.mark.parametrize("ids", [[], [4], [None, -5, *range(0, 300, 3)]])
-def test_each_document_meets_the_one_before_it_across_slices(spark, ids):
-    docs = documents(spark, [(doc_id, str(doc_id)) for doc_id in reversed(ids)])
-    met = {row.own: row.neighbour for row in with_lower_neighbour(docs, F.col("text"), task_bytes=400).collect()}
-    assert met == {str(doc_id): str(ids[place - 1]) for place, doc_id in enumerate(ids)}
