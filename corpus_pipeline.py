@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 labels and the benchmark. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from spendloom.llm.pseudonyms import with_pseudonyms
 from spendloom.llm.queries import checksummed_pieces, pseudonym_secret, read_labels
 from spendloom.llm.tables import read_corpus_table
 from spendloom.llm.toxicity import drop_toxic, fit_toxicity
-from spendloom.primitives.scratch import scratch_folder, short_lived_scratch, stage
+from spendloom.primitives.scratch import release_scratch, scratch_folder, short_lived_scratch, stage
+from spendloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with short_lived_scratch(spark):
             docs = stage(apply(spark, docs, sf_dir), result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the documents, the labels and the benchmark")
+    parser.add_argument("output_dir", help="a new folder for the pieces of the packed sequences")
+    options, spark = parser.parse_args(), build_session()
+    try:
+        run(spark, options.data_dir).write.parquet(options.output_dir)
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

@@ -36,6 +36,9 @@ _LOOK_ALIKE, _SEPARATOR, _INVISIBLE = 1, 2, 4
 # A longer run of characters without white space is decoded in stretches of this length.
 _STRETCH = 96
 
+# How much of the lattice is decoded side by side. It bounds the memory for tracing the paths back.
+_ARCS_AT_ONCE = 1 << 17
+
 
 @dataclass(frozen=True)
 class Channel:
@@ -122,9 +125,11 @@ class Restorer:
         word = owners(offsets)
         bounds = np.append(np.flatnonzero((np.arange(len(codes)) - offsets[word]) % _STRETCH == 0), len(codes))
         has_choice = np.diff(arc_offsets[bounds]) > np.diff(bounds)
-        arcs = self._viterbi(bounds[:-1][has_choice], bounds[1:][has_choice], arc_offsets, written, cost)
+        starts, stops = bounds[:-1][has_choice], bounds[1:][has_choice]
         result = codes.copy()
-        result[place[arcs]] = written[arcs]
+        for first, after in pairwise(run_offsets(arc_offsets[starts] // _ARCS_AT_ONCE).tolist()):
+            arcs = self._viterbi(starts[first:after], stops[first:after], arc_offsets, written, cost)
+            result[place[arcs]] = written[arcs]
         kept = result != _DROPPED
         joined = result[kept].tobytes().decode("utf-32-le")
         spans = pairwise(offsets_of(kept)[offsets].tolist())
@@ -173,7 +178,6 @@ class Restorer:
         self, starts: np.ndarray, stops: np.ndarray, arc_offsets: np.ndarray, written: np.ndarray, arc_costs: np.ndarray
     ) -> np.ndarray:
         """The arcs on the cheapest path through each stretch. All stretches advance together, a character at a time."""
-        arc_symbols, dropped = _SYMBOLS.take(written, mode="clip"), written == _DROPPED
         stretch = np.arange(len(starts))
         state, cost, origin = np.zeros_like(stretch), np.zeros(len(stretch)), stretch
         steps = []
@@ -182,9 +186,10 @@ class Restorer:
             fan = arc_offsets[place + 1] - arc_offsets[place]
             arc = ranges(arc_offsets[place], fan)
             stretch, state, cost, origin = (np.repeat(values, fan) for values in (stretch, state, cost, origin))
-            gram = state << _BITS | arc_symbols[arc]
-            cost = cost + arc_costs[arc] + np.where(dropped[arc], 0, self.costs[gram])
-            state = np.where(dropped[arc], state, np.where(arc_symbols[arc] == _GAP, 0, gram % _STATES))
+            symbol, dropped = _SYMBOLS.take(written[arc], mode="clip"), written[arc] == _DROPPED
+            gram = state << _BITS | symbol
+            cost = cost + arc_costs[arc] + np.where(dropped, 0, self.costs[gram])
+            state = np.where(dropped, state, np.where(symbol == _GAP, 0, gram % _STATES))
             ended = starts[stretch] + len(steps) + 1 == stops[stretch]
             # Of the paths that reach one state of a stretch, or its end, only the cheapest goes on.
             best = _cheapest_per_key(stretch * _STATES + np.where(ended, 0, state), cost)

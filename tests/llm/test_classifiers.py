@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, covering_chunks
+from spendloom.llm import saved_models
+from spendloom.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, covering_chunks, train_network
 from spendloom.llm.deobfuscation import _gram_cells, split_words
 from spendloom.llm.quality import fit_quality, quality_score
 from spendloom.llm.queries import quality_scores, toxicity_scores
@@ -147,3 +149,20 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, samples, query, label):
     scored = query(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     recall = dict(scored.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
     assert min(recall[0], recall[1]) > 0.85 and max(recall.values()) > 0.97
+
+
+def test_saved_models_score_as_before(spark, model, tmp_path):
+    texts, network = pa.array(["you 1d10t", prose(1, 50)]), train_network(pa.array(["a", "b"]), np.arange(2), 5, 0)
+    saved_models.save_toxicity(spark, model, str(tmp_path / "toxicity"))
+    saved_models.save_quality(spark, network, str(tmp_path / "quality"))
+    assert saved_models.load_toxicity(spark, str(tmp_path / "toxicity")).scores(texts) == model.scores(texts)
+    loaded = saved_models.load_quality(spark, str(tmp_path / "quality"))
+    assert loaded.probabilities(texts) == network.probabilities(texts)
+
+
+def test_a_very_long_run_of_symbols_is_decoded_in_bounded_memory(model):
+    tracemalloc.start()
+    restored = model.restorer.restore(pa.array(["a1*1" * 100_000 + " 1d10t"]))[0].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert restored.endswith(" idiot") and peak < 150e6
