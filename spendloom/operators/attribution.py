@@ -59,26 +59,26 @@ def _conversions(events: DataFrame) -> DataFrame:
 
 
 def _with_last_touch(conversions: DataFrame, touches: DataFrame) -> DataFrame:
-    """An as-of join in two levels, so that no task sorts more of one visitor than a single hour or one row per hour."""
+    """An as-of join in two levels, so that no task sorts more of a visitor than one minute or one row per minute."""
     moments = stage(
         stacked(conversions, touches)
         .groupBy(*VISITOR, "event_timestamp")
         .agg(F.min("touch").alias("touch"), F.count("revenue").alias("conversions"), F.sum("revenue").alias("revenue"))
-        .withColumn("hour", period_number("event_timestamp", SECONDS_PER_HOUR))
+        .withColumn("minute", period_number("event_timestamp", 60))
     )
-    visitor_hour = [*VISITOR, "hour"]
+    visitor_minute = [*VISITOR, "minute"]
     last_touch = F.last("touch", ignorenulls=True)
-    earlier_hours = Window.partitionBy(*VISITOR).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    converting_hours = (
-        moments.groupBy(visitor_hour)
+    earlier_minutes = Window.partitionBy(*VISITOR).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    converting_minutes = (
+        moments.groupBy(visitor_minute)
         .agg(F.max("touch").alias("touch"), F.max("conversions").alias("conversions"))
-        .withColumn("earlier_touch", last_touch.over(earlier_hours))
+        .withColumn("earlier_touch", last_touch.over(earlier_minutes))
         .where("conversions > 0")
-        .select(*visitor_hour, "earlier_touch")
+        .select(*visitor_minute, "earlier_touch")
     )
-    within_hour = Window.partitionBy(visitor_hour).orderBy("event_timestamp")
+    within_minute = Window.partitionBy(visitor_minute).orderBy("event_timestamp")
     return (
-        moments.join(converting_hours, visitor_hour)
-        .withColumn("touch", F.coalesce(last_touch.over(within_hour), "earlier_touch"))
+        moments.join(converting_minutes, visitor_minute)
+        .withColumn("touch", F.coalesce(last_touch.over(within_minute), "earlier_touch"))
         .where("conversions > 0")
     )

@@ -23,11 +23,10 @@ def linked_members(pairs: DataFrame, scope: Sequence[str], member: str, tie: str
     """One row per member, with its component's smallest member (`first_member`) and its `members` and `ties` counts.
 
     A null tie links nothing. Each member hangs on its smallest tie, so only members with several ties add links to
-    the graph, and a tie that a third of all members share is a single node.
+    the graph, and a tie that a third of all members share is a single node. Members without any tie never enter it.
     """
-    pairs = stage(pairs.select(*scope, member, tie).distinct())
-    anchors = stage(pairs.groupBy(*scope, member).agg(F.min(tie).alias("node")))
-    tied, anchored = pairs.dropna(subset=tie), anchors.dropna(subset="node")
+    tied = stage(pairs.select(*scope, member, tie).dropna(subset=tie).distinct())
+    anchored = tied.groupBy(*scope, member).agg(F.min(tie).alias("node"))
     links = tied.join(anchored, [*scope, member]).select(*scope, F.col("node").alias("a"), F.col(tie).alias("b"))
     nodes = stacked(anchored, tied.select(*scope, F.col(tie).alias("node")).distinct())
     labelled = stage(_relabelled(nodes, "node", component_labels(links, scope), scope))
@@ -36,7 +35,8 @@ def linked_members(pairs: DataFrame, scope: Sequence[str], member: str, tie: str
         F.count(member).alias("members"),
         F.count_if(F.isnull(member)).alias("ties"),
     )
-    alone = anchors.where(F.isnull("node")).withColumns(
+    untied = pairs.where(F.isnull(tie)).select(*scope, member).distinct()
+    alone = untied.join(anchored, [*scope, member], "left_anti").withColumns(
         {"first_member": F.col(member), "members": F.lit(1), "ties": F.lit(0)}
     )
     together = join_summary(labelled.dropna(subset=member), summaries, [*scope, "node"])

@@ -193,10 +193,10 @@ def _typed_pages(
     pages: DataFrame, selections: Sequence[Selection], fields: Sequence[str], formats: Mapping[str, BodyFormat]
 ) -> DataFrame:
     """Bodies are parsed where they are read. Only the narrow typed pages are shuffled, to drop redelivered ones."""
-    needed = {name: formats[name] for selection in selections for name in selection.platforms or formats} or formats
-    wanted = F.lit(True)
-    if selections:
-        wanted = reduce(operator.or_, (selection.condition() for selection in selections))
+    selections = selections or [Selection()]
+    needed = {name: formats[name] for selection in selections for name in selection.platforms or formats}
+    wanted = reduce(operator.or_, (selection.condition() for selection in selections))
+    if all(one.ranges or one.overlapping or one.fetched_since or one.accounts for one in selections):
         pages = _around(pages, wanted)
     selected = _with_pull_request(pages).where(wanted).select(*PAGE, *REQUEST, "status", "error", "body")
     cleaned = shared_scan(selected, *PAGE).withColumn("account_id", clean_account("platform", "account_id"))
