@@ -17,6 +17,11 @@ def start_of(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. Unlike `lit` it takes any year, as callers may ask for all days from the year 1."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def iso_date(text: ColumnOrName) -> Column:
     """A real date written exactly as YYYY-MM-DD, or null. A plain cast would also accept `2024-2`."""
     text = as_column(text)

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendloom.functions.dates import date_literal
 from spendloom.functions.text import ColumnOrName, as_column, first_non_empty, trimmed
 
 TRAILING_DAYS = {"LAST_7_DAYS": 7, "LAST_30_DAYS": 30, "LAST_90_DAYS": 90, "LAST_180_DAYS": 180}
@@ -31,7 +32,7 @@ class DateRange:
 
     def holds(self, day: ColumnOrName) -> Column:
         """Whether a date column lies in the range."""
-        return as_column(day).between(self.start, self.end)
+        return as_column(day).between(date_literal(self.start), date_literal(self.end))
 
     def days(self) -> Column:
         """The range as a constant array of dates."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.functions.dates import date_literal
 from spendloom.functions.ids import per_source
 from spendloom.functions.measures import TOTAL, with_double_amounts
 from spendloom.functions.presets import DateRange
@@ -142,7 +143,7 @@ class Warehouse:
 
 def weeks_of(days: DateRange) -> Column:
     """The partitions of the unified table that hold the given days."""
-    return F.col("metric_week").between(F.trunc(F.lit(days.start), "week"), days.end)
+    return F.col("metric_week").between(F.trunc(date_literal(days.start), "week"), date_literal(days.end))
 
 
 def is_usable_destination() -> Column:

@@ -95,8 +95,8 @@ def test_canonical_json_is_compact_sorted_and_minimally_escaped(spark):
         {"\U0001f600": 1, "～": 2, "a b": 3, "a": 4, 'a"': 5},
         {"text": 'é/\u007f"\\ \n\t\b\x1f\x0b \\u001F \\\x1a'},
     ]
-    members = F.parse_json("x").cast("map<string, variant>")
-    written = evaluate(spark, documents.canonical_json(members), [json.dumps(one, indent=2) for one in requests])
+    texts = spark.createDataFrame([(json.dumps(one, indent=2),) for one in requests], "x string")
+    written = [row.written for row in documents.with_canonical_json(texts, "written", "x").collect()]
     assert written == [json.dumps(one, sort_keys=True, separators=(",", ":"), ensure_ascii=False) for one in requests]
 
 

@@ -50,7 +50,8 @@ def test_an_empty_pull_writes_zeros_and_a_failed_one_nothing(landing, warehouse)
             ("google", "failed", march(9), 5),
             ("meta", "empty", march(9), 7),
         ]
-    assert values(warehouse.latest_output("google_sync_summary")) == [("google", "empty", 2, march(1), march(10), 3)]
+    synced, covered = (2, march(9), march(10)), (march(1), march(10), 3)
+    assert values(warehouse.latest_output("google_sync_summary")) == [("google", "empty", *synced, *covered)]
 
 
 def test_a_sync_can_be_limited_to_one_account_and_preset(landing):
