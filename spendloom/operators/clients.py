@@ -157,7 +157,7 @@ def tracking_findings(
     starts = identified_events(events).where(is_named("session_start") & in_days & platform.isin(*AD_SOURCES))
     tagged = (platform.alias("platform"), or_empty(trimmed("traffic_source.campaign_id")).alias("campaign_id"))
     visits = starts.distinct().groupBy(*PROPERTY, *tagged).agg(F.count("*").alias("visits"))
-    visited = join_summary(properties.join(targets, "client_key", "left_semi"), visits, PROPERTY)
+    visited = join_summary(properties.join(targets.select("client_key").distinct(), "client_key"), visits, PROPERTY)
     reported = join_summary(targets.join(properties, "client_key", "left_semi"), campaigns, PLATFORM_ACCOUNT)
     finding = (
         F.when(F.col("campaign_id") == "", "untagged")
