@@ -6,6 +6,7 @@ a value of the wrong shape to its own field, and a variant still knows whether a
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,26 +48,33 @@ def _mark(text: ColumnOrName) -> Column:
     return F.concat(F.lit("mark"), F.hex(F.xxhash64(text)))
 
 
-def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, read: Callable[[Document], Column]) -> DataFrame:
-    """Add what `read` takes from the JSON text, which is parsed once. It is null unless the whole text is one value.
-
-    Of a repeated object key the last counts; this switches that reading on for the session, as Spark would
-    otherwise take such a document for broken.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    def read_text(text: Column) -> Column:
-        def read_if_whole(wrapped: Column) -> Column:
-            return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _mark(text), read(Document(wrapped)))
+@cache
+def _whole_value(column: str) -> Column:
+    """The column's text as `Document.wrapped`, or null. The expression is large, so it is built once."""
 
+    def of_text(text: Column) -> Column:
         # Spark stops reading after the first value. Making it read on to a mark exposes anything that trails the value.
         def parsed(value: Column) -> Column:
             marked = F.concat(F.lit("["), value, F.lit(',"'), _mark(text), F.lit('"]'))
             return F.from_json(marked, "variant", _PARSER_OPTIONS)
 
-        return using(F.coalesce(parsed(text), parsed(F.when(may_be_deep(text), flattened(text)))), read_if_whole)
+        def if_whole(wrapped: Column) -> Column:
+            return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _mark(text), wrapped)
+
+        return using(F.coalesce(parsed(text), parsed(F.when(may_be_deep(text), flattened(text)))), if_whole)
 
-    return rows.withColumn(name, computed_once(using(as_column(text), read_text)))
+    return using(F.col(column), of_text)
+
+
+def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, read: Callable[[Document], Column]) -> DataFrame:
+    """Add what `read` takes from the JSON text, which is parsed once. It is null unless the whole text is one value.
+
+    Of a repeated object key the last counts; this switches that reading on for the session, as Spark would
+    otherwise take such a document for broken.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    value = using(_whole_value(name), lambda wrapped: F.when(wrapped.isNotNull(), read(Document(wrapped))))
+    return rows.withColumn(name, as_column(text)).withColumn(name, computed_once(value))
 
 
 def with_document(rows: DataFrame, name: str, text: ColumnOrName, schema: str = "variant") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Below the first size there is too little to share. Above the second, Spark's own splits fill the cluster.
 _SHARED_BYTES = range(1 << 20, 64 << 20)
-_MAX_SHARES = 8
+_MAX_SHARES = 4
 
 
 def shared_scan(rows: DataFrame, *key: str) -> DataFrame:
