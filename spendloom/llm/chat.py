@@ -1,8 +1,8 @@
 """Formatting conversations for training, with a loss mask, so that they can be read back exactly."""
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,10 +17,20 @@ from spendloom.primitives.ordering import OrderedGroups
 # What a turn weighs beside its characters, so that a run of empty turns fills a part too.
 _TURN_CHARS = 32
 
+# Python holds at most this many rows at a time, and fewer if they are long.
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 4 << 20
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_PARTS = pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "text": pa.string(), "loss_spans": pa.list_(_SPAN)})
+_PARTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "is_last": pa.bool_(),
+        "text": pa.string(),
+        "loss_spans": pa.list_(_SPAN),
+    }
+)
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -31,16 +41,30 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_DIGESTS_OR_PARTS = pa.unify_schemas([_DIGESTS, _PARTS])
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch[start : start + _ROWS_AT_ONCE].to_pylist()
+        step = min(_ROWS_AT_ONCE, len(batch) * _BYTES_AT_ONCE // (batch.nbytes + 1) + 1)
+        for start in range(0, len(batch), step):
+            yield from batch[start : start + step].to_pylist()
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _ROWS_AT_ONCE))
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row.get("text") or "")
+        if len(waiting) == _ROWS_AT_ONCE or size >= _BYTES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def _mapped(rows: DataFrame, step: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _batches(step(_rows(batches)), schema), from_arrow_schema(schema))
 
 
 def format_conversations(
@@ -52,7 +76,8 @@ def format_conversations(
     """Render rows of `conv_id`, `turn`, `role` and `text` as each conversation's `text` with its `loss_spans`.
 
     The spans, in code points, cover the texts of the trained roles as the parser found them. A conversation of more
-    than `part_chars` comes as several rows of whole turns, whose texts in the order of `part` make up the whole.
+    than `part_chars` comes as several rows of whole turns, whose texts in the order of `part` make up the whole. The
+    first part is number 0, and `is_last` marks the last.
 
     A null role or text counts as empty. Rows without `conv_id` form one conversation, and those without `turn` come
     first. Rows that tie in `turn` go by role and text, and a repeated row is a repeated turn.
@@ -76,20 +101,22 @@ def format_conversations(
     )
     weight = F.length("text").cast("bigint") + F.length("role") + _TURN_CHARS
     ordered = OrderedGroups.of(plain, ["conversation"], ["turn", "role", "text"])
-    placed = ordered.with_total_before("before", weight).rows
+    placed = ordered.with_total_before("before", weight).with_next("followed", F.lit(True)).rows
+    in_order = F.sort_array(F.collect_list(F.struct("before", "role", "text")))
     parts = (
         placed.groupBy("conversation", F.expr(f"before div {part_chars:d}").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("before", "role", "text"))).alias("turns"))
-        .select(F.col("conversation").try_cast("bigint").alias("conv_id"), "part", "turns")
+        .agg(in_order.alias("turns"), F.bool_or(F.isnull("followed")).alias("is_last"))
+        .select(F.col("conversation").try_cast("bigint").alias("conv_id"), "part", "is_last", "turns")
     )
-    return parts.mapInArrow(lambda batches: _batches(map(formatted, _rows(batches)), _PARTS), from_arrow_schema(_PARTS))
+    return _mapped(parts, lambda rows: map(formatted, rows), _PARTS)
 
 
 def conversation_digests(parts: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Audit formatted conversations by reading them back, with one row of counts and SHA-256 digests for each.
 
     `turns_sha256` covers each turn's role and text, each followed by a line break. `loss_sha256` and `loss_chars` cover
-    the unescaped text under the loss mask. A digest cannot be split, so a long conversation's parts stream through it.
+    the unescaped text under the loss mask. A conversation of one part is read where it lies, and its text is not
+    shuffled. A digest cannot be split, so the parts of a longer one are brought together and stream through it.
     """
 
     def digested(conv_id: int | None, own_parts: Iterable[dict]) -> dict:
@@ -105,8 +132,14 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = INSTRUCTION_
             counts["formatted_chars"] += len(part["text"])
         return counts | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((digested(*group) for group in groupby(_rows(batches), itemgetter("conv_id"))), _DIGESTS)
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for part in rows:
+            yield digested(part["conv_id"], [part]) if part["part"] == 0 and part["is_last"] else part
+
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            first = next(own)
+            yield first if first["part"] is None else digested(conv_id, chain([first], own))
 
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    begun = _mapped(parts.select(_PARTS.names), digest_whole, _DIGESTS_OR_PARTS)
+    return _mapped(begun.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest_rest, _DIGESTS)

@@ -76,6 +76,16 @@ def test_a_huge_conversation_is_formatted_in_parts(spark, monkeypatch):
     parts = format_conversations(rows, part_chars=500)
     assert parts.where("conv_id = 0").count() > 10
     assert sorted(conversation_digests(parts).collect()) == whole
+    last_parts = parts.groupBy("conv_id").max("part").collect()
+    assert sorted(parts.where("is_last").select("conv_id", "part").collect()) == sorted(last_parts)
+
+
+def test_stored_parts_are_audited_in_any_order(spark):
+    long_text = "ab" * 1_500_000
+    rows = [(1, 0, "user", "short"), *((2, turn, "assistant", f"{turn}{long_text}") for turn in range(3))]
+    scattered = format_conversations(turns(spark, rows)).orderBy("part", ascending=False).repartition(3)
+    digests = {row.conv_id: (row.n_turns, row.loss_sha256) for row in conversation_digests(scattered).collect()}
+    assert digests == {1: (1, sha256("")), 2: (3, sha256(f"0{long_text}1{long_text}2{long_text}"))}
 
 
 def test_no_turns_give_no_conversations(spark):
