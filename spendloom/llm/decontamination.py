@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from spendloom.llm.arrays import portioned
 from spendloom.llm.tables import document_texts, row_key, unused_name
 from spendloom.llm.templates import MIN_FIXED_WORDS, WORD, Templates
+from spendloom.primitives.joins import join_summary
 from spendloom.primitives.scratch import stage
 
 # The Bloom filter of the benchmark's windows takes at most 32 MB. A fuller one only lets more windows reach the join.
 _MAX_FILTER_BITS = 1 << 28
 
+# A window that the benchmark holds more often than this is a stock phrase, such as the opening of many questions.
+STOCK_PHRASE_USES = 16
+
 _WINDOWS = "key string, id long, n_words long, place long, window long, values array<long>, kinds array<tinyint>"
 
 
@@ -40,6 +44,10 @@ class LeakRules:
         if self.window < MIN_FIXED_WORDS:
             raise ValueError(f"A window needs at least {MIN_FIXED_WORDS} words")
 
+    def suffice(self, matched_words: Column, item_words: Column) -> Column:
+        """Whether so many of an item's words give it away."""
+        return (matched_words / item_words >= self.min_coverage) | (matched_words >= self.min_words)
+
 
 def _window_rows(
     rows: pa.RecordBatch, templates: Templates, width: int, firsts: np.ndarray, hashes: np.ndarray
@@ -103,6 +111,39 @@ def _document_windows(docs: DataFrame, bloom: np.ndarray, widths: Sequence[int])
     return document_texts(docs).withColumn("key", row_key()).mapInArrow(windows, _WINDOWS)
 
 
+def _covered(place: Column, values: Column) -> Column:
+    return F.sequence(place, place + F.size(values) - 1)
+
+
+def _stock_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The stock phrases of each item that those alone cannot give away."""
+    phrases = items.groupBy("window").count().where(F.col("count") > STOCK_PHRASE_USES)
+    stock = join_summary(items, phrases, ["window"], "left_semi")
+    places = stock.select("key", "n_words", F.explode(_covered(F.col("place"), F.col("values"))).alias("place"))
+    reach = places.groupBy("key", "n_words").agg(F.size(F.collect_set("place")).alias("words"))
+    return stock.join(reach.where(~rules.suffice(F.col("words"), F.col("n_words"))), "key", "left_semi")
+
+
+def _matching_windows(found: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Equal windows as `doc` and `item`: all those of every pair that could be a leak.
+
+    Joining on a stock phrase would pair each document that uses it with each item that does. It is therefore looked up
+    only for the pairs that share some other window, as every leak must.
+    """
+
+    def side(windows: DataFrame, name: str) -> DataFrame:
+        details = F.struct("id", "n_words", "place", "values", "kinds").alias(name)
+        return windows.select("window", F.col("key").alias(f"{name}_key"), details)
+
+    stock = stage(_stock_windows(items, rules))
+    if stock.isEmpty():
+        return side(found, "doc").join(side(items, "item"), "window")
+    docs = side(stage(found), "doc")
+    telling = docs.join(side(stage(items.join(stock, ["key", "window"], "left_anti")), "item"), "window")
+    suspects = telling.select("doc_key", "item_key").distinct()
+    return telling.unionByName(suspects.join(side(stock, "item"), "item_key").join(docs, ["doc_key", "window"]))
+
+
 def _distinct(values: Column) -> Column:
     return F.size(F.array_distinct(values))
 
@@ -114,14 +155,14 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Dat
     pairs = F.arrays_zip(
         F.col("item.kinds").alias("kind"), F.col("item.values").alias("was"), F.col("doc.values").alias("is")
     )
-    matches = found.alias("doc").join(items.alias("item"), "window").select(
-        F.col("doc.key").alias("key"),
+    matches = _matching_windows(found, items, rules).select(
+        F.col("doc_key").alias("key"),
         F.col("doc.id").alias("doc_id"),
-        F.col("item.key").alias("item"),
+        F.col("item_key").alias("item"),
         F.col("item.id").alias("item_id"),
         F.col("item.n_words").alias("item_words"),
         (F.col("doc.place") - F.col("item.place")).alias("shift"),
-        F.sequence("item.place", F.col("item.place") + F.size("item.values") - 1).alias("covered"),
+        _covered(F.col("item.place"), F.col("item.values")).alias("covered"),
         F.filter(pairs, lambda pair: pair["kind"] != WORD).alias("slots"),
     )
     # Every list below is bounded by the length of one item, however often a document repeats it.
@@ -137,7 +178,7 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Dat
         .groupBy(*match)
         .agg(F.size(F.collect_set("place")).alias("matched_words"), F.bool_or("changed").alias("reparameterised"))
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
-        .where((F.col("coverage") >= rules.min_coverage) | (F.col("matched_words") >= rules.min_words))
+        .where(rules.suffice(F.col("matched_words"), F.col("item_words")))
         .drop("item", "item_words")
     )
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from spendloom.llm import decontamination
 from spendloom.llm.decontamination import benchmark_leaks, contamination_report, drop_contaminated
 from spendloom.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -77,6 +78,28 @@ def test_each_row_is_judged_by_its_own_text(spark, docs, items, monkeypatch):
     assert Counter(row[1:] for row in report if not row.contaminated) == {(False, 0, 0.0): len(clean)}
 
 
+def test_a_stock_phrase_makes_no_pairs_but_still_counts_towards_a_leak(spark, monkeypatch):
+    opening = "read the passage below and pick the best answer"
+    bodies = [prose(600 + number, 30).lower().split() for number in range(40)]
+    questions = [(number, f"{opening} {' '.join(body)}") for number, body in enumerate(bodies)]
+    benchmark = spark.createDataFrame([*questions, (99, f"{opening} now")], "item_id long, text string").coalesce(2)
+    bystanders = [(100 + number, f"{opening} quickly") for number in range(20)]
+    corpus = documents(spark, [(1, f"{opening} {' '.join(bodies[7][:4])}"), *bystanders])
+    matching, sizes = decontamination._matching_windows, []
+
+    def counted(*arguments):
+        matches = matching(*arguments)
+        sizes.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(decontamination, "_matching_windows", counted)
+    leaks = sorted(benchmark_leaks(corpus, benchmark).collect())
+    assert [leak[:3] for leak in leaks] == [(1, 7, 13), (1, 99, 9), *((doc_id, 99, 9) for doc_id, _ in bystanders)]
+    monkeypatch.setattr(decontamination, "STOCK_PHRASE_USES", 1000)
+    assert sorted(benchmark_leaks(corpus, benchmark).collect()) == leaks
+    assert sizes[0] < sizes[1] / 20
+
+
 def test_empty_tables_give_no_leaks(spark, docs, items):
     assert contamination_report(documents(spark, []), items).collect() == []
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
