@@ -40,7 +40,7 @@ def _store_source(warehouse: Warehouse, source: str, series: DataFrame) -> DataF
     """Upsert one source's series, write the side output `<source>_sync_summary` and return the source's rows."""
     table = warehouse.table(METRICS_DAILY)
     written = table.upsert(series)
-    stored = table.read(F.col("source") == source)
+    stored = table.read(source=[source])
     warehouse.side_output(f"{source}_sync_summary", sync_summary(written, stored))
     return stored.drop("source", "pull_id")
 
@@ -268,7 +268,7 @@ def _try_to_store(warehouse: Warehouse, data_dir: str, series: DataFrame) -> tup
     try:
         table.seed(read_table(warehouse.spark, data_dir, "metrics_daily"))
         written = table.upsert(series)
-        return sync_summary(written, table.read(F.col("source").isin(*_REPORTED_PLATFORMS))), None
+        return sync_summary(written, table.read(source=_REPORTED_PLATFORMS)), None
     except (PySparkException, Py4JJavaError, OSError) as failure:
         log.exception("The daily series could not be stored")
         return _nothing_stored(series), f"The daily series could not be stored: {failure}"

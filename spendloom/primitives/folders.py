@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+_PLAIN_VALUE = re.compile(r"[A-Za-z0-9_.-]+")
+
 # The longest name of a folder on the common file systems.
 MAX_NAME_BYTES = 255
 
@@ -36,6 +38,19 @@ class Folder:
         escaped = {name: _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for name, value in values.items()}
         return self / "/".join(f"{name}={value}" for name, value in escaped.items())
 
+    def partitions_among(self, levels: Mapping[str, Collection[str] | None]) -> "Folder":
+        """A pattern for the partitions with the given values of each column. None, or an unusual value, admits all."""
+
+        def choice(values: Collection[str] | None) -> str:
+            return "{" + ",".join(values) + "}" if values and all(map(_PLAIN_VALUE.fullmatch, values)) else "*"
+
+        return self / "/".join(f"{name}={choice(values)}" for name, values in levels.items())
+
+    def matches_any(self) -> bool:
+        """Whether the path, taken as a pattern, matches anything."""
+        file_system, path = self._resolve()
+        return bool(file_system.globStatus(path))
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -3,7 +3,7 @@
 import logging
 import math
 import operator
-from collections.abc import Callable, Container, Mapping, Sequence
+from collections.abc import Callable, Collection, Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 2_000_000
 
+# A change names at most this many values of a partition column. Beyond that, the column's folders are all listed.
+MAX_NAMED_VALUES = 100
+
 _JOURNAL = "_journal"
 _REPLAYED = "_REPLAYED"
 _SEEDED = "_SEEDED"
@@ -72,24 +75,24 @@ class Table:
         """Whether nothing has been written yet."""
         return not (any("=" in name for name in self.root.names()) or self._unfinished())
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
+    def read(self, partitions: Column | None = None, **among: Collection[str]) -> DataFrame:
         """The table's current rows, none if it is missing. The result is valid until the next write.
 
         `partitions` is a condition on the partition columns, derived ones included. Other folders are not read.
+        `among` gives the wanted values of some partition columns, as text. Other folders are not even listed.
         """
-        return self.current(self.versions(partitions))
+        return self.current(self.versions(partitions, **among))
 
-    def versions(self, partitions: Column | None = None) -> DataFrame:
+    def versions(self, partitions: Column | None = None, **among: Collection[str]) -> DataFrame:
         """As `read`, but with the outdated versions that have not been compacted away yet."""
-        if self.is_empty():
-            rows = self._typed(self.root.spark.range(0), nulls=self._schema.names).limit(0)
-        else:
-            rows = self._files_in(self.root)
+        rows = self._published(among)
         for content in map(self._files_in, self._unfinished()):
             replaced = content.select(*self.spec.partition_by).distinct()
             rows = rows.join(replaced, replaced.columns, "left_anti").unionByName(content)
         if partitions is not None:
             rows = rows.where(partitions)
+        for name, values in among.items():
+            rows = rows.where(F.col(name).cast("string").isin(*values))
         visible = [name for name in self._schema.names if name not in self.spec.derived]
         return rows.where(F.isnotnull(self.spec.cluster_by[0])).select(visible)
 
@@ -220,11 +223,26 @@ class Table:
     def _files_in(self, folder: Folder) -> DataFrame:
         return self.root.spark.read.schema(self._schema).parquet(folder.path)
 
+    def _published(self, among: Mapping[str, Collection[str]]) -> DataFrame:
+        spark = self.root.spark
+        if not among and not self.is_empty():
+            return self._files_in(self.root)
+        folders = self.root.partitions_among({name: among.get(name) for name in self.spec.partition_by})
+        if among and all(among.values()) and folders.matches_any():
+            return spark.read.schema(self._schema).option("basePath", self.root.path).parquet(folders.path)
+        return self._typed(spark.range(0), nulls=self._schema.names).limit(0)
+
     def _in_partitions(self, values: DataFrame) -> DataFrame:
-        """The range of each partition column prunes the scan, and a join picks the exact partitions within it."""
-        bounds = values.agg(*(F.array(F.min(name), F.max(name)) for name in values.columns)).first()
-        within = reduce(operator.and_, (F.col(name).between(*span) for name, span in zip(values.columns, bounds)))
-        stored = self._with_derived(self.versions(within))
+        """Each partition column's values, or their range if many, prune the scan. A join picks the exact partitions."""
+
+        def summary(name: str) -> Column:
+            some = F.slice(F.collect_set(F.col(name).cast("string")), 1, MAX_NAMED_VALUES + 1)
+            return F.struct(F.min(name).alias("low"), F.max(name).alias("high"), some.alias("some")).alias(name)
+
+        seen = values.agg(*map(summary, values.columns)).first().asDict()
+        within = reduce(operator.and_, (F.col(name).between(span.low, span.high) for name, span in seen.items()))
+        among = {name: span.some for name, span in seen.items() if len(span.some) <= MAX_NAMED_VALUES}
+        stored = self._with_derived(self.versions(within, **among))
         return stored.join(values, values.columns, "left_semi").drop(*self.spec.derived)
 
     def _overlaid(self, below: DataFrame, above: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """The warehouse: one folder that holds every table the jobs keep, and their side outputs."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +75,9 @@ EVENTS = TableSpec(
     "events", SCHEMAS["web_events"], key=(), partition_by=("table_suffix",), cluster_by=("project", "dataset")
 )
 
+# Making a folder on remote storage is mostly waiting, so several are made side by side.
+_FOLDERS_AT_ONCE = 8
+
 _CATALOG_COLUMNS = """project string, dataset string, table_name string, column_names array<string>,
     column_types array<string>, partition_column string, cluster_columns array<string>"""
 
@@ -106,16 +111,18 @@ class Warehouse:
         wanted = usable.select(*DESTINATION).distinct().select(*DESTINATION, F.inline(definitions))
         missing = stage(wanted.join(self.catalog(), [*DESTINATION, "table_name"], "left_anti"))
         created = 0
-        for project, dataset, table_name in missing.select(*DESTINATION, "table_name").toLocalIterator():
-            (self.root / table_name).partition(project=project, dataset=dataset).create()
-            created += 1
+        names = missing.select(*DESTINATION, "table_name").toLocalIterator()
+        folders = ((self.root / table).partition(project=project, dataset=dataset) for project, dataset, table in names)
+        with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+            for some in batched(folders, 64 * _FOLDERS_AT_ONCE):
+                created += len(list(pool.map(Folder.create, some)))
         if created:
             missing.write.mode("append").parquet((self.root / "catalog").path)
             log.info("Created %d destination tables", created)
 
     def destination_table(self, project: str, dataset: str, spec: TableSpec = ACCOUNT_DAILY) -> DataFrame:
         """One destination's account or campaign table. A table that is missing or has received nothing is empty."""
-        rows = self.table(spec).read((F.col("project") == project) & (F.col("dataset") == dataset))
+        rows = self.table(spec).read(project=[project], dataset=[dataset])
         return rows.drop(*PLATFORM_DESTINATION)
 
     def new_output(self, name: str) -> Folder:

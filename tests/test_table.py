@@ -50,6 +50,27 @@ def test_only_touched_partitions_are_rewritten(table, frame):
     assert {path.parent.name for path in before ^ data_files(table)} == {"day=01"}
 
 
+def test_only_touched_partitions_are_listed(table, frame, monkeypatch):
+    def listed(rows):
+        return {Path(path).parent.name for path in rows.inputFiles()}
+
+    touching = frame(("z", "02", 0), ("z", "77", 0))
+    named = table.partitions_of(touching)
+    assert (listed(named), values(named, "account", "day", "spend")) == ({"day=02"}, [("a", "02", 3)])
+    assert values(table.read(day=["77"])) == values(table.read(day=[])) == []
+    monkeypatch.setattr("spendloom.storage.table.MAX_NAMED_VALUES", 1)
+    ranged = table.partitions_of(touching)
+    assert (listed(ranged), values(ranged, "account", "day", "spend")) == ({"day=01", "day=02"}, [("a", "02", 3)])
+
+
+def test_partition_values_are_never_taken_for_patterns(table, frame):
+    odd = [("a", day, 5) for day in ("01,02", "0*", "x}", "é ü")]
+    table.upsert(frame(*odd))
+    table.upsert(frame(("b", "x}", 6)))
+    assert values(table.read()) == sorted([*OPENING, *odd, ("b", "x}", 6)])
+    assert values(table.read(day=["01,02"])) == [("a", "01,02", 5)]
+
+
 def test_a_newer_stored_row_can_be_protected(table, frame):
     table.upsert(frame(("a", "01", 5), ("b", "01", 0)), newest_by=["spend"])
     assert values(table.read()) == [("a", "01", 5), ("a", "02", 3), ("b", "01", 2)]
