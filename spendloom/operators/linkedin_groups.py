@@ -42,12 +42,16 @@ def search_rows(searches: DataFrame) -> DataFrame:
     )
 
 
-def discovered_groups(pulls: Pulls, records: DataFrame) -> DataFrame:
-    """The groups that current pulls mention, themselves or through a campaign, with their record or a blank stub."""
+def discovered_groups(pulls: Pulls, records: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """The groups that current pulls mention, themselves or through a campaign, with their record or a blank stub.
+
+    The accounts in `settled` are left out.
+    """
     direct = F.col("resource") == "campaign_group"
     ids = F.when(direct, pivot_ids("pivot_values", "campaign_group")).otherwise(pivot_ids("pivot_values", "campaign"))
     pulls = pulls.only("linkedin", "campaign_group", "campaign")
-    mentions = pulls.rows_of(pulls.current()).select("account_id", "resource", F.explode(ids).alias("id")).distinct()
+    current = pulls.current() if settled is None else pulls.current().join(settled, "account_id", "left_anti")
+    mentions = pulls.rows_of(current).select("account_id", "resource", F.explode(ids).alias("id")).distinct()
     groups = (
         with_record(mentions, records, "campaign", "id", parent_id="parent_id")
         .groupBy("account_id", F.when(direct, F.col("id")).otherwise(F.col("parent_id")).alias("id"))
@@ -61,14 +65,18 @@ def group_directory(pulls: Pulls, records: DataFrame, searches: DataFrame) -> Da
     """Each account's groups by name, from the first of `ORIGINS` that yields any.
 
     An empty search within the account proves that it has no groups. It takes part as a row without an id, which shuts
-    out the later sources and is then dropped.
+    out the later sources and is then dropped. A report that names a group settles its account, for which the later
+    sources are then not computed.
     """
+    reports = available_group_reports(pulls)
+    settled = reports.where("NOT rolled_up").select("account_id")
+    searches = searches.join(settled, "account_id", "left_anti")
     report_origin = F.concat(F.lit("report_"), (F.datediff("range_end", "range_start") + 1).cast("string"))
-    reported = group_children(pulls, available_group_reports(pulls), records).withColumn("origin", report_origin)
+    reported = group_children(pulls, reports, records).withColumn("origin", report_origin)
     found_nothing = searches.where(F.col("scope").isin(*OWN_SCOPES) & (F.size("groups") == 0))
     candidates = stacked(
         reported.withColumns({name: F.lit("") for name in SCHEDULE}),
-        discovered_groups(pulls, records).withColumn("origin", F.lit("discovered")),
+        discovered_groups(pulls, records, settled).withColumn("origin", F.lit("discovered")),
         stacked(search_rows(searches), found_nothing.drop("groups")).withColumnRenamed("scope", "origin"),
     )
     tier = F.array_position(F.lit(list(ORIGINS)), F.col("origin")).alias("tier")

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.ids import linkedin_account
 from spendloom.functions.linkedin import media_type, pivot_ids
 from spendloom.functions.measures import DELIVERY_MEASURES, click_rate, or_zero
 from spendloom.functions.presets import resolve_preset
 from spendloom.functions.text import or_empty, tail
 from spendloom.operators.linkedin_reports import PIVOT_FIELDS, of_campaign, with_record
-from spendloom.primitives.joins import join_summary
-from spendloom.primitives.overlap import meanwhile
+from spendloom.primitives.joins import join_summary, skip_list
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 from spendloom.sources import linkedin_responses as answers
@@ -43,19 +43,21 @@ def response_media(responses: DataFrame) -> DataFrame:
 def creatives(responses: DataFrame, pages: DataFrame, delivery: Selection, media: bool = False) -> DataFrame:
     """Each account's creatives: its listing if that is whole and not empty, else those in its `recent_delivery`.
 
-    With `media`, each also has the `urns` of its own media and the `post` that it promotes.
+    With `media`, each also has the `urns` of its own media and the `post` that it promotes. The pulls and lookups of
+    accounts with a whole listing are dropped before they are parsed.
     """
-    with meanwhile(stage, answers.listed_creatives(responses, media)) as listed:
-        recent = assemble_pulls(pages, delivery, fields=PIVOT_FIELDS)
-    listings = listed.result()
+    listings = stage(answers.listed_creatives(responses, media))
     is_whole = F.bool_and("usable") & (F.count("place") > 0)
     with_listing = listings.groupBy("account_id").agg(is_whole.alias("is_whole")).where("is_whole")
+    skipped = skip_list(with_listing, "account_id")
+    recent = assemble_pulls(pages, delivery, fields=PIVOT_FIELDS, skipped=skipped)
+    lookups = responses.join(skipped.toDF("listed"), linkedin_account("account_id") == F.col("listed"), "left_anti")
     seen = (
         recent.rows_of(recent.current().join(with_listing, "account_id", "left_anti"))
         .select("account_id", F.explode(pivot_ids("pivot_values", "creative")).alias("entity_key"))
         .distinct()
     )
-    looked_up = answers.looked_up(answers.creative_answers(responses, media)).join(seen, ["account_id", "entity_key"])
+    looked_up = answers.looked_up(answers.creative_answers(lookups, media)).join(seen, ["account_id", "entity_key"])
     return (
         stacked(
             join_summary(listings, with_listing, ["account_id"], "left_semi").withColumn("origin", F.lit("listing")),

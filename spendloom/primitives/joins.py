@@ -1,8 +1,16 @@
-"""Joining rows in which one key may be hot to a summary of those keys."""
+"""Joins that stay safe when one key is hot or one side outgrows a broadcast."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendloom.primitives.scratch import stage
+
+MAX_SKIP_LIST_BYTES = 32 << 20
+
+# What an entry of a broadcast table takes beside its text.
+_ENTRY_BYTES = 64
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,3 +21,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: s
     that, and also shows Spark its true size, in case it is small enough to broadcast.
     """
     return rows.join(summary.hint("rebalance"), list(key), how)
+
+
+def skip_list(rows: DataFrame, key: str) -> DataFrame:
+    """A column of texts for an anti-join that only spares work: broadcast if it is small enough, and otherwise empty.
+
+    Such a join never shuffles the other side. The caller must leave the keys out again later.
+    """
+    keys = stage(rows.select(key))
+    (size,) = keys.agg(F.sum(F.octet_length(key) + _ENTRY_BYTES)).first()
+    return F.broadcast(keys) if size and size <= MAX_SKIP_LIST_BYTES else keys.limit(0)

@@ -175,13 +175,18 @@ def failure_message() -> Column:
 
 
 def assemble_pulls(
-    pages: DataFrame, *selections: Selection, fields: Sequence[str] = (), formats: Mapping[str, BodyFormat] = FORMATS
+    pages: DataFrame,
+    *selections: Selection,
+    fields: Sequence[str] = (),
+    formats: Mapping[str, BodyFormat] = FORMATS,
+    skipped: DataFrame | None = None,
 ) -> Pulls:
     """Parse each page of the pulls in any of the selections once, and judge those pulls; by default all of them.
 
     `fields` names the row fields to keep beside the measures. `formats` can replace a platform's conversion rules.
+    `skipped` is a `skip_list` of accounts whose pulls are not needed.
     """
-    return Pulls(stage(_typed_pages(pages, selections, fields, formats)))
+    return Pulls(stage(_typed_pages(pages, selections, fields, formats, skipped)))
 
 
 def judge_pulls(pages: DataFrame, *selections: Selection, formats: Mapping[str, BodyFormat] = FORMATS) -> DataFrame:
@@ -190,7 +195,11 @@ def judge_pulls(pages: DataFrame, *selections: Selection, formats: Mapping[str,
 
 
 def _typed_pages(
-    pages: DataFrame, selections: Sequence[Selection], fields: Sequence[str], formats: Mapping[str, BodyFormat]
+    pages: DataFrame,
+    selections: Sequence[Selection],
+    fields: Sequence[str],
+    formats: Mapping[str, BodyFormat],
+    skipped: DataFrame | None = None,
 ) -> DataFrame:
     """Bodies are parsed where they are read. Only the narrow typed pages are shuffled, to drop redelivered ones."""
     selections = selections or [Selection()]
@@ -200,6 +209,8 @@ def _typed_pages(
         pages = _around(pages, wanted)
     selected = _with_pull_request(pages).where(wanted).select(*PAGE, *REQUEST, "status", "error", "body")
     cleaned = shared_scan(selected, *PAGE).withColumn("account_id", clean_account("platform", "account_id"))
+    if skipped is not None:
+        cleaned = cleaned.join(skipped, "account_id", "left_anti")
     return with_typed_rows(cleaned, needed, fields).dropDuplicates(list(PAGE))
 
 

@@ -4,6 +4,7 @@ import pyarrow.compute as pc
 import pytest
 
 from spendloom.plans import linkedin, media
+from spendloom.sources.pulls import assemble_pulls
 from tests.compare import assert_same, run_plain_sql
 from tests.rows import HALF_YEAR, linkedin_row, page, response, values
 
@@ -94,6 +95,28 @@ def test_a_partly_failed_listing_gives_way_to_analytics(landing):
     ]
 
 
+@pytest.mark.parametrize("limit, parsed", [(1 << 20, ["2"]), (1, ["1", "2"])])
+def test_pulls_of_listed_accounts_are_skipped_while_those_are_few(landing, monkeypatch, limit, parsed):
+    assembled = []
+
+    def recorded(*arguments, **options):
+        assembled.append(assemble_pulls(*arguments, **options))
+        return assembled[-1]
+
+    monkeypatch.setattr("spendloom.primitives.joins.MAX_SKIP_LIST_BYTES", limit)
+    monkeypatch.setattr("spendloom.operators.linkedin_media.assemble_pulls", recorded)
+    seen = page("linkedin", [linkedin_row(1, "Creative:9")], "creative", HALF_YEAR)
+    landing.add("report_pages", *(seen | {"pull_id": number, "account_id": str(number)} for number in (1, 2)))
+    landing.add(
+        "linkedin_responses",
+        response("creative_list", None, {"elements": [{"id": 1}]}) | {"account_id": "urn:li:sponsoredAccount:1"},
+        *(response("creative", "9", {"id": 9}) | {"account_id": account} for account in "12"),
+    )
+    listing = landing.run(media.linkedin_creative_listing)
+    assert values(listing, "account_id", "origin", "creative_id") == [("1", "listing", "1"), ("2", "analytics", "9")]
+    assert values(assembled[0].pages, "account_id") == parsed
+
+
 def test_a_youtube_video_appears_once_per_source_and_ad(landing):
     asset = {"id": "5", "type": "YOUTUBE_VIDEO", "youtube_video_asset": {"youtube_video_id": "youtu.be/abcdefghijk"}}
 
