@@ -146,7 +146,8 @@ def _route() -> Column:
 def _ties(profiles: DataFrame) -> DataFrame:
     """For each route, its `ties`: each leader of its shared prefix shingles with their number, the weakest first.
 
-    Copies add to that number, and a leader counts its own shingles once per follower, so it is never too low.
+    A follower counts each shingle once per copy of itself. A leader counts it once per row that follows it, so at least
+    once, but not for its own copies.
     """
 
     def entries(part: str) -> DataFrame:
@@ -173,11 +174,14 @@ def _tile_among(count: Column | str) -> Column:
 
 def _seats(contents: DataFrame, ties: DataFrame) -> DataFrame:
     """One row per text and neighbourhood in which it may have a partner, with the number of `tiles` there."""
-    weakest_first = Window.partitionBy("route", "content").orderBy("count", "leader")
+    # The allowance grows with a text's copies, so every tie must too, or more than `spare` shingles would be given up.
+    weight = F.col("count") * F.when(F.col("leader") == F.col("route"), F.col("copies")).otherwise(1)
+    weakest_first = Window.partitionBy("route", "content").orderBy("weight", "leader")
     strong = stage(
         contents.join(ties, "route")
         .select("route", "content", "key", "copies", "bytes", "spare", F.inline("ties"))
-        .withColumn("given_up", F.sum("count").over(weakest_first))
+        .withColumn("weight", weight)
+        .withColumn("given_up", F.sum("weight").over(weakest_first))
         .where("given_up > spare * copies")
         .select("leader", "content", "key", "copies", "bytes")
     )

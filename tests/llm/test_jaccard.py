@@ -86,6 +86,23 @@ def test_a_group_that_fills_many_tiles_loses_no_link(spark, monkeypatch):
     assert sorted(uncounted.collect()) == sorted(row[:3] for row in expected)
 
 
+def test_a_text_with_many_exact_copies_keeps_its_near_copy(spark):
+    copies = [20, 50, 200, 1000] * 6
+    texts = [prose(700 + family, 200) + ending for family in range(len(copies)) for ending in ("", " more")]
+    distinct = list(enumerate(texts))
+    # The text with the lower hash leads, which must be the copied one in some families and the near copy in others.
+    hashes = dict(documents(spark, distinct).selectExpr("doc_id", "xxhash64(text)").collect())
+    assert {hashes[n] < hashes[n + 1] for n in range(0, len(texts), 2)} == {True, False}
+    rows, expected = [], Counter()
+    for n, n_shingles, component_id, n_links in brute_force(distinct):
+        assert (component_id, n_links) == (n - n % 2, 1)
+        ids = [n + len(texts) * copy for copy in range(1 if n % 2 else copies[n // 2])]
+        rows += [(doc_id, texts[n]) for doc_id in ids]
+        expected.update((doc_id, n_shingles, component_id, copies[n // 2]) for doc_id in ids)
+    assert found(spark, rows) == expected
+    assert sorted(row[:2] for row in drop_near_duplicates(documents(spark, rows)).collect()) == distinct[::2]
+
+
 def test_the_tree_keeps_every_similar_pair_and_few_others():
     draw = np.random.default_rng(0)
     bases = [draw.integers(0, 2**63, size, np.uint64) for size in draw.integers(20, 400, 150)]
