@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import portioned
 from spendloom.llm.tables import document_texts, row_key, unused_name
-from spendloom.llm.templates import MIN_FIXED_WORDS, WORD, Templates
+from spendloom.llm.templates import MIN_FIXED_WORDS, NAME, WORD, Templates
 from spendloom.primitives.joins import join_summary
 from spendloom.primitives.scratch import stage
 
@@ -155,6 +155,8 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Dat
     pairs = F.arrays_zip(
         F.col("item.kinds").alias("kind"), F.col("item.values").alias("was"), F.col("doc.values").alias("is")
     )
+    # A window that matched by its literal values has no slots, so it cannot spoil the passage that it continues.
+    is_template = F.size(F.filter("item.kinds", lambda kind: kind.isin(WORD, NAME))) >= MIN_FIXED_WORDS
     matches = _matching_windows(found, items, rules).select(
         F.col("doc_key").alias("key"),
         F.col("doc.id").alias("doc_id"),
@@ -163,7 +165,7 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Dat
         F.col("item.n_words").alias("item_words"),
         (F.col("doc.place") - F.col("item.place")).alias("shift"),
         _covered(F.col("item.place"), F.col("item.values")).alias("covered"),
-        F.filter(pairs, lambda pair: pair["kind"] != WORD).alias("slots"),
+        F.when(is_template, F.filter(pairs, lambda pair: pair["kind"] != WORD)).otherwise(F.array()).alias("slots"),
     )
     # Every list below is bounded by the length of one item, however often a document repeats it.
     match = ("key", "doc_id", "item", "item_id", "item_words")
@@ -187,8 +189,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     """One row per document and item that it leaks, with the item's `matched_words` and their `coverage` of it.
 
     `reparameterised` says that some slot holds another value. `benchmark` has `item_id` and `text`. Null and empty
-    texts match nothing, nor does an item with fewer than four words beside its numbers and units. Repeated rows on
-    either side count once, and null ids are reported as they are.
+    texts match nothing, nor does an item of fewer than four words, numbers and units included. Where a window has fewer
+    than four words beside its numbers and units, those must be the item's own. Repeated rows on either side count once,
+    and null ids are reported as they are.
     """
     return _keyed_leaks(docs, benchmark, rules).drop("key")
 

@@ -16,6 +16,7 @@ from spendloom.llm.words import Words, code_points, gram_hashes, is_digit, is_le
 WORD, NUMBER, UNIT, NAME = range(4)
 
 # A window needs this many words beside its placeholders, or any two tables of figures or lists of names would match.
+# One with fewer matches only by its literal values.
 MIN_FIXED_WORDS = 4
 
 NUMBER_WORDS = """
@@ -77,7 +78,8 @@ class Templates:
         """For each width: the width, the words at which a usable window begins, and the hashes of those windows.
 
         Capitals are lost when a text is copied in another case, so windows that hold names are given a second time
-        with those taken for plain words.
+        with those taken for plain words. Windows that still have too few words are given with their numbers and units
+        taken literally, so a verbatim copy matches at every word.
         """
         remaining = self.words.remaining()
         for width in widths:
@@ -89,3 +91,6 @@ class Templates:
                 template = np.where(is_fixed, self.words.hashes, self.kinds)
                 yield width, usable, gram_hashes(template, remaining, width)[usable]
                 needed = np.maximum(fixed + 1, MIN_FIXED_WORDS)
+            literal = firsts[fixed < MIN_FIXED_WORDS]
+            if len(literal):
+                yield width, literal, gram_hashes(self.words.hashes, remaining, width)[literal]

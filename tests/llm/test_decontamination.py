@@ -100,6 +100,32 @@ def test_a_stock_phrase_makes_no_pairs_but_still_counts_towards_a_leak(spark, mo
     assert sizes[0] < sizes[1] / 20
 
 
+def test_items_full_of_figures_match_their_copies_but_not_other_figures(spark):
+    mean = "Find the mean of 12, 15, 18, 22, 25, 31, 34, 40, 41, 47, 52 and 58."
+    laps = "Mia 12 km, Omar 7 km, 3 hours, 40 minutes: who won?"
+    questions = [(1, mean), (2, laps), (3, "What is 17 * 23?"), (4, "2 3 5 7 11 13 17 19 23 29")]
+    benchmark = spark.createDataFrame(questions, "item_id long, text string").coalesce(2)
+    copied = [(item_id, f"{prose(1, 30)} {text} {prose(2, 30)}") for item_id, text in questions]
+    others = [
+        (21, "Find the mean of 3, 9, 14, 16, 27, 30, 33, 45, 49, 50, 61 and 77."),
+        (22, "Lena 5 km, Kofi 9 km, 2 hours, 15 minutes: who won?"),
+        (23, "What is 19 * 21?"),
+        (24, "1 4 9 16 25 36 49 64 81 100"),
+    ]
+    corpus = documents(spark, [*copied, (11, mean.upper()), (12, laps.lower()), *others])
+    whole = [(1, 1, 17), (2, 2, 12), (3, 3, 4), (4, 4, 10), (11, 1, 17), (12, 2, 12)]
+    assert sorted(benchmark_leaks(corpus, benchmark).collect()) == [(*leak, False, 1.0) for leak in whole]
+    assert sorted(row[:2] for row in drop_contaminated(corpus, benchmark).collect()) == others
+
+
+def test_figures_left_as_they_were_do_not_hide_a_question_with_other_parameters(spark):
+    question = "A jar holds {} red and {} blue and {} green and {} white beads so pick the total from this list: "
+    choices = "90, 80, 70, 60, 3, 4, 5, 6"
+    benchmark = spark.createDataFrame([(1, question.format(3, 4, 5, 6) + choices)], "item_id long, text string")
+    corpus = documents(spark, [(1, question.format(21, 22, 23, 24) + choices)])
+    assert benchmark_leaks(corpus, benchmark.coalesce(1)).collect() == [(1, 1, 30, True, 1.0)]
+
+
 def test_empty_tables_give_no_leaks(spark, docs, items):
     assert contamination_report(documents(spark, []), items).collect() == []
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
