web_sessions: shuffle events once for both copies and slots

Symptom: web_sessions shuffled about ten times the bytes that it read.
Evidence: On 44 MB of events it wrote and read 444 MB of shuffle. distinct() took 248 MB and scattered each visitor's half hour over all tasks, so the slot aggregate sent 1.83 of 2.20 million rows again, another 150 MB.
Fix: Deal events out by visitor and half-hour slot, and let one sort drop the copies and feed the slot aggregate. Copies are still compared in every column. A narrow counting scan first finds crowded slots, which stay scattered so that a burst does not land in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 867 -> 584 s, shuffle 5.24 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.70 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 3766 -> 2349 s, shuffle 28.75 -> 13.37 GB, spill 9.47 -> 0.00 GB, read 2.70 -> 4.18 GB, longest task 64 -> 24 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 807 -> 704 s, shuffle 5.44 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.71 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -5,6 +5,7 @@ They are first aggregated into slots as long as the session timeout. All events
 visitor has at most 48 slots a day, which bounds every window here by the calendar.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from spendloom.functions import events as event
 from spendloom.functions.dates import period_number, seconds_after, start_of, utc_day
 from spendloom.functions.events import PROPERTY, VISITOR
 from spendloom.functions.measures import exact_sum, or_zero, ratio, sums, zero_filled
+from spendloom.primitives.copies import without_copies
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
 
@@ -40,6 +42,16 @@ def _slot() -> Column:
     return period_number("event_timestamp", TIMEOUT_SECONDS).alias("slot")
 
 
+def _with_slot(events: DataFrame) -> DataFrame:
+    """A `slot` that is there already stays, so that Spark still knows when the events are partitioned by it."""
+    return events if "slot" in events.columns else events.select("*", _slot())
+
+
+def distinct_events(events: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One of each visitor's events that agree in `identity`, which must include the time, kept together by slot."""
+    return without_copies(_with_slot(events), [*VISITOR, "slot"], identity)
+
+
 def _with_session(spans: DataFrame) -> DataFrame:
     """Give each stretch of a visitor's activity, from `started_at` to `ended_at`, the number of its `session`."""
     in_time = Window.partitionBy(*VISITOR).orderBy("started_at")
@@ -52,7 +64,7 @@ def _with_session(spans: DataFrame) -> DataFrame:
 def _session_slots(events: DataFrame, *aggregates: Column) -> DataFrame:
     """The aggregates per visitor and slot, with the number of the `session` that the slot belongs to."""
     bounds = (F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"))
-    return _with_session(events.groupBy(*VISITOR, _slot()).agg(*bounds, *aggregates))
+    return _with_session(_with_slot(events).groupBy(*VISITOR, "slot").agg(*bounds, *aggregates))
 
 
 def _sessions(slots: DataFrame, *aggregates: Column) -> DataFrame:
@@ -98,7 +110,8 @@ def _described(events: DataFrame) -> DataFrame:
 def described_sessions(events: DataFrame) -> DataFrame:
     """The sessions of exported events with their counts, channel, landing page and device. Exact copies count once."""
     # As text the parameters still tell events apart exactly, and Spark compares them much faster than nested values.
-    return _described(_with_traits(events).withColumn("event_params", F.to_json("event_params")).distinct())
+    comparable = _with_traits(events).withColumn("event_params", F.to_json("event_params"))
+    return _described(distinct_events(comparable, events.columns))
 
 
 def session_outcomes(events: DataFrame) -> DataFrame:

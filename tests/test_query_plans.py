@@ -6,6 +6,7 @@ from itertools import takewhile
 import pytest
 
 from spendloom.plans import adhoc, clients, destinations, sync, warehouse_reads, web
+from spendloom.primitives.copies import CROWDED_ROWS, without_copies
 from spendloom.primitives.joins import join_summary
 from spendloom.primitives.scans import shared_scan
 from spendloom.sources import pulls
@@ -46,6 +47,10 @@ def nodes(plans, pattern):
     return found
 
 
+def shuffles_of(*plans):
+    return nodes(plans, r"\A\(\d+\) Exchange")
+
+
 def test_the_daily_sync_filters_every_scan_of_pages_and_shuffles_no_body(spark, data_dir, executed_plans):
     destinations.sync_all_clients(spark, data_dir)
     plans = executed_plans()
@@ -114,6 +119,22 @@ def test_site_jobs_read_only_their_shards_of_the_stored_events(spark, data_dir,
     assert all(">= 20240309" in scan for scan in nodes(executed_plans(), r"Location: .*/events\b"))
 
 
+def test_one_shuffle_and_one_sort_of_events_serve_both_copies_and_slots(spark, data_dir):
+    plan = plan_of(web.web_sessions(spark, data_dir))
+    assert ["event_timestamp#" in shuffle for shuffle in shuffles_of(plan)] == [True, False]
+    assert len(nodes([plan], r"\A\(\d+\) Sort\n.*event_timestamp#")) == 1 and "HashAggregate" not in plan
+
+
+def test_small_groups_stay_together_and_a_crowded_one_is_shared_among_tasks(spark):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    once = uncoalesced.range(CROWDED_ROWS).selectExpr("if(id < 30, id % 3, -1) AS key", "id", "string(id) AS text")
+    kept = without_copies(once.union(once), ["key"], ["id"])
+    assert values(kept, "id") == list(range(CROWDED_ROWS))
+    keys = values(kept.selectExpr("key", "spark_partition_id()").distinct(), "key")
+    assert keys == [-1] * int(uncoalesced.conf.get("spark.sql.shuffle.partitions")) + [0, 1, 2]
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir):
     assert plan_of(clients.top_campaigns_per_client(spark, data_dir)).count("row_number(), 5, Partial") == 2
 

@@ -3,7 +3,10 @@
 import itertools
 from datetime import timedelta
 
+import pytest
+
 from spendloom.plans import adhoc, clients, web
+from spendloom.primitives import copies
 from spendloom.storage.warehouse import EVENTS
 from tests.rows import Landing, at, entry, event, google_row, march, page, values
 
@@ -37,6 +40,33 @@ def test_a_session_is_described_by_its_earliest_events_and_copies_count_once(lan
     assert values(landing.run(web.web_sessions), *columns) == [(4, 3, 1, "mail/", "/b", "tablet")]
 
 
+@pytest.mark.parametrize("crowded_rows", [copies.CROWDED_ROWS, 5, 0])
+def test_only_events_that_agree_in_every_column_are_copies_even_with_nulls(landing, monkeypatch, crowded_rows):
+    monkeypatch.setattr(copies, "CROWDED_ROWS", crowded_rows)
+    view = event("page_view", at(1), event_params=located("/a"))
+    differences = [
+        {"table_suffix": "20240302"},
+        {"event_date": None},
+        {"event_name": None},
+        {"user_id": ""},
+        {"device_category": "tablet"},
+        {"traffic_source": {}},
+        {"event_params": located("/a?x")},
+        {"event_params": []},
+        {"event_params": None},
+        {"project": None},
+        {"event_timestamp": None},
+        {"user_pseudo_id": None},
+    ]
+    for _ in range(2):
+        landing.add("web_events", view, *(view | difference for difference in differences))
+    assert values(landing.run(web.web_sessions), "project", "started_at", "events", "page_views", "landing_page") == [
+        (None, at(1), 1, 1, "/a"),
+        ("p", None, 1, 1, None),
+        ("p", at(1), 10, 9, "/a"),
+    ]
+
+
 def test_the_funnel_agrees_with_a_walk_through_every_short_session(landing):
     steps = ("view_item", "add_to_cart", "begin_checkout", "purchase")
     minutes = (0, 20, 20, 40, 60)
