stream_web_sessions: drop copies and count slots after one shuffle

Symptom: stream_web_sessions shuffled about eleven times the bytes that it read.
Evidence: On 44 MB of events it wrote and read 493 MB of shuffle. After 131 MB to write the log, distinct() took 168 MB and scattered each visitor's half hour, so the slot aggregate sent 1.83 of 2.19 million rows again, another 110 MB.
Fix: Deal the logged events out by visitor and slot, then drop copies and count in one sorted pass; crowded slots stay scattered. Earlier events of the same shards share that shuffle. Where they outnumber the batch, the narrower join on digests stays as it was.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 754 -> 823 s, shuffle 5.44 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.95 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 470 -> 252 MB; at 6 GB of input CPU 3108 -> 3028 s, shuffle 33.18 -> 21.18 GB, spill 0.00 -> 0.00 GB, read 9.77 -> 11.63 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 812 -> 895 s, shuffle 5.98 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.11 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import seconds_after, start_of, utc_day
 from spendloom.functions.events import VISITOR, shard_date
 from spendloom.jobs import job
-from spendloom.operators.sessions import TIMEOUT_SECONDS, identified_events, joined_sessions, session_counts
+from spendloom.operators.sessions import (
+    TIMEOUT_SECONDS,
+    distinct_events,
+    identified_events,
+    joined_sessions,
+    session_counts,
+)
 from spendloom.primitives.picking import stacked
 from spendloom.primitives.scratch import stage
+from spendloom.primitives.session_settings import session_setting
 from spendloom.settings import LOOK_BACK_DAYS
 from spendloom.sources.tables import stream_table
 from spendloom.storage.table import Table, TableSpec
@@ -27,6 +34,12 @@ SESSION_EVENTS = TableSpec(
     cluster_by=VISITOR,
 )
 
+# Logged events that agree in these columns are copies.
+_IDENTITY = ("event_timestamp", "digest")
+
+# Dropping copies leaves events sorted by slot. With this setting Spark counts them in that order, without hash tables.
+_AGGREGATE_IN_ORDER = "spark.sql.execution.replaceHashWithSortAgg"
+
 # Each batch appends the sessions that it has changed, and marks those that they grew from as `superseded`.
 SESSIONS = TableSpec(
     "web_sessions",
@@ -43,7 +56,7 @@ SESSIONS = TableSpec(
 def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
     """Form sessions from the batch's new events and join them to the stored sessions that they touch.
 
-    A copy lies in the same shard as its original, so of earlier events only the digests of these shards are read. A
+    A copy lies in the same shard as its original, so of earlier events only the log of these shards is read. A
     batch looks only at what earlier ones wrote, so running it again merely appends the same rows.
     """
     log, sessions = warehouse.table(SESSION_EVENTS), warehouse.table(SESSIONS)
@@ -51,13 +64,26 @@ def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int) -> N
     log.append(events.withColumns({"digest": digest, "batch_id": F.lit(batch_id)}))
     logged = log.read()
     arrived, earlier = logged.where(F.col("batch_id") == batch_id), logged.where(F.col("batch_id") < batch_id)
-    if batch_id == 0:
-        changes = session_counts(arrived.distinct()).withColumn("superseded", F.lit(False))
-    else:
-        shards = F.col("table_suffix").between(*arrived.agg(F.min("table_suffix"), F.max("table_suffix")).first())
-        unseen = arrived.where(shards).join(earlier.where(shards), ["digest", "event_timestamp"], "left_anti")
-        changes = _changes(sessions, stage(session_counts(unseen.distinct())), batch_id)
-    sessions.append(changes.withColumn("batch_id", F.lit(batch_id)))
+    with session_setting(warehouse.spark, _AGGREGATE_IN_ORDER, "true"):
+        if batch_id == 0:
+            changes = session_counts(distinct_events(arrived, _IDENTITY)).withColumn("superseded", F.lit(False))
+        else:
+            changes = _changes(sessions, stage(session_counts(_unseen(arrived, earlier, batch_id))), batch_id)
+        sessions.append(changes.withColumn("batch_id", F.lit(batch_id)))
+
+
+def _unseen(arrived: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's distinct events that no earlier batch has logged.
+
+    Earlier events share the batch's shuffle by slot. If they outnumber it, a join on their digests alone moves less.
+    """
+    first, last, arrivals = arrived.agg(F.min("table_suffix"), F.max("table_suffix"), F.count("*")).first()
+    shards = F.col("table_suffix").between(first, last)
+    arrived, earlier = arrived.where(shards), earlier.where(shards)
+    if earlier.count() > arrivals:
+        return arrived.join(earlier, ["digest", "event_timestamp"], "left_anti").distinct()
+    # Copies take the lowest `batch_id` among them.
+    return distinct_events(stacked(arrived, earlier), _IDENTITY).where(F.col("batch_id") == batch_id)
 
 
 def _changes(sessions: Table, pieces: DataFrame, batch_id: int) -> DataFrame:

@@ -11,8 +11,9 @@ from spendloom.primitives.joins import join_summary
 from spendloom.primitives.scans import shared_scan
 from spendloom.sources import pulls
 from spendloom.sources.tables import read_table
+from spendloom.streaming.web_sessions import stream_web_sessions
 from tests.compare import plan_of
-from tests.rows import MONTH, march, request, stored, values
+from tests.rows import MONTH, at, event, march, request, stored, values
 
 
 @pytest.fixture
@@ -125,6 +126,19 @@ def test_one_shuffle_and_one_sort_of_events_serve_both_copies_and_slots(spark, d
     assert len(nodes([plan], r"\A\(\d+\) Sort\n.*event_timestamp#")) == 1 and "HashAggregate" not in plan
 
 
+def test_a_stream_shuffles_logged_events_by_slot_unless_earlier_ones_outnumber_them(landing, warehouse, executed_plans):
+    def shuffle_keys_after(*minutes):
+        """What each shuffle of digests so far was partitioned by, apart from the one that writes the log."""
+        landing.add("web_events", *(event("click", at(9, 0, minute)) for minute in minutes))
+        landing.run(stream_web_sessions, warehouse_dir=warehouse.root.path)
+        shuffles = (node for node in shuffles_of(*executed_plans()) if "digest#" in node and "REBALANCE" not in node)
+        return {re.search(r"hashpartitioning\(.*(slot|digest)#", node)[1] for node in shuffles}
+
+    assert shuffle_keys_after(1, 2) == {"slot"}
+    assert shuffle_keys_after(2, 3) == {"slot"}
+    assert shuffle_keys_after(4) == {"slot", "digest"}
+
+
 def test_small_groups_stay_together_and_a_crowded_one_is_shared_among_tasks(spark):
     uncoalesced = spark.newSession()
     uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

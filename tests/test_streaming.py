@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.functions.presets import DateRange
+from spendloom.primitives import copies
 from spendloom.streaming import compaction, event_daily, incremental_sync, linkedin_records, pull_monitor, web_sessions
 from tests.compare import assert_same, run_plain_sql
 from tests.rows import at, event, google_row, march, page, response, stored, values
@@ -109,6 +110,21 @@ def test_late_events_within_and_before_a_long_session_add_to_it(arrive):
     ]
 
 
+@pytest.mark.parametrize("crowded_rows", [copies.CROWDED_ROWS, 3])
+def test_copies_with_nulls_count_once_in_large_small_and_empty_batches(arrive, monkeypatch, crowded_rows):
+    def counts_after(*events):
+        return values(arrive(web_sessions.stream_web_sessions, "web_events", *events), "events", "page_views")
+
+    monkeypatch.setattr(copies, "CROWDED_ROWS", crowded_rows)
+    view, unnamed, apart = event("page_view", at(9)), event(None, at(9)), event("click", at(9), "other")
+    unusable = [view | {name: None} for name in ("project", "user_pseudo_id", "event_timestamp")]
+    logged_in, bare, late = view | {"user_id": ""}, view | {"event_params": []}, view | {"table_suffix": "20240310"}
+    assert counts_after(view, view, unnamed, unnamed, apart, *unusable) == [(1, 0), (2, 1)]
+    assert counts_after(view, unnamed, apart, logged_in, logged_in, late) == [(1, 0), (4, 3)]
+    assert counts_after(logged_in, bare, bare) == [(1, 0), (5, 4)]
+    assert counts_after(*unusable) == [(1, 0), (5, 4)]
+
+
 def test_late_and_undated_events_are_set_aside(warehouse, arrive):
     on_time, late = (event("page_view", at(1), table_suffix=shard) for shard in ("20240307", "20240308"))
     undated = event("page_view", at(1), event_date="2024-03-01")
