@@ -83,7 +83,8 @@ def _earliest(name: str) -> Column:
 
 
 def _from_first_slot(name: str) -> Column:
-    return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("slot")))
+    """Aggregate: a column's first non-null value. `started_at` orders the slots, so their numbers need no shuffle."""
+    return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("started_at")))
 
 
 def session_counts(events: DataFrame) -> DataFrame:

@@ -139,6 +139,13 @@ def test_a_stream_shuffles_logged_events_by_slot_unless_earlier_ones_outnumber_t
     assert shuffle_keys_after(4) == {"slot", "digest"}
 
 
+def test_cohorts_shuffle_only_the_bounds_and_channel_of_each_slot_by_visitor(spark, data_dir):
+    plan = plan_of(web.visitor_retention_cohorts(spark, data_dir))
+    (by_visitor,) = nodes(shuffles_of(plan), r"hashpartitioning\(.*user_pseudo_id#\d+, \d+\)")
+    columns = set(re.findall(r"(\w+)#", by_visitor))
+    assert columns == {"project", "dataset", "user_pseudo_id", "started_at", "ended_at", "channel"}
+
+
 def test_small_groups_stay_together_and_a_crowded_one_is_shared_among_tasks(spark):
     uncoalesced = spark.newSession()
     uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

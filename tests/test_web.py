@@ -67,6 +67,22 @@ def test_only_events_that_agree_in_every_column_are_copies_even_with_nulls(landi
     ]
 
 
+def test_a_cohort_takes_the_first_channel_of_a_long_session_despite_nulls_and_copies(landing):
+    def visit(moment, source, browser="b", **columns):
+        return event("click", moment, browser, traffic_source={"source": source}, **columns)
+
+    long_session = [visit(at(4, 0, 20), None), visit(at(4, 0, 45), "z"), visit(at(4, 1, 10), "a")]
+    odd = [visit(at(4), "a", project=None), visit(at(4), "a", "timeless", event_timestamp=None), visit(at(4), "a", "")]
+    landing.add("web_events", *long_session, *long_session, visit(at(11), "a"), *odd)
+    columns = ("project", "cohort_week", "channel", "weeks_later", "visitors", "cohort_size")
+    assert values(landing.run(web.visitor_retention_cohorts), *columns) == [
+        (None, march(4), "a/", 0, 1, 1),
+        ("p", None, "direct", None, 1, 1),
+        ("p", march(4), "z/", 0, 1, 1),
+        ("p", march(4), "z/", 1, 1, 1),
+    ]
+
+
 def test_the_funnel_agrees_with_a_walk_through_every_short_session(landing):
     steps = ("view_item", "add_to_cart", "begin_checkout", "purchase")
     minutes = (0, 20, 20, 40, 60)
